@@ -1,0 +1,50 @@
+"""Expressions that write JSON and that make Spark's JSON parsers strict.
+
+Spark stops reading after the first JSON value, so it takes `{"a": 1} junk` for a good record.
+To notice what follows, the text is put in an array before a closing seal, `[<text>,<seal>]`.
+The seal comes out as the second element only if the text was exactly one value.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SEAL_KEY = "__rowgate_end_of_text__"
+_SEAL = f'[{{"{SEAL_KEY}":""}}]'
+_WHITE_SPACE = " \t\r\n"
+
+# JSON lets an object repeat a key, but by default a VARIANT refuses such an object.
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# For JSON made by `row_as_json`, in which `_corrupt_record` is a key like any other.
+READ_BACK_OPTIONS = {"columnNameOfCorruptRecord": "__rowgate_unused__"}
+
+
+def row_as_json(*columns: str) -> Column:
+    """Encode `columns`, by default all, as a compact JSON object.
+
+    Keys keep their column order, null fields are omitted, and instants are written in UTC.
+    """
+    options = {"timeZone": "UTC", "ignoreNullFields": "true"}
+    return F.to_json(F.struct(*(columns or ["*"])), options)
+
+
+def first_character(text: Column) -> Column:
+    """The first character that is not JSON white space; "" for blank text."""
+    after_white_space = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
+    return F.when(text.startswith("{"), "{").otherwise(after_white_space)
+
+
+def as_list_text(text: Column) -> Column:
+    """Text that opens an object in brackets, text that opens an array as it is, else null."""
+    opener = first_character(text)
+    return F.when(opener == "{", F.concat(F.lit("["), text, F.lit("]"))).when(opener == "[", text)
+
+
+def sealed(text: Column) -> Column:
+    """Return `[<text>,<seal>]`, in which the seal is an array of one object with `SEAL_KEY`."""
+    return F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+
+
+def seal_is_intact(parsed: Column) -> Column:
+    """Whether a VARIANT that was parsed from `sealed` text has the seal in second place."""
+    return F.try_variant_get(parsed, f"$[1][0].{SEAL_KEY}", "string").isNotNull()
