@@ -5,12 +5,15 @@ Every pass is written to working space, so plans stay short and a lost executor
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.operators.skew import lookup
 from rowgate.workspace import Stored, store
 
+# Joins with the same broadcast table need no shuffle, so one pass can afford several of them.
+_BROADCAST_JUMPS = 7
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow `(node, target)` links, at most one per node, until a node that has no link.
@@ -18,88 +21,93 @@ def follow_links(links: DataFrame) -> DataFrame:
     Returns `node`, `end` and `hops` for every linked node, with any other columns of `links`.
     `end` and `hops` are null for nodes in or leading into a loop.
 
-    Each pass moves every unsettled node to its target's target, which doubles its stride. Among
-    the nodes that do have an end, the one nearest to it settles in each pass. A pass that settles
-    nothing therefore proves that all the others loop.
+    A jump moves a node's target to that target's own, so each pass multiplies the `reach`. After
+    it, exactly the nodes less than `reach` hops from their end are settled. If none is `reach - 1`
+    hops away, none can be further either, and all the unsettled ones must loop.
     """
     start = links.withColumns({"hops": F.lit(1).cast("long"), "settled": F.lit(False)})
     all_links = store(start, "links")
-    pending, pending_count, finished = all_links.frame, all_links.rows, []
-    while pending_count:
+    jumps, settled = _jumps_per_pass(all_links), F.col("settled")
+    jump = {
+        "target": F.coalesce("onward.target", "target"),
+        "hops": F.col("hops") + F.coalesce("onward.hops", F.lit(0)),
+        "settled": F.coalesce("onward.settled", F.lit(True)),
+    }
+    pending, finished, reach = all_links.frame, [], 1
+    while True:
         onward = reduce(DataFrame.unionByName, finished, pending).select(
             F.col("node").alias("target"), F.struct("target", "hops", "settled").alias("onward")
         )
-        moved = lookup(pending, all_links.viewed_as(onward), ["target"], ["node"]).withColumns(
-            {
-                "target": F.coalesce("onward.target", "target"),
-                "hops": F.col("hops") + F.coalesce("onward.hops", F.lit(0)),
-                "settled": F.coalesce("onward.settled", F.lit(True)),
-            }
-        )
-        step = store(moved.drop("onward"), "links", settled=F.count_if("settled"))
-        if not step.metrics["settled"]:
+        for _ in range(jumps):
+            pending = lookup(pending, all_links.viewed_as(onward), ["target"], ["node"])
+            pending = pending.withColumns(jump).drop("onward")
+        reach *= jumps + 1
+        step = store(pending, "links", furthest=F.max(F.when(settled, F.col("hops"))))
+        if step.metrics["furthest"] != reach - 1:
             break
-        finished.append(step.frame.where("settled"))
-        pending, pending_count = step.frame.where("not settled"), step.rows - step.metrics["settled"]
+        finished.append(step.frame.where(settled))
+        pending = step.frame.where(~settled)
 
-    settled = F.col("settled")
     ends = {"end": F.when(settled, F.col("target")), "hops": F.when(settled, F.col("hops"))}
-    return reduce(DataFrame.unionByName, finished, pending).withColumns(ends).drop("target", "settled")
+    every_node = reduce(DataFrame.unionByName, finished, step.frame)
+    return every_node.withColumns(ends).drop("target", "settled")
 
 
 def reachable(nodes: DataFrame) -> Stored:
-    """Return `(node, reached)` for each node itself and everything on the path of its targets.
+    """Return each `node` of a hierarchy with its `path`: itself and all that its targets lead to.
 
     `nodes` has one `(node, target)` row per node. A null or unknown target ends the path, and the
-    members of a loop reach one another once.
+    members of a loop are on it once.
     """
-    known = nodes.select(F.col("node").alias("target"))
-    itself = nodes.select("node", F.col("node").alias("reached"), F.lit(0).alias("distance"))
-    targets = nodes.join(known, "target", "left_semi").select("node", "target", F.lit(1))
-    found, stride = itself.union(targets), 1
+    paths = store(nodes.select("node", "target", F.array("node").alias("path")), "paths")
+    jump = (
+        F.col("next_target").alias("target"),
+        F.array_union("path", F.coalesce("next_path", F.array())).alias("path"),
+    )
+    goes_on = ~F.array_contains("path", F.col("target"))
     while True:
-        shortest = found.groupBy("node", "reached").agg(F.min("distance").alias("distance"))
-        at_stride = F.col("distance") == stride
-        paths = store(shortest, "paths", unfinished=F.count_if(at_stride))
+        onward = paths.viewed_as(paths.frame.toDF("target", "next_target", "next_path"))
+        longer = paths.frame
+        for _ in range(_jumps_per_pass(paths)):
+            longer = lookup(longer, onward, ["target"], ["node"]).select("node", *jump)
+        paths = store(longer, "paths", unfinished=F.count_if(goes_on))
         if not paths.metrics["unfinished"]:
-            return paths.viewed_as(paths.frame.drop("distance"))
-        frontier = paths.frame.where(at_stride).select("node", F.col("reached").alias("via"))
-        onward = paths.viewed_as(paths.frame.withColumnRenamed("node", "via"))
-        longer = lookup(frontier, onward, ["via"], ["node"], "inner")
-        found = paths.frame.union(longer.select("node", "reached", F.col("distance") + stride))
-        stride *= 2
+            return paths.viewed_as(paths.frame.drop("target"))
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame) -> Stored:
     """Return `(node, component)` for the nodes of two-column `pairs`, but for each lowest node.
 
-    `component` is the lowest node connected to `node`. This is the alternating large-star and
-    small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    It never adds edges, and never gathers the neighbours of a node in one task.
+    `component` is the lowest node connected to `node`. In every pass a node takes its lowest
+    neighbour as its parent and is linked to that parent's parent, while its other edges move up to
+    the parents of their ends. This follows Liu and Tarjan, "Simple Concurrent Labeling Algorithms
+    for Connected Components" (2019). It never adds edges or gathers a node's neighbours in a task.
     """
-    ends = pairs.columns
     high, low = F.col("high"), F.col("low")
-    directed = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = store(directed.where(high != low).distinct(), "edges")
+    edges = store(pairs.select(*_edge(*pairs.columns)).where(high != low).distinct(), "edges")
+    new_high = F.when(low == F.col("parent_of_high"), high).otherwise(F.col("parent_of_high"))
+    new_low = F.coalesce("parent_of_low", low)
+    moved = ((new_high != high) | (new_low != low)).alias("moved")
     while True:
-        shortened = lookup(edges.frame, _lowest_neighbours(edges, "low"), ["low"], ["high"])
-        edges = store(
-            shortened.groupBy(high, F.coalesce("lowest", low).alias("low")).agg(
-                F.count("lowest").alias("moved")
-            ),
-            "edges",
-            moved=F.sum("moved"),
+        current = edges.frame.select(high, low)
+        parents, placed = current.groupBy(high).agg(F.min(low)), current
+        for end, other_end in (("high", "low"), ("low", "high")):
+            table = edges.viewed_as(parents.toDF(end, f"parent_of_{end}"))
+            placed = lookup(placed, table, [end], [other_end], like=current)
+        lowered = (
+            placed.select(*_edge(new_high, new_low), moved)
+            .where(high != low)
+            .groupBy(high, low)
+            .agg(F.bool_or("moved").alias("moved"))
         )
-        lowest = _lowest_neighbours(edges, "high")
-        if not edges.metrics["moved"] and lowest.rows == edges.rows:
-            return edges.frame.select(high.alias("node"), low.alias("component"))
-        gathered = lookup(edges.frame, lowest, ["high"], ["low"], "inner").select(
-            F.when(low == F.col("lowest"), high).otherwise(low).alias("high"),
-            F.col("lowest").alias("low"),
-        )
-        edges = store(gathered.distinct(), "edges")
+        edges = store(lowered, "edges", moved=F.count_if("moved"))
+        if not edges.metrics["moved"]:
+            return edges.viewed_as(edges.frame.select(high.alias("node"), low.alias("component")))
+
+
+def _edge(one: Column | str, other: Column | str) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
 
 
-def _lowest_neighbours(edges: Stored, name: str) -> Stored:
-    lowest = edges.frame.groupBy("high").agg(F.min("low").alias("lowest"))
-    return store(lowest.withColumnRenamed("high", name), "lowest")
+def _jumps_per_pass(links: Stored) -> int:
+    return _BROADCAST_JUMPS if links.fits_broadcast else 1

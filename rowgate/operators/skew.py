@@ -7,14 +7,14 @@ tasks; every row is still joined, and the result never depends on it.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.session import parallelism
 from rowgate.workspace import Stored, store
 
 MIN_SLICE_SETTING = "spark.rowgate.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 500_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
@@ -45,26 +45,34 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per key.
 
     The table is broadcast if its measured size allows. Otherwise each hot key of `rows` is spread
-    over as many tasks as it needs, by the hash of `spread_by`, and only the table's rows for those
-    keys are repeated. That reads the key columns of `rows` twice more, so `rows` should be a
-    scan or a stored result. `how` is "left", "inner", "left_semi" or "left_anti".
+    over as many tasks as it needs, and only the table's rows for those keys are repeated.
+
+    spread_by: columns of `rows` whose hash divides the rows of one key.
+    how: "left", "inner", "left_semi" or "left_anti".
+    like: where to sample the keys if `rows` is costly to compute. It needs the same hot keys.
     """
     table = table if isinstance(table, Stored) else store(table, "lookup")
-    hot = None if table.fits_broadcast else _lanes_of_hot_keys(rows, on)
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.frame), list(on), how)
+    hot = _lanes_of_hot_keys(rows if like is None else like, on)
     if hot is None:
-        return rows.join(broadcast_if_small(table), list(on), how)
+        return rows.join(table.frame, list(on), how)
+
+    # Equal numbers of different widths have different hashes, so both sides hash the same types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
 
-    def with_lanes(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col(_KEY_HASH), "left")
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col(_KEY_HASH), "left")
+        return marked.withColumn(_LANE, lane).drop(_KEY_HASH, _LANES)
 
     lanes = F.coalesce(F.col(_LANES), F.lit(1))
-    spread = with_lanes(rows).withColumn(_LANE, F.pmod(F.xxhash64(*spread_by), lanes))
-    repeated = with_lanes(table.frame).withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    spread, repeated = (side.drop(_KEY_HASH, _LANES) for side in (spread, repeated))
+    spread = in_lanes(rows, F.pmod(F.xxhash64(*spread_by), lanes))
+    repeated = in_lanes(table.frame, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.join(repeated, [*on, _LANE], how).drop(_LANE)
 
 

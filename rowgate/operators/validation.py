@@ -6,8 +6,10 @@ All operators are lazy, free of shuffles, and work on batch and streaming DataFr
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rowgate.functions.json_text import MALFORMED_LINE
 from rowgate.functions.rules import FAILURES, Rule, fails_any, failures
 
 
@@ -25,26 +27,28 @@ def annotate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def accepted(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep the rows that pass every rule, without a failure column."""
-    _keep_filters_out_of_json_scans(rows)
-    return rows.where(~fails_any(rows.schema, rules)).drop(FAILURES)
+    return rows.where(~_breaks_a_rule(rows, rules)).drop(FAILURES)
 
 
 def rejected(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep the rows that break a rule, with all their failures in rule order."""
-    _keep_filters_out_of_json_scans(rows)
-    return annotate(rows.where(fails_any(rows.schema, rules)), rules)
+    return annotate(rows.where(_breaks_a_rule(rows, rules)), rules)
 
 
 def split(rows: DataFrame, rules: Sequence[Rule]) -> Split:
-    """Return both sides of a validation. Persist `rows` first if it is not deterministic."""
+    """Return both sides of a validation. Persist `rows` first if it is not deterministic.
+
+    If `rows` comes from `spark.read.json` with a declared schema, declare `_corrupt_record` too.
+    """
     return Split(accepted(rows, rules), rejected(rows, rules))
 
 
-def _keep_filters_out_of_json_scans(rows: DataFrame) -> None:
-    """Protect callers whose rows come from `spark.read.json`.
+def _breaks_a_rule(rows: DataFrame, rules: Sequence[Rule]) -> Column:
+    """A plain predicate that reaches the scan, unless the rows may hold malformed lines.
 
-    Rules are plain predicates so that they reach columnar scans. Spark's JSON scan, though, tests
-    them on the first values of a line that later proves malformed, and then drops that line from
-    both sides of the split.
+    Spark's JSON scan would test it on the first values of a line that later proves malformed, and
+    so drop that line from both sides of the split. A test of the failure list is not pushed down.
     """
-    rows.sparkSession.conf.set("spark.sql.json.filterPushdown.enabled", "false")
+    if MALFORMED_LINE in rows.columns:
+        return F.size(failures(rows.schema, rules)) > 0
+    return fails_any(rows.schema, rules)

@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
-Intermediate results are written there as Parquet. That cuts their lineage, lets them survive the
-loss of any executor, and measures them, so that later steps can choose a plan by their true size.
+Intermediate results are written there as Parquet. That cuts their lineage and lets them survive the
+loss of any executor. Measuring them on the way lets later steps choose a plan by their true size.
 """
 
 import tempfile
@@ -54,17 +54,24 @@ class Stored:
         return replace(self, frame=frame)
 
 
-def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
-    """Write `frame` to working space. Aggregates given as `metrics` are taken in the same pass."""
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Write `frame` to working space and return it as read from there."""
     spark = frame.sparkSession
     location = filesystem.join(scratch_folder(spark, label), "rows")
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
+
+
+def store(frame: DataFrame, label: str, **metrics: Column) -> Stored:
+    """Materialize `frame`, taking its size and the aggregates `metrics` in the same pass."""
     observation = Observation()
     wanted = {"rows": F.count("*"), "size_bytes": F.sum(_row_bytes(frame.schema)), **metrics}
     observed = frame.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-    observed.write.parquet(location)
+    written = materialize(observed, label)
+    # Nothing is observed when the optimizer finds that there are no rows.
     measured = dict.fromkeys(wanted) | observation.get
     return Stored(
-        frame=spark.read.schema(frame.schema).parquet(location),
+        frame=written,
         rows=measured.pop("rows") or 0,
         size_bytes=measured.pop("size_bytes") or 0,
         metrics=measured,
