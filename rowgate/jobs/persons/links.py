@@ -88,7 +88,7 @@ def cluster_persons(events: DataFrame, max_ids: int = MAX_IDS_PER_IDENTIFIER) ->
     An email or badge that more than `max_ids` ids use is a placeholder and connects nobody.
     """
     events = events.where(F.col("person_id").isNotNull())
-    members = connected_components(_shared_identifiers(events, max_ids))
+    members = connected_components(_shared_identifiers(events, max_ids)).frame
     sizes = store(members.groupBy("component").agg((F.count("*") + 1).alias("size")), "clusters")
     clustered = lookup(members, sizes, ["component"], spread_by=["node"]).unionByName(
         sizes.frame.withColumn("node", F.col("component"))

@@ -45,6 +45,7 @@ def roll_up(events: DataFrame, offices: DataFrame) -> DataFrame:
     )
     totals = (
         lookup(own, above, ["node"], spread_by=["person_id"], how="inner")
+        .withColumn("reached", F.explode("path"))
         .groupBy("reached")
         .agg(
             F.sum("events").alias("events"),
@@ -53,7 +54,8 @@ def roll_up(events: DataFrame, offices: DataFrame) -> DataFrame:
         )
     )
     return (
-        above.frame.groupBy("reached")
+        above.frame.select(F.explode("path").alias("reached"))
+        .groupBy("reached")
         .agg(F.count("*").alias("offices_covered"))
         .join(totals, "reached", "left")
         .fillna(0)

@@ -103,7 +103,7 @@ def test_every_node_reaches_each_node_on_its_path_once(spark):
     links = {n: n + 1 for n in range(40)} | {n: rng.randrange(50, 95) for n in range(50, 90)}
     expected = {(n, other): 1 for n in links for other in path_from(n, links) if other in links}
     nodes = small_frame(spark, list(links.items()), "node bigint, target bigint")
-    assert bag(reachable(nodes).frame) == expected
+    assert bag(reachable(nodes).frame.select("node", F.explode("path"))) == expected
 
 
 def test_components_of_long_chains_and_random_pairs(spark):
@@ -116,7 +116,8 @@ def test_components_of_long_chains_and_random_pairs(spark):
         merged = groups.get(first, {first}) | groups.get(second, {second})
         groups |= dict.fromkeys(merged, merged)
     expected = {(node, min(group)): 1 for node, group in groups.items() if node != min(group)}
-    assert bag(connected_components(small_frame(spark, pairs, "a bigint, b bigint"))) == expected
+    components = connected_components(small_frame(spark, pairs, "a bigint, b bigint"))
+    assert bag(components.frame) == expected
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
