@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.json_text import row_as_json
+from rowgate.functions.json_writing import row_as_json
 from rowgate.jobs.delivery.consuming import load_topics, reconcile
 from rowgate.jobs.delivery.publishing import publish_changes, publish_within_limit, route_events
 from rowgate.operators.enrichment import stamp

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.json_text import first_character
-from rowgate.operators.parsing import RECORDS, with_json_check, with_record_list
+from rowgate.functions.json_reading import is_json, is_object, record_texts
+from rowgate.operators.parsing import explode_records, is_malformed, record_fields, with_object
 from rowgate.person_feed import AGE_RULE, OFFICE_RULE, is_rejected
 
 _CHECKED_FIELDS = "age string, office string"
@@ -15,20 +15,25 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     Their `cause` is "wrong_shape" if they are JSON of another kind, and otherwise "not_json".
     """
-    broken = with_record_list(lines, "line", "struct<>").where(F.col(RECORDS).isNull())
-    cause = F.when(F.col("is_json"), "wrong_shape").otherwise("not_json")
-    return with_json_check(broken, "line", "is_json").select(*lines.columns, cause.alias("cause"))
+    line = F.col("line")
+    broken = lines.where(~F.forall(record_texts(line), is_object))
+    return broken.withColumn("cause", F.when(is_json(line), "wrong_shape").otherwise("not_json"))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Count each file's lines and records by what became of them."""
-    rows = _lines_by_record(lines)
-    is_line, is_record = F.col("is_line"), F.col("is_record")
-    rejected = is_rejected(rows)
+    # One row per record, and one without a position for each line that has none.
+    texts = lines.select(
+        "file_id",
+        F.col("line").rlike(r"\A[ \t]*\z").alias("blank"),
+        F.posexplode_outer(record_texts(F.col("line"))).alias("position", "text"),
+    )
+    rows = record_fields(with_object(texts, "text", _CHECKED_FIELDS), "*")
+    is_record, rejected = F.col("position").isNotNull(), is_rejected(rows)
     counts = {
-        "lines": is_line,
+        "lines": ~is_record | (F.col("position") == 0),
         "blank_lines": F.col("blank"),
-        "malformed_lines": F.col("malformed"),
+        "malformed_lines": is_record & is_malformed(),
         "records": is_record,
         "accepted": is_record & ~rejected,
         "rejected": is_record & rejected,
@@ -43,43 +48,21 @@ def estimate_bad_share(lines: DataFrame, fraction: float = 0.1, seed: int = 0) -
 
     A line is drawn by the hash of its place, so the sample does not depend on the file layout.
     """
-    marked = lines.withColumn("drawn", _uniform(F.lit(seed), "file_id", "line_no") < fraction)
-    totals = marked.groupBy("sender").agg(
-        F.count("*").alias("lines"), F.count_if("drawn").alias("sampled_lines")
+    drawn = _uniform(F.lit(seed), "file_id", "line_no") < fraction
+    totals = lines.groupBy("sender").agg(
+        F.count("*").alias("lines"), F.count_if(drawn).alias("sampled_lines")
     )
-    sample = _lines_by_record(marked.where("drawn"))
+    sample = record_fields(explode_records(lines.where(drawn), "line", _CHECKED_FIELDS), "*")
     bad = (
-        sample.where(F.col("is_record") & is_rejected(sample))
+        sample.where(is_rejected(sample))
         .groupBy("sender")
         .agg(F.count_distinct("file_id", "line_no").alias("bad_lines"))
     )
     share = F.try_divide(F.coalesce("bad_lines", F.lit(0)), "sampled_lines")
-    return totals.join(bad, "sender", "left").select(*totals.columns, share.alias("estimated_bad_share"))
+    counts = totals.join(bad, "sender", "left")
+    return counts.select(*totals.columns, share.alias("estimated_bad_share"))
 
 
 def _uniform(*columns: Column | str) -> Column:
     """A repeatable number from 0 to 1 for each combination of `columns`."""
     return F.xxhash64(*columns) / 2.0**64 + 0.5
-
-
-def _lines_by_record(lines: DataFrame) -> DataFrame:
-    """One row per record, or per line without records. `is_line` marks one row of each line."""
-    records = F.col(RECORDS)
-    return (
-        with_record_list(lines, "line", _CHECKED_FIELDS)
-        .select(
-            "file_id",
-            "line_no",
-            "sender",
-            (first_character(F.col("line")) == "").alias("blank"),
-            records.isNull().alias("malformed"),
-            F.posexplode_outer(records).alias("position", "record"),
-        )
-        .select(
-            "*",
-            "record.age",
-            "record.office",
-            (F.coalesce("position", F.lit(0)) == 0).alias("is_line"),
-            (F.col("malformed") | F.col("position").isNotNull()).alias("is_record"),
-        )
-    )

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rowgate.operators.parsing import RECORDS, with_record_list
+from rowgate.functions.json_reading import SEAL, record_texts, sealed
+from rowgate.operators.parsing import allow_repeated_keys
 from rowgate.operators.skew import lookup
 from rowgate.session import run_together, small_frame
 from rowgate.sources.inference import infer_shape
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 _JSON_TYPES = {
     "VOID": "null",
@@ -41,11 +42,8 @@ def key_usage(lines: DataFrame, grace: timedelta = timedelta(days=7)) -> DataFra
     `vanished` if it ended more than `grace` before the last.
     """
     first_seen, last_seen = F.col("first_seen"), F.col("last_seen")
-    # A record without keys gives a null `field_name`, so it still extends its sender's period.
-    usage = store(
-        with_record_list(lines, "line", "map<string,variant>")
-        .select("sender", "landed_at", F.explode(RECORDS).alias("record"))
-        .select("sender", "landed_at", F.explode_outer("record").alias("field_name", "value"))
+    usage = materialize(
+        _members(lines)
         .groupBy("sender", "field_name", _json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
@@ -53,9 +51,11 @@ def key_usage(lines: DataFrame, grace: timedelta = timedelta(days=7)) -> DataFra
             F.max("landed_at").alias("last_seen"),
         ),
         "key-usage",
-    ).frame
-    periods = usage.groupBy("sender").agg(F.min(first_seen).alias("start"), F.max(last_seen).alias("end"))
-    keyed = usage.where(F.col("field_name").isNotNull())
+    )
+    periods = usage.groupBy("sender").agg(
+        F.min(first_seen).alias("start"), F.max(last_seen).alias("end")
+    )
+    keyed = usage.where(F.col("field_name") != SEAL)
     return lookup(keyed, periods, ["sender"], spread_by=["field_name"]).select(
         *usage.columns,
         (first_seen - F.col("start") > F.lit(grace)).alias("appeared"),
@@ -63,6 +63,18 @@ def key_usage(lines: DataFrame, grace: timedelta = timedelta(days=7)) -> DataFra
     )
 
 
+def _members(lines: DataFrame) -> DataFrame:
+    """One row per key of each record. The seal counts as a key, so that every record has a row."""
+    allow_repeated_keys(lines.sparkSession)
+    parsed = F.transform(record_texts(F.col("line")), lambda text: F.try_parse_json(sealed(text)))
+    records = parsed.cast("array<map<string,variant>>")
+    return (
+        lines.select("sender", "landed_at", F.explode(records).alias("record"))
+        .where(F.map_contains_key("record", SEAL))
+        .select("sender", "landed_at", F.explode("record").alias("field_name", "value"))
+    )
+
+
 def _json_type(value: Column) -> Column:
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)

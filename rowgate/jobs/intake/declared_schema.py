@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.rules import Rule, fails_any
-from rowgate.operators.parsing import MALFORMED, MISTYPED, explode_records, record_fields
+from rowgate.operators.parsing import explode_records, is_malformed, is_mistyped, record_fields
 from rowgate.operators.validation import annotate
 from rowgate.plans.storage import Storage
 from rowgate.session import run_together
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 
 def classify_records(lines: DataFrame, schema: str, rules: Sequence[Rule]) -> DataFrame:
@@ -18,7 +18,7 @@ def classify_records(lines: DataFrame, schema: str, rules: Sequence[Rule]) -> Da
 
     The outcome is the first of "malformed", "mistyped", "rejected" and "accepted" that applies.
     """
-    unfit = F.when(F.col(MALFORMED), "malformed").when(F.col(MISTYPED), "mistyped")
+    unfit = F.when(is_malformed(), "malformed").when(is_mistyped(), "mistyped")
     records = record_fields(
         explode_records(lines, "line", schema),
         "file_id",
@@ -37,7 +37,7 @@ def run_declared_intake(
 
     The lines are parsed once; the three writes read the much smaller stored result.
     """
-    records = store(classify_records(lines, schema, rules), "records").frame
+    records = materialize(classify_records(lines, schema, rules), "records")
     outcome = F.col("outcome")
     accepted = records.where(outcome == "accepted").drop("line", "outcome")
     rejected = records.where(outcome == "rejected").drop("line", "outcome")

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from rowgate.operators.enrichment import stamp
 from rowgate.operators.skew import lookup
 from rowgate.operators.validation import annotate
-from rowgate.person_feed import CORE_FIELDS, INTAKE_RULES, PERSON_TOPIC, is_rejected, person_records
+from rowgate.person_feed import (
+    INTAKE_RULES,
+    PERSON_TOPIC,
+    encode_records,
+    is_rejected,
+    person_records,
+)
 from rowgate.plans.storage import Storage
 from rowgate.session import run_together
-from rowgate.sources.brokers import Broker, publish_rows
-from rowgate.workspace import store
+from rowgate.sources.brokers import Broker, addressed
+from rowgate.sources.json_folders import write_lines
+from rowgate.workspace import materialize, store
 
 TOLERATED_SHARE = Fraction(1, 4)
 
 
-def held_files(lines: DataFrame, tolerated: Fraction = TOLERATED_SHARE) -> DataFrame:
+def held_files(records: DataFrame, tolerated: Fraction = TOLERATED_SHARE) -> DataFrame:
     """Return the `file_id` of files in which more than the `tolerated` share is rejected."""
-    records = person_records(lines, "file_id", fields=CORE_FIELDS)
     rejected, total = F.count_if(is_rejected(records)), F.count("*")
     too_many = rejected * tolerated.denominator > total * tolerated.numerator
     return records.groupBy("file_id").agg(too_many.alias("held")).where("held").select("file_id")
@@ -30,21 +36,29 @@ def gate_files(
 ) -> DataFrame:
     """Send records to the folder `held`, the topic or the folder `discards`, and return them.
 
-    The verdict on every file is known before the first message is published.
+    Lines are parsed once, and the verdict on every file is known before anything is published.
     """
-    verdicts = held_files(lines, tolerated).withColumn("destination", F.lit("held"))
-    marked = lookup(lines, verdicts, ["file_id"], spread_by=["line_no"])
-    records = person_records(marked, "file_id", "line_no", "destination")
-    usual = F.when(is_rejected(records), "discards").otherwise("topic")
-    routed = store(records.withColumn("destination", F.coalesce("destination", usual)), "routed")
+    routed = _with_destination(materialize(person_records(lines), "records"), tolerated)
 
     def bound_for(destination: str) -> DataFrame:
-        return routed.frame.where(F.col("destination") == destination).drop("destination")
+        return routed.where(F.col("destination") == destination).drop("destination")
 
+    held = encode_records(bound_for("held"))
+    messages = addressed(encode_records(stamp(bound_for("topic"))), [PERSON_TOPIC])
+    discards = encode_records(annotate(bound_for("discards"), INTAKE_RULES))
     run_together(
         storage.spark,
-        lambda: storage.write(bound_for("held"), ["held"]),
-        lambda: publish_rows(stamp(bound_for("topic")), broker, [PERSON_TOPIC]),
-        lambda: storage.write(annotate(bound_for("discards"), INTAKE_RULES), ["discards"]),
+        lambda: write_lines(held, storage.locate("held")),
+        lambda: broker.publish(messages),
+        lambda: write_lines(discards, storage.locate("discards")),
     )
-    return routed.frame
+    return routed
+
+
+def _with_destination(records: DataFrame, tolerated: Fraction) -> DataFrame:
+    held = store(held_files(records, tolerated).withColumn("destination", F.lit("held")), "held")
+    usual = F.when(is_rejected(records), "discards").otherwise("topic")
+    marked = lookup(records, held, ["file_id"], spread_by=["line_no"])
+    routed = marked.withColumn("destination", F.coalesce("destination", usual))
+    # A broadcast join is cheap to repeat for each destination; a shuffle is not.
+    return routed if held.fits_broadcast else materialize(routed, "routed")

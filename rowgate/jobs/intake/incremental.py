@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from rowgate.operators.skew import lookup
 from rowgate.operators.validation import split
-from rowgate.person_feed import FAILURES_COLUMN, INTAKE_RULES, PERSON_FIELDS, person_records
+from rowgate.person_feed import CORE_FIELDS, FAILURES_COLUMN, INTAKE_RULES, person_records
 from rowgate.plans.storage import Storage
 from rowgate.session import cached, small_frame
 from rowgate.sources import filesystem
-from rowgate.sources.json_folders import MALFORMED_LINE
 from rowgate.workspace import store
 
 _FINISHED = "_FINISHED"
-_RECORD_COLUMNS = f"file_id bigint, line_no bigint, {MALFORMED_LINE} string, {PERSON_FIELDS}"
+_RECORD_COLUMNS = f"file_id bigint, line_no bigint, record string, {CORE_FIELDS}"
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class IncrementalIntake:
         # The range lets the scan skip the row groups of older files.
         in_range = F.col("file_id").between(new_files.metrics["low"], new_files.metrics["high"])
         new_lines = lookup(lines.where(in_range), new_files, ["file_id"], ["line_no"], "left_semi")
-        with cached(person_records(new_lines, "file_id", "line_no")) as records:
+        with cached(person_records(new_lines)) as records:
             accepted, rejected = split(records, INTAKE_RULES)
             self.write_part("accepted", run_no, accepted)
             self.write_part("discards", run_no, rejected)

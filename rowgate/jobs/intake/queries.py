@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.fields import text_of
+from rowgate.functions.json_reading import MALFORMED_LINE
 from rowgate.functions.rules import FAILURES
 from rowgate.jobs.intake.declared_schema import run_declared_intake
 from rowgate.jobs.intake.gate import gate_files
@@ -26,7 +27,7 @@ from rowgate.plans.spec import bundled_spec, load_flows
 from rowgate.plans.storage import Storage
 from rowgate.session import small_frame
 from rowgate.sources.brokers import read_published
-from rowgate.sources.json_folders import MALFORMED_LINE, ReadOptions, read_json_lines
+from rowgate.sources.json_folders import ReadOptions, read_json_lines
 from rowgate.sources.tables import read_table
 
 PERSON_INPUT = "/data/input/events/person"

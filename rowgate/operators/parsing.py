@@ -1,155 +1,61 @@
-"""Strict parsing of JSON Lines and JSON messages, without a shuffle or a Python worker.
+"""Turning lines of JSON Lines, and JSON messages, into rows of records.
 
 A blank line holds no record, an object one, and an array of objects one per element. Every other
 line is malformed, however well it starts, and stands for one record without fields.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from rowgate.functions.json_text import (
-    ALLOW_REPEATED_KEYS,
-    SEAL_KEY,
-    as_list_text,
-    first_character,
-    seal_is_intact,
-    sealed,
-)
-
-RECORD = "_record"
-RECORDS = "_records"
-MALFORMED = "_malformed"
-MISTYPED = "_mistyped"
-
-_BODY = "__rowgate_body__"
-_ERROR = "__rowgate_error__"
-_TYPED = "_typed_attempt"
-_AS_TEXT = "_text_attempt"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _ERROR,
-    "timeZone": "UTC",
-}
-
-
-def with_record_list(lines: DataFrame, text: str, record_type: DataType | str) -> DataFrame:
-    """Add `RECORDS`, the records in column `text`: empty if it is blank, null if malformed.
-
-    `record_type` is a struct of the wanted keys, or `map<string,variant>` for all keys.
-    """
-    return _parse(lines, F.col(text), _as_type(record_type)).drop(_TYPED, _AS_TEXT)
+from pyspark.sql.types import StructType
+
+from rowgate.functions.json_reading import FAULT, SEAL, parse_object, record_texts
 
+RECORD = "__rowgate_record__"
+RECORD_TEXT = "__rowgate_record_text__"
 
-def explode_records(lines: DataFrame, text: str, schema: StructType | str) -> DataFrame:
-    """Return one row per record: the line's columns, `RECORD`, `MALFORMED` and `MISTYPED`.
 
-    String fields take any value, non-strings as JSON text. In other fields a value that does not
-    fit becomes null and marks its record, but not the rest of its line, as mistyped.
+def explode_records(lines: DataFrame, column: str, schema: StructType | str) -> DataFrame:
+    """Return one row per record in `column`: the line's columns, `RECORD_TEXT` and `RECORD`.
+
+    For a malformed line, `RECORD` is null and `RECORD_TEXT` is the whole line.
     """
-    schema = _as_type(schema)
-    records = F.coalesce(F.col(RECORDS), F.array(F.lit(None)))
-    exploded = _parse(lines, F.col(text), schema).select(
-        "*", F.posexplode(records).alias("_position", RECORD)
-    )
-    as_text = F.get(_records_of(F.col(_AS_TEXT)), F.col("_position"))
-    mistyped = F.lit(False)
-    for position in _typed_positions(schema):
-        lost = _field_at(F.col(RECORD), schema, position).isNull()
-        mistyped |= lost & _field_at(as_text, _all_text(schema), position).isNotNull()
-    verdict = {MALFORMED: F.col(RECORDS).isNull(), MISTYPED: F.col(RECORDS).isNotNull() & mistyped}
-    return exploded.withColumns(verdict).drop(RECORDS, _TYPED, _AS_TEXT, "_position")
+    fields = _fields(lines.sparkSession, schema)
 
+    def parsed(text: Column) -> Column:
+        return F.struct(text.alias(RECORD_TEXT), parse_object(text, fields).alias(RECORD))
 
-def with_object(messages: DataFrame, text: str, schema: StructType | str) -> DataFrame:
-    """Add `RECORD`, the fields of column `text`, or null unless that is exactly one JSON object."""
-    only_object = F.when(first_character(F.col(text)) == "{", F.get(RECORDS, 0))
-    return with_record_list(messages, text, schema).withColumn(RECORD, only_object).drop(RECORDS)
+    return lines.select("*", F.inline(F.transform(record_texts(F.col(column)), parsed)))
 
 
-def with_json_check(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the column `name`: whether column `text` is exactly one JSON value, of any kind."""
-    rows.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
-    return rows.withColumn(name, seal_is_intact(F.try_parse_json(sealed(F.col(text)))))
+def with_object(messages: DataFrame, column: str, schema: StructType | str) -> DataFrame:
+    """Add `RECORD`, the fields in `column`, or null unless that is exactly one JSON object."""
+    record = parse_object(F.col(column), _fields(messages.sparkSession, schema))
+    # Filters are not pushed through a generator, so each message is parsed once whatever follows.
+    return messages.select("*", F.explode(F.array(record)).alias(RECORD))
 
 
 def record_fields(records: DataFrame, *leading: Column | str) -> DataFrame:
     """Select the `leading` columns, followed by the fields of `RECORD` as columns."""
-    return records.select(*leading, f"{RECORD}.*").drop(SEAL_KEY)
-
-
-def _parse(lines: DataFrame, text: Column, record_type: StructType | MapType) -> DataFrame:
-    if "variant" in record_type.simpleString():
-        lines.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
-    typed = F.col(_TYPED)
-    parsed = _with_attempt(lines, _TYPED, text, record_type)
-    well_formed = _is_well_formed(typed, text)
-    if _typed_positions(record_type):
-        # The parser reports bad syntax and bad types alike. Reading the few flagged lines again,
-        # with every field as text, tells the two apart.
-        flagged = F.when(typed[_ERROR].isNotNull(), text)
-        parsed = _with_attempt(parsed, _AS_TEXT, flagged, _all_text(record_type))
-        well_formed |= _is_well_formed(F.col(_AS_TEXT), text)
-    records = F.when(well_formed, _records_of(typed)).when(first_character(text) == "", F.array())
-    return parsed.withColumn(RECORDS, records)
-
-
-def _with_attempt(
-    lines: DataFrame, name: str, text: Column, record_type: StructType | MapType
-) -> DataFrame:
-    body = StructField(_BODY, ArrayType(ArrayType(_with_seal(record_type))))
-    # Errors are reported only for a top-level object, hence the outer braces.
-    document = F.concat(F.lit(f'{{"{_BODY}":'), sealed(as_list_text(text)), F.lit("}"))
-    attempt = F.from_json(document, StructType([body, StructField(_ERROR, StringType())]), _STRICT)
-    # Filters are not pushed through a generator, so each line is parsed once whatever follows.
-    return lines.select("*", F.explode(F.array(attempt)).alias(name))
-
-
-def _is_well_formed(attempt: Column, text: Column) -> Column:
-    records = _records_of(attempt)
-    only_objects = F.when(first_character(text) == "{", F.size(records) == 1).otherwise(
-        F.forall(records, lambda record: record.isNotNull())
-    )
-    seal = F.get(F.get(attempt[_BODY], 1), 0)[SEAL_KEY]
-    return attempt[_ERROR].isNull() & seal.isNotNull() & only_objects
-
-
-def _records_of(attempt: Column) -> Column:
-    return F.get(attempt[_BODY], 0)
-
-
-def _field_at(record: Column, schema: StructType, position: int) -> Column:
-    """Pick a field by position, because keys may differ only in case."""
-    fields = enumerate(_with_seal(schema))
-    numbered = StructType([StructField(f"_{i}", field.dataType) for i, field in fields])
-    return record.cast(numbered)[f"_{position}"]
+    return records.select(*leading, f"{RECORD}.*").drop(SEAL, FAULT)
 
 
-def _typed_positions(record_type: StructType | MapType) -> list[int]:
-    """Positions of the fields that some JSON values do not fit."""
-    fields = record_type.fields if isinstance(record_type, StructType) else []
-    takes_anything = StringType | VariantType
-    return [i for i, field in enumerate(fields) if not isinstance(field.dataType, takes_anything)]
+def is_malformed() -> Column:
+    """Whether a row of `explode_records` stands for a malformed line."""
+    return F.col(RECORD).isNull()
 
 
-def _all_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def is_mistyped() -> Column:
+    """Whether `RECORD` lost a value that does not fit the type of its field."""
+    return F.col(RECORD)[FAULT].isNotNull()
 
 
-def _with_seal(record_type: StructType | MapType) -> DataType:
-    if isinstance(record_type, MapType):
-        return record_type
-    return StructType([*record_type.fields, StructField(SEAL_KEY, StringType())])
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's VARIANT values repeat a key, as JSON does. Otherwise they become null."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _as_type(described: DataType | str) -> DataType:
-    return DataType.fromDDL(described) if isinstance(described, str) else described
+def _fields(spark: SparkSession, schema: StructType | str) -> StructType:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if "variant" in fields.simpleString():
+        allow_repeated_keys(spark)
+    return fields

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.json_text import MALFORMED_LINE
+from rowgate.functions.json_reading import MALFORMED_LINE
 from rowgate.functions.rules import FAILURES, Rule, fails_any, failures
 
 

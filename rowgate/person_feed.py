@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.functions.json_reading import MALFORMED_LINE
+from rowgate.functions.json_writing import extended_object, row_as_json
 from rowgate.functions.rules import FAILURES, FAILURES_TYPE, fails_any, not_empty, not_null
-from rowgate.operators.parsing import MALFORMED, explode_records, record_fields
-from rowgate.sources.json_folders import MALFORMED_LINE
+from rowgate.operators.parsing import RECORD_TEXT, explode_records, is_malformed, record_fields
 
 OFFICE_RULE = not_empty("office")
 AGE_RULE = not_null("age")
@@ -23,11 +24,8 @@ HISTORY_ENDS = datetime(2025, 3, 22)
 
 FAILURES_COLUMN = f"{FAILURES} {FAILURES_TYPE}"
 # Senders write ages as numbers, text and booleans, so the checked fields are read as text.
-CORE_FIELDS = "name string, age string, office string"
-PERSON_FIELDS = (
-    f"{CORE_FIELDS}, person_id variant, email string, address variant, tags variant, "
-    "remote variant, note string, ts string"
-)
+CORE_KEYS = ("name", "age", "office")
+CORE_FIELDS = ", ".join(f"{key} string" for key in CORE_KEYS)
 
 
 def is_rejected(records: DataFrame) -> Column:
@@ -54,7 +52,19 @@ def is_delete() -> Column:
     return F.col("op").eqNullSafe(DELETE).alias("deleted")
 
 
-def person_records(lines: DataFrame, *kept: str, fields: str = PERSON_FIELDS) -> DataFrame:
-    """Parse column `line` into one row per record: `kept`, `_corrupt_record` and `fields`."""
-    malformed_line = F.when(F.col(MALFORMED), F.col("line")).alias(MALFORMED_LINE)
-    return record_fields(explode_records(lines, "line", fields), *kept, malformed_line)
+def person_records(lines: DataFrame) -> DataFrame:
+    """Parse raw lines into rows of `file_id`, `line_no`, `record` and the core fields.
+
+    `record` is the JSON text as it was sent, so keys that a sender adds are passed on without any
+    schema. For a malformed line it is an object that holds the line under `_corrupt_record`.
+    """
+    text = F.col(RECORD_TEXT)
+    record = F.when(is_malformed(), row_as_json(text.alias(MALFORMED_LINE))).otherwise(text)
+    parsed = explode_records(lines, "line", CORE_FIELDS)
+    return record_fields(parsed, "file_id", "line_no", record.alias("record"))
+
+
+def encode_records(records: DataFrame) -> DataFrame:
+    """Turn `person_records` into `value`: the record with its place and any added columns."""
+    added = [name for name in records.columns if name not in ("record", *CORE_KEYS)]
+    return records.select(extended_object("record", *added).alias("value"))

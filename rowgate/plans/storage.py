@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowgate.errors import OverlappingPaths, SpecError
-from rowgate.functions.json_text import READ_BACK_OPTIONS
+from rowgate.functions.json_writing import READ_BACK_OPTIONS
 from rowgate.plans.spec import Source
 from rowgate.session import cached
 from rowgate.sources import filesystem

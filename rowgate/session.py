@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,14 +36,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """Return a session like `spark` plus `settings`, which other threads of `spark` never see."""
-    derived = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
-        derived.conf.set(key, value)
+def derived_session(spark: SparkSession, key: str, value: str) -> SparkSession:
+    """Return a session like `spark` but for one setting, which users of `spark` never see."""
+    derived = _sibling_session(spark, key, value)
+    for setting in (spark.conf.getAll | {key: value}).items() - derived.conf.getAll.items():
+        derived.conf.set(*setting)
     return derived
 
 
+@lru_cache(maxsize=16)
+def _sibling_session(spark: SparkSession, *purpose: str) -> SparkSession:
+    """Sessions are reused, because each new one compiles its generated code afresh."""
+    return spark.newSession()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""

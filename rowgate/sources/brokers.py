@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.json_text import READ_BACK_OPTIONS, row_as_json
+from rowgate.functions.json_writing import READ_BACK_OPTIONS, row_as_json
 from rowgate.sources import filesystem
 
 MESSAGE_COLUMNS = "topic string, value string, headers array<struct<key:string,value:binary>>"
@@ -96,13 +96,17 @@ class FolderBroker:
         return reader.parquet(self.folder).where(F.col("topic").isin(*topics))
 
 
-def to_messages(rows: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Return `(topic, value)` for every row and topic. Each row is encoded once."""
+def addressed(encoded: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Return `(topic, value)` for every `value` and topic."""
     topic_list = F.array(*map(F.lit, topics)).cast("array<string>")
-    encoded = rows.select(row_as_json().alias("value"))
     return encoded.select(F.explode(topic_list).alias("topic"), "value")
 
 
+def to_messages(rows: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Return `(topic, value)` for every row and topic. Each row is encoded once."""
+    return addressed(rows.select(row_as_json().alias("value")), topics)
+
+
 def publish_rows(
     rows: DataFrame, broker: Broker, topics: Sequence[str], delivery_id: str | None = None
 ) -> None:

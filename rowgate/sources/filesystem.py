@@ -28,6 +28,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob `pattern`."""
+    system, path = _open(spark, pattern)
+    return bool(system.globStatus(path))
+
+
 def size_bytes(spark: SparkSession, location: str) -> int:
     """Return the total size of the files at or under `location`."""
     system, path = _open(spark, location)

@@ -1,11 +1,10 @@
 """Inferring the schema of JSON Lines from all records, in one distributed pass.
 
-The types are those of Spark's JSON reader. That reader is not used because one odd line can fail
-it for the whole feed (a repeated key, keys that differ only in case), and because it takes fields
-from lines that are not strict JSON.
+Spark's own inference does the work, but on prepared records and not on the files. There it would
+take fields from lines that are not strict JSON, overlook empty values, and fail for the whole feed
+on a single repeated key or on keys that differ only in case.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,44 +13,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
-    DecimalType,
     DoubleType,
-    NullType,
     StringType,
     StructField,
     StructType,
     VariantType,
 )
 
-from rowgate.functions.json_text import (
-    ALLOW_REPEATED_KEYS,
-    SEAL_KEY,
-    as_list_text,
-    first_character,
-    seal_is_intact,
-    sealed,
-)
+from rowgate.functions.json_reading import FAULT, SEAL, STRICT_OPTIONS, is_object, record_texts
 from rowgate.session import derived_session
 
-# Appended to keys whose value is "", so that those values are seen but decide no type.
-_EMPTY_MARK = "\ufdd0"
-_BEFORE_EMPTY_VALUE = r'"[ \t]*:[ \t]*""'
-# Everything up to the next dot outside a string, then the fraction and exponent that follow it.
-_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^".]++)*+)\.\d++(?:[eE][+-]?\d++)?'
+# Unicode noncharacters that stand in for an empty key, and mark a key whose value is "".
+_NO_NAME, _HOLDS_EMPTY = chr(0xFDD0), chr(0xFDD1)
+_EMPTY_KEY = r'(?<=[{,\s]")(?="\s*:)'
+_KEY_BEFORE_EMPTY_VALUE = r'(?="\s*:\s*"")'
+# Everything up to the next brace, outside a string, that opens an empty object.
+_UP_TO_EMPTY_OBJECT = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"{]++|\{(?!\s*\}))*+\{'
 
 
 @dataclass(frozen=True)
 class FeedShape:
-    """What one pass over a feed found: its number of lines and the merged shape of its records."""
+    """The merged shape of all records of a feed."""
 
-    lines: int
     merged: StructType
 
     def schema(self, keep_mixed: bool = False) -> StructType:
         """Return the schema to read the feed with; fields are sorted by name.
 
-        A field with values of several types becomes text, or with `keep_mixed` a VARIANT in which
-        each value keeps its type. Numbers or booleans next to "" count as several types.
+        A field with values of several types becomes text, and so do numbers or booleans next to
+        "". With `keep_mixed`, text and fractions become VARIANT, where each value keeps its type.
         """
         return _settle(self.merged, keep_mixed)
 
@@ -62,76 +52,73 @@ class FeedShape:
 
 def inference_session(spark: SparkSession) -> SparkSession:
     """Return a session, to read lines for `infer_shape` with, that matches keys exactly."""
-    return derived_session(spark, {"spark.sql.caseSensitive": "true", ALLOW_REPEATED_KEYS: "true"})
-
-
-def infer_shape(lines: DataFrame, text: str) -> FeedShape:
-    """Merge the shapes of all records in column `text`. Each task sends on one merged shape."""
-    line, parsed = F.col(text), F.col("parsed")
-    document = F.try_parse_json(sealed(as_list_text(F.col("prepared"))))
-    only_objects = F.when(
-        first_character(line) == "{", F.try_variant_get(parsed, "$[0][1]", "variant").isNull()
-    ).otherwise(F.forall(F.try_variant_get(parsed, "$[0]", "array<variant>"), _is_object))
-    usable = F.when(seal_is_intact(parsed) & only_objects, parsed)
-    count, described = (
-        lines.select(line, _with_types_made_plain(line).alias("prepared"))
-        .select(line, document.alias("parsed"))
-        .agg(F.count("*"), F.schema_of_variant_agg(usable))
-        .first()
+    return derived_session(spark, "spark.sql.caseSensitive", "true")
+
+
+def infer_shape(lines: DataFrame, column: str) -> FeedShape:
+    """Merge the shapes of all records in `column`. Each task sends on one merged shape."""
+    text = F.col("text")
+    # Nothing can follow the object in such a text, and inference skips all other faults itself.
+    flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    documents = (
+        lines.select(F.explode(record_texts(F.col(column))).alias("text"))
+        .where(flat | is_object(text))
+        .select(_with_empties_marked(text))
     )
-    return FeedShape(count, _record_type(described))
+    return FeedShape(_infer_json_schema(documents))
 
 
-def _is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
+def _with_empties_marked(text: Column) -> Column:
+    """Rewrite what inference would overlook: {}, "" and empty keys. Invalid JSON stays invalid."""
+    filled = F.regexp_replace(text, _UP_TO_EMPTY_OBJECT, f'$0"{SEAL}":0')
+    may_hold_empty_object = text.contains("{}") | text.contains("{ ") | text.contains("{\t")
+    text_to_mark = F.when(may_hold_empty_object, filled).otherwise(text)
+    named = F.regexp_replace(text_to_mark, _EMPTY_KEY, _NO_NAME)
+    marked = F.regexp_replace(named, _KEY_BEFORE_EMPTY_VALUE, _HOLDS_EMPTY)
+    return F.when(text.contains('""'), marked).otherwise(text_to_mark)
 
 
-def _with_types_made_plain(line: Column) -> Column:
-    """Rewrite the values whose type a VARIANT would hide. Invalid JSON stays invalid.
+def _infer_json_schema(documents: DataFrame) -> StructType:
+    """Call `read.json` on a column of strings, which only Spark's JVM API offers.
 
-    A VARIANT holds 1.0 as the whole number 1, so fractions are written with an exponent.
+    The partial results are merged under the settings of the thread's active session.
     """
-    with_exponents = F.regexp_replace(line, _NEXT_FRACTION, "$1e0")
-    line_to_mark = F.when(line.contains(".0"), with_exponents).otherwise(line)
-    marked = F.regexp_replace(line_to_mark, _BEFORE_EMPTY_VALUE, _EMPTY_MARK + "$0")
-    return F.when(line.contains('""'), marked).otherwise(line_to_mark)
-
-
-def _record_type(described: str) -> StructType:
-    """Turn the description of the sealed documents into the struct type of their records."""
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)
-    documents = DataType.fromDDL(ddl)
-    if isinstance(documents, NullType):
-        return StructType()
-    return StructType([each for each in documents.elementType.elementType if each.name != SEAL_KEY])
+    spark = documents.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    strings = getattr(documents._jdf, "as")(sql.Encoders.STRING())
+    active = sql.SparkSession.active()
+    sql.SparkSession.setActiveSession(spark._jsparkSession)
+    try:
+        return DataFrame(spark.read.options(**STRICT_OPTIONS)._jreader.json(strings), spark).schema
+    finally:
+        sql.SparkSession.setActiveSession(active)
 
 
 def _members(merged: StructType) -> Iterator[tuple[str, DataType, bool]]:
     """Yield each key, the type of its values other than "", and whether "" occurs."""
-    types = {field.name: field.dataType for field in merged}
-    for key in sorted({name.removesuffix(_EMPTY_MARK) for name in types}):
-        yield key, types.get(key, NullType()), key + _EMPTY_MARK in types
+    types: dict[str, DataType] = {}
+    for field in merged:
+        name = field.name.removeprefix(_NO_NAME)
+        # A key that some object repeats is listed again, perhaps with another type.
+        agreed = types.get(name, field.dataType) == field.dataType
+        types[name] = field.dataType if agreed else StringType()
+    for key in sorted({name.removesuffix(_HOLDS_EMPTY) for name in types} - {SEAL, FAULT}):
+        yield key, types.get(key, StringType()), key + _HOLDS_EMPTY in types
 
 
 def _settle(found: DataType, keep_mixed: bool, holds_empty: bool = False) -> DataType:
-    mixed = VariantType() if keep_mixed else StringType()
-    match found:
-        case NullType() | StringType():
-            return StringType()
-        case _ if holds_empty and keep_mixed:
-            return mixed
-        case StructType():
-            members = _members(found)
-            return StructType([StructField(k, _settle(t, keep_mixed, e)) for k, t, e in members])
-        case ArrayType():
-            return ArrayType(_settle(found.elementType, keep_mixed))
-        case _ if holds_empty or isinstance(found, VariantType):
-            return mixed
-        case DecimalType(scale=0):
-            return found
-        case DecimalType() | DoubleType():
-            return VariantType() if keep_mixed else DoubleType()
-    return found
+    if keep_mixed and (holds_empty or isinstance(found, StringType | DoubleType)):
+        return VariantType()
+    if isinstance(found, StructType):
+        return StructType(
+            [
+                StructField(key, _settle(member, keep_mixed, empty))
+                for key, member, empty in _members(found)
+            ]
+        )
+    if isinstance(found, ArrayType):
+        return ArrayType(_settle(found.elementType, keep_mixed))
+    return StringType() if holds_empty else found
 
 
 def _field_types(merged: StructType, prefix: str) -> Iterator[tuple[str, DataType]]:

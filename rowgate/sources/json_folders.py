@@ -10,13 +10,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rowgate.errors import OverlappingPaths, UnreadableSource
 from rowgate.functions.fields import column_named
-from rowgate.functions.json_text import SEAL_KEY, row_as_json
-from rowgate.operators.parsing import MALFORMED, RECORD, explode_records
+from rowgate.functions.json_reading import FAULT, MALFORMED_LINE, SEAL
+from rowgate.functions.json_writing import row_as_json
+from rowgate.operators.parsing import RECORD, RECORD_TEXT, explode_records, is_malformed
 from rowgate.sources import filesystem
 from rowgate.sources.inference import infer_shape, inference_session
 
-# Holds the text of a malformed line, under the name that Spark's own JSON reader uses.
-MALFORMED_LINE = "_corrupt_record"
 _LINE = "__rowgate_line__"
 
 
@@ -26,7 +25,7 @@ class ReadOptions:
 
     schema: column definitions in DDL. Saves the inference pass; other keys are dropped.
     expected_fields: keys that get a column of nulls if no record has them.
-    keep_mixed: read fields of several types as VARIANT, not as text, to pass them on unchanged.
+    keep_mixed: read fields that may mix types as VARIANT, to pass their values on unchanged.
     """
 
     schema: str | None = None
@@ -36,10 +35,9 @@ class ReadOptions:
 
 def read_lines(spark: SparkSession, location: str, column: str = "line") -> DataFrame:
     """Read the lines of a file, folder or glob, plus a column for each `key=value` subfolder."""
-    try:
-        return spark.read.schema(StructType([StructField(column, StringType())])).text(location)
-    except AnalysisException as error:
-        raise UnreadableSource(error.getMessage()) from error
+    if not filesystem.exists(spark, location):
+        raise UnreadableSource(f"{location} does not exist")
+    return spark.read.schema(StructType([StructField(column, StringType())])).text(location)
 
 
 def read_json_lines(
@@ -49,7 +47,8 @@ def read_json_lines(
     lines = read_lines(spark, location, _LINE)
     folder_keys = lines.columns[1:]
     shadowed = {name.lower() for name in (MALFORMED_LINE, *folder_keys)}
-    fields = [each for each in _schema(spark, location, options) if each.name.lower() not in shadowed]
+    found = _schema(spark, location, options)
+    fields = [field for field in found if field.name.lower() not in shadowed]
     # Stored discards carry the text of malformed lines under the same key, and keep it when read.
     schema = StructType([StructField(MALFORMED_LINE, StringType()), *fields])
     return (
@@ -57,10 +56,10 @@ def read_json_lines(
         .select(
             f"{RECORD}.*",
             *map(column_named, folder_keys),
-            F.when(F.col(MALFORMED), F.col(_LINE)).alias(_LINE),
+            F.when(is_malformed(), F.col(RECORD_TEXT)).alias(_LINE),
         )
         .withColumn(MALFORMED_LINE, F.coalesce(_LINE, MALFORMED_LINE))
-        .drop(SEAL_KEY, _LINE)
+        .drop(SEAL, FAULT, _LINE)
     )
 
 
@@ -77,10 +76,10 @@ def _schema(spark: SparkSession, location: str, options: ReadOptions) -> StructT
         except AnalysisException as error:
             raise UnreadableSource(f"Invalid schema '{options.schema}'") from error
     shape = infer_shape(read_lines(inference_session(spark), location, _LINE), _LINE)
-    if not shape.lines and not options.expected_fields:
-        raise UnreadableSource(f"No lines in {location}")
     fields = {name: StructField(name, StringType()) for name in options.expected_fields}
     fields |= {field.name: field for field in shape.schema(options.keep_mixed)}
+    if not fields:
+        require_lines(spark, location)
     return StructType([fields[name] for name in sorted(fields)])
 
 

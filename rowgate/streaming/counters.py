@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.functions.json_writing import row_as_json
 from rowgate.functions.times import slot_number, slot_start
 from rowgate.jobs.persons.current import latest_per_person
 from rowgate.operators.validation import accepted
@@ -30,7 +31,7 @@ class HourlyRejectRates(StreamingJob):
         """Set late events aside and add the others to the counts of their days."""
         delay = F.col("received_at") - F.col("event_time")
         on_time = (delay <= F.lit(self.MAX_DELAY)).eqNullSafe(True)
-        self.add_to_folder("set_aside", batch.where(~on_time), batch_no)
+        self.add_to_folder("set_aside", batch.where(~on_time).select(row_as_json()), batch_no)
         additions = batch.where(on_time).select(
             "sender",
             slot_start(F.col("event_time"), timedelta(hours=1)).alias("window_start"),

@@ -15,6 +15,7 @@ from rowgate.functions.times import periods
 from rowgate.plans.storage import Storage
 from rowgate.session import cached, default_settings, parallelism, run_together
 from rowgate.sources import filesystem
+from rowgate.sources.json_folders import write_lines
 from rowgate.sources.merged_table import MergedTable
 
 # Keyed state lives on the executors' disks, not their heaps, and each batch uploads its changes.
@@ -102,9 +103,9 @@ class StreamingJob(ABC):
         filesystem.create_folder(self.storage.spark, self.storage.locate(name))
         return self.storage.locate(name)
 
-    def add_to_folder(self, name: str, rows: DataFrame, batch_no: int) -> None:
+    def add_to_folder(self, name: str, lines: DataFrame, batch_no: int) -> None:
         """Write a batch's share of a JSON Lines folder."""
-        self.storage.write(rows, [f"{name}/batch={batch_no}"])
+        write_lines(lines, self.storage.locate(f"{name}/batch={batch_no}"))
 
     def read_folder(self, name: str, columns: str) -> DataFrame:
         """Read the DDL `columns` of everything that `add_to_folder` has written."""

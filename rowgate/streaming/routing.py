@@ -8,12 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.functions.json_writing import row_as_json
 from rowgate.functions.rules import FAILURES, FAILURES_TYPE
 from rowgate.operators.parsing import record_fields, with_object
 from rowgate.operators.stacking import stack
 from rowgate.operators.validation import annotate, split
-from rowgate.person_feed import FAILURES_COLUMN, INTAKE_RULES, PERSON_TOPIC, person_records
-from rowgate.sources.brokers import Broker, publish_rows, read_published
+from rowgate.person_feed import (
+    FAILURES_COLUMN,
+    INTAKE_RULES,
+    PERSON_TOPIC,
+    encode_records,
+    person_records,
+)
+from rowgate.sources.brokers import Broker, addressed, read_published
 from rowgate.streaming.job import StreamingJob
 
 CLEAN_TOPIC, DEAD_LETTER_TOPIC = "person_clean", "person_dead"
@@ -28,8 +35,13 @@ class _PersonRouter(StreamingJob):
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Publish the batch's accepted records and add its rejected ones to `discards`."""
         accepted, rejected = split(batch, INTAKE_RULES)
-        publish_rows(accepted, self.broker, [PERSON_TOPIC], self.delivery_id(batch_no))
-        self.add_to_folder("discards", rejected.drop("dt"), batch_no)
+        messages = addressed(self.encode(accepted), [PERSON_TOPIC])
+        self.broker.publish(messages, self.delivery_id(batch_no))
+        self.add_to_folder("discards", self.encode(rejected.drop("dt")), batch_no)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Return the JSON text of each row as the column `value`."""
+        return rows.select(row_as_json().alias("value"))
 
     def routed(self, columns: str) -> DataFrame:
         """Read back the DDL `columns` of every record, with its destination, time and failures."""
@@ -44,8 +56,12 @@ class LineIntake(_PersonRouter):
     """The person flow on raw lines, as files land. It keeps no state and never shuffles."""
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        """Parse the lines against the declared person schema."""
-        return person_records(lines, "file_id", "line_no").withColumn("dt", F.current_timestamp())
+        """Read the checked fields of each record by their declared schema."""
+        return person_records(lines).withColumn("dt", F.current_timestamp())
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Pass each record on as it was sent, with its place and its time or failures."""
+        return encode_records(rows)
 
 
 class PublishOnce(_PersonRouter):

@@ -2,23 +2,25 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowgate.jobs.feeds.schemas import key_usage
 from rowgate.operators.parsing import (
-    MISTYPED,
     RECORD,
-    RECORDS,
     explode_records,
+    is_malformed,
+    is_mistyped,
     record_fields,
     with_object,
-    with_record_list,
 )
 from rowgate.session import small_frame
 from rowgate.sources.inference import infer_shape, inference_session
 from tests.brute_force import records_of
-from tests.made_up import ODD_LINES
+from tests.comparison import bag
+from tests.made_up import ODD_LINES, file_of, frame
 
 
 def lines_frame(spark, lines):
@@ -38,20 +40,30 @@ def corrupted_lines(count):
         yield line
 
 
-@pytest.mark.parametrize("record_type", ["a string", "a string, b int", "map<string,variant>"])
-def test_lines_hold_the_same_records_as_for_a_strict_parser(spark, record_type):
-    lines = [*ODD_LINES, *corrupted_lines(4000)]
-    parsed = with_record_list(lines_frame(spark, lines), "line", record_type)
-    found = dict(parsed.select("line", F.array_size(RECORDS)).collect())
-    records = {line: records_of(line) for line in lines}
-    assert found == {line: None if each is None else len(each) for line, each in records.items()}
+@pytest.mark.parametrize(
+    "schema", ["a string", "a string, b int", "a struct<x:int>, b array<int>", "a variant"]
+)
+def test_lines_hold_the_same_records_as_for_a_strict_parser(spark, schema):
+    lines, expected = [*ODD_LINES, *corrupted_lines(4000)], Counter()
+    for line in lines:
+        records = records_of(line)
+        expected.update([(line, True)] if records is None else [(line, False)] * len(records))
+    parsed = explode_records(lines_frame(spark, lines), "line", schema)
+    assert bag(parsed.select("line", is_malformed())) == expected
+
+
+def test_key_usage_counts_exactly_the_well_formed_records(spark):
+    lines = [*ODD_LINES, *corrupted_lines(4000), '{"a":1,"a":2}', '{"a":{"b":1,"b":2}}']
+    usage = key_usage(frame(spark, "person_lines", file_of(1, lines)))
+    keys = Counter(key for line in lines for record in records_of(line) or [] for key in record)
+    assert dict(usage.groupBy("field_name").sum("records").collect()) == keys
 
 
 def test_inference_takes_keys_from_exactly_the_well_formed_lines(spark):
     lines = [*ODD_LINES, *corrupted_lines(1500)]
     shape = infer_shape(lines_frame(inference_session(spark), lines), "line")
     keys = {key for line in lines for record in records_of(line) or [] for key in record}
-    assert (shape.lines, shape.schema().names) == (len(lines), sorted(keys))
+    assert shape.schema().names == sorted(keys)
 
 
 def test_a_mistyped_value_affects_neither_its_other_fields_nor_its_neighbours(spark):
@@ -59,16 +71,16 @@ def test_a_mistyped_value_affects_neither_its_other_fields_nor_its_neighbours(sp
     line = json.dumps([{"age": age, "name": "kept"} for age in ages])
     records = explode_records(lines_frame(spark, [line]), "line", "age int, name string")
     unfit = (True, None, "kept")
-    assert [tuple(row) for row in record_fields(records, MISTYPED).collect()] == [
+    assert [tuple(row) for row in record_fields(records, is_mistyped()).collect()] == [
         *(unfit, (False, 5, "kept"), unfit, unfit, unfit, unfit),
         *((False, None, "kept"), (False, 7, "kept")),
     ]
 
 
-@pytest.mark.parametrize("record_type", ["a string", "a variant", "map<string,variant>"])
-def test_an_object_that_repeats_a_key_is_well_formed(spark, record_type):
+@pytest.mark.parametrize("schema", ["a string", "a variant"])
+def test_an_object_that_repeats_a_key_is_well_formed(spark, schema):
     lines = lines_frame(spark, ['{"a":1,"a":2}', '{"a":{"b":1,"b":2}}'])
-    assert with_record_list(lines, "line", record_type).where(F.size(RECORDS) == 1).count() == 2
+    assert record_fields(explode_records(lines, "line", schema)).dropna().count() == 2
 
 
 def test_a_message_must_be_exactly_one_object(spark):
@@ -95,6 +107,9 @@ def test_a_message_must_be_exactly_one_object(spark):
         (['{"b":1}', '{"a":"x"}', '""'], "struct<a:string,b:bigint>"),
         (['{"b":1}', '{"B":1}'], "struct<B:bigint,b:bigint>"),
         (['{"v1.0]":1.0}'], "struct<v1.0]:double>"),
+        (["{}", "{ }"], "struct<>"),
+        (['{"{}":"{}","":{}}'], "struct<:struct<>,{}:string>"),
+        (['{"b":1,"b":2}', '{"c":1,"c":true}'], "struct<b:bigint,c:string>"),
     ],
 )
 def test_inferred_types_fit_every_value(spark, values, expected):
