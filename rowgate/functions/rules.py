@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from rowgate.errors import FieldError, SpecError
+from rowgate.functions.conditions import any_of, values_where
 from rowgate.functions.fields import find_field
 
 log = logging.getLogger(__name__)
@@ -19,7 +20,8 @@ NOT_NULL = "notNull"
 MESSAGES = {NOT_EMPTY: "Field cannot be empty", NOT_NULL: "Field cannot be null"}
 
 FAILURES = "failed_validations"
-FAILURES_TYPE = "array<struct<field:string,error:string>>"
+_FAILURE_TYPE = "struct<field:string,error:string>"
+FAILURES_TYPE = f"array<{_FAILURE_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,9 @@ class Rule:
         if self.name not in MESSAGES:
             raise SpecError(f"Unknown rule '{self.name}' on field '{self.field}'")
 
-    @property
-    def message(self) -> str:
-        """The error that a failing record carries."""
-        return MESSAGES[self.name]
+    def failure(self) -> Column:
+        """The constant `(field, error)` pair that a failing record carries."""
+        return F.struct(F.lit(self.field), F.lit(MESSAGES[self.name])).cast(_FAILURE_TYPE)
 
     def fails(self, schema: StructType) -> Column:
         """True on rows that break the rule and false on all others, never null."""
@@ -85,25 +86,9 @@ def rules_of_entry(field: str, names: Iterable[str], strict: bool = False) -> li
 
 def fails_any(schema: StructType, rules: Sequence[Rule]) -> Column:
     """True on rows that break at least one rule, never null."""
-    if len(rules) <= 1:
-        return rules[0].fails(schema) if rules else F.lit(False)
-    # A balanced tree keeps the optimizer's recursion shallow with hundreds of rules.
-    middle = len(rules) // 2
-    return fails_any(schema, rules[:middle]) | fails_any(schema, rules[middle:])
+    return any_of([rule.fails(schema) for rule in rules])
 
 
 def failures(schema: StructType, rules: Sequence[Rule]) -> Column:
     """The `(field, error)` pair of every broken rule, in rule order; empty if none is broken."""
-    reasons = [
-        (rule.fails(schema), F.struct(F.lit(rule.field), F.lit(rule.message))) for rule in rules
-    ]
-    return values_where(reasons).cast(FAILURES_TYPE)
-
-
-def values_where(candidates: Iterable[tuple[Column, Column]]) -> Column:
-    """Return a list of the values, in order, whose condition holds.
-
-    Concatenating lists of at most one element stays in generated code, which `filter` does not.
-    """
-    parts = [F.when(holds, F.array(value)).otherwise(F.array()) for holds, value in candidates]
-    return F.concat(*parts) if parts else F.array()
+    return values_where((rule.fails(schema), rule.failure()) for rule in rules).cast(FAILURES_TYPE)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.operators.parsing import RECORD, record_fields, with_object
-from rowgate.person_feed import is_rejected
 from rowgate.plans.storage import Storage
 from rowgate.session import run_together
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 _POSITION = ("partition_no", "offset_no")
 _MESSAGE_FIELDS = "event_id bigint, name string, age int, office string, dt string"
@@ -34,7 +33,7 @@ def first_per_event(decoded: DataFrame) -> DataFrame:
 
 def load_topics(messages: DataFrame, storage: Storage) -> DataFrame:
     """Write the Parquet table `events` and the folder `quarantine`, and return the table."""
-    decoded = store(decode_messages(messages), "messages").frame
+    decoded = materialize(decode_messages(messages), "messages")
     usable = F.col("event_id").isNotNull()
     events = first_per_event(decoded.where(usable).drop("value"))
     unusable = decoded.where(~usable).select("topic", *_POSITION, "appended_at", "value")
@@ -44,37 +43,3 @@ def load_topics(messages: DataFrame, storage: Storage) -> DataFrame:
         lambda: storage.write(unusable.distinct(), ["quarantine"]),
     )
     return storage.spark.read.schema(events.schema).parquet(storage.locate("events"))
-
-
-def reconcile(events: DataFrame, messages: DataFrame, topic: str) -> DataFrame:
-    """Give a `status` to every event that should be in `topic` or is in it.
-
-    Both sides meet in one aggregation, not in a join, so each task reduces a much-repeated event
-    to a single row before anything is shuffled by event.
-    """
-    published = (
-        with_object(messages.where(F.col("topic") == topic), "value", "event_id bigint")
-        .select(*_POSITION, F.col(RECORD)["event_id"].alias("event_id"))
-        .where(F.col("event_id").isNotNull())
-        .distinct()
-    )
-    rejected, copies = F.col("rejected"), F.col("messages")
-    status = (
-        F.when(rejected.isNull(), "unknown_event")
-        .when(rejected, "published_reject")
-        .when(copies == 0, "missing")
-        .when(copies == 1, "delivered")
-        .otherwise("repeated")
-    )
-    return (
-        events.select("event_id", "sender", is_rejected(events))
-        .unionByName(published, allowMissingColumns=True)
-        .groupBy("event_id")
-        .agg(
-            F.max("sender").alias("sender"),
-            F.max("rejected").alias("rejected"),
-            F.count("offset_no").alias("messages"),
-        )
-        .where((copies > 0) | ~rejected)
-        .select("event_id", "sender", "messages", status.alias("status"))
-    )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.rules import values_where
+from rowgate.functions.conditions import values_where
 from rowgate.operators.enrichment import AddedField, stamp
 from rowgate.operators.ordering import KeyedOrder, previous
 from rowgate.operators.validation import accepted
@@ -17,7 +17,7 @@ from rowgate.plans.storage import Storage
 from rowgate.session import cached
 from rowgate.sources.brokers import Broker, publish_rows, to_messages
 from rowgate.sources.json_folders import write_lines
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 WATCHED_FIELDS = ("op", "name", "age", "office")
 
@@ -37,7 +37,10 @@ def route_events(
             Validate("checked", "events", INTAKE_RULES),
             AddFields("stamped", "checked_ok", (AddedField("dt"),)),
         ),
-        sinks=(Sink("stamped", KAFKA, tuple(topics)), Sink("checked_ko", JSON, tuple(discard_paths))),
+        sinks=(
+            Sink("stamped", KAFKA, tuple(topics)),
+            Sink("checked_ko", JSON, tuple(discard_paths)),
+        ),
     )
     datasets = {"events": events}
     return run_job(storage.spark, [flow], storage, broker, datasets=datasets, run_time=run_time)
@@ -52,9 +55,10 @@ def changes(events: DataFrame, watched: Sequence[str] = WATCHED_FIELDS) -> DataF
     has_person = F.col("person_id").isNotNull()
     order = KeyedOrder(events.where(has_person), "person_id", ["received_at", "event_id"])
     compared = order.annotate(events.where(has_person).distinct(), before=previous(*watched))
-    first = F.col("before").isNull()
+    before = F.col("before")
+    first = before.isNull()
     differing = values_where(
-        (~first & ~F.col(field).eqNullSafe(F.col("before")[field]), F.lit(field)) for field in watched
+        (~first & ~F.col(field).eqNullSafe(before[field]), F.lit(field)) for field in watched
     )
     return (
         compared.unionByName(events.where(~has_person).distinct(), allowMissingColumns=True)
@@ -68,7 +72,7 @@ def publish_changes(
     events: DataFrame, broker: Broker, topic: str = PERSON_TOPIC, run_time: datetime | None = None
 ) -> DataFrame:
     """Publish, whole and stamped, the accepted events that are `changes`, and return them."""
-    changed = store(changes(accepted(events, INTAKE_RULES)), "changes").frame
+    changed = materialize(changes(accepted(events, INTAKE_RULES)), "changes")
     publish_rows(stamp(changed, run_time), broker, [topic])
     return changed
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.json_writing import row_as_json
-from rowgate.jobs.delivery.consuming import load_topics, reconcile
+from rowgate.jobs.delivery.auditing import audit_runs, reconcile, republish_missing
+from rowgate.jobs.delivery.consuming import load_topics
 from rowgate.jobs.delivery.publishing import publish_changes, publish_within_limit, route_events
 from rowgate.operators.enrichment import stamp
 from rowgate.operators.stacking import stack
@@ -100,3 +101,19 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events that were lost, repeated or wrongly published on the person topic."""
     messages = read_table(spark, data_dir, "topic_messages")
     return reconcile(read_events(spark, data_dir), messages, PERSON_TOPIC)
+
+
+def republish_missing_events(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Publish the accepted events that never reached the person topic, without a full rerun."""
+    broker = Storage.at(spark, root).folder_broker()
+    messages = read_table(spark, data_dir, "topic_messages")
+    republish_missing(read_events(spark, data_dir), messages, broker, PERSON_TOPIC)
+    columns = "event_id bigint, sender string, name string, age int, office string"
+    return read_published(spark, broker, [PERSON_TOPIC], columns).drop("topic")
+
+
+def publish_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, from the topics alone, the runs that were repeated or that ran without rules."""
+    return audit_runs(read_table(spark, data_dir, "topic_messages"))

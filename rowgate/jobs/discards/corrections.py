@@ -13,7 +13,7 @@ from rowgate.person_feed import INTAKE_RULES, PERSON_TOPIC, distinct_events, is_
 from rowgate.plans.storage import Storage
 from rowgate.session import run_together
 from rowgate.sources.brokers import Broker, publish_rows
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 CORRECTABLE_FIELDS = ("age", "office")
 _MICROS_PER_HOUR = timedelta(hours=1) // MICROSECOND
@@ -29,11 +29,11 @@ def apply_corrections(events: DataFrame, corrections: DataFrame) -> DataFrame:
     def latest(field: str) -> Column:
         return F.max_by(field, F.when(F.col(field).isNotNull(), recency)).alias(field)
 
-    fixes = corrections.groupBy("event_id").agg(F.struct(*map(latest, CORRECTABLE_FIELDS)).alias("fix"))
+    fix = F.struct(*map(latest, CORRECTABLE_FIELDS)).alias("fix")
     return (
         events.where(is_rejected(events))
         .dropDuplicates(["event_id"])
-        .join(fixes, "event_id")
+        .join(corrections.groupBy("event_id").agg(fix), "event_id")
         .withColumns({field: F.coalesce(f"fix.{field}", field) for field in CORRECTABLE_FIELDS})
         .drop("fix")
     )
@@ -41,7 +41,7 @@ def apply_corrections(events: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def replay(events: DataFrame, corrections: DataFrame, storage: Storage, broker: Broker) -> Split:
     """Publish the discards that corrections mend, and write the others to `still_rejected`."""
-    corrected = store(apply_corrections(events, corrections), "corrected").frame
+    corrected = materialize(apply_corrections(events, corrections), "corrected")
     outcome = split(corrected, INTAKE_RULES)
     run_together(
         storage.spark,
@@ -68,12 +68,12 @@ def backlog(events: DataFrame, corrections: DataFrame, report_time: datetime) ->
     )
     received_at, answered_at = F.col("received_at"), F.col("answered_at")
     wait = F.when(answered_at < received_at, 0).otherwise(micros_between(received_at, answered_at))
-    discards = store(
+    discards = materialize(
         distinct_events(events.where(is_rejected(events)), "sender", "received_at")
         .join(answers, "event_id", "left")
         .select("sender", "received_at", wait.alias("wait")),
         "discards",
-    ).frame
+    )
 
     open_for = F.when(F.col("wait").isNull(), now - received_at)
     day, week = F.lit(timedelta(days=1)), F.lit(timedelta(days=7))

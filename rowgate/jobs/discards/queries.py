@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.rules import FAILURES, not_null
 from rowgate.jobs.discards.corrections import backlog, replay
+from rowgate.jobs.discards.mending import carry_forward
 from rowgate.jobs.discards.storing import revalidate, write_discards
 from rowgate.jobs.discards.triage import frequent_values, review_sample
 from rowgate.operators.stacking import stack
 from rowgate.person_feed import CLOSING_RUN, FAILURES_COLUMN, INTAKE_RULES
 from rowgate.plans.storage import Storage
 from rowgate.sources.tables import read_events, read_table
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 BACKLOG_REPORT_TIME = datetime(2025, 3, 29)
 RELAXED_RULES = (not_null("name"), not_null("age"))
@@ -28,7 +29,8 @@ def fan_out_folders(spark: SparkSession, data_dir: str, root: str | None = None)
     """Write a full copy of the stamped discards to the review, audit and backup folders."""
     storage, folders = Storage.at(spark, root), ("review", "audit", "backup")
     write_discards(read_events(spark, data_dir), INTAKE_RULES, storage, folders, CLOSING_RUN)
-    columns = f"event_id bigint, name string, age int, office string, {FAILURES_COLUMN}, dt timestamp"
+    fields = "event_id bigint, name string, age int, office string"
+    columns = f"{fields}, {FAILURES_COLUMN}, dt timestamp"
     return stack("folder", {folder: storage.read_back(folder, columns) for folder in folders})
 
 
@@ -43,7 +45,7 @@ def overwrite_discards(spark: SparkSession, data_dir: str, root: str | None = No
         write_discards(events, rules, storage, paths)
         held = {name: storage.read_back(name, "event_id bigint").agg(*counts) for name in folders}
         # Stored now, because the next run replaces the files that are counted.
-        inventory = store(stack("folder", held), "inventory").frame
+        inventory = materialize(stack("folder", held), "inventory")
         inventories.append(inventory.select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.unionByName, inventories)
 
@@ -67,6 +69,11 @@ def replay_corrections(spark: SparkSession, data_dir: str, root: str | None = No
     return outcomes.select("event_id", "age", "office", "outcome", FAILURES)
 
 
+def mend_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose, for each discard, the age or office of the person's last accepted event."""
+    return carry_forward(read_events(spark, data_dir))
+
+
 def discard_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per sender how many discards are answered, how fast, and how old the open ones are."""
     corrections = read_table(spark, data_dir, "corrections")

@@ -48,7 +48,10 @@ def revalidate(
     flow = Flow(
         "revalidate",
         steps=(Validate("checked", "discards", tuple(rules)),),
-        sinks=(Sink("checked_ok", JSON, (recovered_path,)), Sink("checked_ko", JSON, (rejected_path,))),
+        sinks=(
+            Sink("checked_ok", JSON, (recovered_path,)),
+            Sink("checked_ko", JSON, (rejected_path,)),
+        ),
     )
     with cached(storage.read_back(path, f"{schema.toDDL()}, {FAILURES_COLUMN}")) as discards:
         return run_job(storage.spark, [flow], storage, datasets={"discards": discards})

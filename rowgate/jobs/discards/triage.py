@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.operators.skew import merge_group
 from rowgate.person_feed import AGE_RULE, OFFICE_RULE, distinct_events, is_rejected
 
 # A frequent-items sketch with this many counters is off by less than 0.1% of its input.
 _COUNTERS = 3000
-# Sketches are merged in this many groups first, so that no task receives one from every task.
-_MERGE_GROUPS = 64
 
 
 def review_sample(events: DataFrame, size: int = 10) -> DataFrame:
@@ -48,7 +47,7 @@ def frequent_values(events: DataFrame, fields: Sequence[str], share: float = 0.0
     counters = F.lit(_COUNTERS)
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(1 / threshold) + 1))
     return (
-        discards.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        discards.select("values", merge_group())
         .select("merge_group", F.posexplode("values").alias("field_no", "value"))
         .groupBy("field_no", "merge_group")
         .agg(

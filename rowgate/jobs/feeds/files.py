@@ -1,10 +1,11 @@
 """Checking landed files as wholes: against their manifests, and against one another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.functions.text import consists_of
 from rowgate.operators.skew import lookup
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 
 def reconcile_manifests(lines: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -31,17 +32,47 @@ def find_resent(lines: DataFrame) -> DataFrame:
     A file's fingerprint is its number of lines and the sums of two independent 64-bit hashes of
     each whole line. Sums ignore order and add up within tasks, so no text is ever shuffled.
     """
-    sums = (
-        F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(20,0)")).alias(f"sum_{seed}")
-        for seed in (1, 2)
-    )
+    hashes = _line_hashes()
+    sums = (F.sum(value.cast("decimal(20,0)")).alias(name) for name, value in hashes.items())
     measures = (F.count("*").alias("lines"), *sums, F.min("landed_at").alias("landed_at"))
-    files = store(lines.groupBy("file_id").agg(*measures), "files").frame
-    fingerprint = ["lines", "sum_1", "sum_2"]
-    earliest = F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id")
-    return lookup(files, files.groupBy(*fingerprint).agg(earliest), fingerprint, ["file_id"]).select(
+    files = materialize(lines.groupBy("file_id").agg(*measures), "files")
+    fingerprint = ["lines", *hashes]
+    originals = files.groupBy(*fingerprint).agg(_earliest_file().alias("original_file_id"))
+    return lookup(files, originals, fingerprint, spread_by=["file_id"]).select(
         "file_id",
         "lines",
         "original_file_id",
         (F.col("original_file_id") != F.col("file_id")).alias("resent"),
     )
+
+
+def measure_overlap(lines: DataFrame) -> DataFrame:
+    """Count each file's different lines, blank ones aside, and those that landed earlier elsewhere.
+
+    Every line is credited to the first file that had it, so files are never compared in pairs.
+    """
+    hashes = _line_hashes()
+    sightings = materialize(
+        lines.where(~consists_of("line", " \t"))
+        .withColumns(hashes)
+        .groupBy("file_id", *hashes)
+        .agg(F.min("landed_at").alias("landed_at")),
+        "sightings",
+    )
+    first_files = sightings.groupBy(*hashes).agg(_earliest_file().alias("file_id"))
+    seen_before = F.col("distinct_lines") - F.coalesce("count", F.lit(0))
+    return (
+        sightings.groupBy("file_id")
+        .agg(F.count("*").alias("distinct_lines"))
+        .join(first_files.groupBy("file_id").count(), "file_id", "left")
+        .select("file_id", "distinct_lines", seen_before.alias("seen_before"))
+        .withColumn("overlap", F.col("seen_before") / F.col("distinct_lines"))
+    )
+
+
+def _line_hashes() -> dict[str, Column]:
+    return {f"hash_{seed}": F.xxhash64(F.lit(seed), "line") for seed in (1, 2)}
+
+
+def _earliest_file() -> Column:
+    return F.min_by("file_id", F.struct("landed_at", "file_id"))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowgate.functions.json_reading import is_json, is_object, record_texts
-from rowgate.operators.parsing import explode_records, is_malformed, record_fields, with_object
+from rowgate.functions.json_reading import is_json, is_object, parse_object, record_texts
+from rowgate.functions.text import consists_of
+from rowgate.operators.parsing import RECORD, explode_records, is_malformed, record_fields
 from rowgate.person_feed import AGE_RULE, OFFICE_RULE, is_rejected
 
 _CHECKED_FIELDS = "age string, office string"
@@ -22,17 +24,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Count each file's lines and records by what became of them."""
+    fields = StructType.fromDDL(_CHECKED_FIELDS)
+    records = F.transform(record_texts(F.col("line")), lambda text: parse_object(text, fields))
     # One row per record, and one without a position for each line that has none.
-    texts = lines.select(
-        "file_id",
-        F.col("line").rlike(r"\A[ \t]*\z").alias("blank"),
-        F.posexplode_outer(record_texts(F.col("line"))).alias("position", "text"),
-    )
-    rows = record_fields(with_object(texts, "text", _CHECKED_FIELDS), "*")
+    exploded = lines.select("*", F.posexplode_outer(records).alias("position", RECORD))
+    rows = record_fields(exploded, "*")
     is_record, rejected = F.col("position").isNotNull(), is_rejected(rows)
     counts = {
         "lines": ~is_record | (F.col("position") == 0),
-        "blank_lines": F.col("blank"),
+        "blank_lines": ~is_record & consists_of("line", " \t"),
         "malformed_lines": is_record & is_malformed(),
         "records": is_record,
         "accepted": is_record & ~rejected,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgate.jobs.feeds.files import find_resent, reconcile_manifests
+from rowgate.jobs.feeds.files import find_resent, measure_overlap, reconcile_manifests
 from rowgate.jobs.feeds.lines import audit_files, estimate_bad_share, malformed_lines
 from rowgate.jobs.feeds.schemas import describe_feeds, key_usage
 from rowgate.operators.stacking import stack
@@ -49,6 +49,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_resent(read_table(spark, data_dir, "person_lines"))
 
 
+def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each person file had landed before, which shows partial resends."""
+    return measure_overlap(read_table(spark, data_dir, "person_lines"))
+
+
 def sampled_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each sender's share of bad lines from a tenth of them, ahead of a full run."""
     return estimate_bad_share(read_table(spark, data_dir, "person_lines"))

@@ -19,20 +19,19 @@ def predict_ages(events: DataFrame, history_ends: datetime) -> DataFrame:
     consistent person is believed outright, and an account that many people share is not.
     """
     age = F.col("age")
-    labelled, features = age.between(YOUNGEST, OLDEST), ["person_id", F.unix_date("hired_on").alias("hired")]
+    labelled = age.between(YOUNGEST, OLDEST)
+    features = ["person_id", F.unix_date("hired_on").alias("hired")]
     training = _fit_line(training_events(events, labelled, history_ends, [*features, age]))
     cases = events_to_predict(events, labelled, age.isNull(), history_ends, features)
     if not training.rows:
         return cases.select("event_id", "role", F.lit(0.0).alias("estimated_age")).limit(0)
 
     persons = _fit_persons(training.frame)
-    if not persons.fits_broadcast:
-        cases = store(cases, "cases").frame
     on_line, line_variance = _line(training.metrics)
     trust = F.greatest(1 - F.try_divide("variance", line_variance), F.lit(0.0))
     estimate = on_line + F.coalesce(trust * (F.col("mean_age") - on_line), F.lit(0.0))
     plausible = F.least(F.greatest(estimate, F.lit(YOUNGEST)), F.lit(OLDEST))
-    return lookup(cases, persons, ["person_id"], spread_by=["event_id"]).select(
+    return lookup(cases, persons, ["person_id"], spread_by=["event_id"], like=events).select(
         "event_id", "role", plausible.alias("estimated_age")
     )
 

@@ -6,14 +6,15 @@ commonest office of every clue and how far to trust it. Each event follows its m
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.rules import values_where
+from rowgate.functions.conditions import any_of
 from rowgate.jobs.learning.holdout import events_to_predict, training_events
 from rowgate.operators.skew import lookup
 from rowgate.workspace import Stored, store
 
+_FEATURES = ("person_id", "manager_id", "address")
 # Every event has the last, empty clue, which stands for the commonest office of all.
 CLUE_KINDS = (
     ("person_id", "address.city"),
@@ -33,29 +34,24 @@ def predict_offices(events: DataFrame, offices: DataFrame, history_ends: datetim
     known = offices.select("office", F.lit(True).alias("known"))
     events = lookup(events, known, ["office"], spread_by=["event_id"])
     labelled, broken = F.col("known"), F.col("office") == ""
-    model = _learn(training_events(events, labelled, history_ends, ["office", _clues()]))
-    cases = events_to_predict(events, labelled, broken, history_ends, [_clues()])
-    clues = cases.select("event_id", "role", F.explode("clues.clue").alias("clue"))
-    if not model.fits_broadcast:
-        clues = store(clues, "clues").frame
+    model = _learn(training_events(events, labelled, history_ends, ["office", *_FEATURES]))
+    cases = events_to_predict(events, labelled, broken, history_ends, _FEATURES)
     return (
-        lookup(clues, model, ["clue"], spread_by=["event_id"], how="inner")
+        lookup(_with_clues(cases), model, ["clue"], ["event_id"], "inner", like=_with_clues(events))
         .groupBy("event_id", "role")
         .agg(F.max(F.struct("confidence", "suggested_office")).alias("best"))
         .select("event_id", "role", "best.suggested_office", "best.confidence")
     )
 
 
-def _clues() -> Column:
-    """The kind and hash of each clue whose fields the event has."""
-    candidates = []
-    for kind, fields in enumerate(CLUE_KINDS):
-        present = F.lit(True)
-        for field in fields:
-            present &= F.col(field).isNotNull()
-        clue = F.xxhash64(F.lit(kind), *fields).alias("clue")
-        candidates.append((present, F.struct(F.lit(kind).alias("kind"), clue)))
-    return values_where(candidates).alias("clues")
+def _with_clues(events: DataFrame) -> DataFrame:
+    """Repeat each event with the `kind` and hash of every `clue` whose fields it has."""
+    clues = (
+        F.when(~any_of([F.isnull(field) for field in fields]), F.xxhash64(F.lit(kind), *fields))
+        for kind, fields in enumerate(CLUE_KINDS)
+    )
+    exploded = events.select("*", F.posexplode(F.array(*clues)).alias("kind", "clue"))
+    return exploded.where(F.col("clue").isNotNull())
 
 
 def _learn(training: DataFrame) -> Stored:
@@ -66,7 +62,7 @@ def _learn(training: DataFrame) -> Stored:
     """
     votes, total = F.col("count"), F.col("total")
     tallies = (
-        training.select("office", F.inline("clues"))
+        _with_clues(training)
         .groupBy("kind", "clue", "office")
         .count()
         .groupBy("kind", "clue")
@@ -78,9 +74,10 @@ def _learn(training: DataFrame) -> Stored:
         )
     )
     agreement = F.try_divide("agreeing_pairs", total * (total - 1.0))
-    by_kind = [F.when(F.col("kind") == kind, agreement) for kind in range(len(CLUE_KINDS))]
-    reliabilities = {f"kind_{i}": F.sum(each) / (F.count(each) + 1) for i, each in enumerate(by_kind)}
+    by_kind = {f"kind_{n}": F.when(F.col("kind") == n, agreement) for n in range(len(CLUE_KINDS))}
+    reliabilities = {name: F.sum(each) / (F.count(each) + 1) for name, each in by_kind.items()}
     model = store(tallies, "office-model", **reliabilities)
     prior = F.lit([model.metrics[name] or 0.0 for name in reliabilities])[F.col("kind")]
     confidence = (F.col("votes") - 1 + prior * _PRIOR_WEIGHT) / (total - 1 + _PRIOR_WEIGHT)
-    return model.viewed_as(model.frame.select("clue", "suggested_office", confidence.alias("confidence")))
+    rated = model.frame.select("clue", "suggested_office", confidence.alias("confidence"))
+    return model.viewed_as(rated)

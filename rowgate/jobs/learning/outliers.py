@@ -5,94 +5,110 @@ and a record's score adds up how much rarer its values are than the commonest on
 Dengel, "Histogram-based Outlier Score", 2012). Every score thus comes with its reasons.
 """
 
+import json
 import math
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.functions.times import micros_between
 from rowgate.operators.skew import lookup
 from rowgate.person_feed import DELETE, OLDEST, YOUNGEST, distinct_events
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 # A trait is named as a reason if its value is this many times rarer than the commonest one.
 _NOTABLY_RARER = 10
 
 
+def _text_shapes(text: str) -> dict[str, str]:
+    return {
+        "null": f"{text} IS NULL",
+        "empty": f"{text} = ''",
+        "blank": f"btrim({text}, ' \t\r\n\N{NO-BREAK SPACE}') = ''",
+        "control characters": rf"{text} RLIKE r'[\x00-\x1f]'",
+        "padded": f"trim({text}) <> {text}",
+        "no capitals": f"lower({text}) = {text}",
+        "all capitals": f"upper({text}) = {text}",
+        "mixed case": "true",
+    }
+
+
+def _bands(number: str, *limits: float) -> dict[str, str]:
+    return {
+        "null": f"({number}) IS NULL",
+        f"below {limits[0]}": f"{number} < {limits[0]}",
+        **{f"{low} to under {high}": f"{number} < {high}" for low, high in pairwise(limits)},
+        f"{limits[-1]} or more": "true",
+    }
+
+
+# Each trait takes the first of its values whose SQL condition holds.
+TRAITS = {
+    "name": _text_shapes("name"),
+    "name length": _bands("length(name)", 3, 60, 500),
+    "age": _bands("age", 1, YOUNGEST, 75, OLDEST + 1),
+    "age when hired": _bands("age - datediff(received_at, hired_on) / 365.25D", 14, 75),
+    "office": _text_shapes("office"),
+    "office length": _bands("octet_length(office)", *range(1, 13)),
+    "email": {"no @": "email <> '' AND NOT contains(email, '@')"} | _text_shapes("email"),
+    "city": _text_shapes("address.city"),
+    "zip length": _bands("octet_length(address.zip)", *range(1, 11)),
+    "tags": _bands("array_size(tags)", 8, 30),
+    "fte": {"NaN": "isnan(fte)"} | _bands("fte", 0.01, 1.01),
+    "badge length": _bands("length(badge)", 1, 4, 5, 9, 17),
+    "op": {"known": f"op IN ('upsert', '{DELETE}')"} | _text_shapes("op"),
+    "person": {"null": "person_id IS NULL", "own manager": "person_id = manager_id", "set": "true"},
+    "hours late": _bands("timestampdiff(SECOND, event_time, received_at) / 3600", 0, 1, 24, 168),
+}
+# A record's traits travel as positions in this list, not as text.
+_VALUES = [(trait, value) for trait, values in TRAITS.items() for value in values]
+
+
 def rank_unusual(events: DataFrame, per_sender: int = 20) -> DataFrame:
-    """Return each sender's `per_sender` most unusual events with `rank`, `score` and `reasons`."""
-    traits = _traits()
-    labels = (F.concat(F.lit(f"{name}: "), value) for name, value in traits.items())
-    described = store(distinct_events(events, "sender", F.array(*labels).alias("traits")), "traits").frame
-    rarities = [F.col("rarity")[F.col("traits")[position]] for position in range(len(traits))]
+    """Return each sender's `per_sender` most unusual events with `rank`, `score` and `reasons`.
+
+    The rank filter runs in each task before the shuffle, so a large sender never gathers.
+    """
+    described = materialize(distinct_events(events, "sender", _value_numbers()), "traits")
+    score = sum(F.col("rarities")[F.col("values")[position]] for position in range(len(TRAITS)))
     most_unusual_first = Window.partitionBy("sender").orderBy(F.desc("score"), "event_id")
-    rarest_first = F.sort_array(F.arrays_zip("rarities", "traits"), asc=False)
-    reasons = F.filter(rarest_first, lambda each: each["rarities"] >= math.log(_NOTABLY_RARER))
     return (
         lookup(described, _rarities(described), ["sender"], spread_by=["event_id"])
-        .select("sender", "event_id", "traits", F.array(*rarities).alias("rarities"))
-        .withColumn("score", sum(F.col("rarities")[position] for position in range(len(traits))))
+        .select("sender", "event_id", score.alias("score"), _reasons())
         .withColumn("rank", F.row_number().over(most_unusual_first))
         .where(F.col("rank") <= per_sender)
-        .select("sender", "rank", "event_id", "score", reasons["traits"].alias("reasons"))
+        .select("sender", "rank", "event_id", "score", "reasons")
     )
 
 
-def _rarities(described: DataFrame) -> DataFrame:
-    """Map, per sender, each trait value to its log rarity. Traits have few, fixed values."""
-    same_trait = Window.partitionBy("sender", F.substring_index("value", ":", 1))
-    return (
-        described.select("sender", F.explode("traits").alias("value"))
-        .groupBy("sender", "value")
-        .count()
-        .withColumn("rarity", F.log(F.max("count").over(same_trait) / F.col("count")))
-        .groupBy("sender")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value", "rarity"))).alias("rarity"))
+def _value_numbers() -> Column:
+    """The column `values`: for each trait, the position of the record's value in `_VALUES`."""
+    numbers = count()
+    cases = (
+        " ".join(f"WHEN {condition} THEN {next(numbers)}" for condition in values.values())
+        for values in TRAITS.values()
     )
+    return F.array(*(F.expr(f"CASE {branches} END") for branches in cases)).alias("values")
 
 
-def _traits() -> dict[str, Column]:
-    hours_late = micros_between(F.col("event_time"), F.col("received_at")) / 3.6e9
-    years_employed = F.datediff("received_at", "hired_on") / 365.25
-    op, email = F.col("op"), F.col("email")
-    return {
-        "name": _text_shape("name"),
-        "name length": _band(F.length("name"), 3, 60, 500),
-        "age": _band(F.col("age"), 1, YOUNGEST, 75, OLDEST + 1),
-        "age when hired": _band(F.col("age") - years_employed, 14, 75),
-        "office": _text_shape("office"),
-        "office length": _band(F.length("office"), *range(1, 13)),
-        "email": F.when(~email.contains("@") & (email != ""), "no @").otherwise(_text_shape("email")),
-        "city": _text_shape("address.city"),
-        "zip length": _band(F.length("address.zip"), *range(1, 11)),
-        "tags": _band(F.array_size("tags"), 8, 30),
-        "fte": F.when(F.isnan("fte"), "NaN").otherwise(_band(F.col("fte"), 0.01, 1.01)),
-        "badge length": _band(F.length("badge"), 1, 4, 5, 9, 17),
-        "op": F.when(op.isin("upsert", DELETE), "known").otherwise(_text_shape("op")),
-        "person": F.when(F.col("person_id").isNull(), "null")
-        .when(F.col("person_id") == F.col("manager_id"), "own manager")
-        .otherwise("given"),
-        "hours late": _band(hours_late, 0, 1, 24, 168),
-    }
-
-
-def _text_shape(field: str) -> Column:
-    text = F.col(field)
+def _rarities(described: DataFrame) -> DataFrame:
+    """List, per sender, the log rarity of each of `_VALUES`; null for those it never sent."""
+    commonest = F.max("count").over(Window.partitionBy("sender", "trait"))
+    by_value = F.map_from_entries(F.collect_list(F.struct("value", "rarity")))
+    every_value = F.sequence(F.lit(0), F.lit(len(_VALUES) - 1))
     return (
-        F.when(text.isNull(), "null")
-        .when(text == "", "empty")
-        .when(~text.rlike(r"[^\s\p{Z}]"), "blank")
-        .when(text.rlike(r"\p{Cntrl}"), "control characters")
-        .when(F.trim(text) != text, "padded")
-        .when(~text.rlike(r"\p{Lu}"), "no capitals")
-        .when(~text.rlike(r"\p{Ll}"), "all capitals")
-        .otherwise("mixed case")
+        described.select("sender", F.posexplode("values").alias("trait", "value"))
+        .groupBy("sender", "trait", "value")
+        .count()
+        .withColumn("rarity", F.log(commonest / F.col("count")))
+        .groupBy("sender")
+        .agg(F.transform(every_value, lambda value: by_value[value]).alias("rarities"))
     )
 
 
-def _band(number: Column, *limits: float) -> Column:
-    """Name the range, between rising `limits`, that holds `number`."""
-    band = F.when(number.isNull(), "null").when(number < limits[0], f"below {limits[0]}")
-    for low, high in zip(limits, limits[1:], strict=False):
-        band = band.when(number < high, f"{low} to under {high}")
-    return band.otherwise(f"{limits[-1]} or more")
+def _reasons() -> Column:
+    """The column `reasons`: the record's notably rare values, in words."""
+    labels = json.dumps([f"{trait}: {value}" for trait, value in _VALUES])
+    words = F.from_json(F.lit(labels), "array<string>")
+    rare = F.filter("values", lambda value: F.col("rarities")[value] >= math.log(_NOTABLY_RARER))
+    return F.transform(rare, lambda value: words[value]).alias("reasons")

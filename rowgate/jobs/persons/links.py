@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.functions.rules import values_where
+from rowgate.functions.conditions import values_where
 from rowgate.functions.text import ascii_lower
 from rowgate.jobs.persons.current import latest_per_person
 from rowgate.operators.graphs import connected_components, follow_links

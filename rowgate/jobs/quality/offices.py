@@ -8,7 +8,7 @@ from rowgate.operators.graphs import reachable
 from rowgate.operators.skew import lookup
 from rowgate.operators.validation import accepted
 from rowgate.person_feed import INTAKE_RULES, distinct_events, is_rejected
-from rowgate.workspace import store
+from rowgate.workspace import materialize
 
 
 def check_against_directory(events: DataFrame, offices: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -19,18 +19,19 @@ def check_against_directory(events: DataFrame, offices: DataFrame, max_edits: in
     """
     placed = accepted(events, INTAKE_RULES).where(F.col("office").isNotNull())
     by_day = distinct_events(placed, "office", F.to_date("received_at").alias("day"))
-    usage = store(by_day.groupBy("office", "day").count(), "office-usage").frame
+    usage = materialize(by_day.groupBy("office", "day").count(), "office-usage")
     directory = offices.select(F.col("office").alias("code"), "closed_on")
     spellings = usage.select(F.col("office").alias("value")).distinct()
     matches = nearest_codes(spellings, directory, max_edits).withColumnRenamed("value", "office")
-    code = F.col("code")
-    status = F.when(code == F.col("office"), "known").when(code.isNotNull(), "near").otherwise("unknown")
+    office, code = F.col("office"), F.col("code")
+    status = F.when(code == office, "known").when(code.isNotNull(), "near").otherwise("unknown")
     late = F.when(F.col("day") > F.col("closed_on"), F.col("count")).otherwise(0)
     return (
         usage.join(matches, "office", "left")
         .groupBy("office", "code")
         .agg(F.sum("count").alias("events"), F.sum(late).alias("after_closing"))
-        .select("office", "events", status.alias("status"), code.alias("matched_office"), "after_closing")
+        .withColumns({"status": status, "matched_office": code})
+        .select("office", "events", "status", "matched_office", "after_closing")
     )
 
 

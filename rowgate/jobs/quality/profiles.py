@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 from rowgate.functions.fields import find_field
 from rowgate.functions.text import consists_of
 from rowgate.functions.times import micros_between, time_literal
+from rowgate.operators.skew import merge_group
 from rowgate.person_feed import OLDEST, YOUNGEST, distinct_events
 
 AGE_BIN_STARTS = (YOUNGEST, 30, 40, 50, 60, OLDEST + 1)
@@ -63,9 +64,12 @@ def estimate_cardinality(events: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     so_far = Window.partitionBy("field").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.groupBy(F.to_date("received_at").alias("day"))
+        events.select("*", merge_group())
+        .groupBy(F.to_date("received_at").alias("day"), "merge_group")
         .agg(F.array(*map(sketch, fields)).alias("sketches"))
         .select("day", F.inline_outer("sketches"))
+        .groupBy("day", "field")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "day",
             "field",

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.rules import FAILURES, Rule, fails_any, failures, values_where
+from rowgate.functions.conditions import values_where
+from rowgate.functions.rules import FAILURES, Rule, fails_any, failures
 from rowgate.functions.text import consists_of
 from rowgate.operators.validation import accepted, rejected
 from rowgate.person_feed import INTAKE_RULES, OLDEST, YOUNGEST, distinct_events
+from rowgate.workspace import store
 
 _BLANKS = " \t\r\n\N{NO-BREAK SPACE}"
 
@@ -18,18 +20,20 @@ def group_by_failures(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     broken = values_where(
         (rule.fails(events.schema), F.lit(f"{rule.field}:{rule.name}")) for rule in rules
     )
-    patterns = (
-        distinct_events(rejected(events, rules), "sender", F.array_join(broken, "|").alias("pattern"))
+    pattern = F.array_join(broken, "|").alias("pattern")
+    patterns = store(
+        distinct_events(rejected(events, rules), "sender", pattern)
         .groupBy("pattern")
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("sender").alias("senders"),
             F.min("event_id").alias("example_event_id"),
-        )
+        ),
+        "patterns",
+        total=F.sum("events"),
     )
-    # The number of patterns depends on the rules alone, so one task can total them.
-    share = F.col("events") / F.sum("events").over(Window.partitionBy())
-    return patterns.select("pattern", "events", "senders", share.alias("share"), "example_event_id")
+    share = (F.col("events") / F.lit(patterns.metrics["total"])).alias("share")
+    return patterns.frame.select("pattern", "events", "senders", share, "example_event_id")
 
 
 def compare_rules(
@@ -38,12 +42,11 @@ def compare_rules(
     """List the events that exactly one of two rule lists rejects, with that list's reasons."""
     schema = events.schema
     newly_rejected = fails_any(schema, proposed)
-    reasons = F.when(newly_rejected, failures(schema, proposed)).otherwise(failures(schema, current))
     return distinct_events(
         events.where(newly_rejected != fails_any(schema, current)),
         "sender",
         F.when(newly_rejected, "newly_rejected").otherwise("newly_accepted").alias("effect"),
-        reasons.alias(FAILURES),
+        F.concat(failures(schema, proposed), failures(schema, current)).alias(FAILURES),
     )
 
 

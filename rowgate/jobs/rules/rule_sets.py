@@ -1,25 +1,27 @@
 """Rule sets that are stored as a table, so that rules change as data and not as code."""
 
+import json
 import logging
 from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowgate.errors import FieldError
-from rowgate.functions.rules import FAILURES, FAILURES_TYPE, Rule, failures, rules_of_entry
+from rowgate.functions.conditions import any_of, values_where
+from rowgate.functions.rules import FAILURES, FAILURES_TYPE, Rule, rules_of_entry
 from rowgate.person_feed import distinct_events
 from rowgate.session import small_frame
 from rowgate.sources.tables import configuration_rows
 
 log = logging.getLogger(__name__)
 
-_COUNT_COLUMNS = (
-    "rule_set string, entry_no bigint, rule_name string, field string, failed bigint, "
-    "only_failure bigint, failure_rate double"
+_LISTING_TYPE = (
+    "array<struct<rule_set:string, entry_no:bigint, rule_name:string, field:string, "
+    "rule_no:int, other_rules:array<int>>>"
 )
 
 
@@ -37,6 +39,10 @@ class RuleBook:
     sets: dict[str, list[StoredRule]]
     refused: dict[str, str]
 
+    def distinct_rules(self) -> list[Rule]:
+        """Return each rule once, however many sets and entries have it."""
+        return list(dict.fromkeys(rule for stored in self.sets.values() for _, rule in stored))
+
 
 def load_rule_book(field_rules: DataFrame, schema: StructType) -> RuleBook:
     """Read all rule sets. One that names a missing or unfit field is refused as a whole."""
@@ -55,14 +61,22 @@ def load_rule_book(field_rules: DataFrame, schema: StructType) -> RuleBook:
 
 
 def rejected_by_set(rows: DataFrame, book: RuleBook) -> DataFrame:
-    """Return a row, with `rule_set` and its failures, for each set that it fails. One scan."""
-    verdicts = (
-        F.struct(F.lit(name), failures(rows.schema, [stored.rule for stored in rules]))
-        for name, rules in book.sets.items()
+    """Return a row, with `rule_set` and its failures, for each set that it fails. One scan.
+
+    Each distinct rule is tested once. Lists of failures are built only where a set has failed.
+    """
+    flags = {rule: f"_breaks_{number}" for number, rule in enumerate(book.distinct_rules())}
+    flagged = rows.withColumns({flag: rule.fails(rows.schema) for rule, flag in flags.items()})
+    failed_sets, reasons = [], F.lit(None).cast(FAILURES_TYPE)
+    for name, stored in book.sets.items():
+        checks = [(F.col(flags[rule]), rule.failure()) for _, rule in stored]
+        failed_sets.append((any_of([broken for broken, _ in checks]), F.lit(name)))
+        reasons = F.when(F.col("rule_set") == name, values_where(checks)).otherwise(reasons)
+    return (
+        flagged.withColumn("rule_set", F.explode(values_where(failed_sets).cast("array<string>")))
+        .withColumn(FAILURES, reasons)
+        .drop(*flags.values())
     )
-    verdicts_type = f"array<struct<rule_set:string,{FAILURES}:{FAILURES_TYPE}>>"
-    judged = rows.select("*", F.inline(F.array(*verdicts).cast(verdicts_type)))
-    return judged.where(F.size(FAILURES) > 0)
 
 
 def count_failures(events: DataFrame, book: RuleBook) -> DataFrame:
@@ -71,40 +85,41 @@ def count_failures(events: DataFrame, book: RuleBook) -> DataFrame:
     Events are first reduced to their pattern of failed rules, of which there are few, so the
     work per rule is done on patterns and not on events.
     """
-    listed = [(name, *stored) for name, rules in book.sets.items() for stored in rules]
-    if not listed:
-        return small_frame(events.sparkSession, [], _COUNT_COLUMNS)
-    rules = list(dict.fromkeys(rule for _, _, rule in listed))
-    pattern = F.array(*(rule.fails(events.schema) for rule in rules)).alias("pattern")
-    fails = {rule: F.col("pattern")[position] for position, rule in enumerate(rules)}
-    faults = {name: f"faults_{position}" for position, name in enumerate(book.sets)}
-    patterns = distinct_events(events, pattern).groupBy("pattern").count()
-    patterns = patterns.withColumns(
-        {
-            faults[name]: sum(fails[stored.rule].cast("int") for stored in stored_rules)
-            for name, stored_rules in book.sets.items()
-        }
-    )
-    verdicts = (
-        F.struct(
-            F.lit(name).alias("rule_set"),
-            F.lit(entry_no).cast("long").alias("entry_no"),
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.field).alias("field"),
-            F.when(fails[rule], F.col(faults[name])).alias("faults"),
-        )
-        for name, entry_no, rule in listed
-    )
+    rules = book.distinct_rules()
+    broken = values_where((rule.fails(events.schema), F.lit(n)) for n, rule in enumerate(rules))
+    patterns = distinct_events(events, broken.cast("array<int>").alias("broken"))
     # A pattern that no event has makes sure that every rule is listed, even without events.
-    no_events = small_frame(events.sparkSession, [(0,)], "count bigint")
-    failed = F.sum(F.when(F.col("faults") >= 1, F.col("count")).otherwise(0))
+    no_events = small_frame(events.sparkSession, [([], 0)], "broken array<int>, count bigint")
+    fails = F.array_contains("broken", F.col("rule_no"))
+    fails_alone = fails & ~F.arrays_overlap("broken", "other_rules")
+    failed = F.sum(F.when(fails, F.col("count")).otherwise(0))
     return (
-        patterns.unionByName(no_events, allowMissingColumns=True)
-        .select("count", F.inline(F.array(*verdicts)))
+        patterns.groupBy("broken")
+        .count()
+        .union(no_events)
+        .select("*", F.inline(_listing(book)))
         .groupBy("rule_set", "entry_no", "rule_name", "field")
         .agg(
             failed.alias("failed"),
-            F.sum(F.when(F.col("faults") == 1, F.col("count")).otherwise(0)).alias("only_failure"),
+            F.sum(F.when(fails_alone, F.col("count")).otherwise(0)).alias("only_failure"),
             F.try_divide(failed, F.sum("count")).alias("failure_rate"),
         )
     )
+
+
+def _listing(book: RuleBook) -> Column:
+    """A constant list of all stored rules, with their own number and those of their set's rest."""
+    numbers = {rule: number for number, rule in enumerate(book.distinct_rules())}
+    listed = [
+        {
+            "rule_set": name,
+            "entry_no": stored.entry_no,
+            "rule_name": stored.rule.name,
+            "field": stored.rule.field,
+            "rule_no": numbers[stored.rule],
+            "other_rules": [numbers[other.rule] for other in members if other != stored],
+        }
+        for name, members in book.sets.items()
+        for stored in members
+    ]
+    return F.from_json(F.lit(json.dumps(listed)), _LISTING_TYPE)

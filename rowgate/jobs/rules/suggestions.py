@@ -24,33 +24,37 @@ def suggest(
     Each is then tried on the events received from `history_ends` on: `holds` tells whether it
     stays within that share, and is null if the sender has no such events.
     """
-    later = F.col("later")
+    later, fails, rule_no = F.col("later"), F.col("fails"), F.col("rule_no")
     flagged = distinct_events(
         events,
         "sender",
         (F.col("received_at") >= time_literal(history_ends)).alias("later"),
-        F.array(*(rule.fails(events.schema) for rule in candidates)).alias("fails"),
-    )
-    tallies = (
-        F.struct(
-            F.lit(rule.field).alias("field"),
-            F.lit(rule.name).alias("rule_name"),
-            F.count_if(~later).alias("history_events"),
-            F.count_if(~later & F.col("fails")[position]).alias("history_failures"),
-            F.count_if(later).alias("later_events"),
-            F.count_if(later & F.col("fails")[position]).alias("later_failures"),
-        )
-        for position, rule in enumerate(candidates)
+        F.array(*(rule.fails(events.schema) for rule in candidates)).alias("pattern"),
     )
 
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     def tolerable(period: str) -> Column:
         failed, total = F.col(f"{period}_failures"), F.col(f"{period}_events")
         return failed * tolerated.denominator <= total * tolerated.numerator
 
+    # Events are reduced to their few patterns of failures before each candidate gets a row.
     return (
-        flagged.groupBy("sender")
-        .agg(F.array(*tallies).alias("tallies"))
-        .select("sender", F.inline_outer("tallies"))
+        flagged.groupBy("sender", "later", "pattern")
+        .count()
+        .select("*", F.posexplode("pattern").alias("rule_no", "fails"))
+        .groupBy(
+            "sender",
+            F.lit([rule.field for rule in candidates])[rule_no].alias("field"),
+            F.lit([rule.name for rule in candidates])[rule_no].alias("rule_name"),
+        )
+        .agg(
+            events_where(~later).alias("history_events"),
+            events_where(~later & fails).alias("history_failures"),
+            events_where(later).alias("later_events"),
+            events_where(later & fails).alias("later_failures"),
+        )
         .where((F.col("history_events") >= min_events) & tolerable("history"))
         .withColumn("holds", F.when(F.col("later_events") > 0, tolerable("later")))
     )

@@ -53,6 +53,17 @@ def following(*columns: Column | str) -> OrderedValue:
     )
 
 
+def last_known(value: Column) -> OrderedValue:
+    """The latest `value` that is not null among the key's rows up to and including this one."""
+    start = Window.unboundedPreceding
+    return OrderedValue(
+        within_slice=lambda rows: F.last(value, True).over(rows.rowsBetween(start, 0)),
+        summarise_slice=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+        across_slices=lambda known, slices: F.last(known, True).over(slices.rowsBetween(start, -1)),
+        combine=F.coalesce,
+    )
+
+
 def running_sum(amount: Column) -> OrderedValue:
     """The sum of the never-null `amount` over the key's rows up to and including this one."""
     start = Window.unboundedPreceding
@@ -101,11 +112,12 @@ class KeyedOrder:
         """What each slice of a hot key takes over from the key's other slices."""
         position = F.struct(*self._order)
         slices = Window.partitionBy(self._key).orderBy(_SLICE)
+        named = {f"_{name}": value for name, value in values.items()}
         carried = (
             rows.where(self._is_hot)
             .groupBy(self._key, _SLICE)
-            .agg(*(v.summarise_slice(position).alias(f"_{n}") for n, v in values.items()))
-            .withColumns({f"_{n}": v.across_slices(F.col(f"_{n}"), slices) for n, v in values.items()})
+            .agg(*(v.summarise_slice(position).alias(n) for n, v in named.items()))
+            .withColumns({n: v.across_slices(F.col(n), slices) for n, v in named.items()})
         )
         return broadcast_if_small(store(carried, "carried"))
 
@@ -113,10 +125,12 @@ class KeyedOrder:
         """Cut after every slice's worth of a key's sampled rows, so that small keys stay whole."""
         place = F.struct(self._key, *self._order)
         rank = F.row_number().over(Window.partitionBy(self._key).orderBy(*self._order))
+        places = F.sort_array(F.collect_set(place))
+        # The sample is bounded, so this fetches at most one place for each of `MAX_SLICES`.
         hot_keys, cuts_as_json, cut_count = (
             sample.withColumn("_rank", rank)
             .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-            .agg(F.collect_set(self._key), F.to_json(F.sort_array(F.collect_set(place))), F.count("*"))
+            .agg(F.collect_set(self._key), F.to_json(places), F.count("*"))
             .first()
         )
         if not hot_keys:

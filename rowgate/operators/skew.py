@@ -1,23 +1,25 @@
-"""Joins that stay balanced when a single key holds a large share of the rows.
+"""Keeping shuffles balanced when a single key holds a large share of the rows.
 
 Hot keys are found from a sample of bounded size. The sample only decides how work is spread over
 tasks; every row is still joined, and the result never depends on it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.session import parallelism
+from rowgate.session import int_setting, parallelism
 from rowgate.workspace import Stored, store
 
 MIN_SLICE_SETTING = "spark.rowgate.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 500_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+_MERGE_GROUPS = 256
 _KEY_HASH, _LANES, _LANE = "_key_hash", "_lanes", "_lane"
 
 
@@ -28,7 +30,7 @@ def planning_sample(rows: DataFrame) -> DataFrame | None:
     bounds the sample and everything derived from it.
     """
     spark, count = rows.sparkSession, rows.count()
-    smallest = int(spark.conf.get(MIN_SLICE_SETTING, None) or DEFAULT_MIN_SLICE_ROWS)
+    smallest = int_setting(spark, MIN_SLICE_SETTING, DEFAULT_MIN_SLICE_ROWS)
     slices = min(MAX_SLICES, 2 * parallelism(spark))
     slice_rows = max(smallest, SAMPLES_PER_SLICE, math.ceil(count / slices))
     return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=1) if count > slice_rows else None
@@ -76,6 +78,29 @@ def lookup(
     return spread.join(repeated, [*on, _LANE], how).drop(_LANE)
 
 
+def merge_group() -> Column:
+    """The column `merge_group`, by which sketches are merged before they are merged per key.
+
+    Each task belongs to one of a few groups, so none receives a key's sketch from all the others.
+    """
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in every Arrow batch, ahead of an exact deduplication by `keys`.
+
+    A batch query does this by itself. A stream would shuffle all copies of a key to one task.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.arange(0, len(batch)))
+            first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(first["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)
+
+
 def _lanes_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """Return two numbers for each key that exceeds a slice, so at most about `MAX_SLICES` rows."""
     sample = planning_sample(rows.select(F.xxhash64(*on).alias(_KEY_HASH)))

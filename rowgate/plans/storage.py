@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from rowgate.errors import OverlappingPaths, SpecError
 from rowgate.functions.json_writing import READ_BACK_OPTIONS
 from rowgate.plans.spec import Source
-from rowgate.session import cached
+from rowgate.session import cached, fits_cache
 from rowgate.sources import filesystem
 from rowgate.sources.brokers import FolderBroker
 from rowgate.sources.json_folders import read_json_lines, require_lines, write_json_copies
@@ -61,9 +61,16 @@ class Storage:
         require_lines(self.spark, self.locate(source.path))
 
     def open(self, source: Source, reused: bool) -> AbstractContextManager[DataFrame]:
-        """Provide a source's records. If `reused`, they are parsed once and kept for the block."""
-        records = read_json_lines(self.spark, self.locate(source.path), source.options)
-        return cached(records) if reused else nullcontext(records)
+        """Provide a source's records.
+
+        If they are `reused`, they are parsed once and cached for the block. A source too large for
+        the executors' own disks is parsed again for each use instead.
+        """
+        spark, location = self.spark, self.locate(source.path)
+        records = read_json_lines(spark, location, source.options)
+        if reused and fits_cache(spark, filesystem.size_bytes(spark, location)):
+            return cached(records)
+        return nullcontext(records)
 
     def write(self, rows: DataFrame, paths: Sequence[str]) -> None:
         """Replace each of `paths` with `rows` as JSON Lines."""
@@ -110,12 +117,12 @@ class Sandbox(Storage):
         self._written: list[str] = []
 
     def probe(self, source: Source) -> None:
-        """Probe the job's own output if it has replaced the source, else the shared input."""
-        (super() if self._replaced(source) else self._shared.storage).probe(source)
+        """Probe the shared input, unless that lacks the source or the job has replaced it."""
+        (super() if self._is_private(source) else self._shared.storage).probe(source)
 
     def open(self, source: Source, reused: bool) -> AbstractContextManager[DataFrame]:
-        """Open the job's own output if it has replaced the source, else the shared input."""
-        if self._replaced(source):
+        """Open the shared input, unless that lacks the source or the job has replaced it."""
+        if self._is_private(source):
             return super().open(source, reused)
         return nullcontext(self._shared.records(source))
 
@@ -124,7 +131,9 @@ class Sandbox(Storage):
         super().write(rows, paths)
         self._written.extend(paths)
 
-    def _replaced(self, source: Source) -> bool:
+    def _is_private(self, source: Source) -> bool:
         depth = len(segments(source.path))
         covering = (path for path in self._written if len(segments(path)) <= depth)
-        return any(may_overlap(source.path, path) for path in covering)
+        if any(may_overlap(source.path, path) for path in covering):
+            return True
+        return not filesystem.exists(self.spark, self._shared.storage.locate(source.path))

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+CACHE_LIMIT_SETTING = "spark.rowgate.cacheBytesPerCore"
+DEFAULT_CACHE_BYTES_PER_CORE = 2 * 1024**3
 
 
 def build_session(
@@ -63,6 +65,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def int_setting(spark: SparkSession, key: str, default: int) -> int:
+    """Return a whole-number setting of the session."""
+    return int(spark.conf.get(key, str(default)))
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a large shuffle."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -83,6 +90,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def fits_cache(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether the executors can be expected to hold this much in memory and on their own disks."""
+    per_core = int_setting(spark, CACHE_LIMIT_SETTING, DEFAULT_CACHE_BYTES_PER_CORE)
+    return size_bytes <= per_core * spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the block. Lost partitions are computed again."""

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rowgate.functions.json_writing import READ_BACK_OPTIONS, row_as_json
 from rowgate.sources import filesystem
@@ -23,6 +24,9 @@ class Broker(Protocol):
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Return all messages that `topics` hold."""
 
+    def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Follow `topics` from their start."""
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -51,7 +55,7 @@ class KafkaBroker:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _load(self, reader, topics: Sequence[str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
         subscription = {
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
@@ -92,8 +96,16 @@ class FolderBroker:
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Return all messages that `topics` hold."""
         filesystem.create_folder(spark, self.folder)
-        reader = spark.read.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder).where(F.col("topic").isin(*topics))
+        return self._load(spark.read, topics)
+
+    def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Follow `topics` from their start. A delivery that replaces itself is seen again."""
+        filesystem.create_folder(spark, self.folder)
+        return self._load(spark.readStream, topics)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
+        deliveries = reader.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", "true")
+        return deliveries.parquet(self.folder).where(F.col("topic").isin(*topics))
 
 
 def addressed(encoded: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 def join(folder: str, *names: str) -> str:
     """Return the location of `names` under `folder`."""
@@ -13,7 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 def without_globbing(location: str) -> str:
     """Escape `location` so that Spark's readers take it literally."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", location)
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
@@ -35,8 +37,8 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def size_bytes(spark: SparkSession, location: str) -> int:
-    """Return the total size of the files at or under `location`."""
-    system, path = _open(spark, location)
+    """Return the size of the files at or under `location`; for a glob, of its enclosing folder."""
+    system, path = _open(spark, re.sub(rf"/[^/]*{_GLOB_CHARACTER}.*", "/", location))
     return system.getContentSummary(path).getLength()
 
 

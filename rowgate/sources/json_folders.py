@@ -32,6 +32,13 @@ class ReadOptions:
     expected_fields: tuple[str, ...] = ()
     keep_mixed: bool = False
 
+    def declared_schema(self) -> StructType:
+        """Parse `schema`."""
+        try:
+            return StructType.fromDDL(self.schema)
+        except AnalysisException as error:
+            raise UnreadableSource(f"Invalid schema '{self.schema}'") from error
+
 
 def read_lines(spark: SparkSession, location: str, column: str = "line") -> DataFrame:
     """Read the lines of a file, folder or glob, plus a column for each `key=value` subfolder."""
@@ -45,17 +52,22 @@ def read_json_lines(
 ) -> DataFrame:
     """Read raw JSON Lines as records. A malformed line keeps its text in `_corrupt_record`."""
     lines = read_lines(spark, location, _LINE)
-    folder_keys = lines.columns[1:]
-    shadowed = {name.lower() for name in (MALFORMED_LINE, *folder_keys)}
-    found = _schema(spark, location, options)
-    fields = [field for field in found if field.name.lower() not in shadowed]
+    schema = options.declared_schema() if options.schema else _infer(spark, location, options)
+    return parse_json_lines(lines, schema)
+
+
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the first column of `lines`. Other columns are kept, and outrank keys of their name."""
+    text, *kept = lines.columns
+    shadowed = {name.lower() for name in (MALFORMED_LINE, *kept)}
+    fields = [field for field in schema if field.name.lower() not in shadowed]
     # Stored discards carry the text of malformed lines under the same key, and keep it when read.
-    schema = StructType([StructField(MALFORMED_LINE, StringType()), *fields])
+    wanted = StructType([StructField(MALFORMED_LINE, StringType()), *fields])
     return (
-        explode_records(lines, _LINE, schema)
+        explode_records(lines, text, wanted)
         .select(
             f"{RECORD}.*",
-            *map(column_named, folder_keys),
+            *map(column_named, kept),
             F.when(is_malformed(), F.col(RECORD_TEXT)).alias(_LINE),
         )
         .withColumn(MALFORMED_LINE, F.coalesce(_LINE, MALFORMED_LINE))
@@ -69,12 +81,7 @@ def require_lines(spark: SparkSession, location: str) -> None:
         raise UnreadableSource(f"No lines in {location}")
 
 
-def _schema(spark: SparkSession, location: str, options: ReadOptions) -> StructType:
-    if options.schema:
-        try:
-            return StructType.fromDDL(options.schema)
-        except AnalysisException as error:
-            raise UnreadableSource(f"Invalid schema '{options.schema}'") from error
+def _infer(spark: SparkSession, location: str, options: ReadOptions) -> StructType:
     shape = infer_shape(read_lines(inference_session(spark), location, _LINE), _LINE)
     fields = {name: StructField(name, StringType()) for name in options.expected_fields}
     fields |= {field.name: field for field in shape.schema(options.keep_mixed)}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from rowgate.session import parallelism
 from rowgate.sources import filesystem
 
 _LINES = "file_id bigint, line_no bigint, sender string, landed_at timestamp_ntz, line string"
@@ -32,6 +33,7 @@ TABLE_COLUMNS = {
 }
 
 MAX_CONFIGURATION_ROWS = 100_000
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +46,14 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_events")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow the table `name` as files are added to it, in batches that fill the cluster once."""
+    batch_bytes = parallelism(spark) * _BATCH_BYTES_PER_TASK
+    reader = spark.readStream.schema(TABLE_COLUMNS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # A stream cannot follow a single file, but it can follow a glob that matches one.
+    return reader.parquet(_location(data_dir, "{" + name + "}"))
+
+
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """Return the size on storage of the table `name` in `data_dir`."""
     return filesystem.size_bytes(spark, _location(data_dir, name))

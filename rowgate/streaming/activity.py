@@ -10,12 +10,14 @@ from rowgate.person_feed import is_rejected
 from rowgate.sources.merged_table import MergedTable
 from rowgate.streaming.job import StreamingJob
 
+_SPAN_COLUMNS = "sender string, first_at timestamp_ntz, last_at timestamp_ntz"
+
 
 class RejectBursts(StreamingJob):
     """Finds runs of rejected events of one person, the sign of a stuck sender.
 
-    Spans are stored per day, so a batch rewrites only its own days. Those that continue past
-    midnight are joined when they are read.
+    Spans are stored per person, sender and day, so a batch rewrites only its own days. Those that
+    meet another sender's, or continue past midnight, are joined when they are read.
     """
 
     MAX_GAP = timedelta(minutes=30)
@@ -28,32 +30,23 @@ class RejectBursts(StreamingJob):
         return self.once_per(needed, ["event_id"], "received_at")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        """Merge the batch's spans into those of the same person and day."""
-        keys = ["person_id", "day"]
-        measures = (F.count("*").alias("events"), F.collect_set("sender").alias("senders"))
-        dated = batch.withColumn("day", F.to_date("received_at"))
-        spans = slot_spans(dated, keys, "received_at", self.MAX_GAP, *measures)
-        self._spans.merge(batch_no, spans, lambda rows: self._joined(rows, keys))
+        """Merge the batch's spans into the stored ones."""
+        keys, events = ["person_id", "sender", "day"], F.sum("events").alias("events")
+        counted = batch.withColumns({"day": F.to_date("received_at"), "events": F.lit(1)})
+        spans = slot_spans(counted, keys, "received_at", self.MAX_GAP, events)
+        self._spans.merge(
+            batch_no, spans, lambda rows: merge_spans(rows, keys, self.MAX_GAP, events)
+        )
 
     def bursts(self) -> DataFrame:
         """Return every burst so far, including those that may still go on."""
-        return (
-            self._joined(self._spans.read(), ["person_id"])
-            .where(F.col("events") >= self.MIN_EVENTS)
-            .withColumn("senders", F.size("senders").cast("long"))
-        )
-
-    def _joined(self, spans: DataFrame, keys: list[str]) -> DataFrame:
-        """A span lists each sender system once, so its size does not grow with its events."""
-        senders = F.array_distinct(F.flatten(F.collect_list("senders"))).alias("senders")
-        return merge_spans(spans, keys, self.MAX_GAP, F.sum("events").alias("events"), senders)
+        measures = (F.sum("events").alias("events"), F.count_distinct("sender").alias("senders"))
+        runs = merge_spans(self._spans.read(), ["person_id"], self.MAX_GAP, *measures)
+        return runs.where(F.col("events") >= self.MIN_EVENTS)
 
     @property
     def _spans(self) -> MergedTable:
-        columns = (
-            "person_id bigint, day date, first_at timestamp_ntz, last_at timestamp_ntz, "
-            "events bigint, senders array<string>"
-        )
+        columns = f"person_id bigint, day date, {_SPAN_COLUMNS}, events bigint"
         return self.table("spans", columns, F.unix_date("day"))
 
 
@@ -62,6 +55,8 @@ class SilentSenders(StreamingJob):
 
     MAX_GAP = timedelta(hours=6)
 
+    caches_batches = False
+
     def prepare(self, events: DataFrame) -> DataFrame:
         """Keep who delivered when. Repeats change no span, so they need not be dropped."""
         return events.select("sender", "received_at")
@@ -75,11 +70,15 @@ class SilentSenders(StreamingJob):
         """Return every silence so far. `resumed_at` is null while the alert is open."""
         spans = self._spans.read()
         stream_time = spans.select(F.max("last_at")).scalar()
-        resumed_at = F.lead("first_at").over(Window.partitionBy("sender").orderBy("first_at"))
-        gaps = spans.select("sender", F.col("last_at").alias("last_seen_at"), resumed_at.alias("resumed_at"))
+        in_order = Window.partitionBy("sender").orderBy("first_at")
+        gaps = spans.select(
+            "sender",
+            F.col("last_at").alias("last_seen_at"),
+            F.lead("first_at").over(in_order).alias("resumed_at"),
+        )
         length = F.coalesce("resumed_at", stream_time) - F.col("last_seen_at")
         return gaps.where(length > F.lit(self.MAX_GAP))
 
     @property
     def _spans(self) -> MergedTable:
-        return self.table("spans", "sender string, first_at timestamp_ntz, last_at timestamp_ntz")
+        return self.table("spans", _SPAN_COLUMNS)

@@ -24,21 +24,24 @@ class HourlyRejectRates(StreamingJob):
     MAX_DELAY = timedelta(hours=24)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        """Drop redeliveries."""
-        return self.once_per(events, ["event_id"], "received_at")
-
-    def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        """Set late events aside and add the others to the counts of their days."""
-        delay = F.col("received_at") - F.col("event_time")
-        on_time = (delay <= F.lit(self.MAX_DELAY)).eqNullSafe(True)
-        self.add_to_folder("set_aside", batch.where(~on_time).select(row_as_json()), batch_no)
-        additions = batch.where(on_time).select(
+        """Drop redeliveries. Only the events to set aside travel whole, as `late_event`."""
+        on_time = F.col("received_at") - F.col("event_time") <= F.lit(self.MAX_DELAY)
+        needed = events.select(
+            "event_id",
+            "received_at",
             "sender",
             slot_start(F.col("event_time"), timedelta(hours=1)).alias("window_start"),
-            F.lit(1).alias("events"),
-            is_rejected(batch).cast("int").alias("rejected"),
+            is_rejected(events).cast("int").alias("rejected"),
+            F.when(~on_time.eqNullSafe(True), row_as_json()).alias("late_event"),
         )
-        self._counts.merge(batch_no, additions, lambda rows: _add_up(rows, "sender", "window_start"))
+        return self.once_per(needed, ["event_id"], "received_at")
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        """Set late events aside and add the others to the counts of their days."""
+        late, keys = F.col("late_event").isNotNull(), ("sender", "window_start")
+        self.add_to_folder("set_aside", batch.where(late).select("late_event"), batch_no)
+        additions = batch.where(~late).select(*keys, F.lit(1).alias("events"), "rejected")
+        self._counts.merge(batch_no, additions, lambda rows: _add_up(rows, *keys))
 
     def rates(self) -> DataFrame:
         """Return the current counts and reject rates."""
@@ -65,6 +68,8 @@ class OfficeHeadcount(StreamingJob):
     hold now, less what they held before, is added to the headcounts, so a move leaves nothing.
     """
 
+    caches_batches = False
+
     def prepare(self, events: DataFrame) -> DataFrame:
         """Keep what placing a person needs from the accepted events."""
         placed = accepted(events, INTAKE_RULES).where(F.col("person_id").isNotNull())

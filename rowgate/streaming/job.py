@@ -1,31 +1,30 @@
-"""What all streaming jobs share: saved progress, repeatable batches and replay of history."""
+"""What all streaming jobs share: saved progress, keyed state and repeatable batches."""
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from datetime import datetime
-from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowgate.functions.times import periods
+from rowgate.operators.skew import thin_copies
 from rowgate.plans.storage import Storage
-from rowgate.session import cached, default_settings, parallelism, run_together
+from rowgate.session import cached, default_settings
 from rowgate.sources import filesystem
 from rowgate.sources.json_folders import write_lines
 from rowgate.sources.merged_table import MergedTable
 
 # Keyed state lives on the executors' disks, not their heaps, and each batch uploads its changes.
+# Counting its rows would cost a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 WATERMARK = "_watermark"
 
 
@@ -39,12 +38,18 @@ class StreamingJob(ABC):
     shards: how many parts the job's tables and, unless the session says, its state have.
     horizon: such as "7 days". Lets the job forget keys, and drop rows, that are older than this.
         By default nothing is forgotten or dropped, and state grows with the number of keys.
+    progress_path: where under the root the job saves its progress. Each job needs its own.
     """
 
     storage: Storage
     _: KW_ONLY
     shards: int = 1
     horizon: str | None = None
+    progress_path: str = "progress"
+
+    # Whether a batch is computed whole and cached before `absorb`. Stateful operators need that,
+    # unless `absorb` always reads its batch exactly once.
+    caches_batches: ClassVar[bool] = True
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -59,34 +64,21 @@ class StreamingJob(ABC):
         spark = self.storage.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        state_parts = str(max(self.shards, spark.sparkContext.defaultParallelism))
-        with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": state_parts}):
-            return writer.option("checkpointLocation", self.storage.locate("progress")).start()
+        state_parts = max(self.shards, spark.sparkContext.defaultParallelism)
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_parts)}
+        with default_settings(spark, settings):
+            return writer.option("checkpointLocation", self._progress).start()
 
-    def replay(self, histories: Mapping[str, DataFrame], stops: int = 1) -> None:
-        """Stream stored tables, each given under the name of its time column, through the job.
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process all that has arrived since the job last stopped, and stop again."""
+        self.start(*streams).awaitTermination()
 
-        History is cut into periods of equal length. Each is delivered to an inbox, and the job is
-        started, catches up and stops, just as when a scheduler runs it at intervals.
-        """
-        spark = self.storage.spark
-        inboxes = {time: self.storage.locate(f"inbox/{time}") for time in histories}
-        limits = _even_limits(*next(iter(histories.items())), stops)
-        reader = spark.readStream.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
-        for conditions in zip(*(periods(time, limits) for time in histories), strict=True):
-            deliveries = (
-                partial(table.where(due).write.mode("append").parquet, inboxes[time])
-                for (time, table), due in zip(histories.items(), conditions, strict=True)
-            )
-            run_together(spark, *deliveries)
-            streams = (reader.schema(table.schema).parquet(inboxes[time]) for time, table in histories.items())
-            self.start(*streams).awaitTermination()
-
-    def once_per(self, stream: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    def once_per(self, stream: DataFrame, keys: list[str], time: str) -> DataFrame:
         """Pass on the first row of each key, remembering keys across batches and restarts."""
+        thinned = thin_copies(stream, keys)
         if self.horizon is None:
-            return stream.dropDuplicates(list(keys))
-        return self.watermarked(stream, time).dropDuplicatesWithinWatermark(list(keys))
+            return thinned.dropDuplicates(keys)
+        return self.watermarked(thinned, time).dropDuplicatesWithinWatermark(keys)
 
     def watermarked(self, stream: DataFrame, time: str, name: str = WATERMARK) -> DataFrame:
         """Add the UTC column `time` as the instant `name`, which `horizon` is measured by."""
@@ -105,25 +97,31 @@ class StreamingJob(ABC):
 
     def add_to_folder(self, name: str, lines: DataFrame, batch_no: int) -> None:
         """Write a batch's share of a JSON Lines folder."""
-        write_lines(lines, self.storage.locate(f"{name}/batch={batch_no}"))
+        write_lines(lines, self.storage.locate(batch_path(name, batch_no)))
 
     def read_folder(self, name: str, columns: str) -> DataFrame:
-        """Read the DDL `columns` of everything that `add_to_folder` has written."""
+        """Read the DDL `columns` of all batches in a JSON Lines folder."""
         self.folder(name)
         return self.storage.read_back(name, columns).drop("batch")
 
     def delivery_id(self, batch_no: int) -> str:
         """Name a batch's messages alike on every attempt, and unlike those of any other job."""
-        return f"{uuid.uuid5(uuid.NAMESPACE_URL, self.storage.root).hex}-{batch_no}"
+        return f"{uuid.uuid5(uuid.NAMESPACE_URL, self._progress).hex}-{batch_no}"
+
+    @property
+    def _progress(self) -> str:
+        return self.storage.locate(self.progress_path)
 
     def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # Computed whole and once, as stateful operators need, however many writes then read it.
-        with cached(batch.drop(WATERMARK)) as rows:
+        rows = batch.drop(WATERMARK)
+        if not self.caches_batches:
+            self.absorb(rows, batch_no)
+            return
+        with cached(rows):
             if rows.count():
                 self.absorb(rows, batch_no)
 
 
-def _even_limits(time: str, table: DataFrame, count: int) -> list[datetime]:
-    first, last = table.agg(F.min(time), F.max(time)).first()
-    steps = range(1, count + 1) if first else ()
-    return [first + (last - first) * step / (count + 1) for step in steps]
+def batch_path(path: str, batch_no: int) -> str:
+    """Return the subfolder of `path` that holds one batch."""
+    return filesystem.join(path, f"batch={batch_no}")

@@ -27,6 +27,8 @@ class CorrectionMatcher(StreamingJob):
     within: timedelta = timedelta(hours=48)
     lanes: int = 4
 
+    caches_batches = False
+
     def prepare(self, events: DataFrame, corrections: DataFrame) -> DataFrame:
         """Return the matches, and a row without a correction for every discard."""
         opened = events.where(is_rejected(events)).select("event_id", "sender", "received_at")

@@ -1,39 +1,56 @@
-"""Streaming jobs fed with the tables in `data_dir`, stopped halfway and started again.
+"""Streaming jobs that follow the tables in `data_dir`.
 
-Each keeps its progress and output under `root`, by default a new folder in working space, where
-a folder stands in for the broker. It returns that output as it stands at the end.
+Each call catches up with the files that have arrived, stops, and returns the job's output so far.
+Progress and output lie under `root`, so the next call with the same root resumes where this one
+stopped. By default that is a new folder in working space. A folder stands in for the broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowgate.functions.rules import FAILURES
-from rowgate.person_feed import CORE_FIELDS
+from rowgate.operators.stacking import stack
+from rowgate.person_feed import CORE_FIELDS, FAILURES_COLUMN
+from rowgate.plans.spec import bundled_spec, load_flows
 from rowgate.plans.storage import Storage
+from rowgate.sources.brokers import read_published
 from rowgate.sources.merged_table import shards_for
-from rowgate.sources.tables import read_events, read_table, table_bytes
+from rowgate.sources.tables import read_table, stream_table, table_bytes
 from rowgate.streaming.activity import RejectBursts, SilentSenders
 from rowgate.streaming.counters import HourlyRejectRates, OfficeHeadcount
+from rowgate.streaming.flows import FlowStream
 from rowgate.streaming.matching import CorrectionMatcher
 from rowgate.streaming.routing import LineIntake, PublishOnce, TopicScreen
 
-_CHECKED = ("event_id", "sender", "received_at", "age", "office")
-
 
 def stream_person_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate and route raw person lines as their files land."""
     storage = Storage.at(spark, root)
     job = LineIntake(storage, storage.folder_broker())
-    job.replay({"landed_at": read_table(spark, data_dir, "person_lines")})
+    job.catch_up(stream_table(spark, data_dir, "person_lines"))
     return job.routed(f"file_id bigint, line_no bigint, {CORE_FIELDS}").select(
         "file_id", "line_no", "destination", "name", "age", "office", "dt", FAILURES
     )
 
 
+def stream_spec_flow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the job spec that screens office reports continuously, instead of once."""
+    storage = Storage.at(spark, root)
+    [flow] = load_flows(bundled_spec(__package__, "office_screening"))
+    job = FlowStream(storage, flow, storage.folder_broker())
+    job.catch_up(stream_table(spark, data_dir, "office_lines").select("line"))
+    columns = "office string, day string, desks bigint"
+    routes = {
+        "topic": read_published(spark, job.broker, ["office"], columns).drop("topic"),
+        "discards": job.read_folder("/discards/office", f"{columns}, {FAILURES_COLUMN}"),
+    }
+    return stack("destination", routes)
+
+
 def stream_topic_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate the messages of the person topic and forward them to a clean or a dead one."""
     storage, shards = Storage.at(spark, root), _shards(spark, data_dir, "topic_messages")
     job = TopicScreen(storage, storage.folder_broker(), shards=shards)
-    job.replay({"appended_at": read_table(spark, data_dir, "topic_messages")})
+    job.catch_up(stream_table(spark, data_dir, "topic_messages"))
     return job.routed()
 
 
@@ -41,7 +58,7 @@ def stream_publish_once(spark: SparkSession, data_dir: str, root: str | None = N
     """Publish or discard each event once, however often and late it is redelivered."""
     storage = Storage.at(spark, root)
     job = PublishOnce(storage, storage.folder_broker(), shards=_shards(spark, data_dir))
-    job.replay({"received_at": read_events(spark, data_dir)})
+    job.catch_up(_events(spark, data_dir))
     routed = job.routed("event_id bigint, name string, age int, office string")
     return routed.select("event_id", "destination", "name", "age", "office")
 
@@ -51,7 +68,7 @@ def stream_hourly_reject_rates(
 ) -> DataFrame:
     """Keep hourly counts of accepted and rejected events per sender, by event time."""
     job = HourlyRejectRates(Storage.at(spark, root), shards=_shards(spark, data_dir))
-    job.replay({"received_at": read_events(spark, data_dir)})
+    job.catch_up(_events(spark, data_dir))
     return job.rates()
 
 
@@ -60,8 +77,7 @@ def stream_office_headcount(
 ) -> DataFrame:
     """Keep the headcount and mean age of each office."""
     job = OfficeHeadcount(Storage.at(spark, root), shards=_shards(spark, data_dir))
-    events = read_events(spark, data_dir).select(*_CHECKED, "person_id", "event_time", "op")
-    job.replay({"received_at": events})
+    job.catch_up(_events(spark, data_dir))
     return job.headcounts(read_table(spark, data_dir, "offices"))
 
 
@@ -70,24 +86,27 @@ def stream_match_corrections(
 ) -> DataFrame:
     """Match discards with the corrections of the next two days, and list those without any."""
     job = CorrectionMatcher(Storage.at(spark, root), shards=_shards(spark, data_dir))
-    events = read_events(spark, data_dir).select(*_CHECKED)
-    job.replay({"received_at": events, "submitted_at": read_table(spark, data_dir, "corrections")})
+    job.catch_up(_events(spark, data_dir), stream_table(spark, data_dir, "corrections"))
     return job.matches()
 
 
 def stream_reject_bursts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Detect bursts in which one person's record is rejected again and again."""
     job = RejectBursts(Storage.at(spark, root), shards=_shards(spark, data_dir))
-    job.replay({"received_at": read_events(spark, data_dir).select(*_CHECKED, "person_id")})
+    job.catch_up(_events(spark, data_dir))
     return job.bursts()
 
 
 def stream_silent_senders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Open an alert when a sender is silent for over six hours, and close it when it returns."""
     job = SilentSenders(Storage.at(spark, root))
-    job.replay({"received_at": read_events(spark, data_dir).select("sender", "received_at")})
+    job.catch_up(_events(spark, data_dir))
     return job.silences()
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "person_events")
+
+
 def _shards(spark: SparkSession, data_dir: str, table: str = "person_events") -> int:
     return shards_for(table_bytes(spark, data_dir, table))

@@ -83,12 +83,15 @@ class TopicScreen(StreamingJob):
     broker: Broker
     source_topic: str = PERSON_TOPIC
 
+    caches_batches = False
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         """Turn each distinct message into the one to publish."""
         wanted = messages.where(F.col("topic") == self.source_topic)
         distinct = self.once_per(wanted, ["partition_no", "offset_no"], "appended_at")
         parsed = with_object(distinct, "value", "age string, office string")
-        checked = annotate(record_fields(parsed, "partition_no", "offset_no", "value"), INTAKE_RULES)
+        records = record_fields(parsed, "partition_no", "offset_no", "value")
+        checked = annotate(records, INTAKE_RULES)
         failed = F.size(FAILURES) > 0
         headers = {
             "partition_no": F.col("partition_no"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from rowgate.functions.fields import column_named
+from rowgate.session import int_setting
 from rowgate.sources import filesystem
 
 BROADCAST_LIMIT_SETTING = "spark.rowgate.broadcastLimitBytes"
@@ -46,8 +47,9 @@ class Stored:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured, uncompressed size is within the broadcast limit."""
-        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-        return self.size_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
+        spark = self.frame.sparkSession
+        limit = int_setting(spark, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
+        return self.size_bytes <= limit
 
     def viewed_as(self, frame: DataFrame) -> "Stored":
         """Keep the measurements as upper bounds for `frame`, which must be no larger."""
