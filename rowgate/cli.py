@@ -77,13 +77,13 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job spec and print what each sink delivered")
     run.set_defaults(command=_run_spec)
     run.add_argument("spec", type=_spec_text, help="a JSON file, or the JSON text itself")
-    run.add_argument("--root", required=True, help="where the spec's paths lie, such as hdfs://host")
+    run.add_argument("--root", required=True, help="where its paths lie, such as hdfs://host:9000")
     broker = run.add_mutually_exclusive_group()
     broker.add_argument("--kafka", dest="broker", type=KafkaBroker, metavar="HOST:PORT")
     broker.add_argument("--broker-folder", dest="broker", type=FolderBroker, metavar="FOLDER")
     pairs = {"nargs": 2, "action": "append", "default": []}
     run.add_argument("--land", metavar=("PATH", "FROM"), help="first copy raw files in", **pairs)
-    run.add_argument("--hand-off", metavar=("PATH", "TO"), help="finally copy a folder out", **pairs)
+    run.add_argument("--hand-off", metavar=("PATH", "TO"), help="then copy a folder out", **pairs)
     run.add_argument("--run-time", type=datetime.fromisoformat, help="stamp this, not the clock")
     run.add_argument("--strict", action="store_true", help="refuse unknown rule names")
 

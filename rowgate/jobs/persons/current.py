@@ -21,8 +21,8 @@ def latest_per_person(rows: DataFrame, time: str = "changed_at") -> DataFrame:
     An aggregation, unlike a window, reduces a person's rows in each task before the shuffle.
     """
     others = [name for name in rows.columns if name not in ("person_id", time, "event_id")]
-    latest = rows.groupBy("person_id").agg(F.max(F.struct(time, "event_id", *others)).alias("latest"))
-    return latest.select("person_id", "latest.*")
+    latest = F.max(F.struct(time, "event_id", *others)).alias("latest")
+    return rows.groupBy("person_id").agg(latest).select("person_id", "latest.*")
 
 
 class CurrentPersons:
@@ -34,8 +34,8 @@ class CurrentPersons:
 
     def __init__(self, storage: Storage, shards: int = 1) -> None:
         self._storage = storage
-        by_person = F.xxhash64("person_id")
-        self.table = MergedTable(storage.spark, storage.locate("persons"), _COLUMNS, by_person, shards)
+        folder, by_person = storage.locate("persons"), F.xxhash64("person_id")
+        self.table = MergedTable(storage.spark, folder, _COLUMNS, by_person, shards)
 
     def absorb(self, batch_no: int, events: DataFrame) -> None:
         """Validate a batch, write its discards, and merge its accepted events into the table."""

@@ -26,14 +26,14 @@ def trace_retries(events: DataFrame) -> DataFrame:
     traced = follow_links(lookup(retries, known, ["target"], ["node"], "left_semi"))
 
     later_attempts = traced.groupBy("end").agg(
-        F.count("*").alias("retries"), F.bool_and("rejected").alias("retries_rejected")
+        F.count("*").alias("retries"), F.bool_or(~F.col("rejected")).alias("mended")
     )
     chains = (
         attempts.frame.withColumnRenamed("event_id", "end")
         .join(traced.select(F.col("node").alias("end")), "end", "left_anti")
         .join(later_attempts, "end", "left")
         .withColumn("chain_events", F.coalesce("retries", F.lit(0)) + 1)
-        .withColumn("chain_accepted", ~F.col("rejected") | F.col("retries_rejected").eqNullSafe(False))
+        .withColumn("chain_accepted", ~F.col("rejected") | F.col("mended").eqNullSafe(True))
     )
     fate = ["chain_events", "chain_accepted"]
     retried = chains.where(F.col("retries").isNotNull()).select("end", *fate)

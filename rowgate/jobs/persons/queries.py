@@ -29,7 +29,8 @@ def backfill_days(spark: SparkSession, data_dir: str, root: str | None = None) -
     stricter = (*INTAKE_RULES, not_null("office"))
     backfill(events, stricter, table, *BACKFILLED_WEEK, CLOSING_RUN + timedelta(hours=1))
     columns = "event_id bigint, age int, office string, dt timestamp, day date"
-    return spark.read.schema(columns).parquet(table).select("day", "event_id", "age", "office", "dt")
+    stored = spark.read.schema(columns).parquet(table)
+    return stored.select("day", "event_id", "age", "office", "dt")
 
 
 def upsert_current_persons(

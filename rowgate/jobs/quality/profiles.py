@@ -86,6 +86,7 @@ def estimate_delays(events: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     """
     timed = events.where(F.col("event_time").isNotNull())
     delay = micros_between(F.col("event_time"), F.col("received_at")).alias("delay")
+    sketch = F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("sketch")
     estimates = (
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile)).alias(name)
         for name, quantile in quantiles.items()
@@ -93,7 +94,7 @@ def estimate_delays(events: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     return (
         distinct_events(timed, "sender", delay)
         .groupBy("sender")
-        .agg(F.count("*").alias("events"), F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("events"), sketch)
         .select("sender", "events", *estimates)
     )
 

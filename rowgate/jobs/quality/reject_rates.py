@@ -38,8 +38,9 @@ def scorecard(events: DataFrame) -> DataFrame:
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Count `events` and `rejected` events per sender and day of arrival."""
+    day = F.to_date("received_at").alias("day")
     return (
-        distinct_events(events, "sender", F.to_date("received_at").alias("day"), is_rejected(events))
+        distinct_events(events, "sender", day, is_rejected(events))
         .groupBy("sender", "day")
         .agg(F.count("*").alias("events"), F.count_if("rejected").alias("rejected"))
     )

@@ -39,7 +39,7 @@ class MergedTable:
     def last_batch(self, before: float = math.inf) -> int | None:
         """Return the number of the last merged batch, or of the last one `before` another."""
         manifests = filesystem.matching(self.spark, self._location("*", _MANIFEST))
-        numbers = (int(path.split("/")[-2].removeprefix("batch-")) for path in manifests)
+        numbers = (_number(path.split("/")[-2]) for path in manifests)
         return max((number for number in numbers if number < before), default=None)
 
     def read(self) -> DataFrame:
@@ -80,7 +80,7 @@ class MergedTable:
         homes, unused = self._homes(last), []
         for path in filesystem.matching(self.spark, self._location("*", "shard=*")):
             batch, shard = path.split("/")[-2:]
-            batch_no, shard_no = int(batch.removeprefix("batch-")), int(shard.removeprefix("shard="))
+            batch_no, shard_no = _number(batch), _number(shard)
             if last is not None and batch_no < last and homes[shard_no] != batch_no:
                 unused.append(path)
         return unused
@@ -103,8 +103,9 @@ class MergedTable:
         written = filesystem.matching(self.spark, self._location(batch_no, "shard=*"))
         new_homes = [None if shard in touched else home for shard, home in enumerate(homes)]
         for path in written:
-            new_homes[int(path.rpartition("=")[2])] = batch_no
-        filesystem.write_marker(self.spark, self._location(batch_no), _MANIFEST, json.dumps(new_homes))
+            new_homes[_number(path.split("/")[-1])] = batch_no
+        manifest = json.dumps(new_homes)
+        filesystem.write_marker(self.spark, self._location(batch_no), _MANIFEST, manifest)
 
     def _homes(self, batch_no: int | None) -> list[int | None]:
         """For each shard, the batch in whose folder its rows are; None if it has no rows."""
@@ -123,3 +124,7 @@ class MergedTable:
 
     def _location(self, batch_no: int | str, *names: str) -> str:
         return filesystem.join(self.folder, f"batch-{batch_no}", *names)
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.removeprefix("batch-").removeprefix("shard="))

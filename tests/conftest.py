@@ -16,7 +16,7 @@ from tests.made_up import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session, in a zone whose clocks change during the month that the tables cover."""
+    """A local session that retries a failed task, in a zone whose clocks change in March."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("rowgate-tests", "local[*]", settings)
+    session = build_session("rowgate-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

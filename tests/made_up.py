@@ -15,7 +15,12 @@ _LINES = {"file_id": _ID, "line_no": _ID, "sender": _TEXT, "landed_at": _TIME, "
 SCHEMAS = {
     "person_lines": _LINES,
     "office_lines": _LINES,
-    "file_manifests": {"file_id": _ID, "sender": _TEXT, "announced_at": _TIME, "declared_lines": _ID},
+    "file_manifests": {
+        "file_id": _ID,
+        "sender": _TEXT,
+        "announced_at": _TIME,
+        "declared_lines": _ID,
+    },
     "person_events": {
         "event_id": _ID,
         "sender": _TEXT,
@@ -51,7 +56,12 @@ SCHEMAS = {
         "office": _TEXT,
     },
     "offices": {"office": _TEXT, "parent_office": _TEXT, "city": _TEXT, "closed_on": pa.date32()},
-    "field_rules": {"rule_set": _TEXT, "entry_no": _ID, "field": _TEXT, "validations": pa.list_(_TEXT)},
+    "field_rules": {
+        "rule_set": _TEXT,
+        "entry_no": _ID,
+        "field": _TEXT,
+        "validations": pa.list_(_TEXT),
+    },
     "flow_specs": {"spec_id": _ID, "spec_name": _TEXT, "spec": _TEXT},
 }
 START = datetime(2025, 3, 1)
@@ -141,10 +151,13 @@ def lines_in(folder: Path) -> list[str]:
 def event(event_id: int, minutes: float = 0, **fields: object) -> dict:
     """An event that passes the intake rules unless `fields` say otherwise."""
     arrival = START + timedelta(minutes=minutes)
-    return {"event_id": event_id, "sender": "hr", "received_at": arrival, "age": 30, "office": "A"} | fields
+    sound = {"sender": "hr", "received_at": arrival, "age": 30, "office": "A"}
+    return {"event_id": event_id} | sound | fields
 
 
-def file_of(file_id: int, texts: Iterable[str], landed_at: datetime = START, sender: str = "hr") -> list[dict]:
+def file_of(
+    file_id: int, texts: Iterable[str], landed_at: datetime = START, sender: str = "hr"
+) -> list[dict]:
     """The rows of one raw file."""
     place = {"file_id": file_id, "sender": sender, "landed_at": landed_at}
     return [place | {"line_no": number, "line": text} for number, text in enumerate(texts, start=1)]
@@ -155,19 +168,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     events = _events(rng)
     person_lines = _files(rng, _PERSON_VALUES)
+    announced = {"sender": "hr", "announced_at": START}
     return {
         "person_lines": person_lines,
         "office_lines": _files(rng, _OFFICE_VALUES),
         "file_manifests": [
-            {"file_id": n, "sender": "hr", "announced_at": START, "declared_lines": rng.choice([None, 0, 4, 8])}
+            announced | {"file_id": n, "declared_lines": rng.choice([None, 0, 4, 8])}
             for n in range(5, 70)
         ],
         "person_events": events,
         "topic_messages": _messages(rng),
         "corrections": _corrections(rng, events),
         "offices": [
-            {"office": code, "parent_office": parent, "city": rng.choice(_CITIES), "closed_on": closed}
-            for code, parent, closed in _DIRECTORY
+            {"office": code, "parent_office": parent, "city": rng.choice(_CITIES), "closed_on": end}
+            for code, parent, end in _DIRECTORY
         ],
         "field_rules": [
             {"rule_set": name, "entry_no": 100 - number, "field": field, "validations": rules}
@@ -177,10 +191,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 
 _FIRST_ID = 2**40
+_LONG_AGO = datetime(1900, 1, 1)
+_ADDRESSES = [{"city": "Aldea", "zip": 123}, {"City": "Aldea", "Zip": 1}]
 _SENDERS = ["hub", "hub", "hr", "HR", ""]
 _CITIES = ["Aldea", "aldea", "Ærø", "", None]
 _NAMES = ["Ana", "ana", "", " ", "\t\N{NO-BREAK SPACE}", None, 'O"Neil\\', "\x01\x1f\n\x7f", "名😀"]
-_OFFICES = ["TOP-1"] * 4 + ["top-1", "TOP-2", "TOP1", "OTP-2x", "L-1", "L-2", "SELF", "X", "", "", " ", None]
+_RARER_OFFICES = ["top-1", "TOP-2", "TOP1", "OTP-2x", "L-1", "L-2", "SELF", "X", "", "", " ", None]
+_OFFICES = ["TOP-1"] * 4 + _RARER_OFFICES
 _DIRECTORY = [
     ("TOP-1", None, None),
     ("TOP-2", "TOP-1", date(2025, 3, 10)),
@@ -211,7 +228,7 @@ _PERSON_VALUES = {
     "age": [30] * 12 + [0, -1, None, "", "35", True, 30.0, 1.5, 2**31, 10**25, [1], {}],
     "office": ["TOP-1"] * 12 + ["", " ", None, 0, False, []],
     "email": ["a@mail.example", "", None],
-    "address": [{"city": "Aldea", "zip": 123}, {"City": "Aldea", "Zip": 1}, {}, "", "Main St", [], None],
+    "address": [*_ADDRESSES, {}, "", "Main St", [], None],
     "tags": [[], ["a", None, ""], [1, {"k": "v"}], "a,b", {}, None],
     "ts": ["2025-03-01T00:00:00Z"],
 }
@@ -234,7 +251,8 @@ def _time(rng: random.Random) -> datetime:
     """A time on or right next to a limit that some job uses, or in a skipped daylight hour."""
     day = rng.choice([1, 2, 8, 9, 9, 10, 15, 17, 20, 22, 22, 28, 29])
     minutes = rng.choice([0, 0, 30, 60, 120, 150, 180, 540])
-    return datetime(2025, 3, day) + timedelta(minutes=minutes, microseconds=rng.choice([-1, 0, 0, 1]))
+    offset = timedelta(minutes=minutes, microseconds=rng.choice([-1, 0, 0, 1]))
+    return datetime(2025, 3, day) + offset
 
 
 def _some_event_id(rng: random.Random) -> int:
@@ -246,13 +264,14 @@ def _events(rng: random.Random) -> list[dict]:
     for event_id in range(_FIRST_ID, _FIRST_ID + 600):
         arrival = _time(rng)
         a_day_before = arrival - timedelta(hours=24, microseconds=rng.randrange(2))
-        mailbox = rng.choice(["u", "U", " u", "\tu", "ü", "Ü"]) + f"{rng.randrange(250)}@mail.example"
+        initial = rng.choice(["u", "U", " u", "\tu", "ü", "Ü"])
+        mailbox = f"{initial}{rng.randrange(250)}@mail.example"
         events.append(
             {
                 "event_id": event_id,
                 "sender": rng.choice(_SENDERS),
                 "received_at": arrival,
-                "event_time": rng.choice([None, arrival, a_day_before, _time(rng), datetime(1900, 1, 1)]),
+                "event_time": rng.choice([None, arrival, a_day_before, _time(rng), _LONG_AGO]),
                 "op": rng.choice(["upsert"] * 5 + ["delete", "DELETE", None]),
                 "retry_of": rng.choice([None, event_id, _some_event_id(rng)] + [event_id - 1] * 5),
                 "person_id": rng.choice([None, -1, -1, -1] + [rng.randrange(150)] * 4),
@@ -260,7 +279,9 @@ def _events(rng: random.Random) -> list[dict]:
                 "age": rng.choice([30] * 6 + [None] * 3 + [-1, 0, 15, 16, 100, 101, 2**31 - 1]),
                 "office": rng.choice(_OFFICES),
                 "email": rng.choice([None, "", "n/a", "none@mail.example", mailbox, mailbox]),
-                "address": rng.choice([None, {"city": rng.choice(_CITIES), "zip": rng.choice(["1", "", None])}]),
+                "address": rng.choice(
+                    [None, {"city": rng.choice(_CITIES), "zip": rng.choice(["1", "", None])}]
+                ),
                 "tags": rng.choice([None, [], ["a", None, ""]]),
                 "fte": rng.choice([None, 0.0, 0.75, 1.0, float("nan"), float("-inf")]),
                 "active": rng.choice([None, True, False]),
@@ -286,7 +307,7 @@ def _files(rng: random.Random, values: dict[str, list]) -> list[dict]:
     contents = [ODD_LINES, [""], ["a", "a", "b"], ["a", "b", "b"], ["a", "b"]]
     contents += [[_json_line(rng, values) for _ in range(rng.choice([1, 4, 8]))] for _ in range(40)]
     contents += [rng.sample(texts, len(texts)) for texts in rng.choices(contents, k=15)]
-    files = (file_of(n, texts, _time(rng), rng.choice(_SENDERS)) for n, texts in enumerate(contents))
+    files = (file_of(*each, _time(rng), rng.choice(_SENDERS)) for each in enumerate(contents))
     rows = [row for file in files for row in file]
     return [row | {"landed_at": _time(rng)} if rng.random() < 0.05 else row for row in rows]
 

@@ -2,6 +2,8 @@
 
 import json
 
+_JSON_OVERWRITE = {"format": "JSON", "saveMode": "OVERWRITE"}
+
 
 def job(*flows: dict) -> str:
     """The JSON text of a job."""
@@ -38,7 +40,7 @@ def add_field(name: str, dataset: str, function: str = "current_timestamp") -> d
 
 def to_folders(dataset: str, *paths: str) -> dict:
     """A file sink."""
-    return {"input": dataset, "name": "f", "format": "JSON", "saveMode": "OVERWRITE", "paths": paths}
+    return {"input": dataset, "name": "f", "paths": paths} | _JSON_OVERWRITE
 
 
 def to_topics(dataset: str, *topics: str) -> dict:

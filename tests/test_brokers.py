@@ -7,7 +7,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from rowgate import FolderBroker, JobStopped, KafkaBroker, publish_rows
 from rowgate.jobs.delivery.publishing import publish_within_limit, route_events
@@ -83,7 +88,7 @@ def test_kafka_messages_are_read_as_text(spark, connector):
     assert list(bag(KafkaBroker("unused").read(spark, ["t"]))) == [("t", '{"id":1}', None)]
 
 
-def test_without_servers_delivery_is_an_announced_dry_run_with_kafkas_limit(spark, tmp_path, caplog):
+def test_without_servers_delivery_is_a_dry_run_with_kafkas_limit(spark, tmp_path, caplog):
     receipts = broker_delivery(spark, write_tables(tmp_path, person_events=[event(1)]))
     assert {(row.messages, row.live) for row in receipts.collect()} == {(1, False)}
     assert "dry run" in caplog.text

@@ -1,8 +1,8 @@
 """Every query returns what its SQL definition says, on ordinary, awkward and empty tables."""
 
-import importlib
 import inspect
 import pkgutil
+from importlib import import_module
 
 import pyarrow as pa
 import pytest
@@ -15,7 +15,7 @@ QUERIES = [
     function
     for found in pkgutil.walk_packages(rowgate.__path__, "rowgate.")
     if found.name.endswith(".queries")
-    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+    for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
     if function.__module__ == found.name and not name.startswith("_")
 ]
 DEFINED = {query.__name__: query for query in QUERIES if sql_definition(query)}
@@ -24,10 +24,12 @@ CHOOSE_A_PLAN_BY_SIZE = [
     "duplicate_persons",
     "file_quality_gate",
     "manager_cascade",
+    "mend_from_history",
     "office_history",
     "office_reference_check",
     "office_tree_rollup",
     "publish_changes_only",
+    "republish_missing_events",
     "resent_files",
     "retry_chains",
     "schema_drift",

@@ -26,13 +26,13 @@ from tests.made_up import START, event, file_of, write_tables
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Made-up events with enough different values to make every sketch start estimating."""
-    rng = random.Random(8)
+    rng, origins = random.Random(8), [START] * 9 + [datetime(1, 1, 1)]
     events = [
         event(
             event_id,
             rng.randrange(3 * 24 * 60),
             sender=rng.choice(["hub"] * 9 + ["hr"]),
-            event_time=rng.choice([START] * 9 + [datetime(1, 1, 1)]) + timedelta(microseconds=event_id),
+            event_time=rng.choice(origins) + timedelta(microseconds=event_id),
             person_id=rng.choice([int(rng.paretovariate(0.7)), rng.randrange(10**6)]),
             name=str(rng.randrange(40_000)),
             email=rng.choice([None, "", f"{event_id}@mail.example"]),
@@ -60,7 +60,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     for row in unique_events(data_dir):
         for field in KEY_FIELDS:
             values[row["received_at"].date(), field].add(row[field])
-    estimates = {(row.day, row.field): row for row in approx_field_cardinality(spark, data_dir).collect()}
+    estimates = {row[:2]: row for row in approx_field_cardinality(spark, data_dir).collect()}
     assert estimates.keys() == values.keys()
     so_far = defaultdict(set)
     for day, field in sorted(values):
@@ -81,7 +81,8 @@ def test_delay_quantiles_are_real_delays_close_to_their_rank(spark, data_dir):
     for row in estimates:
         ordered, slack = sorted(delays[row.sender]), 0.002 * row.events + 1
         for name, quantile in DELAY_QUANTILES.items():
-            first, last = bisect.bisect_left(ordered, row[name]) + 1, bisect.bisect(ordered, row[name])
+            first = bisect.bisect_left(ordered, row[name]) + 1
+            last = bisect.bisect(ordered, row[name])
             assert first <= last
             assert first - slack <= quantile * row.events <= last + slack
 
@@ -101,7 +102,8 @@ def test_a_sampled_share_is_within_five_standard_errors(spark, data_dir):
     verdicts = defaultdict(list)
     for row in run_sql(data_dir, "FROM person_lines").to_pylist():
         records = all_records([row["line"]])
-        verdicts[row["sender"]].append(any(r.get("office") == "" or r.get("age") is None for r in records))
+        bad = any(record.get("office") == "" or record.get("age") is None for record in records)
+        verdicts[row["sender"]].append(bad)
     estimates = sampled_reject_rate(spark, data_dir).collect()
     assert {row.sender: row.lines for row in estimates} == {s: len(v) for s, v in verdicts.items()}
     for sender, lines, drawn, estimate in estimates:

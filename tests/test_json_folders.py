@@ -13,16 +13,17 @@ from tests.made_up import ODD_LINES, lines_in, write_file
 def test_a_malformed_line_keeps_its_text_and_nothing_else(spark, tmp_path):
     write_file(tmp_path / "a.json", '{"z":1,"a":{"b":"x"}}', "", '{"z":2,"a":', '[{"z":3},{"z":4}]')
     records = read_json_lines(spark, str(tmp_path))
-    assert records.dtypes == [("_corrupt_record", "string"), ("a", "struct<b:string>"), ("z", "bigint")]
+    assert records.schema.toDDL() == "_corrupt_record STRING,a STRUCT<b: STRING>,z BIGINT"
     found = [tuple(row) for row in records.select("_corrupt_record", "z").collect()]
     assert found == [(None, 1), ('{"z":2,"a":', None), (None, 3), (None, 4)]
 
 
 @pytest.mark.parametrize(("path", "found"), [("/in/*", "ab"), ("/in", "ab"), ("/in/*.json", "a")])
-def test_a_trailing_wildcard_is_the_folder_and_others_are_globs(spark, storage, tmp_path, path, found):
+def test_only_a_trailing_wildcard_means_the_folder(spark, storage, tmp_path, path, found):
     for name in ("a.json", "b.txt", "sub/c.json", "_marker", ".hidden"):
         write_file(tmp_path / "in" / name, json.dumps({"file": name[0]}))
-    assert {row.file for row in read_json_lines(spark, storage.locate(path)).collect()} == set(found)
+    records = read_json_lines(spark, storage.locate(path))
+    assert {row.file for row in records.collect()} == set(found)
 
 
 def test_subfolder_keys_become_columns_and_outrank_record_keys(spark, tmp_path):

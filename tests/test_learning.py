@@ -41,9 +41,11 @@ def noisy_dir(tmp_path_factory):
 
 def split_events(data_dir, labelled, broken):
     def where(condition):
-        return run_sql(data_dir, f"SELECT DISTINCT * FROM person_events WHERE {condition}").to_pylist()
+        sql = f"SELECT DISTINCT * FROM person_events WHERE {condition}"
+        return run_sql(data_dir, sql).to_pylist()
 
-    training, test = (where(f"{labelled} AND received_at {is_} '{HISTORY_ENDS}'") for is_ in ("<", ">="))
+    training = where(f"{labelled} AND received_at < '{HISTORY_ENDS}'")
+    test = where(f"{labelled} AND received_at >= '{HISTORY_ENDS}'")
     roles = [(row["event_id"], "test") for row in test]
     return training, test, Counter(roles + [(row["event_id"], "repair") for row in where(broken)])
 
@@ -65,11 +67,13 @@ def test_office_suggestions_against_the_commonest_office_of_the_city(spark, requ
         by_city[(row["address"] or {}).get("city")][row["office"]] += 1
     by_city[None] = overall
     guesses = [by_city.get((row["address"] or {}).get("city"), overall) for row in test]
-    baseline = np.mean([g.most_common(1)[0][0] == r["office"] for g, r in zip(guesses, test, strict=True)])
+    commonest = np.array([counts.most_common(1)[0][0] for counts in guesses])
+    baseline = np.mean(commonest == [row["office"] for row in test])
     found = {row.event_id: row for row in suggest_offices(spark, data_dir).collect()}
     accuracy = np.mean([found[row["event_id"]].suggested_office == row["office"] for row in test])
     assert accuracy >= gain * baseline
-    assert np.mean([found[row["event_id"]].confidence for row in test]) == pytest.approx(accuracy, abs=0.1)
+    confidence = np.mean([found[row["event_id"]].confidence for row in test])
+    assert confidence == pytest.approx(accuracy, abs=0.1)
 
 
 @pytest.mark.parametrize(("tables", "error_ratio"), [("sample_dir", 0.3), ("noisy_dir", 1.03)])
@@ -81,7 +85,7 @@ def test_age_estimates_against_a_line_on_the_hiring_date(spark, request, tables,
     mean = np.mean([row["age"] for row in training])
     ages = np.array([row["age"] for row in test])
     baseline = [line(row["hired_on"].toordinal()) if row["hired_on"] else mean for row in test]
-    found = {row.event_id: row.estimated_age for row in estimate_missing_ages(spark, data_dir).collect()}
+    found = dict(estimate_missing_ages(spark, data_dir).drop("role").collect())
     estimates = [found[row["event_id"]] for row in test]
     assert np.abs(ages - estimates).mean() <= error_ratio * np.abs(ages - baseline).mean()
 
@@ -97,7 +101,9 @@ def test_every_case_gets_one_usable_answer_however_odd_it_is(spark, awkward_dir)
     assert all(16 <= row.estimated_age <= 100 for row in ages)
 
 
-@pytest.mark.parametrize("query", [suggest_offices, estimate_missing_ages, unusual_accepted_records])
+@pytest.mark.parametrize(
+    "query", [suggest_offices, estimate_missing_ages, unusual_accepted_records]
+)
 def test_models_too_large_to_broadcast_predict_the_same(spark, request, awkward_dir, query):
     usual = query(spark, awkward_dir).toArrow()
     request.getfixturevalue("as_if_huge")
@@ -125,4 +131,7 @@ def test_a_record_is_unusual_only_for_a_sender_that_rarely_sends_its_like(spark)
     ranked = rank_unusual(frame(spark, "person_events", events), per_sender=3).collect()
     flagged = {row.event_id: (row.rank, set(row.reasons)) for row in ranked if row.score > 0}
     assert len(ranked) == 6
-    assert flagged == {201: (1, {"name: padded", "age: 101 or more"}), 200: (2, {"name: all capitals"})}
+    assert flagged == {
+        201: (1, {"name: padded", "age: 101 or more"}),
+        200: (2, {"name: all capitals"}),
+    }

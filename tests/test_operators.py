@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from rowgate.operators.fuzzy import nearest_codes
 from rowgate.operators.graphs import connected_components, follow_links, reachable
-from rowgate.operators.ordering import KeyedOrder, exact_median, following, previous, running_sum
-from rowgate.operators.skew import lookup
+from rowgate.operators.ordering import (
+    KeyedOrder,
+    exact_median,
+    following,
+    last_known,
+    previous,
+    running_sum,
+)
+from rowgate.operators.skew import lookup, thin_copies
 from rowgate.session import default_settings, small_frame
 from tests.brute_force import edit_distance
 from tests.comparison import assert_same_rows, bag
@@ -57,28 +64,46 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_huge, skewed):
 
 def test_sliced_windows_equal_plain_ones_and_spread_a_hot_key(as_if_huge, skewed):
     window = Window.partitionBy("key").orderBy("time", "id")
+    rare = F.when(F.col("id").isin(*range(500, 6000, 700)), F.col("id"))
     plain = skewed.withColumns(
         {
             "before": F.lag(F.struct("id")).over(window),
             "after": F.lead(F.struct("id")).over(window),
             "total": F.sum("id").over(window),
+            "known": F.last(rare, ignorenulls=True).over(window),
         }
     )
     sliced = KeyedOrder(skewed, "key", ["time", "id"]).annotate(
-        skewed, before=previous("id"), after=following("id"), total=running_sum(F.col("id"))
+        skewed,
+        before=previous("id"),
+        after=following("id"),
+        total=running_sum(F.col("id")),
+        known=last_known(rare),
     )
     assert_same_rows(sliced.select(plain.columns), plain)
     assert largest_task_share(sliced) < 0.3 < 0.5 < largest_task_share(plain)
 
 
+def test_thinning_keeps_every_key_but_few_of_its_copies(skewed):
+    kept = bag(thin_copies(skewed.repartition(3), ["key"]).select("key"))
+    assert kept.keys() == bag(skewed.select("key")).keys()
+    assert max(kept.values()) == 3
+
+
 def test_medians_are_exact(spark, as_if_huge):
     rng = random.Random(3)
-    groups = {f"k{size}": [rng.randrange(size) for _ in range(size)] for size in (1, 2, 3, 4, 999, 1000)}
+    groups = {f"k{n}": [rng.randrange(n) for _ in range(n)] for n in (1, 2, 3, 4, 999, 1000)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = exact_median(small_frame(spark, rows, "key string, value bigint"), "key", "value")
     assert dict(medians.collect()) == {key: statistics.median(each) for key, each in groups.items()}
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_plan(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("as_if_huge")
+
+
 def path_from(node, links):
     path = [node]
     while path[-1] in links and links[path[-1]] not in path:
@@ -86,19 +111,22 @@ def path_from(node, links):
     return path
 
 
-def test_links_are_followed_to_any_depth_and_loops_have_no_end(spark):
+def test_links_are_followed_to_any_depth_and_loops_have_no_end(spark, either_plan):
     rng = random.Random(4)
     links = {n: n - 1 for n in range(1, 700)} | {-1: -1}
     links |= {n: rng.randrange(1000, 1210) for n in range(1000, 1200)}
     links |= {2000 + n: 2000 + (n + 1) % 64 for n in range(70)}
     paths = {node: path_from(node, links) for node in links}
-    expected = {n: (None, None) if p[-1] in links else (p[-1], len(p) - 1) for n, p in paths.items()}
+    expected = {
+        node: (None, None) if path[-1] in links else (path[-1], len(path) - 1)
+        for node, path in paths.items()
+    }
     found = follow_links(small_frame(spark, list(links.items()), "node bigint, target bigint"))
     assert {row.node: (row.end, row.hops) for row in found.collect()} == expected
     assert found.count() == len(links)
 
 
-def test_every_node_reaches_each_node_on_its_path_once(spark):
+def test_every_node_reaches_each_node_on_its_path_once(spark, either_plan):
     rng = random.Random(5)
     links = {n: n + 1 for n in range(40)} | {n: rng.randrange(50, 95) for n in range(50, 90)}
     expected = {(n, other): 1 for n in links for other in path_from(n, links) if other in links}
@@ -106,7 +134,7 @@ def test_every_node_reaches_each_node_on_its_path_once(spark):
     assert bag(reachable(nodes).frame.select("node", F.explode("path"))) == expected
 
 
-def test_components_of_long_chains_and_random_pairs(spark):
+def test_components_of_long_chains_and_random_pairs(spark, either_plan):
     rng = random.Random(6)
     chain = rng.sample(range(300), 300)
     pairs = [*zip(chain, chain[1:], strict=False), (999, 999)]
@@ -131,4 +159,5 @@ def test_the_nearest_code_is_the_one_that_comparing_all_codes_finds(spark, max_e
         small_frame(spark, [(code,) for code in codes], "code string"),
         max_edits,
     )
-    assert dict(found.collect()) == {v: code for v, (edits, code) in ranked.items() if edits <= max_edits}
+    near = {value: code for value, (edits, code) in ranked.items() if edits <= max_edits}
+    assert dict(found.collect()) == near

@@ -48,7 +48,8 @@ def test_row_level_work_is_one_scan_without_a_shuffle_or_python(spark, sample_di
 
 
 def test_rules_are_pushed_into_parquet_scans(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters: .*IsNull\(age\)", plan_of(rules.rejected_records(spark, sample_dir)))
+    plan = plan_of(rules.rejected_records(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*IsNull\(age\)", plan)
 
 
 def test_reports_read_only_the_columns_they_use(spark, sample_dir, plan_of):

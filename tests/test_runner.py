@@ -4,11 +4,13 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from rowgate import FieldError, JobStopped, OverlappingPaths, SpecError, UnreadableSource, run_job
 from rowgate.cli import main
 from rowgate.jobs.intake.landing import run_intake
-from rowgate.plans.spec import load_flows
+from rowgate.plans.spec import Source, load_flows
+from rowgate.session import CACHE_LIMIT_SETTING, default_settings
 from tests.made_up import lines_in, write_file
 from tests.specs import add_field, flow, job, source, to_folders, to_topics, validate
 
@@ -27,6 +29,7 @@ ROUTED = flow(
     to_topics("stamped", "person"),
     to_folders("checked_ko", "/out"),
 )
+SNAKE_CASE_PARAMS = {"input": "b", "add_fields": []}
 COPY = flow(PEOPLE, to_folders("people", "/out"))
 
 
@@ -44,7 +47,8 @@ def run(spark, storage):
 
 
 def published(storage, *topics):
-    return sorted(row.value for row in storage.folder_broker().read(storage.spark, topics).collect())
+    messages = storage.folder_broker().read(storage.spark, topics)
+    return sorted(row.value for row in messages.collect())
 
 
 def stored(folder):
@@ -83,7 +87,7 @@ def test_transformations_are_optional_and_unknown_keys_are_ignored(steps):
         (job(flow(to_folders("people", "/out") | {"saveMode": "APPEND"})), "saveMode"),
         (job(flow(to_topics("people", 1))), "topics must be a list of strings"),
         (job(flow(add_field("a", "b") | {"type": "drop_fields"})), "type must be"),
-        (job(flow(add_field("a", "b") | {"params": {"input": "b", "add_fields": []}})), "addFields"),
+        (job(flow(add_field("a", "b") | {"params": SNAKE_CASE_PARAMS})), "addFields"),
         (job(flow(add_field("a", "b", "next_monday"))), "Unknown function"),
     ],
 )
@@ -129,7 +133,8 @@ def test_unreadable_sources_are_skipped_until_something_uses_them(run, tmp_path)
     broken = [source("gone", "/gone/*"), source("vacant", "/vacant"), source("bus", "/x", "KAFKA")]
     report = run(flow(*broken, PEOPLE, to_folders("people", "/out")))
     causes = {skipped.name: skipped.cause for skipped in report.skipped}
-    assert "does not exist" in causes["gone"] and "No lines" in causes["vacant"] and "KAFKA" in causes["bus"]
+    assert "does not exist" in causes["gone"]
+    assert "No lines" in causes["vacant"] and "KAFKA" in causes["bus"]
     assert len(stored(tmp_path / "out")) == 4
     with pytest.raises(UnreadableSource, match="'gone'.*does not exist"):
         run(flow(*broken, to_folders("gone", "/out")))
@@ -144,7 +149,8 @@ def test_a_field_that_no_record_has_is_an_error_unless_it_is_declared(run, tmp_p
 
 
 def test_strict_mode_refuses_a_misspelt_rule(run):
-    misspelt = flow(PEOPLE, validate("checked", "people", age="notnull"), to_topics("checked_ok", "t"))
+    step = validate("checked", "people", age="notnull")
+    misspelt = flow(PEOPLE, step, to_topics("checked_ok", "t"))
     assert run(misspelt).deliveries[0].records == 4
     with pytest.raises(SpecError):
         run(misspelt, strict=True)
@@ -173,7 +179,8 @@ def test_a_later_flow_sees_what_an_earlier_one_wrote_and_nothing_cached(run):
 def test_a_failing_sink_keeps_earlier_output_and_a_rerun_publishes_again(run, storage, tmp_path):
     write_file(tmp_path / "out" / "part-stale", "stale")
     write_file(tmp_path / "a-file", "blocks the folder below")
-    blocked = ROUTED | {"sinks": [ROUTED["sinks"][0], to_folders("checked_ko", "/a-file/x", "/out")]}
+    unwritable = to_folders("checked_ko", "/a-file/x", "/out")
+    blocked = ROUTED | {"sinks": [ROUTED["sinks"][0], unwritable]}
     with pytest.raises(JobStopped) as stop:
         run(blocked)
     assert stop.value.report.deliveries == [(1, 1, "person", 1)]
@@ -182,6 +189,30 @@ def test_a_failing_sink_keeps_earlier_output_and_a_rerun_publishes_again(run, st
     assert (len(published(storage, "person")), len(stored(tmp_path / "out"))) == (2, 3)
 
 
+def test_a_task_that_dies_halfway_neither_loses_nor_doubles_records(spark, run, storage, tmp_path):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionResetError
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(die_at_first_attempt, "id bigint")
+    report = run(flow(to_topics("rows", "t"), to_folders("rows", "/out")), datasets={"rows": rows})
+    assert [delivery.records for delivery in report.deliveries] == [100, 100]
+    every_record = sorted(f'{{"id":{number}}}' for number in range(100))
+    assert published(storage, "t") == lines_in(tmp_path / "out") == every_record
+
+
+def test_a_source_is_cached_only_if_it_is_reused_and_fits(spark, run, storage):
+    def is_cached(reused):
+        with storage.open(Source("people", "/in/part-*"), reused) as records:
+            return records.is_cached
+
+    assert is_cached(reused=True) and not is_cached(reused=False)
+    with default_settings(spark, {CACHE_LIMIT_SETTING: "0"}):
+        assert not is_cached(reused=True)
+        assert [delivery.records for delivery in run(ROUTED).deliveries] == [1, 3]
+
+
 def test_a_faulty_spec_does_not_replace_the_landed_input(spark, tmp_path):
     write_file(tmp_path / "drop" / "part-0", "{}")
     with pytest.raises(SpecError):

@@ -47,13 +47,22 @@ def test_a_file_is_held_only_above_a_quarter_and_then_publishes_nothing(spark, s
     assert (discard["file_id"], len(discard["failed_validations"])) == (1, 2)
 
 
+def test_the_gate_passes_records_on_as_they_were_sent(spark, storage, tmp_path):
+    record = {"age": 30, "office": "A", "new_key": {"Mixed": [1.0, "two", None]}}
+    lines = file_of(1, [json.dumps(record) + " "] * 3 + ["not json"])
+    file_quality_gate(spark, write_tables(tmp_path, person_lines=lines), storage.root)
+    messages = storage.folder_broker().read(spark, ["person"]).collect()
+    assert [json.loads(row.value).items() >= record.items() for row in messages] == [True] * 3
+    assert [each["_corrupt_record"] for each in stored(tmp_path / "discards")] == ["not json"]
+
+
 def test_a_declared_schema_quarantines_unfit_records_with_their_line(spark, storage, tmp_path):
     unfit = {'{"age":"30"}': "mistyped", '{"age":': "malformed"}
     lines = file_of(1, [GOOD, BAD, *unfit])
     declared_schema_intake(spark, write_tables(tmp_path, person_lines=lines), storage.root)
     assert list(bag(spark.read.parquet(storage.locate("accepted")))) == [(1, 1, None, 30, "A")]
     assert [len(record["failed_validations"]) for record in stored(tmp_path / "discards")] == [2]
-    assert {record["line"]: record["outcome"] for record in stored(tmp_path / "quarantine")} == unfit
+    assert {each["line"]: each["outcome"] for each in stored(tmp_path / "quarantine")} == unfit
 
 
 def test_unusable_messages_are_quarantined_once_with_their_position(spark, storage, awkward_dir):
@@ -61,7 +70,8 @@ def test_unusable_messages_are_quarantined_once_with_their_position(spark, stora
     positions = storage.read_back("quarantine", "topic string, partition_no long, offset_no long")
     usable = spark.read.parquet(storage.locate("events")).groupBy().sum("copies").first()[0]
     assert set(bag(positions).values()) == {1}
-    assert positions.count() + usable == len(run_sql(awkward_dir, "SELECT DISTINCT * FROM topic_messages"))
+    messages = run_sql(awkward_dir, "SELECT DISTINCT * FROM topic_messages")
+    assert positions.count() + usable == len(messages)
 
 
 def test_exactly_the_reported_changes_are_published(spark, storage, awkward_dir):
@@ -71,7 +81,8 @@ def test_exactly_the_reported_changes_are_published(spark, storage, awkward_dir)
 
 def test_mended_discards_are_published_and_the_rest_stored(spark, storage, awkward_dir):
     outcomes = replay_corrections(spark, awkward_dir, storage.root)
-    mended, rest = (outcomes.where(f"outcome {is_} 'recovered'").drop("outcome") for is_ in ("=", "<>"))
+    mended = outcomes.where("outcome = 'recovered'").drop("outcome")
+    rest = outcomes.where("outcome <> 'recovered'").drop("outcome")
     assert_same_rows(on_topic(storage, mended.schema.toDDL()), mended)
     assert_same_rows(storage.read_back("still_rejected", rest.schema), rest)
 
@@ -125,8 +136,9 @@ def test_a_backfill_empties_days_and_leaves_all_others_untouched(spark, tmp_path
     events, table = frame(spark, "person_events", rows), str(tmp_path)
     rebuild(events, INTAKE_RULES, table, datetime(2025, 4, 1))
     untouched = snapshot(tmp_path / "day=2025-03-01") | snapshot(tmp_path / "day=2025-03-04")
+    days = date(2025, 3, 2), date(2025, 3, 3)
     for _ in range(2):
-        backfill(events, [not_null("office")], table, date(2025, 3, 2), date(2025, 3, 3), datetime(2025, 4, 2))
+        backfill(events, [not_null("office")], table, *days, datetime(2025, 4, 2))
         stamps = sorted(bag(spark.read.parquet(table).select("event_id", "dt")).elements())
         assert [(event_id, dt.day) for event_id, dt in stamps] == [(0, 1), (2, 2), (3, 1)]
     assert untouched.items() <= snapshot(tmp_path).items()
@@ -135,7 +147,11 @@ def test_a_backfill_empties_days_and_leaves_all_others_untouched(spark, tmp_path
 def test_current_persons_depend_neither_on_batch_order_nor_on_repeats(spark, tmp_path):
     batches = [
         [event(1, 0, person_id=1), event(2, 5, person_id=2, name="old")],
-        [event(3, 9, person_id=1, op="delete"), event(4, 5, person_id=2), event(5, 9, person_id=2, age=None)],
+        [
+            event(3, 9, person_id=1, op="delete"),
+            event(4, 5, person_id=2),
+            event(5, 9, person_id=2, age=None),
+        ],
     ]
     for attempt, (first, second) in enumerate(permutations(batches)):
         persons = CurrentPersons(Storage(spark, f"{tmp_path}/{attempt}"), shards=3)

@@ -9,16 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowgate.definitions import sql_definition
+from rowgate.errors import SpecError
 from rowgate.jobs.intake.queries import person_intake
 from rowgate.person_feed import CORE_FIELDS
+from rowgate.plans.spec import load_flows
 from rowgate.sources.tables import TABLE_COLUMNS, read_table
 from rowgate.streaming import queries
 from rowgate.streaming.activity import RejectBursts, SilentSenders
 from rowgate.streaming.counters import HourlyRejectRates, OfficeHeadcount
+from rowgate.streaming.flows import FlowStream
 from rowgate.streaming.matching import CorrectionMatcher
 from rowgate.streaming.routing import LineIntake, PublishOnce, TopicScreen
+from tests import specs
 from tests.comparison import assert_same_rows, bag, run_sql
-from tests.made_up import START, awkward_tables, event, lines_in, table
+from tests.made_up import START, awkward_tables, event, lines_in, table, write_file
 
 HOUR, DAY = 60, 24 * 60
 
@@ -73,7 +77,7 @@ def test_line_intake(storage, tmp_path, expected):
         assert dt is None if destination == "discards" else dt.replace(tzinfo=UTC) >= started
 
 
-def test_replayed_line_intake(spark, sample_dir):
+def test_line_intake_over_a_table(spark, sample_dir):
     routed = queries.stream_person_intake(spark, sample_dir).drop("file_id", "line_no", "dt")
     assert_same_rows(routed, run_sql(sample_dir, sql_definition(person_intake)).drop_columns("dt"))
 
@@ -85,7 +89,8 @@ def test_topic_screen(storage, tmp_path, expected):
 
 
 def test_publish_once(storage, tmp_path, expected):
-    job, wanted = PublishOnce(storage, storage.folder_broker()), expected(queries.stream_publish_once)
+    job = PublishOnce(storage, storage.folder_broker())
+    wanted = expected(queries.stream_publish_once)
     Feeder(job, tmp_path, "person_events").deliver_awkward_tables()
     routed = job.routed("event_id bigint, name string, age int, office string")
     assert_same_rows(routed.select(wanted.schema.names), wanted)
@@ -143,6 +148,43 @@ def test_a_horizon_drops_only_rows_that_are_older_than_it(storage, tmp_path):
     assert bag(job.routed("event_id bigint").select("event_id")) == {(1,): 1, (2,): 1, (4,): 1}
 
 
-def test_replaying_into_the_same_root_again_changes_nothing(spark, awkward_dir, tmp_path):
+def test_a_restart_without_new_files_changes_nothing(spark, awkward_dir, tmp_path):
     first = queries.stream_person_intake(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_same_rows(queries.stream_person_intake(spark, awkward_dir, str(tmp_path)), first)
+
+
+def flow_stream(storage, name, *parts):
+    [flow] = load_flows(specs.job(specs.flow(*parts)))
+    return FlowStream(storage, flow, storage.folder_broker(), progress_path=name)
+
+
+def test_streamed_flows_chain_from_a_folder_through_a_topic(storage, tmp_path):
+    screen = flow_stream(
+        storage,
+        "screen",
+        specs.source("raw", "/in/*", schema="n int"),
+        specs.validate("checked", "raw", n="notNull"),
+        specs.to_topics("checked_ok", "clean"),
+        specs.to_folders("checked_ko", "/discards"),
+    )
+    topic = specs.source("clean", "clean", "KAFKA", schema="n int")
+    archive = flow_stream(storage, "archive", topic, specs.to_folders("clean", "/kept"))
+    for number in (1, 2):
+        write_file(tmp_path / "in" / f"{number}.json", f'{{"n":{number}}}', "{}")
+        for job in (screen, archive):
+            job.catch_up(job.source_lines())
+    assert lines_in(tmp_path / "kept") == ['{"n":1}', '{"n":2}']
+    assert len(lines_in(tmp_path / "discards")) == 2
+
+
+def test_a_streamed_flow_repeats_a_batch_without_doubling_it(spark, storage, tmp_path):
+    sinks = [specs.to_topics("raw", "t")] * 2 + [specs.to_folders("raw", "/o")]
+    job = flow_stream(storage, "copy", specs.source("raw", "/in", schema="id int"), *sinks)
+    for batch_no in (0, 0, 1):
+        job.absorb(spark.range(1), batch_no)
+    assert (job.broker.read(spark, ["t"]).count(), len(lines_in(tmp_path / "o"))) == (4, 2)
+
+
+def test_a_flow_needs_a_declared_schema_to_be_streamed(storage):
+    with pytest.raises(SpecError, match="schema"):
+        flow_stream(storage, "inferred", specs.source("raw", "/in"))

@@ -23,7 +23,7 @@ from rowgate import (
 from rowgate.functions.rules import FAILURES, FAILURES_TYPE, rules_of_entry
 from rowgate.jobs.rules.queries import add_run_time_fields
 from rowgate.jobs.rules.rule_sets import count_failures, load_rule_book
-from rowgate.session import default_settings, small_frame
+from rowgate.session import default_settings, derived_session, small_frame
 from rowgate.sources.tables import read_events, read_table
 from tests.comparison import bag
 from tests.made_up import write_file
@@ -57,7 +57,8 @@ def test_variant_values_are_checked_by_what_they_hold(spark):
 
 
 @pytest.mark.parametrize(
-    "rule", [not_empty("list"), not_empty("pair"), not_null("gone"), not_null("n.x"), not_null("n.")]
+    "rule",
+    [not_empty("list"), not_empty("pair"), not_null("gone"), not_null("n.x"), not_null("n.")],
 )
 def test_missing_and_unfit_fields_are_refused(spark, rule):
     with pytest.raises(FieldError):
@@ -127,16 +128,18 @@ def test_half_parsed_lines_from_the_plain_json_reader_are_not_lost(spark, tmp_pa
         '{"office":"","age":4,"name":"cut',
         "{broken",
     )
-    result = split(spark.read.json(str(tmp_path)), [rule])
+    pushing_down = derived_session(spark, "spark.sql.json.filterPushdown.enabled", "true")
+    result = split(pushing_down.read.json(str(tmp_path)), [rule])
     assert [len(side.collect()) for side in result] == [passing, 5 - passing]
 
 
 texts = st.sampled_from([None, "", " ", "x"])
+any_row = st.tuples(texts, texts, st.sampled_from([None, 0]))
 any_rule = st.builds(Rule, st.sampled_from("abn"), st.sampled_from(["notNull", "notEmpty"]))
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.tuples(texts, texts, st.sampled_from([None, 0]))), st.lists(any_rule, max_size=4))
+@given(st.lists(any_row), st.lists(any_rule, max_size=4))
 def test_a_split_loses_nothing_and_explains_every_reject(spark, values, rules):
     rows = small_frame(spark, values, "a string, b string, n int")
     result = split(rows, rules)

@@ -58,7 +58,8 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
 
 
 def test_a_failed_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
-    table, rows = MergedTable(spark, str(tmp_path), COLUMNS, F.col("key")), small_frame(spark, [(1, 1)], COLUMNS)
+    table = MergedTable(spark, str(tmp_path), COLUMNS, F.col("key"))
+    rows = small_frame(spark, [(1, 1)], COLUMNS)
     table.merge(1, rows, add_up)
     with pytest.raises(PySparkException):
         table.merge(2, rows, lambda both: add_up(both).where(F.raise_error("lost").isNull()))
