@@ -24,3 +24,8 @@ def extended_object(text: str, *columns: str) -> Column:
     At least one of `columns` must not be null.
     """
     return append_members(F.col(text), F.substr(row_as_json(*columns), F.lit(2)))
+
+
+def decoded(text: str, columns: str) -> Column:
+    """A struct of the DDL `columns` from the JSON that was encoded into column `text`."""
+    return F.from_json(text, columns, READ_BACK_OPTIONS)

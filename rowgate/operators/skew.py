@@ -19,19 +19,21 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+# Slices are placed by their hash, so a task needs several for the loads to even out.
+_SLICES_PER_TASK = 8
 _MERGE_GROUPS = 256
 _KEY_HASH, _LANES, _LANE = "_key_hash", "_lanes", "_lane"
 
 
 def planning_sample(rows: DataFrame) -> DataFrame | None:
-    """Sample `SAMPLES_PER_SLICE` rows from each slice, which is a fair load for one task.
+    """Sample `SAMPLES_PER_SLICE` rows from each slice, the most of one key that stays together.
 
     Returns None if all the rows fit one slice. There are at most `MAX_SLICES` slices, which
     bounds the sample and everything derived from it.
     """
     spark, count = rows.sparkSession, rows.count()
     smallest = int_setting(spark, MIN_SLICE_SETTING, DEFAULT_MIN_SLICE_ROWS)
-    slices = min(MAX_SLICES, 2 * parallelism(spark))
+    slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
     slice_rows = max(smallest, SAMPLES_PER_SLICE, math.ceil(count / slices))
     return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=1) if count > slice_rows else None
 

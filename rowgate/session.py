@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A filter that is pushed into a JSON scan can lose lines that start well and end badly.
     "spark.sql.json.filterPushdown.enabled": "false",
     # Cached records are read two or three times, which does not repay compressing them.

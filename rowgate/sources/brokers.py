@@ -3,13 +3,13 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rowgate.functions.json_writing import READ_BACK_OPTIONS, row_as_json
+from rowgate.functions.json_writing import decoded, row_as_json
 from rowgate.sources import filesystem
 
 MESSAGE_COLUMNS = "topic string, value string, headers array<struct<key:string,value:binary>>"
@@ -39,10 +39,12 @@ class KafkaBroker:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    connector: ClassVar[str] = "kafka"
+
     def publish(self, messages: DataFrame, delivery_id: str | None = None) -> None:
         """Send from all executors at once, and fail unless all replicas acknowledge."""
         options = {"kafka.acks": "all", **self._connection()}
-        messages.write.format("kafka").options(**options).mode("append").save()
+        messages.write.format(self.connector).options(**options).mode("append").save()
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Return all messages that `topics` hold."""
@@ -61,7 +63,7 @@ class KafkaBroker:
             "startingOffsets": "earliest",
             "includeHeaders": "true",
         }
-        received = reader.format("kafka").options(**subscription | self._connection()).load()
+        received = reader.format(self.connector).options(**subscription | self._connection()).load()
         return received.select(
             "topic",
             F.col("partition").cast("long").alias("partition_no"),
@@ -130,5 +132,5 @@ def read_published(
     spark: SparkSession, broker: Broker, topics: Sequence[str], columns: str
 ) -> DataFrame:
     """Decode what `publish_rows` sent into `topic` and the `columns` given in DDL."""
-    decoded = F.from_json("value", columns, READ_BACK_OPTIONS).alias("record")
-    return broker.read(spark, topics).select("topic", decoded).select("topic", "record.*")
+    record = decoded("value", columns).alias("record")
+    return broker.read(spark, topics).select("topic", record).select("topic", "record.*")

@@ -52,8 +52,8 @@ class MergedTable:
     ) -> None:
         """Replace the shards that `rows` touch with `fold` of their stored rows and `rows`.
 
-        `fold` must keep every row in its shard. Batch numbers must rise; one that is not above the
-        last counts as merged already and changes nothing.
+        Columns are matched by name and cast to the table's types. `fold` must keep every row in
+        its shard. Batch numbers must rise; one that is not above the last changes nothing.
         """
         last = self.last_batch()
         if last is not None and batch_no <= last:
@@ -94,7 +94,8 @@ class MergedTable:
         fold: Callable[[DataFrame], DataFrame],
     ) -> None:
         stored = self._read(homes, touched)
-        merged = fold(stored.unionByName(rows)).select(*stored.columns, self._shard(homes))
+        folded = fold(stored.union(rows.to(stored.schema))).to(stored.schema)
+        merged = folded.select("*", self._shard(homes))
         if len(homes) > 1:
             merged = merged.hint("rebalance", "shard")
         writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowgate.functions.json_writing import decoded
 from rowgate.operators.skew import thin_copies
 from rowgate.plans.storage import Storage
 from rowgate.session import cached, default_settings
 from rowgate.sources import filesystem
-from rowgate.sources.json_folders import write_lines
+from rowgate.sources.json_folders import read_lines, write_lines
 from rowgate.sources.merged_table import MergedTable
 
 # Keyed state lives on the executors' disks, not their heaps, and each batch uploads its changes.
@@ -101,8 +102,8 @@ class StreamingJob(ABC):
 
     def read_folder(self, name: str, columns: str) -> DataFrame:
         """Read the DDL `columns` of all batches in a JSON Lines folder."""
-        self.folder(name)
-        return self.storage.read_back(name, columns).drop("batch")
+        lines = read_lines(self.storage.spark, self.folder(name))
+        return lines.select(decoded("line", columns).alias("record")).select("record.*")
 
     def delivery_id(self, batch_no: int) -> str:
         """Name a batch's messages alike on every attempt, and unlike those of any other job."""

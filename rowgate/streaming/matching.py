@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.person_feed import is_rejected
@@ -13,6 +13,8 @@ _COLUMNS = (
     "event_id bigint, correction_id bigint, sender string, received_at timestamp_ntz, "
     "submitted_at timestamp_ntz"
 )
+# Days that are added to an instant follow the session's clocks, which may change on the way.
+_CLOCK_CHANGE = timedelta(hours=2)
 
 
 @dataclass
@@ -40,19 +42,18 @@ class CorrectionMatcher(StreamingJob):
             "correction_id",
             "submitted_at",
         )
-        start, submitted = F.col("received_at"), F.col("submitted_at")
+        conditions = [
+            F.col("event_id") == F.col("fixed_event_id"),
+            F.col("lane") == F.col("fix_lane"),
+            self._in_time("received_at", "submitted_at"),
+        ]
         if self.horizon:
+            # The same range on the watermarked columns tells Spark when it may forget a row.
             fixes = self.watermarked(fixes, "submitted_at", "submitted")
-            start, submitted = F.col(WATERMARK), F.col("submitted")
-        matches = discards.join(
-            fixes,
-            [
-                F.col("event_id") == F.col("fixed_event_id"),
-                F.col("lane") == F.col("fix_lane"),
-                submitted >= start,
-                submitted <= start + F.lit(self.within),
-            ],
-        ).select("event_id", "correction_id", "sender", "received_at", "submitted_at")
+            conditions.append(self._in_time(WATERMARK, "submitted", _CLOCK_CHANGE))
+        matches = discards.join(fixes, conditions).select(
+            "event_id", "correction_id", "sender", "received_at", "submitted_at"
+        )
         return matches.unionByName(opened, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
@@ -66,3 +67,7 @@ class CorrectionMatcher(StreamingJob):
         opened = log.where(F.col("correction_id").isNull()).distinct()
         answered = matched.select("event_id").distinct()
         return matched.unionByName(opened.join(answered, "event_id", "left_anti"))
+
+    def _in_time(self, opened: str, submitted: str, slack: timedelta = timedelta()) -> Column:
+        start = F.col(opened)
+        return F.col(submitted).between(start + F.lit(-slack), start + F.lit(self.within + slack))

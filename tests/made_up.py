@@ -94,6 +94,7 @@ ODD_LINES = [
     '{"age":1}]',
     '{"tail_of_a_longer_line":1}]}',
     '["{}"]',
+    '"age":1}',
     '{"age":1}],[{"age":2}',
     '{"age":1}]],"x":[[{"age":2}',
     '[{"age":1}],[{"age":2}]',

@@ -1,4 +1,4 @@
-"""Publishing. Kafka's connector is replaced by a data source of the same name that keeps files."""
+"""Publishing. Kafka's connector is replaced by a data source that keeps files."""
 
 import json
 import uuid
@@ -24,7 +24,7 @@ from tests.made_up import event, frame, lines_in, write_tables
 
 @pytest.fixture(scope="module")
 def connector(spark):
-    """Register the format "kafka". It takes its "servers" for a folder and records each send."""
+    """Stand in for the connector. It takes its "servers" for a folder and records each send."""
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
@@ -48,7 +48,7 @@ def connector(spark):
     class Connector(DataSource):
         @classmethod
         def name(cls):
-            return "kafka"
+            return "recording_kafka"
 
         def schema(self):
             return (
@@ -63,6 +63,9 @@ def connector(spark):
             return Writer(self.options)
 
     spark.dataSource.register(Connector)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KafkaBroker, "connector", Connector.name())
+        yield
 
 
 def test_kafka_gets_one_keyless_message_per_accepted_event_and_topic(spark, connector, tmp_path):

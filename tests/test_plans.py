@@ -59,11 +59,12 @@ def test_reports_read_only_the_columns_they_use(spark, sample_dir, plan_of):
     assert "line:string" not in plan_of(feeds.manifest_reconciliation(spark, sample_dir))
 
 
-def test_a_line_is_parsed_once_and_encoded_once_for_all_topics(spark, tmp_path, plan_of):
+def test_a_record_is_parsed_once_and_encoded_once_for_all_topics(spark, tmp_path, plan_of):
     write_file(tmp_path / "a.json", '{"age":"1","office":"A"}')
     for side in split(read_json_lines(spark, str(tmp_path)), INTAKE_RULES):
         plan = plan_of(to_messages(side, ["a", "b", "c"]))
-        assert (plan.count("from_json("), plan.count("StructsToJsonEvaluator")) == (1, 1)
+        assert plan.count("from_json(StructField") == 1
+        assert plan.count("StructsToJsonEvaluator") == 1
         assert "Exchange" not in plan
 
 
