@@ -62,6 +62,16 @@ def is_object(text: Column) -> Column:
     return _attempt(text, StructType())[SEAL].isNotNull()
 
 
+def is_well_formed(line: Column) -> Column:
+    """Whether `line` is blank, one JSON object or one array of objects."""
+    return F.forall(record_texts(line), is_object)
+
+
+def ends_at_first_brace(text: Column) -> Column:
+    """Whether `text` opens an object and has no closing brace before its last character."""
+    return text.startswith("{") & ~_without_last_byte(text).contains("}")
+
+
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value, of any kind."""
     values = _values(F.concat(F.lit("["), text, F.lit(f',"{SEAL}"]')))

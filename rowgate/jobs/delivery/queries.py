@@ -1,11 +1,9 @@
 """Publishing and consuming jobs over the tables in `data_dir`.
 
-Those that write do so under `root`, by default a new folder in working space, where a folder
-stands in for the broker.
+Those that write do so under `root`, by default a new folder in working space. Unless the
+session names a Kafka cluster, a folder there stands in for the broker.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +17,10 @@ from rowgate.operators.validation import accepted
 from rowgate.person_feed import CLOSING_RUN, INTAKE_RULES, PERSON_TOPIC
 from rowgate.plans.storage import Storage
 from rowgate.session import small_frame
-from rowgate.sources.brokers import FolderBroker, KafkaBroker, read_published
+from rowgate.sources.brokers import KafkaBroker, read_published
 from rowgate.sources.json_folders import read_lines
 from rowgate.sources.tables import read_events, read_table
 
-log = logging.getLogger(__name__)
-
-KAFKA_SERVERS_SETTING = "spark.rowgate.kafkaServers"
 KAFKA_DEFAULT_MESSAGE_LIMIT = 1024 * 1024
 PERSON_TOPIC_MESSAGE_LIMIT = 16 * 1024
 PERSON_TOPICS = (PERSON_TOPIC, "person_audit", "person_backup")
@@ -41,7 +36,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out_topics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish every accepted event to the person topic and its audit and backup copies."""
     storage = Storage.at(spark, root)
-    broker = storage.folder_broker()
+    broker = storage.broker()
     route_events(read_events(spark, data_dir), storage, broker, PERSON_TOPICS, run_time=CLOSING_RUN)
     columns = "event_id bigint, name string, age int, office string, dt timestamp"
     return read_published(spark, broker, PERSON_TOPICS, columns)
@@ -54,20 +49,16 @@ def broker_delivery(spark: SparkSession, data_dir: str, root: str | None = None)
     into a folder that enforces Kafka's default size limit, and the receipt's `live` is false.
     """
     storage = Storage.at(spark, root)
-    servers = spark.conf.get(KAFKA_SERVERS_SETTING, None)
-    if servers:
-        broker = KafkaBroker(servers)
-    else:
-        broker = FolderBroker(storage.locate("broker"), KAFKA_DEFAULT_MESSAGE_LIMIT)
-        log.warning("%s is not set: dry run into %s", KAFKA_SERVERS_SETTING, broker.folder)
+    broker = storage.broker(KAFKA_DEFAULT_MESSAGE_LIMIT)
     report = route_events(read_events(spark, data_dir), storage, broker, PERSON_TOPICS)
-    receipts = [(each.destination, each.records, bool(servers)) for each in report.deliveries]
+    live = isinstance(broker, KafkaBroker)
+    receipts = [(each.destination, each.records, live) for each in report.deliveries]
     return small_frame(spark, receipts, "topic string, messages bigint, live boolean")
 
 
 def publish_changes_only(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish an accepted event only if it differs from the person's previous one."""
-    broker = Storage.at(spark, root).folder_broker()
+    broker = Storage.at(spark, root).broker()
     published = publish_changes(read_events(spark, data_dir), broker)
     return published.select("event_id", "person_id", "changed_fields")
 
@@ -77,7 +68,7 @@ def oversized_message_guard(
 ) -> DataFrame:
     """Divert messages above the topic's size limit, so that one long value cannot fail the run."""
     storage = Storage.at(spark, root)
-    broker, overflow = storage.folder_broker(), storage.locate("oversized")
+    broker, overflow = storage.broker(), storage.locate("oversized")
     events = accepted(read_events(spark, data_dir), INTAKE_RULES)
     summaries = events.select("event_id", "name", "age", "office", "email", "tags")
     publish_within_limit(summaries, broker, PERSON_TOPIC, PERSON_TOPIC_MESSAGE_LIMIT, overflow)
@@ -107,7 +98,7 @@ def republish_missing_events(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Publish the accepted events that never reached the person topic, without a full rerun."""
-    broker = Storage.at(spark, root).folder_broker()
+    broker = Storage.at(spark, root).broker()
     messages = read_table(spark, data_dir, "topic_messages")
     republish_missing(read_events(spark, data_dir), messages, broker, PERSON_TOPIC)
     columns = "event_id bigint, sender string, name string, age int, office string"

@@ -1,7 +1,7 @@
 """Jobs on rejected events over the tables in `data_dir`.
 
-Those that write do so under `root`, by default a new folder in working space, where a folder
-stands in for the broker.
+Those that write do so under `root`, by default a new folder in working space. Unless the
+session names a Kafka cluster, a folder there stands in for the broker.
 """
 
 from datetime import datetime
@@ -64,7 +64,7 @@ def revalidate_discards(spark: SparkSession, data_dir: str, root: str | None = N
 def replay_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply corrections to discards, validate them again and publish those that are mended."""
     storage, corrections = Storage.at(spark, root), read_table(spark, data_dir, "corrections")
-    result = replay(read_events(spark, data_dir), corrections, storage, storage.folder_broker())
+    result = replay(read_events(spark, data_dir), corrections, storage, storage.broker())
     outcomes = stack("outcome", {"recovered": result.accepted, "still_rejected": result.rejected})
     return outcomes.select("event_id", "age", "office", "outcome", FAILURES)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowgate.functions.json_reading import is_json, is_object, parse_object, record_texts
+from rowgate.functions.json_reading import is_json, is_well_formed, parse_object, record_texts
 from rowgate.functions.text import consists_of
 from rowgate.operators.parsing import RECORD, explode_records, is_malformed, record_fields
 from rowgate.person_feed import AGE_RULE, OFFICE_RULE, is_rejected
@@ -18,7 +18,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     Their `cause` is "wrong_shape" if they are JSON of another kind, and otherwise "not_json".
     """
     line = F.col("line")
-    broken = lines.where(~F.forall(record_texts(line), is_object))
+    broken = lines.where(~is_well_formed(line))
     return broken.withColumn("cause", F.when(is_json(line), "wrong_shape").otherwise("not_json"))
 
 

@@ -1,7 +1,7 @@
 """Intake jobs over the tables in `data_dir`.
 
-Each writes under `root`, by default a new folder in working space, where a folder stands in for
-the broker. What it returns is read from what it wrote.
+Each writes under `root`, by default a new folder in working space, and returns what it wrote.
+Unless the session names a Kafka cluster, a folder there stands in for the broker.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +41,7 @@ _PERSON_SCAN = ReadOptions(expected_fields=("name", "age", "office"))
 def person_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the person feed, publish its accepted records, and hand off the rejected ones."""
     storage = Storage.at(spark, root)
-    broker = storage.folder_broker()
+    broker = storage.broker()
     run_intake(
         spark,
         bundled_spec(__package__, "person_intake"),
@@ -85,13 +85,13 @@ def run_flow_specs(spark: SparkSession, data_dir: str, root: str | None = None)
     feeds = {"/landing/people": "person_lines", "/landing/offices": "office_lines"}
     land(landed, {path: read_table(spark, data_dir, table) for path, table in feeds.items()})
     specs = read_table(spark, data_dir, "flow_specs")
-    return run_specs(specs, landed, storage.locate("output"), storage.folder_broker()).drop("cause")
+    return run_specs(specs, landed, storage.locate("output"), storage.broker()).drop("cause")
 
 
 def passthrough_flow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Relay the office feed to a folder and a topic; every value keeps its JSON type."""
     storage = Storage.at(spark, root)
-    broker = storage.folder_broker()
+    broker = storage.broker()
     deliveries = {OFFICE_INPUT: read_table(spark, data_dir, "office_lines")}
     spec = bundled_spec(__package__, "office_relay")
     run_intake(spark, spec, storage.root, broker, deliveries=deliveries)
@@ -127,7 +127,7 @@ def chained_steps_flow(spark: SparkSession, data_dir: str, root: str | None = No
 def multi_flow_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run two flows, of which the second checks and publishes what the first accepted."""
     storage = Storage.at(spark, root)
-    broker = storage.folder_broker()
+    broker = storage.broker()
     deliveries = {PERSON_INPUT: read_table(spark, data_dir, "person_lines")}
     spec = bundled_spec(__package__, "two_stage_intake")
     run_intake(spark, spec, storage.root, broker, deliveries=deliveries)
@@ -202,7 +202,7 @@ def declared_schema_intake(
 def file_quality_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hold back files with more than a quarter rejected, and route the others as usual."""
     lines, storage = read_table(spark, data_dir, "person_lines"), Storage.at(spark, root)
-    routed = gate_files(lines, storage, storage.folder_broker())
+    routed = gate_files(lines, storage, storage.broker())
     return routed.select("file_id", "line_no", "name", "age", "office", "destination")
 
 

@@ -27,8 +27,8 @@ def _text_shapes(text: str) -> dict[str, str]:
         "blank": f"btrim({text}, ' \t\r\n\N{NO-BREAK SPACE}') = ''",
         "control characters": rf"{text} RLIKE r'[\x00-\x1f]'",
         "padded": f"trim({text}) <> {text}",
-        "no capitals": f"lower({text}) = {text}",
-        "all capitals": f"upper({text}) = {text}",
+        "no capitals": rf"{text} NOT RLIKE r'\p{{Lu}}'",
+        "all capitals": rf"{text} NOT RLIKE r'\p{{Ll}}'",
         "mixed case": "true",
     }
 

@@ -8,7 +8,7 @@ from rowgate.jobs.rules.rule_sets import count_failures, load_rule_book, rejecte
 from rowgate.jobs.rules.suggestions import suggest
 from rowgate.operators.enrichment import AddedField, add_fields
 from rowgate.operators.validation import accepted, annotate, rejected
-from rowgate.person_feed import HISTORY_ENDS, INTAKE_RULES
+from rowgate.person_feed import AGE_RULE, HISTORY_ENDS, INTAKE_RULES, OFFICE_RULE
 from rowgate.sources.tables import read_events, read_table
 
 PLACEMENT_RULES = (not_null("age"), not_empty("office"), not_null("office"))
@@ -41,6 +41,18 @@ CANDIDATE_RULES = (
 )
 
 
+def rule_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events that the age rule rejects: those with a null age, but not 0 or below."""
+    discards = rejected(read_events(spark, data_dir), [AGE_RULE])
+    return discards.select("event_id", "sender", FAILURES)
+
+
+def rule_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events that the office rule rejects: those with "", but not null or spaces."""
+    discards = rejected(read_events(spark, data_dir), [OFFICE_RULE])
+    return discards.select("event_id", "sender", FAILURES)
+
+
 def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the events that have an age and an office, with all their columns."""
     return accepted(read_events(spark, data_dir), PLACEMENT_RULES)

@@ -47,8 +47,7 @@ def _breaks_a_rule(rows: DataFrame, rules: Sequence[Rule]) -> Column:
     """A plain predicate that reaches the scan, unless the rows may hold malformed lines.
 
     Spark's JSON scan would test it on the first values of a line that later proves malformed, and
-    so drop that line from both sides of the split. A test of the failure list is not pushed down.
+    so drop that line from both sides of the split. Inside a list it is not pushed down.
     """
-    if MALFORMED_LINE in rows.columns:
-        return F.size(failures(rows.schema, rules)) > 0
-    return fails_any(rows.schema, rules)
+    broken = fails_any(rows.schema, rules)
+    return F.array_contains(F.array(broken), True) if MALFORMED_LINE in rows.columns else broken

@@ -15,7 +15,7 @@ from rowgate.functions.json_writing import READ_BACK_OPTIONS
 from rowgate.plans.spec import Source
 from rowgate.session import cached, fits_cache
 from rowgate.sources import filesystem
-from rowgate.sources.brokers import FolderBroker
+from rowgate.sources.brokers import Broker, FolderBroker, configured_broker
 from rowgate.sources.json_folders import read_json_lines, require_lines, write_json_copies
 from rowgate.workspace import scratch_folder
 
@@ -81,9 +81,9 @@ class Storage:
         reader = self.spark.read.schema(schema).options(**READ_BACK_OPTIONS)
         return reader.json(filesystem.without_globbing(self.locate(path)))
 
-    def folder_broker(self) -> FolderBroker:
-        """Return a stand-in for Kafka that keeps its messages under this root."""
-        return FolderBroker(self.locate("broker"))
+    def broker(self, max_message_bytes: int | None = None) -> Broker:
+        """Return the session's Kafka cluster, or else a stand-in with its files under this root."""
+        return configured_broker(self.spark, FolderBroker(self.locate("broker"), max_message_bytes))
 
 
 class SharedInput(AbstractContextManager):

@@ -1,5 +1,6 @@
 """Publishing rows as keyless JSON messages, to Kafka or to a folder that stands in for it."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader
 from rowgate.functions.json_writing import decoded, row_as_json
 from rowgate.sources import filesystem
 
+log = logging.getLogger(__name__)
+
+KAFKA_SERVERS_SETTING = "spark.rowgate.kafkaServers"
 MESSAGE_COLUMNS = "topic string, value string, headers array<struct<key:string,value:binary>>"
 
 
@@ -110,6 +114,14 @@ class FolderBroker:
         return deliveries.parquet(self.folder).where(F.col("topic").isin(*topics))
 
 
+def configured_broker(spark: SparkSession, stand_in: FolderBroker) -> Broker:
+    """Return the Kafka cluster that the session names, or `stand_in` with a warning."""
+    if servers := spark.conf.get(KAFKA_SERVERS_SETTING, None):
+        return KafkaBroker(servers)
+    log.warning("%s is not set: dry run into %s", KAFKA_SERVERS_SETTING, stand_in.folder)
+    return stand_in
+
+
 def addressed(encoded: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Return `(topic, value)` for every `value` and topic."""
     topic_list = F.array(*map(F.lit, topics)).cast("array<string>")

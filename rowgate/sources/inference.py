@@ -20,13 +20,18 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from rowgate.functions.json_reading import FAULT, SEAL, STRICT_OPTIONS, is_object, record_texts
+from rowgate.functions.json_reading import (
+    FAULT,
+    SEAL,
+    STRICT_OPTIONS,
+    ends_at_first_brace,
+    is_well_formed,
+)
 from rowgate.session import derived_session
 
-# Unicode noncharacters that stand in for an empty key, and mark a key whose value is "".
-_NO_NAME, _HOLDS_EMPTY = chr(0xFDD0), chr(0xFDD1)
-_EMPTY_KEY = r'(?<=[{,\s]")(?="\s*:)'
-_KEY_BEFORE_EMPTY_VALUE = r'(?="\s*:\s*"")'
+# Unicode noncharacters that fill an empty key, and that mark a key whose value is "".
+_PADDING, _HOLDS_EMPTY = chr(0xFDD0), chr(0xFDD1)
+_KEY_END_AND_EMPTY_VALUE = r'"\s*+:\s*+""'
 # Everything up to the next brace, outside a string, that opens an empty object.
 _UP_TO_EMPTY_OBJECT = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"{]++|\{(?!\s*\}))*+\{'
 
@@ -57,25 +62,20 @@ def inference_session(spark: SparkSession) -> SparkSession:
 
 def infer_shape(lines: DataFrame, column: str) -> FeedShape:
     """Merge the shapes of all records in `column`. Each task sends on one merged shape."""
-    text = F.col("text")
-    # Nothing can follow the object in such a text, and inference skips all other faults itself.
-    flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
-    documents = (
-        lines.select(F.explode(record_texts(F.col(column))).alias("text"))
-        .where(flat | is_object(text))
-        .select(_with_empties_marked(text))
-    )
-    return FeedShape(_infer_json_schema(documents))
-
-
-def _with_empties_marked(text: Column) -> Column:
+    line = F.col(column)
+    # Inference skips a faulty object by itself. It only overlooks what follows a sound one.
+    usable = lines.where(ends_at_first_brace(line) | is_well_formed(line))
+    return FeedShape(_infer_json_schema(usable.select(_with_empties_marked(line))))
+
+
+def _with_empties_marked(line: Column) -> Column:
     """Rewrite what inference would overlook: {}, "" and empty keys. Invalid JSON stays invalid."""
-    filled = F.regexp_replace(text, _UP_TO_EMPTY_OBJECT, f'$0"{SEAL}":0')
-    may_hold_empty_object = text.contains("{}") | text.contains("{ ") | text.contains("{\t")
-    text_to_mark = F.when(may_hold_empty_object, filled).otherwise(text)
-    named = F.regexp_replace(text_to_mark, _EMPTY_KEY, _NO_NAME)
-    marked = F.regexp_replace(named, _KEY_BEFORE_EMPTY_VALUE, _HOLDS_EMPTY)
-    return F.when(text.contains('""'), marked).otherwise(text_to_mark)
+    filled = F.regexp_replace(line, _UP_TO_EMPTY_OBJECT, f'$0"{SEAL}":0')
+    may_hold_empty_object = line.contains("{}") | line.contains("{ ") | line.contains("{\t")
+    text = F.when(may_hold_empty_object, filled).otherwise(line)
+    marked = F.regexp_replace(text, _KEY_END_AND_EMPTY_VALUE, f"{_HOLDS_EMPTY}$0")
+    padded = F.replace(marked, F.lit('""'), F.lit(f'"{_PADDING}"'))
+    return F.when(line.contains('""'), padded).otherwise(text)
 
 
 def _infer_json_schema(documents: DataFrame) -> StructType:
@@ -98,7 +98,7 @@ def _members(merged: StructType) -> Iterator[tuple[str, DataType, bool]]:
     """Yield each key, the type of its values other than "", and whether "" occurs."""
     types: dict[str, DataType] = {}
     for field in merged:
-        name = field.name.removeprefix(_NO_NAME)
+        name = field.name.replace(_PADDING, "")
         # A key that some object repeats is listed again, perhaps with another type.
         agreed = types.get(name, field.dataType) == field.dataType
         types[name] = field.dataType if agreed else StringType()

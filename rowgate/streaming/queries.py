@@ -2,7 +2,8 @@
 
 Each call catches up with the files that have arrived, stops, and returns the job's output so far.
 Progress and output lie under `root`, so the next call with the same root resumes where this one
-stopped. By default that is a new folder in working space. A folder stands in for the broker.
+stopped. By default that is a new folder in working space. Unless the session names a Kafka
+cluster, a folder there stands in for the broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from rowgate.streaming.routing import LineIntake, PublishOnce, TopicScreen
 def stream_person_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate and route raw person lines as their files land."""
     storage = Storage.at(spark, root)
-    job = LineIntake(storage, storage.folder_broker())
+    job = LineIntake(storage, storage.broker())
     job.catch_up(stream_table(spark, data_dir, "person_lines"))
     return job.routed(f"file_id bigint, line_no bigint, {CORE_FIELDS}").select(
         "file_id", "line_no", "destination", "name", "age", "office", "dt", FAILURES
@@ -36,7 +37,7 @@ def stream_spec_flow(spark: SparkSession, data_dir: str, root: str | None = None
     """Run the job spec that screens office reports continuously, instead of once."""
     storage = Storage.at(spark, root)
     [flow] = load_flows(bundled_spec(__package__, "office_screening"))
-    job = FlowStream(storage, flow, storage.folder_broker())
+    job = FlowStream(storage, flow, storage.broker())
     job.catch_up(stream_table(spark, data_dir, "office_lines").select("line"))
     columns = "office string, day string, desks bigint"
     routes = {
@@ -49,7 +50,7 @@ def stream_spec_flow(spark: SparkSession, data_dir: str, root: str | None = None
 def stream_topic_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate the messages of the person topic and forward them to a clean or a dead one."""
     storage, shards = Storage.at(spark, root), _shards(spark, data_dir, "topic_messages")
-    job = TopicScreen(storage, storage.folder_broker(), shards=shards)
+    job = TopicScreen(storage, storage.broker(), shards=shards)
     job.catch_up(stream_table(spark, data_dir, "topic_messages"))
     return job.routed()
 
@@ -57,7 +58,7 @@ def stream_topic_source(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_publish_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish or discard each event once, however often and late it is redelivered."""
     storage = Storage.at(spark, root)
-    job = PublishOnce(storage, storage.folder_broker(), shards=_shards(spark, data_dir))
+    job = PublishOnce(storage, storage.broker(), shards=_shards(spark, data_dir))
     job.catch_up(_events(spark, data_dir))
     routed = job.routed("event_id bigint, name string, age int, office string")
     return routed.select("event_id", "destination", "name", "age", "office")

@@ -16,8 +16,9 @@ from pyspark.sql.datasource import (
 
 from rowgate import FolderBroker, JobStopped, KafkaBroker, publish_rows
 from rowgate.jobs.delivery.publishing import publish_within_limit, route_events
-from rowgate.jobs.delivery.queries import KAFKA_SERVERS_SETTING, PERSON_TOPICS, broker_delivery
+from rowgate.jobs.delivery.queries import PERSON_TOPICS, broker_delivery
 from rowgate.session import default_settings, small_frame
+from rowgate.sources.brokers import KAFKA_SERVERS_SETTING
 from tests.comparison import bag
 from tests.made_up import event, frame, lines_in, write_tables
 

@@ -41,13 +41,13 @@ def landed(tmp_path):
 @pytest.fixture
 def run(spark, storage):
     def run_flows(*flows, **options):
-        return run_job(spark, job(*flows), storage, storage.folder_broker(), **options)
+        return run_job(spark, job(*flows), storage, storage.broker(), **options)
 
     return run_flows
 
 
 def published(storage, *topics):
-    messages = storage.folder_broker().read(storage.spark, topics)
+    messages = storage.broker().read(storage.spark, topics)
     return sorted(row.value for row in messages.collect())
 
 

@@ -35,7 +35,7 @@ def snapshot(folder):
 
 
 def on_topic(storage, columns):
-    return read_published(storage.spark, storage.folder_broker(), ["person"], columns).drop("topic")
+    return read_published(storage.spark, storage.broker(), ["person"], columns).drop("topic")
 
 
 def test_a_file_is_held_only_above_a_quarter_and_then_publishes_nothing(spark, storage, tmp_path):
@@ -51,7 +51,7 @@ def test_the_gate_passes_records_on_as_they_were_sent(spark, storage, tmp_path):
     record = {"age": 30, "office": "A", "new_key": {"Mixed": [1.0, "two", None]}}
     lines = file_of(1, [json.dumps(record) + " "] * 3 + ["not json"])
     file_quality_gate(spark, write_tables(tmp_path, person_lines=lines), storage.root)
-    messages = storage.folder_broker().read(spark, ["person"]).collect()
+    messages = storage.broker().read(spark, ["person"]).collect()
     assert [json.loads(row.value).items() >= record.items() for row in messages] == [True] * 3
     assert [each["_corrupt_record"] for each in stored(tmp_path / "discards")] == ["not json"]
 

@@ -69,7 +69,7 @@ def expected(awkward_dir):
 
 
 def test_line_intake(storage, tmp_path, expected):
-    job, started = LineIntake(storage, storage.folder_broker()), datetime.now(UTC)
+    job, started = LineIntake(storage, storage.broker()), datetime.now(UTC)
     Feeder(job, tmp_path, "person_lines").deliver_awkward_tables()
     routed = job.routed(CORE_FIELDS)
     assert_same_rows(routed.drop("dt"), expected(person_intake).drop_columns("dt"))
@@ -83,13 +83,13 @@ def test_line_intake_over_a_table(spark, sample_dir):
 
 
 def test_topic_screen(storage, tmp_path, expected):
-    job = TopicScreen(storage, storage.folder_broker())
+    job = TopicScreen(storage, storage.broker())
     Feeder(job, tmp_path, "topic_messages").deliver_awkward_tables()
     assert_same_rows(job.routed(), expected(queries.stream_topic_source))
 
 
 def test_publish_once(storage, tmp_path, expected):
-    job = PublishOnce(storage, storage.folder_broker())
+    job = PublishOnce(storage, storage.broker())
     wanted = expected(queries.stream_publish_once)
     Feeder(job, tmp_path, "person_events").deliver_awkward_tables()
     routed = job.routed("event_id bigint, name string, age int, office string")
@@ -141,7 +141,7 @@ def test_an_alert_opens_closes_and_is_withdrawn_by_a_late_event(storage, tmp_pat
 
 
 def test_a_horizon_drops_only_rows_that_are_older_than_it(storage, tmp_path):
-    job = PublishOnce(storage, storage.folder_broker(), horizon="2 days")
+    job = PublishOnce(storage, storage.broker(), horizon="2 days")
     feeder = Feeder(job, tmp_path, "person_events")
     feeder.deliver([event(1, 0), event(2, 10 * DAY)])
     feeder.deliver([event(1, 0), event(2, 10 * DAY), event(3, 1 * DAY), event(4, 9 * DAY)])
@@ -155,7 +155,7 @@ def test_a_restart_without_new_files_changes_nothing(spark, awkward_dir, tmp_pat
 
 def flow_stream(storage, name, *parts):
     [flow] = load_flows(specs.job(specs.flow(*parts)))
-    return FlowStream(storage, flow, storage.folder_broker(), progress_path=name)
+    return FlowStream(storage, flow, storage.broker(), progress_path=name)
 
 
 def test_streamed_flows_chain_from_a_folder_through_a_topic(storage, tmp_path):
