@@ -15,7 +15,7 @@ from rowgate.session import int_setting, parallelism
 from rowgate.workspace import Stored, store
 
 MIN_SLICE_SETTING = "spark.rowgate.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 

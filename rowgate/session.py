@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.json.filterPushdown.enabled": "false",
     # Cached records are read two or three times, which does not repay compressing them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The JVM never compiles a larger method, and a long list of rules would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
