@@ -4,14 +4,15 @@ Each writes under `root`, by default a new folder in working space, and returns
 Unless the session names a Kafka cluster, a folder there stands in for the broker.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.fields import text_of
+from rowgate.functions.fields import find_field, text_of
 from rowgate.functions.json_reading import MALFORMED_LINE
 from rowgate.functions.rules import FAILURES
 from rowgate.jobs.intake.declared_schema import run_declared_intake
 from rowgate.jobs.intake.gate import gate_files
+from rowgate.jobs.intake.incremental import IncrementalIntake
 from rowgate.jobs.intake.landing import land, land_by_day, run_intake
 from rowgate.jobs.intake.submitted_specs import run_specs
 from rowgate.operators.stacking import stack
@@ -35,7 +36,8 @@ OFFICE_INPUT = "/data/input/events/office"
 PERSON_DISCARDS = "/data/output/discards/person"
 DISCARDS_HAND_OFF = "/hand-off/discards/person"
 
-_PERSON_SCAN = ReadOptions(expected_fields=("name", "age", "office"))
+# One sender that wrote a nested field as text would otherwise turn it into text for everyone.
+_PERSON_SCAN = ReadOptions(types="address struct<city:string,zip:string>, tags array<string>")
 
 
 def person_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -66,13 +68,13 @@ def export_discards(spark: SparkSession, data_dir: str, root: str | None = None)
         deliveries={PERSON_INPUT: read_table(spark, data_dir, "person_lines")},
         hand_offs={PERSON_DISCARDS: storage.locate(DISCARDS_HAND_OFF)},
     )
-    columns = f"{CORE_FIELDS}, email string, address string, {MALFORMED_LINE} string"
+    columns = f"{CORE_FIELDS}, email string, address struct<city:string>, {MALFORMED_LINE} string"
     return storage.read_back(DISCARDS_HAND_OFF, f"{columns}, {FAILURES_COLUMN}").select(
         "name",
         "age",
         "office",
         "email",
-        _address(F.col("address"))["city"].alias("city"),
+        "address.city",
         F.col(MALFORMED_LINE).alias("malformed_line"),
         FAILURES,
     )
@@ -167,12 +169,12 @@ def scan_json_lines(spark: SparkSession, data_dir: str, root: str | None = None)
     land(storage, {PERSON_INPUT: read_table(spark, data_dir, "person_lines")})
     records = read_json_lines(spark, storage.locate(PERSON_INPUT), _PERSON_SCAN)
     schema = records.schema
-    address = _address(text_of(schema, "address"))
+    address = find_field(schema, "address").column
     return records.select(
         *(text_of(schema, key).alias(key) for key in ("name", "age", "office", "email")),
         address["city"].alias("city"),
         address["zip"].alias("zip"),
-        _nested(text_of(schema, "tags"), "[", "array<string>").alias("tags"),
+        find_field(schema, "tags").column.alias("tags"),
         text_of(schema, "ts").alias("ts"),
         F.col(MALFORMED_LINE).alias("malformed_line"),
     )
@@ -206,10 +208,8 @@ def file_quality_gate(spark: SparkSession, data_dir: str, root: str | None = Non
     return routed.select("file_id", "line_no", "name", "age", "office", "destination")
 
 
-def _address(text: Column) -> Column:
-    return _nested(text, "{", "city string, zip string")
-
-
-def _nested(text: Column, opener: str, wanted_type: str) -> Column:
-    """Decode a nested field from its text, which is how it is read once any sender mistypes it."""
-    return F.from_json(F.when(text.startswith(opener), text), wanted_type)
+def incremental_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Validate the files that no earlier run under `root` has, and return all stored records."""
+    job = IncrementalIntake(Storage.at(spark, root))
+    job.run(max(job.finished_runs(), default=0) + 1, read_table(spark, data_dir, "person_lines"))
+    return job.records().select("file_id", "line_no", "run_no", "outcome", "name", "age", "office")

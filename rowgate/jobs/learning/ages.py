@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.jobs.learning.holdout import events_to_predict, training_events
+from rowgate.jobs.learning.holdout import TRAIN, role
 from rowgate.operators.skew import lookup
-from rowgate.person_feed import OLDEST, YOUNGEST
+from rowgate.person_feed import OLDEST, YOUNGEST, distinct_events
 from rowgate.workspace import Stored, store
 
 
@@ -19,10 +19,15 @@ def predict_ages(events: DataFrame, history_ends: datetime) -> DataFrame:
     consistent person is believed outright, and an account that many people share is not.
     """
     age = F.col("age")
-    labelled = age.between(YOUNGEST, OLDEST)
-    features = ["person_id", F.unix_date("hired_on").alias("hired")]
-    training = _fit_line(training_events(events, labelled, history_ends, [*features, age]))
-    cases = events_to_predict(events, labelled, age.isNull(), history_ends, features)
+    examples = distinct_events(
+        events,
+        role(age.between(YOUNGEST, OLDEST), age.isNull(), history_ends),
+        "person_id",
+        F.unix_date("hired_on").alias("hired"),
+        age,
+    )
+    training = _fit_line(examples.where(F.col("role") == TRAIN))
+    cases = examples.where(F.col("role") != TRAIN).drop("age")
     if not training.rows:
         return cases.select("event_id", "role", F.lit(0.0).alias("estimated_age")).limit(0)
 

@@ -1,33 +1,21 @@
 """Splitting events by time into those to learn from and those to predict."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowgate.functions.times import time_literal
-from rowgate.person_feed import distinct_events
 
+TRAIN, TEST, REPAIR = "train", "test", "repair"
 
-def training_events(
-    events: DataFrame, labelled: Column, history_ends: datetime, columns: Sequence[Column | str]
-) -> DataFrame:
-    """Return `columns` of the labelled events that were received before `history_ends`."""
-    return distinct_events(events.where(labelled & _is_history(history_ends)), *columns)
 
+def role(labelled: Column, broken: Column, history_ends: datetime) -> Column:
+    """The column `role`, which is null for events that are neither labelled nor broken.
 
-def events_to_predict(
-    events: DataFrame,
-    labelled: Column,
-    broken: Column,
-    history_ends: datetime,
-    columns: Sequence[Column | str],
-) -> DataFrame:
-    """Return `role` and `columns` of broken events ("repair") and later labelled ones ("test")."""
-    role = F.when(broken, "repair").when(labelled & ~_is_history(history_ends), "test")
-    return distinct_events(events.where(role.isNotNull()), role.alias("role"), *columns)
-
-
-def _is_history(history_ends: datetime) -> Column:
-    return F.col("received_at") < time_literal(history_ends)
+    Broken events are repaired. Labelled ones train the model if they were received before
+    `history_ends`, and otherwise test it.
+    """
+    is_history = F.col("received_at") < time_literal(history_ends)
+    use = F.when(is_history, TRAIN).otherwise(TEST)
+    return F.when(broken, REPAIR).when(labelled, use).alias("role")

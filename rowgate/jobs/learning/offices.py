@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.conditions import any_of
-from rowgate.jobs.learning.holdout import events_to_predict, training_events
+from rowgate.jobs.learning.holdout import TRAIN, role
 from rowgate.operators.skew import lookup
-from rowgate.workspace import Stored, store
+from rowgate.person_feed import distinct_events
+from rowgate.workspace import Stored, materialize, store
 
 _FEATURES = ("person_id", "manager_id", "address")
 # Every event has the last, empty clue, which stands for the commonest office of all.
@@ -32,12 +33,17 @@ _PRIOR_WEIGHT = 2
 def predict_offices(events: DataFrame, offices: DataFrame, history_ends: datetime) -> DataFrame:
     """Suggest an office for events with an empty one, and for later known ones as a test."""
     known = offices.select("office", F.lit(True).alias("known"))
-    events = lookup(events, known, ["office"], spread_by=["event_id"])
-    labelled, broken = F.col("known"), F.col("office") == ""
-    model = _learn(training_events(events, labelled, history_ends, ["office", *_FEATURES]))
-    cases = events_to_predict(events, labelled, broken, history_ends, _FEATURES)
+    distinct = distinct_events(events, "received_at", "office", *_FEATURES)
+    examples = materialize(
+        lookup(distinct, known, ["office"], spread_by=["event_id"], like=events)
+        .withColumn("role", role(F.col("known"), F.col("office") == "", history_ends))
+        .select("event_id", "role", "office", *_FEATURES),
+        "examples",
+    )
+    model = _learn(examples.where(F.col("role") == TRAIN))
+    cases = examples.where(F.col("role") != TRAIN).drop("office")
     return (
-        lookup(_with_clues(cases), model, ["clue"], ["event_id"], "inner", like=_with_clues(events))
+        lookup(_with_clues(cases), model, ["clue"], spread_by=["event_id"], how="inner")
         .groupBy("event_id", "role")
         .agg(F.max(F.struct("confidence", "suggested_office")).alias("best"))
         .select("event_id", "role", "best.suggested_office", "best.confidence")

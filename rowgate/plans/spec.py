@@ -149,6 +149,7 @@ def _source(node: _Node) -> Source:
 def _read_options(node: _Node) -> ReadOptions:
     return ReadOptions(
         schema=node.text("schema") if node.has("schema") else None,
+        types=node.text("types") if node.has("types") else None,
         expected_fields=node.texts("expectedFields") if node.has("expectedFields") else (),
         keep_mixed=node.has("mixedTypes") and node.text("mixedTypes", "TEXT", "KEEP") == "KEEP",
     )

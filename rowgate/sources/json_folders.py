@@ -24,20 +24,23 @@ class ReadOptions:
     """How a folder's fields are found.
 
     schema: column definitions in DDL. Saves the inference pass; other keys are dropped.
+    types: column definitions in DDL that replace the inferred ones of the same name.
     expected_fields: keys that get a column of nulls if no record has them.
     keep_mixed: read fields that may mix types as VARIANT, to pass their values on unchanged.
     """
 
     schema: str | None = None
+    types: str | None = None
     expected_fields: tuple[str, ...] = ()
     keep_mixed: bool = False
 
-    def declared_schema(self) -> StructType:
-        """Parse `schema`."""
-        try:
-            return StructType.fromDDL(self.schema)
-        except AnalysisException as error:
-            raise UnreadableSource(f"Invalid schema '{self.schema}'") from error
+
+def declared(columns: str) -> StructType:
+    """Turn the DDL `columns` of a source into a schema."""
+    try:
+        return StructType.fromDDL(columns)
+    except AnalysisException as error:
+        raise UnreadableSource(f"Invalid columns '{columns}'") from error
 
 
 def read_lines(spark: SparkSession, location: str, column: str = "line") -> DataFrame:
@@ -52,7 +55,7 @@ def read_json_lines(
 ) -> DataFrame:
     """Read raw JSON Lines as records. A malformed line keeps its text in `_corrupt_record`."""
     lines = read_lines(spark, location, _LINE)
-    schema = options.declared_schema() if options.schema else _infer(spark, location, options)
+    schema = declared(options.schema) if options.schema else _infer(spark, location, options)
     return parse_json_lines(lines, schema)
 
 
@@ -85,6 +88,8 @@ def _infer(spark: SparkSession, location: str, options: ReadOptions) -> StructTy
     shape = infer_shape(read_lines(inference_session(spark), location, _LINE), _LINE)
     fields = {name: StructField(name, StringType()) for name in options.expected_fields}
     fields |= {field.name: field for field in shape.schema(options.keep_mixed)}
+    if options.types:
+        fields |= {field.name: field for field in declared(options.types)}
     if not fields:
         require_lines(spark, location)
     return StructType([fields[name] for name in sorted(fields)])

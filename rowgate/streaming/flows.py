@@ -9,7 +9,7 @@ from rowgate.plans.checks import check_job
 from rowgate.plans.runner import run_job
 from rowgate.plans.spec import KAFKA, Flow, Sink, Source
 from rowgate.sources.brokers import Broker
-from rowgate.sources.json_folders import parse_json_lines
+from rowgate.sources.json_folders import declared, parse_json_lines
 from rowgate.streaming.job import StreamingJob, batch_path
 
 
@@ -38,7 +38,7 @@ class FlowStream(StreamingJob):
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         """Parse a stream with one column of text, such as `source_lines`."""
-        return parse_json_lines(lines, self._source.options.declared_schema())
+        return parse_json_lines(lines, declared(self._source.options.schema))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Run the flow with the batch in place of its source."""
