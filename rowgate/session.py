@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The JVM never compiles a larger method, and a long list of rules would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets streams, which each run in a session of their own, share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

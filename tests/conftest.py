@@ -13,6 +13,8 @@ from rowgate.session import build_session, default_settings
 from rowgate.workspace import BROADCAST_LIMIT_SETTING
 from tests.made_up import awkward_tables, write_tables
 
+_QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,6 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
     }
     session = build_session("rowgate-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
