@@ -6,6 +6,7 @@ reaches the seal only if that bracket closes the first value.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,12 +27,15 @@ STRICT_OPTIONS = {
 _WHITE_SPACE = " \t\r\n"
 
 
-def record_texts(line: Column) -> Column:
-    """The text of each record that a line of JSON Lines stands for.
+# Building this takes hundreds of calls to the JVM, so it is done once for each column name.
+@cache
+def record_texts(column: str) -> Column:
+    """The text of each record that the line of JSON Lines in `column` stands for.
 
     A blank line has none and an array of objects one per element. Any other line stands for one
     record and is given unchanged; it is malformed unless it proves to be an object.
     """
+    line = F.col(column)
     trimmed = _trimmed(line)
     elements = F.when(trimmed.startswith("[") & trimmed.endswith("]"), _objects_in_array(trimmed))
     return (
@@ -62,12 +66,12 @@ def is_object(text: Column) -> Column:
     return _attempt(text, StructType())[SEAL].isNotNull()
 
 
-def is_well_formed(line: Column) -> Column:
-    """Whether `line` is blank, one JSON object or one array of objects."""
-    return F.forall(record_texts(line), is_object)
+def is_well_formed(column: str) -> Column:
+    """Whether the line in `column` is blank, one JSON object or one array of objects."""
+    return F.forall(record_texts(column), is_object)
 
 
-def ends_at_first_brace(text: Column) -> Column:
+def cannot_close_early(text: Column) -> Column:
     """Whether `text` opens an object and has no closing brace before its last character."""
     return text.startswith("{") & ~_without_last_byte(text).contains("}")
 

@@ -17,15 +17,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     Their `cause` is "wrong_shape" if they are JSON of another kind, and otherwise "not_json".
     """
-    line = F.col("line")
-    broken = lines.where(~is_well_formed(line))
-    return broken.withColumn("cause", F.when(is_json(line), "wrong_shape").otherwise("not_json"))
+    cause = F.when(is_json(F.col("line")), "wrong_shape").otherwise("not_json")
+    return lines.where(~is_well_formed("line")).withColumn("cause", cause)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Count each file's lines and records by what became of them."""
     fields = StructType.fromDDL(_CHECKED_FIELDS)
-    records = F.transform(record_texts(F.col("line")), lambda text: parse_object(text, fields))
+    records = F.transform(record_texts("line"), lambda text: parse_object(text, fields))
     # One row per record, and one without a position for each line that has none.
     exploded = lines.select("*", F.posexplode_outer(records).alias("position", RECORD))
     rows = record_fields(exploded, "*")

@@ -66,7 +66,7 @@ def key_usage(lines: DataFrame, grace: timedelta = timedelta(days=7)) -> DataFra
 def _members(lines: DataFrame) -> DataFrame:
     """One row per key of each record. The seal counts as a key, so that every record has a row."""
     allow_repeated_keys(lines.sparkSession)
-    parsed = F.transform(record_texts(F.col("line")), lambda text: F.try_parse_json(sealed(text)))
+    parsed = F.transform(record_texts("line"), lambda text: F.try_parse_json(sealed(text)))
     records = parsed.try_cast("array<map<string,variant>>")
     return (
         lines.select("sender", "landed_at", F.explode(records).alias("record"))

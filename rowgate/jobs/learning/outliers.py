@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rowgate.operators.skew import lookup
 from rowgate.person_feed import DELETE, OLDEST, YOUNGEST, distinct_events
-from rowgate.workspace import materialize
+from rowgate.session import COMPILABLE_METHODS, default_settings
+from rowgate.workspace import materialize, store
 
 # A trait is named as a reason if its value is this many times rarer than the commonest one.
 _NOTABLY_RARER = 10
@@ -69,16 +70,19 @@ def rank_unusual(events: DataFrame, per_sender: int = 20) -> DataFrame:
 
     The rank filter runs in each task before the shuffle, so a large sender never gathers.
     """
-    described = materialize(distinct_events(events, "sender", _value_numbers()), "traits")
+    with default_settings(events.sparkSession, COMPILABLE_METHODS):
+        described = materialize(distinct_events(events, "sender", _value_numbers()), "traits")
+    model = store(_rarities(described), "rarities")
     score = sum(F.col("rarities")[F.col("values")[position]] for position in range(len(TRAITS)))
     most_unusual_first = Window.partitionBy("sender").orderBy(F.desc("score"), "event_id")
-    return (
-        lookup(described, _rarities(described), ["sender"], spread_by=["event_id"])
-        .select("sender", "event_id", score.alias("score"), _reasons())
+    top = (
+        lookup(described, model, ["sender"], spread_by=["event_id"])
+        .select(*described.columns, score.alias("score"))
         .withColumn("rank", F.row_number().over(most_unusual_first))
         .where(F.col("rank") <= per_sender)
-        .select("sender", "rank", "event_id", "score", "reasons")
     )
+    explained = lookup(top, model, ["sender"], spread_by=["event_id"], like=described)
+    return explained.select("sender", "rank", "event_id", "score", _reasons())
 
 
 def _value_numbers() -> Column:

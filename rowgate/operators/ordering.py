@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rowgate.operators.skew import SAMPLES_PER_SLICE, broadcast_if_small, planning_sample
+from rowgate.operators.skew import SAMPLES_PER_SLICE, broadcast_if_small, lookup, planning_sample
 from rowgate.workspace import store
 
 _SLICE = "_slice"
@@ -154,11 +154,11 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     values = rows.select(key, value).where(F.col(value).isNotNull())
     counts = values.groupBy(key, value).agg(F.count("*").alias("copies"))
     ranked = KeyedOrder(values, key, [value]).annotate(counts, last=running_sum(F.col("copies")))
-    totals = store(values.groupBy(key).agg(F.count("*").alias("total")), "totals")
+    totals = values.groupBy(key).agg(F.count("*").alias("total"))
     first, last, total = F.col("last") - F.col("copies") + 1, F.col("last"), F.col("total")
     holds_a_middle_rank = (2 * last >= total) & (2 * first <= total + 2)
     return (
-        ranked.join(broadcast_if_small(totals), key)
+        lookup(ranked, totals, [key], spread_by=[value], how="inner", like=values)
         .where(holds_a_middle_rank)
         .groupBy(key)
         .agg(F.avg(value).alias("median"))

@@ -24,7 +24,7 @@ def explode_records(lines: DataFrame, column: str, schema: StructType | str) ->
     def parsed(text: Column) -> Column:
         return F.struct(text.alias(RECORD_TEXT), parse_object(text, fields).alias(RECORD))
 
-    return lines.select("*", F.inline(F.transform(record_texts(F.col(column)), parsed)))
+    return lines.select("*", F.inline(F.transform(record_texts(column), parsed)))
 
 
 def with_object(messages: DataFrame, column: str, schema: StructType | str) -> DataFrame:

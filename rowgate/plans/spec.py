@@ -152,6 +152,7 @@ def _read_options(node: _Node) -> ReadOptions:
         types=node.text("types") if node.has("types") else None,
         expected_fields=node.texts("expectedFields") if node.has("expectedFields") else (),
         keep_mixed=node.has("mixedTypes") and node.text("mixedTypes", "TEXT", "KEEP") == "KEEP",
+        lenient=node.has("parser") and node.text("parser", "STRICT", "LENIENT") == "LENIENT",
     )
 
 

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
+# The JVM never compiles a larger method, and a long list of conditions would generate one.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+DEFAULT_SETTINGS = COMPILABLE_METHODS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A filter that is pushed into a JSON scan can lose lines that start well and end badly.
     "spark.sql.json.filterPushdown.enabled": "false",
     # Cached records are read two or three times, which does not repay compressing them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # The JVM never compiles a larger method, and a long list of rules would generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets streams, which each run in a session of their own, share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down the building of plans.

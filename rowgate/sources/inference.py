@@ -24,7 +24,7 @@ from rowgate.functions.json_reading import (
     FAULT,
     SEAL,
     STRICT_OPTIONS,
-    ends_at_first_brace,
+    cannot_close_early,
     is_well_formed,
 )
 from rowgate.session import derived_session
@@ -64,7 +64,7 @@ def infer_shape(lines: DataFrame, column: str) -> FeedShape:
     """Merge the shapes of all records in `column`. Each task sends on one merged shape."""
     line = F.col(column)
     # Inference skips a faulty object by itself. It only overlooks what follows a sound one.
-    usable = lines.where(ends_at_first_brace(line) | is_well_formed(line))
+    usable = lines.where(cannot_close_early(line) | is_well_formed(column))
     return FeedShape(_infer_json_schema(usable.select(_with_empties_marked(line))))
 
 

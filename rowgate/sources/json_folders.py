@@ -14,7 +14,7 @@ from rowgate.functions.json_reading import FAULT, MALFORMED_LINE, SEAL
 from rowgate.functions.json_writing import row_as_json
 from rowgate.operators.parsing import RECORD, RECORD_TEXT, explode_records, is_malformed
 from rowgate.sources import filesystem
-from rowgate.sources.inference import infer_shape, inference_session
+from rowgate.sources.inference import FeedShape, infer_shape, inference_session
 
 _LINE = "__rowgate_line__"
 
@@ -27,27 +27,33 @@ class ReadOptions:
     types: column definitions in DDL that replace the inferred ones of the same name.
     expected_fields: keys that get a column of nulls if no record has them.
     keep_mixed: read fields that may mix types as VARIANT, to pass their values on unchanged.
+    lenient: use Spark's plain reader, which is faster but trusts the feed. It ignores text after
+        a record, keeps the first values of some broken lines, and fails on ambiguous keys.
     """
 
     schema: str | None = None
     types: str | None = None
     expected_fields: tuple[str, ...] = ()
     keep_mixed: bool = False
+    lenient: bool = False
 
 
 def declared(columns: str) -> StructType:
     """Turn the DDL `columns` of a source into a schema."""
     try:
-        return StructType.fromDDL(columns)
+        schema = StructType.fromDDL(columns)
     except AnalysisException as error:
         raise UnreadableSource(f"Invalid columns '{columns}'") from error
+    if not isinstance(schema, StructType):
+        raise UnreadableSource(f"'{columns}' is a type, not a list of columns")
+    return schema
 
 
 def read_lines(spark: SparkSession, location: str, column: str = "line") -> DataFrame:
     """Read the lines of a file, folder or glob, plus a column for each `key=value` subfolder."""
     if not filesystem.exists(spark, location):
         raise UnreadableSource(f"{location} does not exist")
-    return spark.read.schema(StructType([StructField(column, StringType())])).text(location)
+    return spark.read.schema(_text_columns([column])).text(location)
 
 
 def read_json_lines(
@@ -56,18 +62,17 @@ def read_json_lines(
     """Read raw JSON Lines as records. A malformed line keeps its text in `_corrupt_record`."""
     lines = read_lines(spark, location, _LINE)
     schema = declared(options.schema) if options.schema else _infer(spark, location, options)
+    if options.lenient:
+        reader = spark.read.schema(_record_schema(schema, lines.columns[1:]))
+        return reader.json(location, columnNameOfCorruptRecord=MALFORMED_LINE)
     return parse_json_lines(lines, schema)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse the first column of `lines`. Other columns are kept, and outrank keys of their name."""
     text, *kept = lines.columns
-    shadowed = {name.lower() for name in (MALFORMED_LINE, *kept)}
-    fields = [field for field in schema if field.name.lower() not in shadowed]
-    # Stored discards carry the text of malformed lines under the same key, and keep it when read.
-    wanted = StructType([StructField(MALFORMED_LINE, StringType()), *fields])
     return (
-        explode_records(lines, text, wanted)
+        explode_records(lines, text, _record_schema(schema, kept))
         .select(
             f"{RECORD}.*",
             *map(column_named, kept),
@@ -84,9 +89,20 @@ def require_lines(spark: SparkSession, location: str) -> None:
         raise UnreadableSource(f"No lines in {location}")
 
 
+def _record_schema(schema: StructType, other_columns: Sequence[str]) -> StructType:
+    """Stored discards carry the text of malformed lines as a key, and keep it when read again."""
+    shadowed = {name.lower() for name in (MALFORMED_LINE, *other_columns)}
+    fields = [field for field in schema if field.name.lower() not in shadowed]
+    return StructType([*_text_columns([MALFORMED_LINE]), *fields])
+
+
 def _infer(spark: SparkSession, location: str, options: ReadOptions) -> StructType:
-    shape = infer_shape(read_lines(inference_session(spark), location, _LINE), _LINE)
-    fields = {name: StructField(name, StringType()) for name in options.expected_fields}
+    if options.lenient:
+        require_lines(spark, location)
+        shape = FeedShape(spark.read.json(location).schema)
+    else:
+        shape = infer_shape(read_lines(inference_session(spark), location, _LINE), _LINE)
+    fields = {field.name: field for field in _text_columns(options.expected_fields)}
     fields |= {field.name: field for field in shape.schema(options.keep_mixed)}
     if options.types:
         fields |= {field.name: field for field in declared(options.types)}
@@ -124,8 +140,16 @@ def write_json_copies(rows: DataFrame, locations: Sequence[str]) -> None:
 def copy_lines(spark: SparkSession, source: str, target: str) -> None:
     """Replace the folder `target` with the lines of the file or folder `source`, unparsed.
 
-    `key=value` subfolders are kept. File names and the order of files are not.
+    `key=value` subfolders are kept and others are flattened. File names and order are not kept.
     """
     if filesystem.overlap(spark, source, target):
         raise OverlappingPaths(f"Copying {source} to {target} would destroy the source")
-    write_lines(read_lines(spark, filesystem.without_globbing(source), _LINE), target)
+    files = filesystem.without_globbing(source)
+    columns = read_lines(spark, files, _LINE).columns
+    # Subfolder keys are read as text, or `month=03` would come out as `month=3`.
+    reader = spark.read.schema(_text_columns(columns))
+    write_lines(reader.text(files, recursiveFileLookup=len(columns) == 1), target)
+
+
+def _text_columns(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate import OverlappingPaths, ReadOptions, UnreadableSource, copy_lines, read_json_lines
+from rowgate.jobs.intake.landing import land_by_day
 from rowgate.session import small_frame
+from rowgate.sources.tables import read_table
+from tests.comparison import assert_same_rows
 from tests.made_up import ODD_LINES, lines_in, write_file
 
 
@@ -32,6 +35,12 @@ def test_subfolder_keys_become_columns_and_outrank_record_keys(spark, tmp_path):
     assert [tuple(row) for row in rows] == [(1, 7), (None, 7)]
 
 
+def test_both_parsers_read_an_ordinary_feed_alike(spark, storage, sample_dir):
+    land_by_day(storage, "in", read_table(spark, sample_dir, "person_lines"))
+    lenient = read_json_lines(spark, storage.locate("in"), ReadOptions(lenient=True))
+    assert_same_rows(read_json_lines(spark, storage.locate("in")), lenient)
+
+
 def test_missing_and_empty_folders_are_unreadable(spark, tmp_path):
     write_file(tmp_path / "empty" / "_SUCCESS")
     for name in ("missing", "empty"):
@@ -47,6 +56,18 @@ def test_a_declared_schema_drops_other_keys_and_expected_fields_do_not(spark, tm
     assert expected.first().asDict() == declared.first().asDict() | {"extra": 1}
 
 
+def test_fixed_types_replace_inferred_ones_and_leave_the_rest(spark, tmp_path):
+    write_file(tmp_path / "a.json", '{"tags":["a"],"n":1}', '{"tags":"[1]","n":2}')
+    records = read_json_lines(spark, str(tmp_path), ReadOptions(types="tags array<string>"))
+    assert [row[1:] for row in records.collect()] == [(1, ["a"]), (2, None)]
+
+
+@pytest.mark.parametrize("columns", ["int", "age integral"])
+def test_a_schema_must_be_a_list_of_columns(spark, tmp_path, columns):
+    with pytest.raises(UnreadableSource, match=columns):
+        read_json_lines(spark, str(tmp_path), ReadOptions(schema=columns))
+
+
 @pytest.mark.parametrize(("keep_mixed", "number"), [(False, '"1"'), (True, "1")])
 def test_mixed_types_become_text_unless_they_are_kept(spark, storage, tmp_path, keep_mixed, number):
     write_file(tmp_path / "in" / "a.json", '{"v":1}', '{"v":"x"}')
@@ -86,10 +107,18 @@ def test_a_copy_keeps_every_line_replaces_the_target_and_spares_the_source(spark
     assert lines_in(tmp_path / "drop-copy") == lines_in(tmp_path / "drop") == sorted(lines)
 
 
-def test_a_copy_keeps_key_value_subfolders(spark, tmp_path):
-    write_file(tmp_path / "drop" / "day=2025-03-01" / "part-0", "{}")
+@pytest.mark.parametrize("subfolder", ["day=2025-03-01", "year=2025/month=03"])
+def test_a_copy_keeps_key_value_subfolders(spark, tmp_path, subfolder):
+    write_file(tmp_path / "drop" / subfolder / "part-0", "{}")
+    copy_lines(spark, str(tmp_path / "drop"), str(tmp_path / "copy"))
+    assert lines_in(tmp_path / "copy" / subfolder) == ["{}"]
+
+
+def test_a_copy_takes_in_the_files_of_plain_subfolders(spark, tmp_path):
+    write_file(tmp_path / "drop" / "a.json", "top")
+    write_file(tmp_path / "drop" / "hr" / "march" / "b.json", "nested")
     copy_lines(spark, str(tmp_path / "drop"), str(tmp_path / "copy"))
-    assert lines_in(tmp_path / "copy" / "day=2025-03-01") == ["{}"]
+    assert lines_in(tmp_path / "copy") == ["nested", "top"]
 
 
 @pytest.mark.parametrize("target", ["a/drop", "a/drop/", "a", "a/drop/inner", "a/x/../drop"])

@@ -148,6 +148,14 @@ def test_a_field_that_no_record_has_is_an_error_unless_it_is_declared(run, tmp_p
         assert run(flow(source("people", "/in", **read), *rest)).deliveries[0].records == 4
 
 
+@pytest.mark.parametrize(("parser", "routed"), [("STRICT", [1, 5]), ("LENIENT", [2, 4])])
+def test_only_the_lenient_parser_overlooks_text_after_a_record(run, tmp_path, parser, routed):
+    # Both lines are corrupted on purpose.
+    write_file(tmp_path / "in" / "part-1", '{"age":1} and more', '{"office":"OSL","age":')
+    report = run(ROUTED | {"sources": [source("people", "/in/*", parser=parser)]})
+    assert [delivery.records for delivery in report.deliveries] == routed
+
+
 def test_strict_mode_refuses_a_misspelt_rule(run):
     step = validate("checked", "people", age="notnull")
     misspelt = flow(PEOPLE, step, to_topics("checked_ok", "t"))
