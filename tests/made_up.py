@@ -95,6 +95,7 @@ ODD_LINES = [
     '{"tail_of_a_longer_line":1}]}',
     '["{}"]',
     '"age":1}',
+    '{"age":1,"office":"A","address":{"city":"Aldea","zip"',
     '{"address":"{\\"city\\":\\"encoded twice\\"}","tags":"[1]"}',
     '{"age":1}],[{"age":2}',
     '{"age":1}]],"x":[[{"age":2}',

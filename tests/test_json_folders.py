@@ -35,10 +35,13 @@ def test_subfolder_keys_become_columns_and_outrank_record_keys(spark, tmp_path):
     assert [tuple(row) for row in rows] == [(1, 7), (None, 7)]
 
 
-def test_both_parsers_read_an_ordinary_feed_alike(spark, storage, sample_dir):
+def test_the_parsers_differ_only_in_the_fields_of_broken_lines(spark, storage, sample_dir):
     land_by_day(storage, "in", read_table(spark, sample_dir, "person_lines"))
     lenient = read_json_lines(spark, storage.locate("in"), ReadOptions(lenient=True))
-    assert_same_rows(read_json_lines(spark, storage.locate("in")), lenient)
+    strict = read_json_lines(spark, storage.locate("in"))
+    assert_same_rows(*(rows.where("_corrupt_record IS NULL") for rows in (strict, lenient)))
+    strict_texts, lenient_texts = (bag(rows.toArrow().select([0])) for rows in (strict, lenient))
+    assert strict_texts == lenient_texts
 
 
 def test_missing_and_empty_folders_are_unreadable(spark, tmp_path):
