@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,7 +45,9 @@ def derived_session(spark: SparkSession, key: str, value: str) -> SparkSession:
     """Return a session like `spark` but for one setting, which users of `spark` never see."""
     derived = _sibling_session(spark, key, value)
     for setting in (spark.conf.getAll | {key: value}).items() - derived.conf.getAll.items():
-        derived.conf.set(*setting)
+        # Settings of the whole application are refused, and hold for every session anyway.
+        with suppress(AnalysisException):
+            derived.conf.set(*setting)
     return derived
 
 
