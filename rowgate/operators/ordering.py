@@ -125,12 +125,12 @@ class KeyedOrder:
         """Cut after every slice's worth of a key's sampled rows, so that small keys stay whole."""
         place = F.struct(self._key, *self._order)
         rank = F.row_number().over(Window.partitionBy(self._key).orderBy(*self._order))
-        places = F.sort_array(F.collect_set(place))
+        places = F.to_json(F.sort_array(F.collect_set(place)), _EXACT_TIMES)
         # The sample is bounded, so this fetches at most one place for each of `MAX_SLICES`.
         hot_keys, cuts_as_json, cut_count = (
             sample.withColumn("_rank", rank)
             .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-            .agg(F.collect_set(self._key), F.to_json(places), F.count("*"))
+            .agg(F.collect_set(self._key), places, F.count("*"))
             .first()
         )
         if not hot_keys:

@@ -35,7 +35,9 @@ def planning_sample(rows: DataFrame) -> DataFrame | None:
     smallest = int_setting(spark, MIN_SLICE_SETTING, DEFAULT_MIN_SLICE_ROWS)
     slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
     slice_rows = max(smallest, SAMPLES_PER_SLICE, math.ceil(count / slices))
-    return rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=1) if count > slice_rows else None
+    if count <= slice_rows:
+        return None
+    return rows.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=1)
 
 
 def broadcast_if_small(stored: Stored) -> DataFrame:
