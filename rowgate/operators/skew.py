@@ -49,7 +49,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame | Stored,
     on: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     like: DataFrame | None = None,
 ) -> DataFrame:

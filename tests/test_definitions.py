@@ -7,13 +7,14 @@ from importlib import import_module
 import pyarrow as pa
 import pytest
 
-import rowgate
+from rowgate import jobs, streaming
 from rowgate.definitions import sql_definition
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = [
     function
-    for found in pkgutil.walk_packages(rowgate.__path__, "rowgate.")
+    for package in (jobs, streaming)
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     if found.name.endswith(".queries")
     for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
     if function.__module__ == found.name and not name.startswith("_")
