@@ -87,7 +87,7 @@ def _link_to_earliest(windows: DataFrame) -> DataFrame:
     earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("source"))
     sources = earliest.select("min_hash", "source.*").toDF("min_hash", *_as_source(place))
     linked = spread_join(shared, sources, ["min_hash"])
-    return linked.where(_elsewhere(place)).drop("min_hash").distinct()
+    return linked.where(_elsewhere(place)).distinct()
 
 
 def _interval_join(linked: DataFrame, search: PassageSearch) -> DataFrame:
