@@ -3,7 +3,7 @@
 A lexicon turns words into symbols. Five transducers are composed into one that reads them: insults
 and threats become attacks, negation and reported speech weaken the attacks in their scope, and a
 target strengthens its whole clause. The word lists are English. Insults in any language can be
-added to the lexicon, as whole words or as stems that end in `*`.
+added to the lexicon, as whole words or as stems, whose `*` stands for one letter or more.
 """
 
 from enum import IntEnum
@@ -56,7 +56,7 @@ _MARKS = {Symbol.BREAK: r"[.!?;\n]", Symbol.QUOTE: '"'}
 _PLAIN_MARKS = {"[“”„«»「」]": '"', "[。！？；…]": ".", r"[^\x00-\x7F\pL\pM\pN]": " "}
 
 SCOPE_WORDS = 3
-STEM_LETTERS = (3, 4, 5, 6, 7, 8)
+STEM_LETTERS = range(10, 2, -1)
 _INTENSIFIED, _UNINTENDED, _TARGETED, _NEGATED, _REPORTED = 1.5, 0.05, 3.0, 0.05, 0.05
 
 
@@ -116,11 +116,11 @@ class Vocabulary(NamedTuple):
         return cls(words, encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy())
 
     def entries(self) -> tuple[np.ndarray, pa.Array]:
-        """Return distinct words by number, and beside each a lexicon entry that would match it."""
+        """Return distinct words by number beside the entries that would fit them, closest first."""
         letters = pc.utf8_length(self.distinct).to_numpy()
         numbers, entries = [np.arange(len(letters))], [self.distinct]
         for length in STEM_LETTERS:
-            numbers.append(np.flatnonzero(letters >= length))
+            numbers.append(np.flatnonzero(letters > length))
             stems = pc.utf8_slice_codeunits(self.distinct.take(numbers[-1]), 0, length)
             entries.append(pc.binary_join_element_wise(stems, "*", ""))
         return np.concatenate(numbers), pa.concat_arrays(entries)
@@ -145,31 +145,28 @@ class AbuseGrammar:
         self._machine = reduce(Transducer.compose, machines)
 
     def match(self, texts: pa.Array) -> Matches:
-        """Find the attacks in `texts`. A word that fits several entries gives a match for each."""
+        """Find the attacks in `texts`. A word takes its own entry, or else its longest stem's."""
         vocabulary = Vocabulary.of(texts)
         numbers, entries = vocabulary.entries()
-        fitting = pa.table({"number": numbers, "entry": pc.index_in(entries, self._entries)})
-        fitting = fitting.drop_null()
-        symbols, word, bounds = _lines(vocabulary, _symbols(vocabulary, fitting["number"]))
-        output, weight = self._machine.run(symbols, bounds)
+        found = pc.index_in(entries, self._entries).fill_null(-1).to_numpy()
+        in_lexicon, closest = np.unique(numbers[found >= 0], return_index=True)
+        entry_of = np.full(len(vocabulary.distinct), -1)
+        entry_of[in_lexicon] = found[found >= 0][closest]
 
-        attacks, breaks = (np.flatnonzero(output == each) for each in (Symbol.ATTACK, Symbol.BREAK))
+        symbols, word, bounds = _lines(vocabulary, _symbols(vocabulary, in_lexicon))
+        output, weight = self._machine.run(symbols, bounds)
+        entry = entry_of[vocabulary.numbers[word]]
+        attacks = np.flatnonzero((output == Symbol.ATTACK) & (entry >= 0))
+        breaks = np.flatnonzero(output == Symbol.BREAK)
         clause = np.searchsorted(breaks, attacks)
-        found = {
-            "number": vocabulary.numbers[word[attacks]].astype(np.int64),
-            "text": vocabulary.words.text_of[word[attacks]],
-            "clause": clause,
-            "weight": weight[attacks] * weight[breaks[clause]],
-        }
-        matches = pa.table(found).join(fitting, "number", join_type="inner", use_threads=False)
-        matches = matches.sort_by([(name, "ascending") for name in Matches._fields])
-        return Matches(*(matches[name].to_numpy() for name in Matches._fields))
-
-
-def _symbols(vocabulary: Vocabulary, in_lexicon: pa.ChunkedArray) -> np.ndarray:
+        text = vocabulary.words.text_of[word[attacks]]
+        return Matches(text, clause, entry[attacks], weight[attacks] * weight[breaks[clause]])
+
+
+def _symbols(vocabulary: Vocabulary, in_lexicon: np.ndarray) -> np.ndarray:
     """Return the symbol of every word of the texts."""
     symbols = np.zeros(len(vocabulary.distinct), np.int8)
-    symbols[in_lexicon.to_numpy()] = Symbol.INSULT
+    symbols[in_lexicon] = Symbol.INSULT
     listed = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
     place = pc.index_in(vocabulary.distinct, pa.array(list(listed))).fill_null(-1).to_numpy()
     symbols[place >= 0] = np.array(list(listed.values()))[place[place >= 0]]

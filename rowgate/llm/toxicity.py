@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.abuse_grammar import WORDS, AbuseGrammar, Symbol, Vocabulary
-from rowgate.llm.arrays import as_structs, bounds_of, ranges
+from rowgate.llm.abuse_grammar import STEM_LETTERS, WORDS, AbuseGrammar, Symbol, Vocabulary
+from rowgate.llm.arrays import as_structs, bounds_of, owners, ranges
 from rowgate.llm.batches import map_texts, text_function
 from rowgate.llm.frames import with_fields
 from rowgate.llm.labelled import labelled_sample
+from rowgate.llm.words import split_words
+from rowgate.workspace import materialize
 
 MAX_EXAMPLES = 20_000
 MAX_LEARNED_ENTRIES = 2_000
@@ -26,8 +28,10 @@ _LISTED_STRENGTH, _PRIOR_OCCURRENCES = 0.25, 1.0
 _BACKGROUND = 0.001
 # A new entry must be in this many toxic texts, with this log likelihood ratio against chance.
 _MIN_TOXIC_TEXTS, _MIN_EVIDENCE = 3, 6.0
-# It must then explain more toxic texts than this, which the other entries leave unexplained.
-_ENTRY_COST = 0.5
+# With this ratio it counts as listed. Below it, it must explain texts that the others do not.
+_CONVINCING_EVIDENCE, _ENTRY_COST = 8.0, 0.5
+_MIN_BRANCHES = 4
+_SHINGLE_WORDS = 5
 _ITERATIONS = 300
 
 
@@ -73,11 +77,10 @@ def fit_toxicity_model(
     Spark proposes the `MAX_LEARNED_ENTRIES` words and stems that lean most towards toxic texts, and
     counts their weighted matches. Without any labelled document the result is the default model.
     """
-    texts = documents.select("doc_id", "text")
-    examples = labelled_sample(texts, labels, label, max_examples)
-    examples = examples.withColumn("text", F.make_valid_utf8("text"))
-    listed = _listed_strengths()
-    entries = [*listed, *_proposed_entries(examples)]
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    examples = _without_copies(labelled_sample(texts, labels, label, max_examples))
+    priors = _listed_strengths() | _proposed_entries(examples)
+    entries = list(priors)
     grammar = AbuseGrammar(entries)
 
     def exposures_of(batch: pa.RecordBatch) -> dict:
@@ -97,19 +100,33 @@ def fit_toxicity_model(
     exposures = map_texts(examples, exposures_of, columns).toArrow()
     if not len(exposures):
         return ToxicityModel()
-    priors = np.array([*(listed.get(entry, 0.0) for entry in entries), _BACKGROUND])
-    *strengths, background = _estimate_strengths(exposures, priors).tolist()
+    *strengths, background = _estimate_strengths(exposures, [*priors.values(), _BACKGROUND])
     kept = {entry: strength for entry, strength in zip(entries, strengths) if strength > 0}
     return ToxicityModel(kept, background)
 
 
-def _proposed_entries(examples: DataFrame) -> list[str]:
-    """Return the words and stems whose share of toxic texts is least likely to be chance."""
-    counts = map_texts(examples, _entry_counts, "entry string, toxic double, texts long")
-    totals = counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("toxic", "texts")))
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Keep one text per label and min-hash, or every word of a much copied text would look toxic."""
+
+    def min_hash(texts: pa.Array) -> pa.Array:
+        shingles, counts = split_words(texts).shingles(_SHINGLE_WORDS)
+        lowest = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, owners(counts), shingles.view(np.int64))
+        return pa.array(lowest)
+
+    hashed = examples.withColumn("min_hash", text_function(min_hash, "long")("text"))
+    firsts = hashed.groupBy("label", "min_hash").agg(F.min(F.struct("doc_id", "text")).alias("row"))
+    return materialize(firsts.select("row.*", "label"), "examples")
+
+
+def _proposed_entries(examples: DataFrame) -> dict[str, float]:
+    """Return the words and stems that least likely lean towards toxic by chance, with priors."""
     base_rate = examples.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
-        return []
+        return {}
+    counts = map_texts(examples, _entry_counts, "entry string, toxic double, texts long")
+    totals = counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("toxic", "texts")))
+    totals = _words_and_branching_stems(materialize(totals.where(F.col("toxic") > 0), "entries"))
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     share = toxic / F.col("texts")
     against = F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0))
@@ -117,7 +134,23 @@ def _proposed_entries(examples: DataFrame) -> list[str]:
     is_listed = F.col("entry").isin(" ".join(WORDS.values()).split())
     leaning = (toxic >= _MIN_TOXIC_TEXTS) & (share >= (1 + base_rate) / 2) & ~is_listed
     proposed = totals.where(leaning & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "entry")
-    return [row.entry for row in proposed.take(MAX_LEARNED_ENTRIES)]
+    prior = F.when(evidence >= _CONVINCING_EVIDENCE, _LISTED_STRENGTH).otherwise(0.0)
+    return dict(proposed.select("entry", prior).take(MAX_LEARNED_ENTRIES))
+
+
+def _words_and_branching_stems(totals: DataFrame) -> DataFrame:
+    """Drop the stems that go on in too few ways, or "worthless" would make all of "wor*" toxic."""
+    is_stem, word = F.col("entry").endswith("*"), F.col("entry")
+    branches = (
+        F.struct(
+            F.concat(word.substr(1, length), F.lit("*")).alias("entry"),
+            word.substr(length + 1, 1).alias("letter"),
+        )
+        for length in STEM_LETTERS
+    )
+    letters = totals.where(~is_stem).select(F.inline(F.array(*branches))).where("letter <> ''")
+    branching = letters.distinct().groupBy("entry").count().where(F.col("count") >= _MIN_BRANCHES)
+    return totals.where(~is_stem).union(totals.join(branching, "entry", "left_semi"))
 
 
 def _entry_counts(batch: pa.RecordBatch) -> dict:
@@ -140,12 +173,13 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
 
-def _estimate_strengths(exposures: pa.Table, priors: np.ndarray) -> np.ndarray:
+def _estimate_strengths(exposures: pa.Table, prior_strengths: list[float]) -> list[float]:
     """Fit by expectation-maximisation: a toxic text credits its entries by their part in its score.
 
     An entry without a prior pays a fixed cost. So words that merely accompany the real insults are
     explained away, and end with no strength at all.
     """
+    priors = np.array(prior_strengths)
     exposures = exposures.sort_by([("doc_id", "ascending"), ("entry", "ascending")])
     doc_id, label, entry, exposure = (column.to_numpy() for column in exposures.columns)
     occurrences = np.bincount(entry, exposure, len(priors)) + _PRIOR_OCCURRENCES
@@ -159,4 +193,4 @@ def _estimate_strengths(exposures: pa.Table, priors: np.ndarray) -> np.ndarray:
         probability = -np.expm1(-np.bincount(text, parts))
         credit = np.bincount(entry, label * parts / probability[text], len(priors))
         strengths = np.maximum(credit + prior_credit, 0) / occurrences
-    return strengths
+    return strengths.tolist()
