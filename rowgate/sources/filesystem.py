@@ -33,7 +33,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob `pattern`."""
     system, path = _open(spark, pattern)
-    return bool(system.globStatus(path))
+    # Globbing fails on some plain names, such as those with a colon.
+    is_glob = re.search(_GLOB_CHARACTER, pattern)
+    return bool(system.globStatus(path)) if is_glob else system.exists(path)
+
+
+def depth(spark: SparkSession, location: str) -> int:
+    """Return the number of parts between slashes in the full URI of `location`."""
+    return len(re.findall("[^/]+", _qualified(spark, location)))
 
 
 def size_bytes(spark: SparkSession, location: str) -> int:
@@ -45,7 +52,14 @@ def size_bytes(spark: SparkSession, location: str) -> int:
 def create_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents."""
     system, path = _open(spark, location)
-    system.mkdirs(path)
+    if not system.mkdirs(path):
+        raise OSError(f"Could not create {location}")
+
+
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller has made, under a random name, in this same run."""
+    system, path = _open(spark, location)
+    system.delete(path, True)
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

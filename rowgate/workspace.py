@@ -5,7 +5,10 @@ loss of any executor. Measuring them on the way lets later steps choose a plan b
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,10 +22,41 @@ from rowgate.sources import filesystem
 BROADCAST_LIMIT_SETTING = "spark.rowgate.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+_made_by_step: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_by_step")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder that every executor can reach and that ends with the application."""
-    return filesystem.create_temporary_folder(spark, _shared_folder(spark), f"rowgate-{label}")
+    folder = filesystem.create_temporary_folder(spark, _shared_folder(spark), f"rowgate-{label}")
+    _made_by_step.get([]).append((spark, folder))
+    return folder
+
+
+def tidy(step: Callable) -> Callable:
+    """Make `step` remove, as it returns, the folders that it made and its result does not read.
+
+    The result must be a DataFrame, a `Stored`, or something that reads no files at all.
+    """
+
+    @wraps(step)
+    def run(*arguments: object, **keywords: object) -> object:
+        made = []
+        outer = _made_by_step.set(made)
+        try:
+            result = step(*arguments, **keywords)
+        finally:
+            _made_by_step.reset(outer)
+        frame = result.frame if isinstance(result, Stored) else result
+        files = frame.inputFiles() if isinstance(frame, DataFrame) else []
+        needed = {name for file in files for name in file.split("/")[:-1]}
+        for spark, folder in made:
+            if folder.rpartition("/")[2] in needed:
+                _made_by_step.get([]).append((spark, folder))
+            else:
+                filesystem.remove_folder(spark, folder)
+        return result
+
+    return run
 
 
 def _shared_folder(spark: SparkSession) -> str:
