@@ -121,19 +121,26 @@ def _kept_nodes(
 def _prune(regions: list[dict], min_importance: float, trust_markup: bool) -> Iterator[int]:
     """Yield the nodes of one layout whose text is important enough. A branch without any is cut."""
     with_text = [region for region in regions if region["has_text"]]
+    has_main = trust_markup and any(each["main"] and not each["furniture"] for each in regions)
     if trust_markup:
-        has_main = any(region["main"] and not region["furniture"] for region in regions)
-        with_text = [r for r in with_text if not r["furniture"] and r["main"] == has_main]
+        with_text = [each for each in with_text if not each["furniture"] and each["main"] == has_main]
     if not with_text:
         return
-    richest = max(with_text, key=lambda region: region["chars"] * _importance(region))
-    needed = min_importance * _importance(richest)
+    needed = min_importance * _importance(max(with_text, key=_information))
+    # Where most of a declared article repeats, the pages are near copies and reveal no template.
+    chars = sum(region["chars"] for region in with_text)
+    if has_main and sum(map(_information, with_text)) < min_importance * chars:
+        yield from (region["node"] for region in with_text)
+        return
     for region in with_text:
-        is_article = trust_markup and region["main"] and region is richest
-        if is_article or _importance(region) >= needed and region["unlinked"] >= min_importance:
+        if _importance(region) >= needed and region["unlinked"] >= min_importance:
             yield region["node"]
 
 
+def _information(node: dict) -> float:
+    return node["chars"] * _importance(node)
+
+
 def _importance(node: dict) -> float:
     """The composite importance of a node's presentation and of the text directly below it."""
     below = ATTENUATION ** node["styles"]

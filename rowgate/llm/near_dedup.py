@@ -32,7 +32,7 @@ from rowgate.llm.frames import (
 )
 from rowgate.llm.prob_minhash import band_keys, probability_jaccard, signatures, weighted_shingles
 from rowgate.operators.graphs import connected_components
-from rowgate.workspace import Stored, materialize, store
+from rowgate.workspace import Stored, materialize, store, tidy
 
 _PAIR = ["node", "other_node"]
 
@@ -94,6 +94,7 @@ def _keys() -> dict:
     return {"id": ordered_id(), "node": text_digest()}
 
 
+@tidy
 def _members(documents: DataFrame, search: NearDuplicateSearch) -> Stored:
     """Describe each id and text in a class of several rows."""
     texts = documents.select(*_keys().values(), "text").toDF("id", "node", "text")

@@ -20,6 +20,7 @@ from rowgate.llm.frames import with_fields
 from rowgate.llm.labelled import labelled_sample
 from rowgate.llm.text_statistics import text_statistics
 from rowgate.llm.words import Words, split_words
+from rowgate.workspace import tidy
 
 MAX_EXAMPLES = 10_000
 WORD_FEATURES, OTHER_FEATURES = 2**16, 2**14
@@ -49,6 +50,7 @@ class QualityClassifier:
     metadata: Sequence[Column | str] = ()
 
 
+@tidy
 def fit_quality_classifier(
     documents: DataFrame,
     labels: DataFrame,

@@ -72,6 +72,20 @@ def plan_mixture(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
     nothing and is not taken. Rows that are equal throughout are planned together and then share
     their copies evenly, so a great many of them neither load one task nor spoil the total.
     """
+    name = unused_name(rows, "_plan")
+    fields = {field: F.col(name)[field] for field in ("source_size", "target", "copies")}
+    planned = _planned_rows(rows, size, mixture).select("row.*", F.struct(*fields).alias(name))
+    return planned.withColumns(fields).drop(name)
+
+
+def mix_sources(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
+    """Return the mix that `plan_mixture` plans: each row, unchanged, as often as it is taken."""
+    taken = _planned_rows(rows, size, mixture).where(F.col("copies") > 0)
+    return _repeated(taken, "copies", "number").select("row.*")
+
+
+def _planned_rows(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
+    """Return each row as the struct `row`, beside its part of the plan."""
     unit = F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_JSON)))
     # The mark in front gives the null source a name, which sorts last.
     source = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
@@ -79,21 +93,11 @@ def plan_mixture(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
     units = sized.toDF("unit", "source", "size").groupBy("unit", "source", "size").count()
     plan = _plan(materialize(units, "units"), mixture)
 
-    name = unused_name(rows, "_plan")
     distinct = rows.select(unit, F.struct("*")).toDF("unit", "row").dropDuplicates(["unit"])
     every_row = _repeated(distinct.join(plan, "unit"), "count", "number")
     total, count = F.col("total"), F.col("count")
     copies = F.floor(total / count) + (F.col("number") < total % count).cast("int")
-    planned = F.struct("source_size", "target", copies.cast("int").alias("copies"))
-    fields = {field: F.col(name)[field] for field in ("source_size", "target", "copies")}
-    return every_row.select("row.*", planned.alias(name)).withColumns(fields).drop(name)
-
-
-def mix_sources(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
-    """Return the mix itself: each row, unchanged, as often as it is taken."""
-    packed = rows.select(F.struct("*"), "source", size).toDF("row", "source", "size")
-    taken = plan_mixture(packed, F.col("size"), mixture).where(F.col("copies") > 0)
-    return _repeated(taken, "copies", "number").select("row.*")
+    return every_row.withColumn("copies", copies.cast("int"))
 
 
 def _plan(units: DataFrame, mixture: Mixture) -> DataFrame:

@@ -29,7 +29,7 @@ from rowgate.llm.frames import (
     with_entry,
 )
 from rowgate.llm.passages import FINDING_COLUMNS, WINDOW_COLUMNS, PassageSearch, verify, windows_of
-from rowgate.workspace import Stored, materialize, store
+from rowgate.workspace import Stored, materialize, store, tidy
 
 _DOCUMENT, _SOURCE = ["id", "digest"], ["source_id", "source_digest"]
 _SPANS = "array<struct<begin:int,end:int>>"
@@ -46,15 +46,7 @@ def mark_repeated_passages(
     """
     keys = {"id": ordered_id(), "digest": F.xxhash64("text")}
     texts = documents.select(*keys.values(), F.col("text").cast("binary")).toDF(*keys, "text")
-    windows = map_texts(texts, partial(windows_of, search=search), WINDOW_COLUMNS)
-    linked = _link_to_earliest(materialize(windows, "windows"))
-    candidates = materialize(_interval_join(linked, search), "candidates")
-    findings = materialize(_verified(candidates, _texts_of(candidates, texts), search), "findings")
-    passages = findings.where(F.col("fingerprint").isNull()).unionByName(_exact_repeats(findings))
-    by_document = passages.groupBy(_DOCUMENT).agg(
-        _merged(F.collect_list(F.struct("begin", "end"))).alias("passages"),
-        F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NO_ID)))).alias("source_ids"),
-    )
+    by_document = _passages_by_document(texts, search)
     name = unused_name(documents, "_found")
     found = {
         "passages": F.coalesce(F.col(name)["passages"], F.array().cast(_SPANS)),
@@ -77,13 +69,30 @@ def cut_repeated_passages(
         _span,
     )
     rest = F.when(F.size(spans) > 0, F.array_join(_excerpts(content, gaps), ""))
-    cut = {"removed": _excerpts(content, spans), "text": F.coalesce(rest, "text")}
-    return mark_repeated_passages(documents, search).withColumns(cut)
+    marked = mark_repeated_passages(documents, search)
+    listed = marked.withColumn("removed", _excerpts(content, spans))
+    return listed.withColumn("text", F.coalesce(rest, "text"))
+
+
+@tidy
+def _passages_by_document(texts: DataFrame, search: PassageSearch) -> Stored:
+    windows = map_texts(texts, partial(windows_of, search=search), WINDOW_COLUMNS)
+    linked = _link_to_earliest(windows)
+    candidates = materialize(_interval_join(linked, search), "candidates")
+    findings = materialize(_verified(candidates, _texts_of(candidates, texts), search), "findings")
+    passages = findings.where(F.col("fingerprint").isNull()).unionByName(_exact_repeats(findings))
+    by_document = passages.groupBy(_DOCUMENT).agg(
+        _merged(F.collect_list(F.struct("begin", "end"))).alias("passages"),
+        F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NO_ID)))).alias("source_ids"),
+    )
+    return store(by_document, "passages")
 
 
+@tidy
 def _link_to_earliest(windows: DataFrame) -> DataFrame:
     """Keep the windows whose min-hash an earlier window has, and name the earliest as the source."""
-    shared, place = sharing_a_key(windows, "min_hash"), [*_DOCUMENT, "begin", "end"]
+    shared = sharing_a_key(materialize(windows, "windows"), "min_hash")
+    place = [*_DOCUMENT, "begin", "end"]
     earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("source"))
     sources = earliest.select("min_hash", "source.*").toDF("min_hash", *_as_source(place))
     linked = spread_join(shared, sources, ["min_hash"])

@@ -18,7 +18,7 @@ from rowgate.llm.batches import map_texts, text_function
 from rowgate.llm.frames import with_fields
 from rowgate.llm.labelled import labelled_sample
 from rowgate.llm.words import split_words
-from rowgate.workspace import materialize
+from rowgate.workspace import materialize, tidy
 
 MAX_EXAMPLES = 20_000
 MAX_LEARNED_ENTRIES = 2_000
@@ -69,6 +69,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, scored(F.make_valid_utf8("text")))
 
 
+@tidy
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:

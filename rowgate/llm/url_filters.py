@@ -25,7 +25,7 @@ from rowgate.llm.urls import (
     url_tokens,
 )
 from rowgate.session import parallelism
-from rowgate.workspace import Stored, materialize, store
+from rowgate.workspace import Stored, materialize, store, tidy
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ class RuleMining:
     tokens_per_url: int = 8
 
 
+@tidy
 def mine_url_rules(examples: DataFrame, mining: RuleMining = RuleMining()) -> DataFrame:
     """Mine `(url, unwanted)` examples for rules: `items`, `index_token`, `support`, `confidence`.
 

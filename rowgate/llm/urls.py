@@ -1,12 +1,13 @@
 """The parts of a URL, and rules that are written by hand for hosts and paths."""
 
-import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowgate.functions.text import ascii_lower
+
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -27,7 +28,7 @@ class SiteRule(NamedTuple):
 
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; or empty."""
-    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_part(url, 1))
 
 
 def url_path(url: Column | str) -> Column:
