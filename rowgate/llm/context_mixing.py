@@ -123,7 +123,7 @@ def count_bits(batches: Iterator[pa.RecordBatch], table_bits: int) -> np.ndarray
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The bit counts by slot, the mixer's weights by gate, and the map's ones and totals by cell."""
+    """Bit counts by slot, the mixer's weights by gate, and the map's ones and totals by cell."""
 
     counts: np.ndarray
     weights: np.ndarray

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate.llm.frames import spread_join
-from rowgate.workspace import Stored, materialize, store
+from rowgate.workspace import Stored, materialize
 
 # A text's total weight and number of shingles; the weight before this shingle, the number of
 # shingles from it on, and the shingle before it.
@@ -54,7 +54,7 @@ class CrowdedTexts:
         # Of two texts in different components, one at least is not in the central text's.
         strays = members.where(F.col("component") != F.col("other_component"))
         strays = strays.select("shingle", *(F.col(name).alias(f"other_{name}") for name in member))
-        pairs = spread_join(members.select("shingle", *member), store(strays, "strays"), ["shingle"])
+        pairs = spread_join(members.select("shingle", *member), strays, ["shingle"])
         apart = F.col("component") != F.col("other_component")
         return pairs.where(apart & self._may_be_similar()).select("node", "other_node")
 

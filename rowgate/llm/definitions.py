@@ -12,11 +12,18 @@ WITH texts AS MATERIALIZED (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), lengths AS (
     SELECT DISTINCT least(len(words), 13) AS n FROM texts WHERE is_item AND len(words) > 0
+), placed AS (
+    SELECT text_no, is_item, id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS start
+    FROM texts
+), followed AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed
 ), windows AS MATERIALIZED (
-    SELECT text_no, is_item, id, n, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i : i + n - 1], ' ')
-                   FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM texts JOIN lengths ON NOT is_item OR n = least(len(words), 13)
+    SELECT text_no, is_item, id, n, start, run[:n] AS phrase
+    FROM followed JOIN lengths ON n <= len(run)
+    WHERE NOT is_item OR n = least(n_words, 13)
 ), hit_words AS (
     SELECT d.text_no, i.id::VARCHAR AS item, unnest(range(d.start, d.start + d.n)) AS word_no
     FROM windows d JOIN windows i USING (phrase)
@@ -42,12 +49,16 @@ WITH split AS (
     FROM documents
 ), texts AS MATERIALIZED (
     SELECT row_number() OVER () AS text_no, * FROM split
+), placed AS (
+    SELECT text_no, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts
 ), windows AS (
-    SELECT text_no, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run
-    FROM texts
+    SELECT *, list(word) OVER (
+        PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM placed
 ), repeated AS (
-    SELECT text_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY text_no, run) > 1
+    SELECT text_no, start FROM windows
+    WHERE len(run) = 5
+    QUALIFY count(*) OVER (PARTITION BY text_no, run) > 1
 ), repeats AS (
     SELECT text_no, count(DISTINCT start + step) AS n FROM repeated, range(5) steps(step) GROUP BY 1
 )

@@ -40,7 +40,7 @@ _CONTENT = "struct<layout:long,blocks:array<struct<node:long,text:string>>>"
 def extract_main_text(
     pages: DataFrame, min_importance: float = 0.5, trust_markup: bool = True
 ) -> DataFrame:
-    """Add, or replace, `text` on rows with a `url` and `html`: the blocks kept, between blank lines.
+    """Add, or replace, `text` on rows with a `url` and `html`: kept blocks between blank lines.
 
     min_importance: what a branch needs in order to stay, as a share of the importance of the
         region that holds most of the page's information.
@@ -123,7 +123,8 @@ def _prune(regions: list[dict], min_importance: float, trust_markup: bool) -> It
     with_text = [region for region in regions if region["has_text"]]
     has_main = trust_markup and any(each["main"] and not each["furniture"] for each in regions)
     if trust_markup:
-        with_text = [each for each in with_text if not each["furniture"] and each["main"] == has_main]
+        allowed = (region for region in with_text if not region["furniture"])
+        with_text = [region for region in allowed if region["main"] == has_main]
     if not with_text:
         return
     needed = min_importance * _importance(max(with_text, key=_information))

@@ -92,7 +92,8 @@ def score_language(
     """
     own, rare = (unused_name(documents, name) for name in ("_sums", "_rare"))
     coder = _Coder(model.mixer, _frequent_units(model, max_broadcast_units))
-    sums = F.struct(text_function(coder.sums, _SUMS)("text").alias("all"), text_digest().alias("of"))
+    coded = text_function(coder.sums, _SUMS)("text")
+    sums = F.struct(coded.alias("all"), text_digest().alias("of"))
     summed = materialize(documents.withColumn(own, sums).drop("text"), "coded")
 
     texts = summed.select(F.col(own)["of"].alias("digest"), F.col(own)["all"]["rare"].alias("keys"))
@@ -130,8 +131,9 @@ def _train_mixer(units: Stored, table_bits: int) -> ContextMixer:
     dealt = units.frame.repartitionById(shards, F.pmod(order, shards).cast("int"))
     stream = dealt.sortWithinPartitions(order).select("unit", "count")
     cells = 2 * PREDICTORS << table_bits
-    counts = sum_vectors(stream, partial(count_bits, table_bits=table_bits), cells).astype("float32")
-    state = sum_vectors(stream, lambda rows: ContextMixer.of(counts).learn(rows), ContextMixer.STATE)
+    counts = np.float32(sum_vectors(stream, partial(count_bits, table_bits=table_bits), cells))
+    length = ContextMixer.STATE
+    state = sum_vectors(stream, lambda batches: ContextMixer.of(counts).learn(batches), length)
     return ContextMixer.of(counts, state)
 
 

@@ -45,7 +45,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each document lies in 13-word windows of benchmark items, and of which."""
+    """Measure how much of each document lies in 13-word windows of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return mark_contamination(_documents(spark, data_dir, "doc_id", "text"), benchmark).select(
         "doc_id",
@@ -77,7 +77,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents that pass two hard limits and are more likely good than not by the rules."""
+    """Keep the documents that pass two hard limits and that the rules find likely to be good."""
     measured = with_text_statistics(_documents(spark, data_dir, "doc_id", "text")).drop("text")
     measured = materialize(measured, "statistics")
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
@@ -120,7 +120,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's toxicity with a grammar that is weighted on three quarters of labels."""
+    """Score every document's toxicity with a grammar weighted on three quarters of the labels."""
     documents = _documents(spark, data_dir, "doc_id", "text")
     scored = score_toxicity(documents, recipe.toxicity_model(spark, data_dir))
     return _predictions(scored, recipe.TOXICITY_HOLDOUT, "n_clauses")

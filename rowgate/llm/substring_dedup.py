@@ -90,7 +90,7 @@ def _passages_by_document(texts: DataFrame, search: PassageSearch) -> Stored:
 
 @tidy
 def _link_to_earliest(windows: DataFrame) -> DataFrame:
-    """Keep the windows whose min-hash an earlier window has, and name the earliest as the source."""
+    """Keep the windows whose min-hash an earlier window has, with the earliest as the source."""
     shared = sharing_a_key(materialize(windows, "windows"), "min_hash")
     place = [*_DOCUMENT, "begin", "end"]
     earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("source"))

@@ -107,7 +107,7 @@ def fit_toxicity_model(
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Keep one text per label and min-hash, or every word of a much copied text would look toxic."""
+    """Keep one text per label and min-hash, or all words of a much copied text would look toxic."""
 
     def min_hash(texts: pa.Array) -> pa.Array:
         shingles, counts = split_words(texts).shingles(_SHINGLE_WORDS)

@@ -48,7 +48,7 @@ def url_tokens(url: Column | str) -> Column:
 
 
 def fitting_site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
-    """The `name` and `verdict` of the longest rule that fits, the first listed in a tie, or null."""
+    """The `name` and `verdict` of the longest rule that fits, the first one in a tie, or null."""
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),

@@ -34,7 +34,8 @@ ODD_TEXTS = [
 def prose(seed: int, count: int) -> list[str]:
     """Random words. Different seeds have no run of them in common."""
     rng = random.Random(seed)
-    return ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(4, 11))) for _ in range(count)]
+    letters = string.ascii_lowercase
+    return ["".join(rng.choices(letters, k=rng.randint(4, 11))) for _ in range(count)]
 
 
 def sentences(seed: int, count: int) -> str:
@@ -65,19 +66,21 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
 
 
 def odd_corpus() -> dict[str, list[tuple]]:
-    """Tables with nulls in every column, odd and very long texts, repeated ids and repeated rows."""
+    """Tables with nulls in every column, odd and very long texts, and repeated ids and rows."""
     item, long = prose(1, 40), prose(2, 200_000)
     texts = [*ODD_TEXTS, " ".join(long), " ".join(long[500:600]), " ".join(item).upper()]
     texts += [sentences(seed, 60) for seed in range(8)]
     docs = [(n, text, None, [None, "a", "é", ""][n % 4], None) for n, text in enumerate(texts)]
     docs += [docs[-1], docs[0], (13, "another text with this id", "en", "a", 25)]
     docs += [(None, sentences(20, 70), "en", "a", 1), (None, sentences(21, 70), None, None, None)]
-    urls = [None, "", "example.org/es/", "x://", "HTTP://A.Example.ORG/es/É?q#f", "a://org", "://com/de/"]
-    markup = [None, "", "<", "<p>" + "long " * 100_000, "<div>" * 3000 + "deep", "&#" + "9" * 5000, "<a"]
+    urls = [None, "", "example.org/es/", "x://", "HTTP://A.Example.ORG/es/É?q#f"]
+    urls += ["a://org", "://com/de/"]
+    markup = [None, "", "<", "<p>" + "long " * 100_000, "<div>" * 3000 + "deep"]
+    markup += ["&#" + "9" * 5000, "<a"]
     pages = [(n, *page) for n, page in enumerate(zip(urls, markup, strict=True))]
     return {
         "documents": docs,
         "labels": [(n, n % 2, None) for n in range(16)] + [(None, 1, 1), (3, None, 1), (4, 1, 0)],
-        "benchmark": [(1, " ".join(item)), (10, "ONE!"), (9, "one"), (None, "go go"), (3, None)] * 2,
+        "benchmark": [(1, " ".join(item)), (10, "ONE"), (9, "one"), (None, "go go"), (3, None)] * 2,
         "pages": [*pages, pages[3], (None, None, None)],
     }

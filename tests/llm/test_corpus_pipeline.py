@@ -26,7 +26,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, tmp_path
     texts = [*map(" ".join, texts), None]
     rows = [(n, text, None, "web", len(text or "")) for n, text in enumerate(texts)]
     data_dir = write_corpus(tmp_path, documents=[*rows, rows[0]], benchmark=[(1, " ".join(item))])
-    clashing = dict.fromkeys(["score", "row", "passages", "contaminated", "size", "copies"], F.lit(7))
+    clashing = dict.fromkeys("score row passages contaminated size copies".split(), F.lit(7))
     docs = read_corpus_table(spark, data_dir, "documents").withColumns(clashing)
     dtypes, gone = docs.dtypes, {}
     for name, stage in STAGES:
@@ -40,7 +40,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, tmp_path
     assert sorted(map(tuple, docs.collect())) == [(*row, *[7] * 6) for row in expected]
 
 
-@pytest.mark.parametrize(("tables", "any_rows"), [("odd_corpus_dir", True), ("empty_corpus_dir", False)])
+@pytest.mark.parametrize(
+    ("tables", "any_rows"), [("odd_corpus_dir", True), ("empty_corpus_dir", False)]
+)
 def test_the_pipeline_runs_on_odd_and_empty_tables(spark, request, tables, any_rows):
     data_dir = request.getfixturevalue(tables)
     corpus = run(spark, data_dir)

@@ -38,9 +38,10 @@ def test_the_search_finds_every_occurrence_and_nothing_else(texts, item, length)
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose(1, 30)
-    texts = [item[:13] + prose(2, 247), item[:13] + prose(2, 248), item[:12], ", ".join(item).upper()]
+    texts = [item[:13] + prose(2, 247), item[:13] + prose(2, 248), item[:12]]
+    texts.append(", ".join(item).upper())
     marked = mark_contamination(documents(spark, [*texts, None]), items(spark, [item]))
-    assert [(len(row.hit_words), row.contaminated) for row in marked.orderBy("doc_id").collect()] == [
+    assert [(len(row.hit_words), row.contaminated) for row in marked.collect()] == [
         *((13, True), (13, False), (0, False), (30, True), (0, False))
     ]
 

@@ -32,9 +32,10 @@ def test_markup_is_read_into_blocks(html, blocks):
     assert [block.text for block in PageLayout(html).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from("< > / ! -- = ' & # p div li td main form script hidden".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>/!-='&# ", *"p div li td main form script hidden".split()])))
 def test_any_string_can_be_read(parts):
-    assert all(block.text.strip() == block.text != "" for block in PageLayout("".join(parts)).blocks)
+    blocks = PageLayout("".join(parts)).blocks
+    assert all(block.text.strip() == block.text != "" for block in blocks)
 
 
 @pytest.mark.parametrize("trust_markup", [True, False])
@@ -62,7 +63,7 @@ def test_a_lone_page_loses_its_declared_furniture(spark):
 def test_copies_and_near_copies_keep_their_article(spark):
     story = sentences(1, 50)
     copies = [("a.test", f"<div>Menu</div><div>{text}</div>") for text in [story] * 30 + ["Other"]]
-    article = f"<article><h1 class='title'>Same</h1><div><p>{story}</div><div>Read {{}}</div></article>"
+    article = f"<article><h1 class='title'>Same</h1><div><p>{story}</div><div>Read {{}}</div>"
     near = [("b.test", article.format(number)) for number in range(2)]
     expected = [story] * 30 + ["Other"] + [f"Same\n\n{story}\n\nRead {n}" for n in range(2)]
     assert extracted(spark, copies + near) == expected

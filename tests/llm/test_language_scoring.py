@@ -24,7 +24,7 @@ def tokens_of(text):
 
 
 @pytest.mark.parametrize("max_broadcast_units", [0, 300, 10**6])
-def test_counts_and_costs_are_exact_however_many_units_are_broadcast(spark, model, max_broadcast_units):
+def test_counts_and_costs_are_exact_whatever_is_broadcast(spark, model, max_broadcast_units):
     texts = [*ODD_TEXTS[:-1], TRAINING[0], TRAINING[0], sentences(500, 90) + " unseen"]
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
     total = counts.total() + 0.1 * (len(counts) + 1)

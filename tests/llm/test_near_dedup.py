@@ -84,13 +84,15 @@ def test_a_crowd_loses_no_similar_pair_and_pairs_none_that_only_share_a_passage(
     unconnected = store(small_frame(spark, [], "node long, component long"), "test")
     pairs = crowd.central_pairs().union(crowd.open_pairs(unconnected))
     found = {tuple(sorted(row)) for row in pairs.collect()}
-    similar = {(a, b) for a, b in combinations(range(60), 2) if by_definition(sets[a], sets[b]) >= 0.8}
+    every_pair = combinations(range(60), 2)
+    similar = {(a, b) for a, b in every_pair if by_definition(sets[a], sets[b]) >= 0.8}
     assert similar and similar <= found and max(map(max, found)) < 60
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = " ".join(prose(1, 60)), " ".join(prose(2, 60))
-    rows = [(None, text), (3, text), (3, text), (4, text.upper()), (3, "same id"), (5, None), (6, "")]
+    rows = [(None, text), (3, text), (3, text), (4, text.upper()), (3, "same id")]
+    rows += [(5, None), (6, "")]
     rows += [(None, other), (None, other), (7, " ")]
     kept = drop_near_duplicates(small_frame(spark, rows, "doc_id long, text string"))
     assert bag(kept) == Counter([(3, text), (3, "same id"), (5, None), (None, other), (7, " ")])

@@ -1,4 +1,4 @@
-"""The abuse grammar, and learning its lexicon. The insults and threats are made up for the tests."""
+"""The abuse grammar, and learning its lexicon. The insults and threats are made up for tests."""
 
 import random
 from itertools import pairwise

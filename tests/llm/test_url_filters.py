@@ -56,5 +56,6 @@ def test_the_longest_site_rule_outranks_mined_rules(spark):
         None: (None, "allow"),
     }
     rules = mine_url_rules(small_frame(spark, [(wordy, True)] * 50, EXAMPLES))
-    judged = filter_urls(small_frame(spark, [(url,) for url in expected], "url string"), rules, SITE_RULES)
+    pages = small_frame(spark, [(url,) for url in expected], "url string")
+    judged = filter_urls(pages, rules, SITE_RULES)
     assert {row.url: (row.rule, row.verdict) for row in judged.collect()} == expected
