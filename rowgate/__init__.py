@@ -7,7 +7,8 @@ from rowgate.operators.validation import accepted, annotate, rejected, split
 from rowgate.plans.runner import JobReport, JobStopped, run_job
 from rowgate.session import build_session
 from rowgate.sources.brokers import FolderBroker, KafkaBroker, publish_rows
-from rowgate.sources.json_folders import ReadOptions, copy_lines, read_json_lines, write_json_lines
+from rowgate.sources.json_folders import ReadOptions, read_json_lines, write_json_lines
+from rowgate.sources.line_folders import copy_lines
 
 __all__ = [
     "AddedField",

@@ -15,3 +15,7 @@ class UnreadableSource(SpecError):
 
 class OverlappingPaths(SpecError):
     """A write would replace files that the same step still has to read."""
+
+
+class UnwritablePath(SpecError):
+    """A sink names a folder that cannot exist under the storage root."""

@@ -1,11 +1,12 @@
 """Finding the field that a rule names in a schema that senders control."""
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from rowgate.errors import FieldError
 
@@ -25,23 +26,32 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def find_field(schema: StructType, path: str) -> Field:
-    """Resolve a dotted `path`, ignoring case. A part in backticks may itself hold dots.
-
-    Where keys differ only in case, the exact spelling wins, then the one closest to lower case.
-    """
+def path_parts(path: str) -> list[str]:
+    """Split a dotted `path` into its keys. A part in backticks may itself hold dots."""
     if not _PATH.fullmatch(path):
         raise FieldError(f"'{path}' is not a field path")
+    parts = re.findall(_PATH_PART, path)
+    return [part[1:-1].replace("``", "`") if part.startswith("`") else part for part in parts]
+
+
+def best_spelling(name: str, keys: Iterable[str]) -> str | None:
+    """Find `name` in any case. The exact spelling wins, then the one closest to lower case."""
+    spellings = [key for key in keys if key.lower() == name.lower()]
+    return name if name in spellings else max(spellings, default=None)
+
+
+def find_field(schema: StructType, path: str) -> Field:
+    """Resolve a dotted `path`, ignoring case. Keys inside a VARIANT are matched exactly."""
     column, data_type = None, schema
-    for part in re.findall(_PATH_PART, path):
-        name = part[1:-1].replace("``", "`") if part.startswith("`") else part
+    for part in path_parts(path):
+        if isinstance(data_type, VariantType):
+            column = column.try_cast("map<string,variant>")[part]
+            continue
         in_list = isinstance(data_type, ArrayType)
         parent = data_type.elementType if in_list else data_type
-        names = parent.names if isinstance(parent, StructType) else []
-        spellings = [known for known in names if known.lower() == name.lower()]
-        if not spellings:
+        name = best_spelling(part, parent.names if isinstance(parent, StructType) else [])
+        if name is None:
             raise FieldError(f"The input has no field '{path}'")
-        name = name if name in spellings else max(spellings)
         if in_list:
             column, data_type = column.getField(name), ArrayType(parent[name].dataType)
         else:

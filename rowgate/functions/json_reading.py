@@ -24,6 +24,10 @@ STRICT_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
     "timeZone": "UTC",
 }
+# A pattern for what lies between the quotes of a string.
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_TOKEN = rf'(?:"{STRING_BODY}"|[^"\[\]{{}},]++)++|.'
+_SCAN_STATE = "struct<depth:int,end:int,cuts:array<int>>"
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -71,11 +75,6 @@ def is_well_formed(column: str) -> Column:
     return F.forall(record_texts(column), is_object)
 
 
-def cannot_close_early(text: Column) -> Column:
-    """Whether `text` opens an object and has no closing brace before its last character."""
-    return text.startswith("{") & ~_without_last_byte(text).contains("}")
-
-
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value, of any kind."""
     values = _values(F.concat(F.lit("["), text, F.lit(f',"{SEAL}"]')))
@@ -94,6 +93,28 @@ def sealed(text: Column) -> Column:
     return append_members(text, F.lit(f'"{SEAL}":true}}'))
 
 
+def top_level_parts(text: Column) -> Column:
+    """The exact texts of the members or elements of a well-formed object or array."""
+
+    def advance(state: Column, token: Column) -> Column:
+        depth, end = state["depth"], state["end"] + F.octet_length(token)
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_cut = (F.greatest(depth, depth + step) == 1) & ((step != 0) | (token == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct((depth + step).alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        cuts, content = state["cuts"], text.cast("binary")
+        return F.transform(
+            F.slice(cuts, 2, F.size(cuts)),
+            lambda end, before: F.substr(content, cuts[before] + 1, end - cuts[before] - 1),
+        )
+
+    start = F.struct(F.lit(0), F.lit(0), F.array()).cast(_SCAN_STATE)
+    parts = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, advance, between_cuts)
+    return F.array_remove(F.transform(parts.cast("array<string>"), _trimmed), "")
+
+
 def _attempt(text: Column, fields: StructType) -> Column:
     schema = [*fields, StructField(SEAL, BooleanType()), StructField(FAULT, StringType())]
     return F.from_json(sealed(text), StructType(schema), STRICT_OPTIONS)
@@ -104,11 +125,8 @@ def _objects_in_array(text: Column) -> Column:
     objects = F.from_json(text, "array<struct<>>", STRICT_OPTIONS)
     comma = F.when(text.contains("{"), ",").otherwise("")
     values = _values(F.concat(_without_last_byte(text), comma, F.lit(f'"{SEAL}"]')))
-
-    def before_seal(found: Column) -> Column:
-        return F.when(F.array_contains(found, SEAL), F.array_remove(found, SEAL))
-
-    return F.when(F.forall(objects, F.isnotnull), _evaluate_once(values, before_seal))
+    is_whole = F.forall(objects, F.isnotnull) & F.array_contains(values, SEAL)
+    return F.when(is_whole, top_level_parts(text))
 
 
 def _values(text: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rowgate.functions.conditions import any_of
 from rowgate.functions.json_reading import STRICT_OPTIONS, append_members
 
 # For reading what `row_as_json` wrote, which spells NaN and the infinities as strings.
@@ -18,14 +20,13 @@ def row_as_json(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*(columns or ["*"])), options)
 
 
-def extended_object(text: str, *columns: str) -> Column:
-    """The JSON object in column `text`, unchanged, with `columns` as further members.
-
-    At least one of `columns` must not be null.
-    """
-    return append_members(F.col(text), F.substr(row_as_json(*columns), F.lit(2)))
+def extended_object(text: str, *columns: Column | str) -> Column:
+    """The JSON object in column `text`, unchanged, with `columns` as further members."""
+    members = F.substr(row_as_json(*columns), F.lit(2))
+    any_value = any_of([F.isnotnull(column) for column in columns])
+    return F.when(any_value, append_members(F.col(text), members)).otherwise(F.col(text))
 
 
-def decoded(text: str, columns: str) -> Column:
+def decoded(text: str, columns: StructType | str) -> Column:
     """A struct of the DDL `columns` from the JSON that was encoded into column `text`."""
     return F.from_json(text, columns, READ_BACK_OPTIONS)

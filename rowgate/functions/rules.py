@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from rowgate.errors import FieldError, SpecError
 from rowgate.functions.conditions import any_of, values_where
-from rowgate.functions.fields import find_field
+from rowgate.functions.fields import Field, find_field
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,11 @@ class Rule:
 
     def fails(self, schema: StructType) -> Column:
         """True on rows that break the rule and false on all others, never null."""
-        value, data_type = find_field(schema, self.field)
+        return self.fails_on(find_field(schema, self.field))
+
+    def fails_on(self, field: Field) -> Column:
+        """`fails`, for a field that has been found already."""
+        value, data_type = field
         if self.name == NOT_NULL:
             if isinstance(data_type, VariantType):
                 return value.isNull() | F.is_variant_null(value)
@@ -91,4 +95,9 @@ def fails_any(schema: StructType, rules: Sequence[Rule]) -> Column:
 
 def failures(schema: StructType, rules: Sequence[Rule]) -> Column:
     """The `(field, error)` pair of every broken rule, in rule order; empty if none is broken."""
-    return values_where((rule.fails(schema), rule.failure()) for rule in rules).cast(FAILURES_TYPE)
+    return failure_list([(rule, rule.fails(schema)) for rule in rules])
+
+
+def failure_list(checks: Sequence[tuple[Rule, Column]]) -> Column:
+    """`failures`, for rules that each come with the condition under which they fail."""
+    return values_where((fails, rule.failure()) for rule, fails in checks).cast(FAILURES_TYPE)

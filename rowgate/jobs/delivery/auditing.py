@@ -42,9 +42,16 @@ def reconcile(events: DataFrame, messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def republish_missing(events: DataFrame, messages: DataFrame, broker: Broker, topic: str) -> None:
-    """Publish, once and stamped, each accepted event that no message of `topic` names."""
-    published = _naming_an_event(messages.where(F.col("topic") == topic)).select("event_id")
+def republish_missing(
+    events: DataFrame, messages: DataFrame, broker: Broker, topic: str
+) -> DataFrame:
+    """Publish, once and stamped, each accepted event that `topic` lacks, and return those sent.
+
+    Both the dump `messages` and what the broker now holds count, so a second run sends nothing.
+    """
+    dumped = messages.where(F.col("topic") == topic).select("value")
+    held = dumped.union(broker.read(events.sparkSession, [topic]).select("value"))
+    published = record_fields(with_object(held, "value", "event_id bigint")).dropna()
     wanted = accepted(events, INTAKE_RULES)
     # Only ids are compared. Whole rows are fetched afterwards, for the few that are missing.
     missing = store(
@@ -56,7 +63,9 @@ def republish_missing(events: DataFrame, messages: DataFrame, broker: Broker, to
     )
     candidates = wanted if missing.fits_broadcast else thin_copies(wanted, ["event_id"])
     lost = candidates.join(broadcast_if_small(missing), "event_id", "left_semi")
-    publish_rows(stamp(lost.distinct()), broker, [topic])
+    sent = materialize(lost.distinct(), "republished")
+    publish_rows(stamp(sent), broker, [topic])
+    return sent
 
 
 def audit_runs(messages: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ from rowgate.person_feed import INTAKE_RULES, PERSON_TOPIC
 from rowgate.plans.runner import JobReport, run_job
 from rowgate.plans.spec import JSON, KAFKA, AddFields, Flow, Sink, Validate
 from rowgate.plans.storage import Storage
-from rowgate.session import cached
 from rowgate.sources.brokers import Broker, publish_rows, to_messages
-from rowgate.sources.json_folders import write_lines
+from rowgate.sources.line_folders import write_lines
 from rowgate.workspace import materialize
 
 WATCHED_FIELDS = ("op", "name", "age", "office")
@@ -80,8 +79,11 @@ def publish_changes(
 def publish_within_limit(
     rows: DataFrame, broker: Broker, topic: str, max_bytes: int, overflow_folder: str
 ) -> None:
-    """Publish messages of up to `max_bytes`, and write the longer ones whole to a folder."""
+    """Publish messages of up to `max_bytes`, and write the longer ones whole to a folder.
+
+    `rows` is read twice and not cached, so it must be deterministic.
+    """
     fits = F.octet_length("value") <= max_bytes
-    with cached(to_messages(rows, [topic])) as messages:
-        write_lines(messages.where(~fits).select("value"), overflow_folder)
-        broker.publish(messages.where(fits))
+    messages = to_messages(rows, [topic])
+    write_lines(messages.where(~fits).select("value"), overflow_folder)
+    broker.publish(messages.where(fits))

@@ -18,7 +18,7 @@ from rowgate.person_feed import CLOSING_RUN, INTAKE_RULES, PERSON_TOPIC
 from rowgate.plans.storage import Storage
 from rowgate.session import small_frame
 from rowgate.sources.brokers import KafkaBroker, read_published
-from rowgate.sources.json_folders import read_lines
+from rowgate.sources.line_folders import read_lines
 from rowgate.sources.tables import read_events, read_table
 
 KAFKA_DEFAULT_MESSAGE_LIMIT = 1024 * 1024
@@ -100,9 +100,8 @@ def republish_missing_events(
     """Publish the accepted events that never reached the person topic, without a full rerun."""
     broker = Storage.at(spark, root).broker()
     messages = read_table(spark, data_dir, "topic_messages")
-    republish_missing(read_events(spark, data_dir), messages, broker, PERSON_TOPIC)
-    columns = "event_id bigint, sender string, name string, age int, office string"
-    return read_published(spark, broker, [PERSON_TOPIC], columns).drop("topic")
+    sent = republish_missing(read_events(spark, data_dir), messages, broker, PERSON_TOPIC)
+    return sent.select("event_id", "sender", "name", "age", "office")
 
 
 def publish_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,28 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.operators.ordering import KeyedOrder, last_known
-from rowgate.person_feed import OFFICE_RULE, is_rejected
+from rowgate.operators.skew import lookup
+from rowgate.person_feed import OFFICE_RULE, OLDEST, YOUNGEST, is_rejected
 
 
-def carry_forward(events: DataFrame) -> DataFrame:
-    """Fill each discard's failing fields from the person's last accepted event received before it.
+def carry_forward(events: DataFrame, offices: DataFrame) -> DataFrame:
+    """Fill each failing field of a discard with the person's last usable value received before it.
 
-    That event is named as `source_event_id`. Discards without one are left out.
+    A value is usable if it comes from an accepted event and is a plausible age, or an office of the
+    directory. `age_event_id` and `office_event_id` name where a filled value came from. Discards
+    that cannot be mended in full are left out.
     """
     timeline = events.where(F.col("person_id").isNotNull()).select(
         "person_id", "received_at", "event_id", "age", "office", is_rejected(events)
     )
-    if_accepted = F.when(~F.col("rejected"), F.struct("event_id", "age", "office"))
-    empty_office = OFFICE_RULE.fails(timeline.schema)
-    return (
-        KeyedOrder(timeline, "person_id", ["received_at", "event_id"])
-        .annotate(timeline.distinct(), source=last_known(if_accepted))
-        .where(F.col("rejected") & F.col("source").isNotNull())
-        .select(
-            "event_id",
-            "person_id",
-            F.col("source.event_id").alias("source_event_id"),
-            F.coalesce("age", "source.age").alias("age"),
-            F.when(empty_office, F.col("source.office")).otherwise(F.col("office")).alias("office"),
-        )
-    )
+    directory = offices.select("office", F.lit(True).alias("listed"))
+    checked = lookup(timeline, directory, ["office"], spread_by=["event_id"]).distinct()
+    usable = {"age": F.col("age").between(YOUNGEST, OLDEST), "office": F.col("listed")}
+    failing = {"age": F.col("age").isNull(), "office": OFFICE_RULE.fails(timeline.schema)}
+    last_usable = {
+        f"last_{name}": last_known(F.when(~F.col("rejected") & test, F.struct("event_id", name)))
+        for name, test in usable.items()
+    }
+    in_order = KeyedOrder(timeline, "person_id", ["received_at", "event_id"])
+    discards = in_order.annotate(checked, **last_usable).where("rejected")
+    for name, fails in failing.items():
+        source = F.col(f"last_{name}")
+        mended = {
+            name: F.when(fails, source[name]).otherwise(F.col(name)),
+            f"{name}_event_id": F.when(fails, source["event_id"]),
+        }
+        discards = discards.where(~fails | source.isNotNull()).withColumns(mended)
+    sources = ("age_event_id", "office_event_id")
+    return discards.select("event_id", "person_id", "age", "office", *sources)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowgate.functions.rules import FAILURES, not_null
 from rowgate.jobs.discards.corrections import backlog, replay
 from rowgate.jobs.discards.mending import carry_forward
+from rowgate.jobs.discards.salvage import salvage
 from rowgate.jobs.discards.storing import revalidate, write_discards
 from rowgate.jobs.discards.triage import frequent_values, review_sample
 from rowgate.operators.stacking import stack
@@ -69,9 +70,16 @@ def replay_corrections(spark: SparkSession, data_dir: str, root: str | None = No
     return outcomes.select("event_id", "age", "office", "outcome", FAILURES)
 
 
+def salvage_malformed_lines(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Recover the intact records of cut-off and run-together lines, and publish those that pass."""
+    return salvage(read_table(spark, data_dir, "person_lines"), Storage.at(spark, root).broker())
+
+
 def mend_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose, for each discard, the age or office of the person's last accepted event."""
-    return carry_forward(read_events(spark, data_dir))
+    """Propose, for each discard, the last usable age or office that the person had."""
+    return carry_forward(read_events(spark, data_dir), read_table(spark, data_dir, "offices"))
 
 
 def discard_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

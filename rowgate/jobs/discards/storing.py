@@ -12,7 +12,6 @@ from rowgate.person_feed import FAILURES_COLUMN
 from rowgate.plans.runner import JobReport, run_job
 from rowgate.plans.spec import JSON, AddFields, Flow, Sink, Validate
 from rowgate.plans.storage import Storage
-from rowgate.session import cached
 
 
 def write_discards(
@@ -53,5 +52,5 @@ def revalidate(
             Sink("checked_ko", JSON, (rejected_path,)),
         ),
     )
-    with cached(storage.read_back(path, f"{schema.toDDL()}, {FAILURES_COLUMN}")) as discards:
-        return run_job(storage.spark, [flow], storage, datasets={"discards": discards})
+    discards = storage.read_back(path, f"{schema.toDDL()}, {FAILURES_COLUMN}")
+    return run_job(storage.spark, [flow], storage, datasets={"discards": discards})

@@ -47,26 +47,29 @@ def find_resent(lines: DataFrame) -> DataFrame:
 
 
 def measure_overlap(lines: DataFrame) -> DataFrame:
-    """Count each file's different lines, blank ones aside, and those that landed earlier elsewhere.
+    """Count each file's lines, its blank ones, and the others that landed earlier in another file.
 
-    Every line is credited to the first file that had it, so files are never compared in pairs.
+    `overlap` is their share of the lines that are not blank. Every line is credited to the first
+    file that had it, so files are never compared in pairs.
     """
     hashes = _line_hashes()
     sightings = materialize(
-        lines.where(~consists_of("line", " \t"))
-        .withColumns(hashes)
-        .groupBy("file_id", *hashes)
-        .agg(F.min("landed_at").alias("landed_at")),
+        lines.withColumns(hashes | {"blank": consists_of("line", " \t")})
+        .groupBy("file_id", "blank", *hashes)
+        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("lines")),
         "sightings",
     )
-    first_files = sightings.groupBy(*hashes).agg(_earliest_file().alias("file_id"))
-    seen_before = F.col("distinct_lines") - F.coalesce("count", F.lit(0))
+    first = F.min(F.struct("landed_at", "file_id", "lines")).alias("first")
+    firsts = sightings.where(~F.col("blank")).groupBy(*hashes).agg(first).select("first.*")
+    blank_lines = F.sum(F.when(F.col("blank"), F.col("lines")).otherwise(0)).alias("blank_lines")
+    filled = F.col("lines") - F.col("blank_lines")
     return (
         sightings.groupBy("file_id")
-        .agg(F.count("*").alias("distinct_lines"))
-        .join(first_files.groupBy("file_id").count(), "file_id", "left")
-        .select("file_id", "distinct_lines", seen_before.alias("seen_before"))
-        .withColumn("overlap", F.col("seen_before") / F.col("distinct_lines"))
+        .agg(F.sum("lines").alias("lines"), blank_lines)
+        .join(firsts.groupBy("file_id").agg(F.sum("lines").alias("new")), "file_id", "left")
+        .withColumn("seen_before", filled - F.coalesce("new", F.lit(0)))
+        .withColumn("overlap", F.col("seen_before") / F.greatest(filled, F.lit(1)))
+        .drop("new")
     )
 
 

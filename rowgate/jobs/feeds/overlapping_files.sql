@@ -1,9 +1,9 @@
-SELECT file_id, count(DISTINCT line) AS distinct_lines,
-    count(DISTINCT line) FILTER (file_id <> first_file) AS seen_before,
-    seen_before / distinct_lines AS overlap
+SELECT file_id, count(*) AS lines, count(*) FILTER (blank) AS blank_lines,
+    count(*) FILTER (file_id <> first_file AND NOT blank) AS seen_before,
+    seen_before / greatest(lines - blank_lines, 1) AS overlap
 FROM (
-    SELECT *, first_value(file_id) OVER (PARTITION BY line ORDER BY landed_at, file_id) AS first_file
+    SELECT *, regexp_full_match(line, '[ \t]*') AS blank,
+        first_value(file_id) OVER (PARTITION BY line ORDER BY landed_at, file_id) AS first_file
     FROM person_lines
-    WHERE NOT regexp_full_match(line, '[ \t]*')
 )
 GROUP BY file_id

@@ -7,7 +7,6 @@ from rowgate.jobs.feeds.lines import audit_files, estimate_bad_share, malformed_
 from rowgate.jobs.feeds.schemas import describe_feeds, key_usage
 from rowgate.operators.stacking import stack
 from rowgate.plans.storage import Storage
-from rowgate.sources.inference import inference_session
 from rowgate.sources.tables import read_table
 
 FEED_TABLES = {"person": "person_lines", "office": "office_lines"}
@@ -15,7 +14,7 @@ FEED_TABLES = {"person": "person_lines", "office": "office_lines"}
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of each feed with the types that inference gives them."""
-    return describe_feeds(spark, _feeds(inference_session(spark), data_dir))
+    return describe_feeds(_feeds(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

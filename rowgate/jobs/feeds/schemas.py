@@ -2,17 +2,15 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from rowgate.functions.json_reading import SEAL, record_texts, sealed
 from rowgate.operators.parsing import allow_repeated_keys
 from rowgate.operators.skew import lookup
-from rowgate.session import run_together, small_frame
-from rowgate.sources.inference import infer_shape
+from rowgate.operators.stacking import stack
+from rowgate.sources.inference import explode_members, field_kinds, type_name_of
 from rowgate.workspace import materialize
 
 _JSON_TYPES = {
@@ -24,15 +22,23 @@ _JSON_TYPES = {
 }
 
 
-def describe_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """List each feed's fields and types. The feeds must be read in an `inference_session`."""
-    shapes = run_together(spark, *(partial(infer_shape, lines, "line") for lines in feeds.values()))
-    rows = [
-        (feed, path, "bigint" if isinstance(data_type, LongType) else data_type.typeName())
-        for feed, shape in zip(feeds, shapes, strict=True)
-        for path, data_type in shape.field_types()
-    ]
-    return small_frame(spark, rows, "feed string, field_path string, data_type string")
+def describe_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """List each feed's fields and types. Only fields that hold nothing but objects are entered."""
+    lines = stack("feed", {name: feed.select("line") for name, feed in feeds.items()})
+    fields = materialize(field_kinds(explode_members(lines, "line"), "feed"), "fields")
+    path, depth = F.col("path"), F.col("depth")
+    fields = fields.withColumn("field", F.xxhash64(path))
+    closed = fields.where(type_name_of(F.col("kinds")) != "struct")
+    closed = closed.select("feed", F.col("field").alias("ancestor"))
+    levels = fields.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(path) - 1)))
+    ancestor = F.xxhash64(F.slice(path, 1, depth)).alias("ancestor")
+    ancestors = levels.select("feed", "field", ancestor)
+    hidden = lookup(ancestors, closed, ["feed", "ancestor"], ["field"], "left_semi")
+    return (
+        fields.join(hidden, ["feed", "field"], "left_anti")
+        .groupBy("feed", F.array_join(path, ".").alias("field_path"))
+        .agg(type_name_of(F.bit_or("kinds")).alias("data_type"))
+    )
 
 
 def key_usage(lines: DataFrame, grace: timedelta = timedelta(days=7)) -> DataFrame:

@@ -18,7 +18,7 @@ from rowgate.person_feed import (
 from rowgate.plans.storage import Storage
 from rowgate.session import run_together
 from rowgate.sources.brokers import Broker, addressed
-from rowgate.sources.json_folders import write_lines
+from rowgate.sources.line_folders import write_lines
 from rowgate.workspace import materialize, store
 
 TOLERATED_SHARE = Fraction(1, 4)

@@ -9,7 +9,7 @@ from rowgate.operators.skew import lookup
 from rowgate.operators.validation import split
 from rowgate.person_feed import CORE_FIELDS, FAILURES_COLUMN, INTAKE_RULES, person_records
 from rowgate.plans.storage import Storage
-from rowgate.session import cached, small_frame
+from rowgate.session import small_frame
 from rowgate.sources import filesystem
 from rowgate.workspace import store
 
@@ -40,10 +40,9 @@ class IncrementalIntake:
         # The range lets the scan skip the row groups of older files.
         in_range = F.col("file_id").between(new_files.metrics["low"], new_files.metrics["high"])
         new_lines = lookup(lines.where(in_range), new_files, ["file_id"], ["line_no"], "left_semi")
-        with cached(person_records(new_lines)) as records:
-            accepted, rejected = split(records, INTAKE_RULES)
-            self.write_part("accepted", run_no, accepted)
-            self.write_part("discards", run_no, rejected)
+        accepted, rejected = split(person_records(new_lines), INTAKE_RULES)
+        self.write_part("accepted", run_no, accepted)
+        self.write_part("discards", run_no, rejected)
         self.write_part("handled_files", run_no, new_files.frame)
         filesystem.write_marker(self.storage.spark, self._part("handled_files", run_no), _FINISHED)
         return new_files.rows

@@ -4,9 +4,10 @@ Each writes under `root`, by default a new folder in working space, and returns
 Unless the session names a Kafka cluster, a folder there stands in for the broker.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.functions.conditions import any_of
 from rowgate.functions.fields import find_field, text_of
 from rowgate.functions.json_reading import MALFORMED_LINE
 from rowgate.functions.rules import FAILURES
@@ -19,6 +20,7 @@ from rowgate.operators.stacking import stack
 from rowgate.person_feed import (
     CLOSING_RUN,
     CORE_FIELDS,
+    CORE_KEYS,
     FAILURES_COLUMN,
     INTAKE_RULES,
     PERSON_TOPIC,
@@ -37,7 +39,10 @@ PERSON_DISCARDS = "/data/output/discards/person"
 DISCARDS_HAND_OFF = "/hand-off/discards/person"
 
 # One sender that wrote a nested field as text would otherwise turn it into text for everyone.
-_PERSON_SCAN = ReadOptions(types="address struct<city:string,zip:string>, tags array<string>")
+_PERSON_SCAN = ReadOptions(
+    keys=(*CORE_KEYS, "email", "ts"),
+    types="address struct<city:string,zip:string>, tags array<string>",
+)
 
 
 def person_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -75,7 +80,7 @@ def export_discards(spark: SparkSession, data_dir: str, root: str | None = None)
         "office",
         "email",
         "address.city",
-        F.col(MALFORMED_LINE).alias("malformed_line"),
+        _malformed_line(*CORE_KEYS, "email", "address"),
         FAILURES,
     )
 
@@ -110,7 +115,7 @@ def passthrough_flow(spark: SparkSession, data_dir: str, root: str | None = None
         "day",
         "desks",
         F.when(is_number, lat.try_cast("double")).alias("lat"),
-        F.col(MALFORMED_LINE).alias("malformed_line"),
+        _malformed_line("office", "day", "desks", "geo"),
     )
 
 
@@ -184,7 +189,8 @@ def scan_day_folders(spark: SparkSession, data_dir: str, root: str | None = None
     """Land the person feed by day and read all days, through a wildcard path, as one dataset."""
     storage = Storage.at(spark, root)
     land_by_day(storage, PERSON_INPUT, read_table(spark, data_dir, "person_lines"))
-    records = read_json_lines(spark, storage.locate(f"{PERSON_INPUT}/*"), _PERSON_SCAN)
+    every_day = storage.locate(f"{PERSON_INPUT}/*")
+    records = read_json_lines(spark, every_day, ReadOptions(keys=CORE_KEYS))
     return records.select(
         text_of(records.schema, "day").cast("date").alias("day"),
         *(text_of(records.schema, key).alias(key) for key in ("name", "age", "office")),
@@ -213,3 +219,9 @@ def incremental_intake(spark: SparkSession, data_dir: str, root: str | None = No
     job = IncrementalIntake(Storage.at(spark, root))
     job.run(max(job.finished_runs(), default=0) + 1, read_table(spark, data_dir, "person_lines"))
     return job.records().select("file_id", "line_no", "run_no", "outcome", "name", "age", "office")
+
+
+def _malformed_line(*fields: str) -> Column:
+    """A stored malformed line has no `fields`, which tells it from a record that uses its key."""
+    has_fields = any_of([F.isnotnull(field) for field in fields])
+    return F.when(~has_fields, F.col(MALFORMED_LINE)).alias("malformed_line")

@@ -12,6 +12,7 @@ from itertools import count, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.operators.ordering import KeyedOrder, running_sum
 from rowgate.operators.skew import lookup
 from rowgate.person_feed import DELETE, OLDEST, YOUNGEST, distinct_events
 from rowgate.session import COMPILABLE_METHODS, default_settings
@@ -65,24 +66,22 @@ TRAITS = {
 _VALUES = [(trait, value) for trait, values in TRAITS.items() for value in values]
 
 
-def rank_unusual(events: DataFrame, per_sender: int = 20) -> DataFrame:
-    """Return each sender's `per_sender` most unusual events with `rank`, `score` and `reasons`.
+def rank_unusual(events: DataFrame) -> DataFrame:
+    """Return every event once, with its `score`, its `reasons` and its `rank` within its sender.
 
-    The rank filter runs in each task before the shuffle, so a large sender never gathers.
+    Rank 1 is the most unusual, and ties go to the lowest id. A large sender is ranked in slices.
     """
     with default_settings(events.sparkSession, COMPILABLE_METHODS):
         described = materialize(distinct_events(events, "sender", _value_numbers()), "traits")
     model = store(_rarities(described), "rarities")
     score = sum(F.col("rarities")[F.col("values")[position]] for position in range(len(TRAITS)))
-    most_unusual_first = Window.partitionBy("sender").orderBy(F.desc("score"), "event_id")
-    top = (
-        lookup(described, model, ["sender"], spread_by=["event_id"])
-        .select(*described.columns, score.alias("score"))
-        .withColumn("rank", F.row_number().over(most_unusual_first))
-        .where(F.col("rank") <= per_sender)
+    scored = lookup(described, model, ["sender"], spread_by=["event_id"]).select(
+        "sender", "event_id", score.alias("score"), _reasons()
     )
-    explained = lookup(top, model, ["sender"], spread_by=["event_id"], like=described)
-    return explained.select("sender", "rank", "event_id", "score", _reasons())
+    scored = materialize(scored, "scores").withColumn("usualness", 0 - F.col("score"))
+    most_unusual_first = KeyedOrder(scored, "sender", ["usualness", "event_id"])
+    ranked = most_unusual_first.annotate(scored, rank=running_sum(F.lit(1)))
+    return ranked.select("sender", "rank", "event_id", "score", "reasons")
 
 
 def _value_numbers() -> Column:

@@ -22,5 +22,5 @@ def estimate_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each sender's most unusual accepted events, to find faults that no rule covers."""
+    """Rank all accepted events by how unusual they are, to find faults that no rule covers."""
     return rank_unusual(accepted(read_events(spark, data_dir), INTAKE_RULES))

@@ -32,10 +32,10 @@ class CurrentPersons:
     result therefore depends neither on the order of batches nor on events that are repeated.
     """
 
-    def __init__(self, storage: Storage, shards: int = 1) -> None:
+    def __init__(self, storage: Storage) -> None:
         self._storage = storage
-        folder, by_person = storage.locate("persons"), F.xxhash64("person_id")
-        self.table = MergedTable(storage.spark, folder, _COLUMNS, by_person, shards)
+        folder = storage.locate("persons")
+        self.table = MergedTable(storage.spark, folder, _COLUMNS, latest_per_person)
 
     def absorb(self, batch_no: int, events: DataFrame) -> None:
         """Validate a batch, write its discards, and merge its accepted events into the table."""
@@ -46,7 +46,7 @@ class CurrentPersons:
         run_together(
             self._storage.spark,
             lambda: self._storage.write(rejected, [f"discards/batch={batch_no}"]),
-            lambda: self.table.merge(batch_no, changes, latest_per_person),
+            lambda: self.table.merge(batch_no, changes),
         )
 
     def read(self) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rowgate.functions.rules import not_null
 from rowgate.functions.times import periods
 from rowgate.jobs.persons.accepted_table import backfill, rebuild
+from rowgate.jobs.persons.channels import reconcile_channels
 from rowgate.jobs.persons.current import CurrentPersons
+from rowgate.jobs.persons.erasure import STORES, Archive
 from rowgate.jobs.persons.history import office_periods
 from rowgate.jobs.persons.links import cluster_persons, trace_managers, trace_retries
 from rowgate.person_feed import CLOSING_RUN, INTAKE_RULES
 from rowgate.plans.storage import Storage
-from rowgate.sources.merged_table import shards_for
-from rowgate.sources.tables import read_events, table_bytes
+from rowgate.sources.tables import read_events, read_table
 
 BACKFILLED_WEEK = (date(2025, 3, 10), date(2025, 3, 16))
 BATCH_LIMITS = (datetime(2025, 3, 10), datetime(2025, 3, 20))
@@ -36,11 +37,14 @@ def backfill_days(spark: SparkSession, data_dir: str, root: str | None = None) -
 def upsert_current_persons(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge the events, in three batches by arrival, into a table of current persons."""
-    events = read_events(spark, data_dir)
-    shards = shards_for(table_bytes(spark, data_dir, "person_events"))
-    persons = CurrentPersons(Storage.at(spark, root), shards)
-    for batch_no, in_batch in enumerate(periods("received_at", BATCH_LIMITS), start=1):
+    """Merge the events, in three batches by arrival, into a table of current persons.
+
+    A later run under the same `root` goes on with the next batch numbers, and so takes in whatever
+    is new. Events that it merges again change nothing.
+    """
+    events, persons = read_events(spark, data_dir), CurrentPersons(Storage.at(spark, root))
+    next_no = (persons.table.last_batch() or 0) + 1
+    for batch_no, in_batch in enumerate(periods("received_at", BATCH_LIMITS), start=next_no):
         persons.absorb(batch_no, events.where(in_batch))
     return persons.read()
 
@@ -63,3 +67,18 @@ def manager_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the person ids that senders registered for the same human."""
     return cluster_persons(read_events(spark, data_dir))
+
+
+def reconcile_person_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the persons whom the raw files and the collector describe differently, or one lacks."""
+    lines = read_table(spark, data_dir, "person_lines")
+    return reconcile_channels(lines, read_events(spark, data_dir))
+
+
+def erase_departed_persons(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Archive four tables, erase the deleted persons from them, and account for every row."""
+    archive = Archive(Storage.at(spark, root))
+    archive.fill({name: read_table(spark, data_dir, name) for name in STORES})
+    return archive.erase_leavers()

@@ -87,14 +87,18 @@ def estimate_delays(events: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     timed = events.where(F.col("event_time").isNotNull())
     delay = micros_between(F.col("event_time"), F.col("received_at")).alias("delay")
     sketch = F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("sketch")
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch")
     estimates = (
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile)).alias(name)
         for name, quantile in quantiles.items()
     )
     return (
         distinct_events(timed, "sender", delay)
-        .groupBy("sender")
+        .select("*", merge_group())
+        .groupBy("sender", "merge_group")
         .agg(F.count("*").alias("events"), sketch)
+        .groupBy("sender")
+        .agg(F.sum("events").alias("events"), merged)
         .select("sender", "events", *estimates)
     )
 

@@ -15,7 +15,6 @@ from rowgate.functions.conditions import any_of, values_where
 from rowgate.functions.rules import FAILURES, FAILURES_TYPE, Rule, rules_of_entry
 from rowgate.person_feed import distinct_events
 from rowgate.session import small_frame
-from rowgate.sources.tables import configuration_rows
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +45,7 @@ class RuleBook:
 
 def load_rule_book(field_rules: DataFrame, schema: StructType) -> RuleBook:
     """Read all rule sets. One that names a missing or unfit field is refused as a whole."""
-    entries = configuration_rows(field_rules.select("rule_set", "entry_no", "field", "validations"))
+    entries = field_rules.select("rule_set", "entry_no", "field", "validations").collect()
     sets, refused = defaultdict(list), {}
     for rule_set, entry_no, field, names in sorted(entries, key=lambda entry: entry[:2]):
         for rule in rules_of_entry(field, names):

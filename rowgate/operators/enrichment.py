@@ -1,5 +1,6 @@
 """Adding fields whose values come from the run, not from the record."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -42,6 +43,9 @@ def add_fields(
     run_time = run_time or datetime.now(UTC)
     last_of_each_name = {field.name.lower(): field for field in fields}.values()
     values = {field.name: FUNCTIONS[field.function](run_time) for field in last_of_each_name}
+    # A name that the rows have in several spellings would otherwise come out once for each.
+    spellings = Counter(column.lower() for column in rows.columns)
+    rows = rows.drop(*(name for name in values if spellings[name.lower()] > 1))
     return rows.withColumns(values) if values else rows
 
 

@@ -73,16 +73,18 @@ class Flow:
     sinks: tuple[Sink, ...] = ()
 
 
-def load_flows(text: str, strict: bool = False) -> list[Flow]:
+def load_flows(text: str, strict: bool = False, read_options: bool = True) -> list[Flow]:
     """Read a spec from JSON text, or raise `SpecError` with the place of its first fault.
 
-    Unknown keys are ignored. So are unknown rule names, unless `strict`.
+    Unknown keys are ignored. So are unknown rule names, unless `strict`. Without `read_options`, a
+    source's `read` is an unknown key like any other.
     """
     try:
         document = json.loads(text, parse_constant=_refuse_constant)
     except (ValueError, RecursionError) as error:
         raise SpecError(f"The spec is not JSON: {error}") from error
-    return [_flow(node, strict) for node in _Node(document, "spec").objects("dataflows")]
+    flows = _Node(document, "spec").objects("dataflows")
+    return [_flow(node, strict, read_options) for node in flows]
 
 
 def bundled_spec(package: str, name: str) -> str:
@@ -102,8 +104,8 @@ class _Node:
             raise SpecError(f"{place} must be an object")
         self._members, self._place = value, place
 
-    def has(self, key: str) -> bool:
-        return self._members.get(key) is not None
+    def has(self, key: str, kind: type = object) -> bool:
+        return self._members.get(key) is not None and isinstance(self._members[key], kind)
 
     def text(self, key: str, *allowed: str) -> str:
         value = self._get(key, str, "a string")
@@ -131,18 +133,19 @@ class _Node:
         return value
 
 
-def _flow(node: _Node, strict: bool) -> Flow:
+def _flow(node: _Node, strict: bool, read_options: bool) -> Flow:
     steps = node.objects("transformations") if node.has("transformations") else ()
     return Flow(
         name=node.text("name"),
-        sources=tuple(map(_source, node.objects("sources"))),
+        sources=tuple(_source(source, read_options) for source in node.objects("sources")),
         steps=tuple(_step(step, strict) for step in steps),
         sinks=tuple(map(_sink, node.objects("sinks"))),
     )
 
 
-def _source(node: _Node) -> Source:
-    options = _read_options(node.child("read")) if node.has("read") else ReadOptions()
+def _source(node: _Node, read_options: bool) -> Source:
+    has_options = read_options and node.has("read", dict)
+    options = _read_options(node.child("read")) if has_options else ReadOptions()
     return Source(node.text("name"), node.text("path"), node.text("format", JSON, KAFKA), options)
 
 
@@ -151,7 +154,6 @@ def _read_options(node: _Node) -> ReadOptions:
         schema=node.text("schema") if node.has("schema") else None,
         types=node.text("types") if node.has("types") else None,
         expected_fields=node.texts("expectedFields") if node.has("expectedFields") else (),
-        keep_mixed=node.has("mixedTypes") and node.text("mixedTypes", "TEXT", "KEEP") == "KEEP",
         lenient=node.has("parser") and node.text("parser", "STRICT", "LENIENT") == "LENIENT",
     )
 

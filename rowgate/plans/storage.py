@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from fnmatch import fnmatchcase
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowgate.errors import OverlappingPaths, SpecError
-from rowgate.functions.json_writing import READ_BACK_OPTIONS
+from rowgate.errors import OverlappingPaths, SpecError, UnwritablePath
+from rowgate.functions.json_writing import decoded, row_as_json
 from rowgate.plans.spec import Source
 from rowgate.session import cached, fits_cache
 from rowgate.sources import filesystem
 from rowgate.sources.brokers import Broker, FolderBroker, configured_broker
-from rowgate.sources.json_folders import read_json_lines, require_lines, write_json_copies
+from rowgate.sources.inference import explode_members
+from rowgate.sources.json_folders import read_json_lines
+from rowgate.sources.line_folders import LINE, listing, read_lines, require_lines, write_copies
 from rowgate.workspace import scratch_folder
 
 
@@ -61,33 +65,55 @@ class Storage:
         require_lines(self.spark, self.locate(source.path))
 
     def open(self, source: Source, reused: bool) -> AbstractContextManager[DataFrame]:
-        """Provide a source's records.
+        """Provide a source's records: as typed rows if its options ask for them, or else whole.
 
         If they are `reused`, they are parsed once and cached for the block. A source too large for
         the executors' own disks is parsed again for each use instead.
         """
         spark, location = self.spark, self.locate(source.path)
-        records = read_json_lines(spark, location, source.options)
+        if source.options.asks_for_columns:
+            records = read_json_lines(spark, location, source.options)
+        else:
+            records = explode_members(read_lines(spark, location, LINE), LINE)
+            if not source.options.expected_fields:
+                require_lines(spark, location)
         if reused and fits_cache(spark, filesystem.size_bytes(spark, location)):
             return cached(records)
         return nullcontext(records)
 
     def write(self, rows: DataFrame, paths: Sequence[str]) -> None:
         """Replace each of `paths` with `rows` as JSON Lines."""
-        write_json_copies(rows, [self.locate(path) for path in paths])
+        self.write_encoded(rows.select(row_as_json()), paths)
+
+    def write_encoded(self, lines: DataFrame, paths: Sequence[str]) -> None:
+        """Replace each of `paths` with `lines`. One that cannot be a folder is `UnwritablePath`."""
+        try:
+            write_copies(lines, [self.locate(path) for path in paths])
+        except (Py4JJavaError, PySparkException):
+            self._require_possible(paths)
+            raise
 
     def read_back(self, path: str, schema: StructType | str) -> DataFrame:
-        """Read what `write` stored. It is well-formed, so Spark's plain JSON reader will do."""
-        reader = self.spark.read.schema(schema).options(**READ_BACK_OPTIONS)
-        return reader.json(filesystem.without_globbing(self.locate(path)))
+        """Decode what `write` stored, just as the messages of a topic are decoded."""
+        lines = self.spark.read.text(filesystem.without_globbing(self.locate(path)))
+        return lines.select(decoded("value", schema).alias("record")).select("record.*")
 
     def broker(self, max_message_bytes: int | None = None) -> Broker:
         """Return the session's Kafka cluster, or else a stand-in with its files under this root."""
         return configured_broker(self.spark, FolderBroker(self.locate("broker"), max_message_bytes))
 
+    def _require_possible(self, paths: Sequence[str]) -> None:
+        # If the root itself cannot be made, the storage is at fault and not the path.
+        filesystem.create_folder(self.spark, self.root)
+        for path in paths:
+            try:
+                filesystem.create_folder(self.spark, self.locate(path))
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                raise UnwritablePath(f"No folder can be made at '{path}'") from error
+
 
 class SharedInput(AbstractContextManager):
-    """Landed input that many jobs read at once. Each folder is inferred and parsed only once."""
+    """Landed input that many jobs read at once. Each folder is parsed only once."""
 
     def __init__(self, storage: Storage) -> None:
         self.storage = storage
@@ -126,9 +152,9 @@ class Sandbox(Storage):
             return super().open(source, reused)
         return nullcontext(self._shared.records(source))
 
-    def write(self, rows: DataFrame, paths: Sequence[str]) -> None:
+    def write_encoded(self, lines: DataFrame, paths: Sequence[str]) -> None:
         """Write under the private root."""
-        super().write(rows, paths)
+        super().write_encoded(lines, paths)
         self._written.extend(paths)
 
     def _is_private(self, source: Source) -> bool:
@@ -136,4 +162,5 @@ class Sandbox(Storage):
         covering = (path for path in self._written if len(segments(path)) <= depth)
         if any(may_overlap(source.path, path) for path in covering):
             return True
-        return not filesystem.exists(self.spark, self._shared.storage.locate(source.path))
+        with listing(source.path):
+            return not filesystem.exists(self.spark, self._shared.storage.locate(source.path))

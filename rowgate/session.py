@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
-from functools import lru_cache
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # The JVM never compiles a larger method, and a long list of conditions would generate one.
@@ -29,6 +28,8 @@ DEFAULT_SETTINGS = COMPILABLE_METHODS | {
 MAX_CONCURRENT_ACTIONS = 8
 CACHE_LIMIT_SETTING = "spark.rowgate.cacheBytesPerCore"
 DEFAULT_CACHE_BYTES_PER_CORE = 2 * 1024**3
+BATCH_BYTES_SETTING = "spark.rowgate.streamBatchBytes"
+_BATCH_BYTES_PER_TASK = 128 * 1024**2
 
 
 def build_session(
@@ -41,22 +42,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def derived_session(spark: SparkSession, key: str, value: str) -> SparkSession:
-    """Return a session like `spark` but for one setting, which users of `spark` never see."""
-    derived = _sibling_session(spark, key, value)
-    for setting in (spark.conf.getAll | {key: value}).items() - derived.conf.getAll.items():
-        # Settings of the whole application are refused, and hold for every session anyway.
-        with suppress(AnalysisException):
-            derived.conf.set(*setting)
-    return derived
-
-
-@lru_cache(maxsize=16)
-def _sibling_session(spark: SparkSession, *purpose: str) -> SparkSession:
-    """Sessions are reused, because each new one compiles its generated code afresh."""
-    return spark.newSession()
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""
@@ -81,6 +66,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that works off any backlog of files in batches that fill the cluster once."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Return how much input one batch of a stream may take."""
+    return int_setting(spark, BATCH_BYTES_SETTING, parallelism(spark) * _BATCH_BYTES_PER_TASK)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """Turn a short report into a DataFrame through Arrow, which starts no Python workers."""
     schema = StructType.fromDDL(columns)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rowgate.functions.json_writing import decoded, row_as_json
+from rowgate.session import batch_bytes, file_stream
 from rowgate.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 KAFKA_SERVERS_SETTING = "spark.rowgate.kafkaServers"
 MESSAGE_COLUMNS = "topic string, value string, headers array<struct<key:string,value:binary>>"
+_TYPICAL_MESSAGE_BYTES = 512
 
 
 class Broker(Protocol):
@@ -55,8 +57,9 @@ class KafkaBroker:
         return self._load(spark.read, topics).select("topic", "value", "headers")
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """Follow `topics` from their start, with the position and time of every message."""
-        return self._load(spark.readStream, topics)
+        """Follow `topics` from their start, in bounded batches, with each message's position."""
+        most_messages = max(1, batch_bytes(spark) // _TYPICAL_MESSAGE_BYTES)
+        return self._load(spark.readStream.option("maxOffsetsPerTrigger", most_messages), topics)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -107,7 +110,7 @@ class FolderBroker:
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Follow `topics` from their start. A delivery that replaces itself is seen again."""
         filesystem.create_folder(spark, self.folder)
-        return self._load(spark.readStream, topics)
+        return self._load(file_stream(spark), topics)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
         deliveries = reader.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", "true")

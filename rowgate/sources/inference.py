@@ -1,128 +1,127 @@
-"""Inferring the schema of JSON Lines from all records, in one distributed pass.
+"""Inferring the fields of JSON Lines from all records, in one distributed pass.
 
-Spark's own inference does the work, but on prepared records and not on the files. There it would
-take fields from lines that are not strict JSON, overlook empty values, and fail for the whole feed
-on a single repeated key or on keys that differ only in case.
+The schema is a table of paths and the kinds of their values, which stays in Spark. A job fetches
+only the paths that it names, so no sender's keys, however many or deep, can slow it or break it.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from rowgate.functions.json_reading import (
-    FAULT,
-    SEAL,
-    STRICT_OPTIONS,
-    cannot_close_early,
-    is_well_formed,
-)
-from rowgate.session import derived_session
-
-# Unicode noncharacters that fill an empty key, and that mark a key whose value is "".
-_PADDING, _HOLDS_EMPTY = chr(0xFDD0), chr(0xFDD1)
-_KEY_END_AND_EMPTY_VALUE = r'"\s*+:\s*+""'
-# Everything up to the next brace, outside a string, that opens an empty object.
-_UP_TO_EMPTY_OBJECT = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"{]++|\{(?!\s*\}))*+\{'
-
-
-@dataclass(frozen=True)
-class FeedShape:
-    """The merged shape of all records of a feed."""
-
-    merged: StructType
-
-    def schema(self, keep_mixed: bool = False) -> StructType:
-        """Return the schema to read the feed with; fields are sorted by name.
-
-        A field with values of several types becomes text, and so do numbers or booleans next to
-        "". With `keep_mixed`, text and fractions become VARIANT, where each value keeps its type.
-        """
-        return _settle(self.merged, keep_mixed)
-
-    def field_types(self) -> Iterator[tuple[str, DataType]]:
-        """Yield the dotted path and type of every field outside arrays, ignoring null and ""."""
-        return _field_types(self.merged, "")
-
-
-def inference_session(spark: SparkSession) -> SparkSession:
-    """Return a session, to read lines for `infer_shape` with, that matches keys exactly."""
-    return derived_session(spark, "spark.sql.caseSensitive", "true")
-
-
-def infer_shape(lines: DataFrame, column: str) -> FeedShape:
-    """Merge the shapes of all records in `column`. Each task sends on one merged shape."""
-    line = F.col(column)
-    # Inference skips a faulty object by itself. It only overlooks what follows a sound one.
-    usable = lines.where(cannot_close_early(line) | is_well_formed(column))
-    return FeedShape(_infer_json_schema(usable.select(_with_empties_marked(line))))
-
-
-def _with_empties_marked(line: Column) -> Column:
-    """Rewrite what inference would overlook: {}, "" and empty keys. Invalid JSON stays invalid."""
-    filled = F.regexp_replace(line, _UP_TO_EMPTY_OBJECT, f'$0"{SEAL}":0')
-    may_hold_empty_object = line.contains("{}") | line.contains("{ ") | line.contains("{\t")
-    text = F.when(may_hold_empty_object, filled).otherwise(line)
-    marked = F.regexp_replace(text, _KEY_END_AND_EMPTY_VALUE, f"{_HOLDS_EMPTY}$0")
-    padded = F.replace(marked, F.lit('""'), F.lit(f'"{_PADDING}"'))
-    return F.when(line.contains('""'), padded).otherwise(text)
-
-
-def _infer_json_schema(documents: DataFrame) -> StructType:
-    """Call `read.json` on a column of strings, which only Spark's JVM API offers.
-
-    The partial results are merged under the settings of the thread's active session.
+
+from rowgate.functions.json_members import Kind, kind_of, members_of, tag, tagged, untagged
+from rowgate.functions.json_reading import SEAL, record_texts, sealed
+from rowgate.operators.parsing import RECORD_TEXT
+
+MEMBERS = "__rowgate_members__"
+
+# A field has the first of these types that takes all its values other than null and "".
+TYPES = {
+    "string": Kind.STRING,
+    "bigint": Kind.LONG,
+    "decimal": Kind.LONG | Kind.WIDE,
+    "double": Kind.LONG | Kind.WIDE | Kind.FRACTION,
+    "boolean": Kind.BOOLEAN,
+    "struct": Kind.OBJECT,
+    "array": Kind.ARRAY,
+}
+_UNTYPED = Kind.NULL | Kind.EMPTY
+_FIELDS = "array<struct<path:array<string>,value:string>>"
+
+
+def explode_members(lines: DataFrame, column: str) -> DataFrame:
+    """Replace `column` by `RECORD_TEXT` and the tagged `MEMBERS`, with one row per record.
+
+    For a malformed line, `MEMBERS` is null and `RECORD_TEXT` is the whole line.
     """
-    spark = documents.sparkSession
-    sql = spark._jvm.org.apache.spark.sql
-    strings = getattr(documents._jdf, "as")(sql.Encoders.STRING())
-    active = sql.SparkSession.active()
-    sql.SparkSession.setActiveSession(spark._jsparkSession)
-    try:
-        return DataFrame(spark.read.options(**STRICT_OPTIONS)._jreader.json(strings), spark).schema
-    finally:
-        sql.SparkSession.setActiveSession(active)
-
-
-def _members(merged: StructType) -> Iterator[tuple[str, DataType, bool]]:
-    """Yield each key, the type of its values other than "", and whether "" occurs."""
-    types: dict[str, DataType] = {}
-    for field in merged:
-        name = field.name.replace(_PADDING, "")
-        # A key that some object repeats is listed again, perhaps with another type.
-        agreed = types.get(name, field.dataType) == field.dataType
-        types[name] = field.dataType if agreed else StringType()
-    for key in sorted({name.removesuffix(_HOLDS_EMPTY) for name in types} - {SEAL, FAULT}):
-        yield key, types.get(key, StringType()), key + _HOLDS_EMPTY in types
-
-
-def _settle(found: DataType, keep_mixed: bool, holds_empty: bool = False) -> DataType:
-    if keep_mixed and (holds_empty or isinstance(found, StringType | DoubleType)):
-        return VariantType()
-    if isinstance(found, StructType):
-        return StructType(
-            [
-                StructField(key, _settle(member, keep_mixed, empty))
-                for key, member, empty in _members(found)
-            ]
-        )
-    if isinstance(found, ArrayType):
-        return ArrayType(_settle(found.elementType, keep_mixed))
-    return StringType() if holds_empty else found
-
-
-def _field_types(merged: StructType, prefix: str) -> Iterator[tuple[str, DataType]]:
-    for key, found, _ in _members(merged):
-        yield prefix + key, _settle(found, keep_mixed=False)
-        if isinstance(found, StructType):
-            yield from _field_types(found, f"{prefix}{key}.")
+    members = F.col(MEMBERS)
+    records = lines.select("*", _records(column)).drop(column)
+    return records.withColumn(MEMBERS, F.when(members[tag(SEAL)].isNotNull(), members))
+
+
+def field_kinds(records: DataFrame, *groups: str) -> DataFrame:
+    """Return, within `groups`, the `path` and `kinds` of every field outside arrays."""
+    return _summarised(_with_nested(_top_level(records, *groups), *groups), *groups)
+
+
+def top_level_kinds(records: DataFrame, keys: Sequence[str] | None = None) -> dict[str, Kind]:
+    """Fetch the kinds of the top-level `keys`, matched exactly, or of all keys."""
+    fields = _top_level(records)
+    if keys is not None:
+        fields = fields.where(F.col("path")[0].isin(list(keys)))
+    return {path[0]: Kind(kinds) for path, kinds in _summarised(fields).collect()}
+
+
+def named_kinds(records: DataFrame, paths: Collection[Sequence[str]]) -> dict[tuple, Kind]:
+    """Fetch the kinds of the fields along `paths`, under every spelling that the records use."""
+    if not paths:
+        return {}
+    first_keys = [path[0].lower() for path in paths]
+    fields = _top_level(records).where(F.lower(F.col("path")[0]).isin(first_keys))
+    if any(len(path) > 1 for path in paths):
+        along = [".".join(path[: end + 1]).lower() for path in paths for end in range(len(path))]
+        fields = _with_nested(fields).where(F.lower(F.array_join("path", ".")).isin(along))
+    return {tuple(path): Kind(kinds) for path, kinds in _summarised(fields).collect()}
+
+
+def type_name(kinds: Kind) -> str:
+    """Return the type of a field with these kinds of values. Mixed ones make it a string."""
+    return next((name for name, fit in TYPES.items() if kinds in fit | _UNTYPED), "string")
+
+
+def type_name_of(kinds: Column) -> Column:
+    """`type_name` for a column of kinds."""
+    fits = {name: int(fit | _UNTYPED) for name, fit in TYPES.items()}
+    names = (F.when(kinds.bitwiseOR(fit) == fit, name) for name, fit in fits.items())
+    return F.coalesce(*names, F.lit("string"))
+
+
+def _top_level(records: DataFrame, *kept: str) -> DataFrame:
+    members = records.select(*kept, F.explode(MEMBERS)).where(F.col("key") != tag(SEAL))
+    return members.select(*kept, F.array(untagged(F.col("key"))).alias("path"), "value")
+
+
+def _with_nested(fields: DataFrame, *kept: str) -> DataFrame:
+    return fields.select(*kept, _field_and_descendants())
+
+
+def _summarised(fields: DataFrame, *groups: str) -> DataFrame:
+    return fields.groupBy(*groups, "path").agg(_all_kinds())
+
+
+# Building these takes hundreds of calls to the JVM, so it is done once.
+@cache
+def _records(column: str) -> Column:
+    def parsed(text: Column) -> Column:
+        return F.struct(text.alias(RECORD_TEXT), members_of(tagged(sealed(text))).alias(MEMBERS))
+
+    return F.inline(F.transform(record_texts(column), parsed))
+
+
+@cache
+def _all_kinds() -> Column:
+    return F.bit_or(kind_of(F.col("value"))).alias("kinds")
+
+
+@cache
+def _field_and_descendants() -> Column:
+    """Rows of `path` and `value` for a field and, level by level, all the objects inside it."""
+
+    def children(parent: Column) -> Column:
+        def child(member: Column) -> Column:
+            path = F.array_append(parent["path"], untagged(member["key"]))
+            return F.struct(path.alias("path"), member["value"].alias("value"))
+
+        return F.transform(F.map_entries(members_of(parent["value"])), child)
+
+    def descend(levels: Column, _: Column) -> Column:
+        objects = F.filter(F.element_at(levels, -1), lambda field: field["value"].startswith("{"))
+        below = F.flatten(F.transform(objects, children)).cast(_FIELDS)
+        return F.when(F.size(objects) > 0, F.array_append(levels, below)).otherwise(levels)
+
+    itself, value = F.array(F.struct("path", "value")).cast(_FIELDS), F.col("value")
+    # An object has no more levels than opening braces.
+    most_levels = F.sequence(F.lit(1), F.regexp_count(value, F.lit(r"\{")))
+    levels = F.aggregate(most_levels, F.array(itself).cast(f"array<{_FIELDS}>"), descend)
+    return F.inline(F.when(value.startswith("{"), F.flatten(levels)).otherwise(itself))

@@ -1,4 +1,4 @@
-"""Reading, writing and copying folders of JSON Lines. Nothing here shuffles."""
+"""Reading folders of JSON Lines as typed rows, and writing rows to them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,17 +6,38 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from rowgate.errors import OverlappingPaths, UnreadableSource
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from rowgate.errors import UnreadableSource
 from rowgate.functions.fields import column_named
+from rowgate.functions.json_members import Kind
 from rowgate.functions.json_reading import FAULT, MALFORMED_LINE, SEAL
 from rowgate.functions.json_writing import row_as_json
 from rowgate.operators.parsing import RECORD, RECORD_TEXT, explode_records, is_malformed
-from rowgate.sources import filesystem
-from rowgate.sources.inference import FeedShape, infer_shape, inference_session
-
-_LINE = "__rowgate_line__"
+from rowgate.sources.inference import explode_members, top_level_kinds
+from rowgate.sources.line_folders import LINE, read_lines, reading, require_lines, write_lines
+
+# The type of a column by the kinds of its values. Any other mixture is read as text, so that 30
+# stays 30 beside 30.5, and "" stays "" beside an array.
+_COLUMN_TYPES = {
+    Kind.BOOLEAN: BooleanType(),
+    Kind.LONG: LongType(),
+    Kind.WIDE: DecimalType(38, 0),
+    Kind.WIDE | Kind.LONG: DecimalType(38, 0),
+    Kind.FRACTION: DoubleType(),
+    Kind.ARRAY: VariantType(),
+    Kind.OBJECT: VariantType(),
+}
 
 
 @dataclass(frozen=True)
@@ -24,19 +45,24 @@ class ReadOptions:
     """How a folder's fields are found.
 
     schema: column definitions in DDL. Saves the inference pass; other keys are dropped.
+    keys: the only top-level keys to infer and read. By default every key becomes a column.
     types: column definitions in DDL that replace the inferred ones of the same name.
     expected_fields: keys that get a column of nulls if no record has them.
-    keep_mixed: read fields that may mix types as VARIANT, to pass their values on unchanged.
-    lenient: use Spark's plain reader, which is faster but trusts the feed. It ignores text after
-        a record, keeps the first values of some broken lines, and fails on ambiguous keys.
+    lenient: use Spark's plain reader and its inference, which trust the feed. They ignore text
+        after a record, keep the first values of some broken lines, and fail on ambiguous keys.
     """
 
     schema: str | None = None
+    keys: tuple[str, ...] | None = None
     types: str | None = None
     expected_fields: tuple[str, ...] = ()
-    keep_mixed: bool = False
     lenient: bool = False
 
+    @property
+    def asks_for_columns(self) -> bool:
+        """Whether a flow has to turn the records into typed rows, and not pass them on whole."""
+        return bool(self.schema or self.keys or self.types or self.lenient)
+
 
 def declared(columns: str) -> StructType:
     """Turn the DDL `columns` of a source into a schema."""
@@ -49,21 +75,18 @@ def declared(columns: str) -> StructType:
     return schema
 
 
-def read_lines(spark: SparkSession, location: str, column: str = "line") -> DataFrame:
-    """Read the lines of a file, folder or glob, plus a column for each `key=value` subfolder."""
-    if not filesystem.exists(spark, location):
-        raise UnreadableSource(f"{location} does not exist")
-    return spark.read.schema(_text_columns([column])).text(location)
-
-
 def read_json_lines(
     spark: SparkSession, location: str, options: ReadOptions = ReadOptions()
 ) -> DataFrame:
-    """Read raw JSON Lines as records. A malformed line keeps its text in `_corrupt_record`."""
-    lines = read_lines(spark, location, _LINE)
-    schema = declared(options.schema) if options.schema else _infer(spark, location, options)
+    """Read raw JSON Lines as rows, with inferred objects and arrays whole, as VARIANT.
+
+    `_corrupt_record` holds the text of a malformed line, and is null for every sound record.
+    """
+    lines = read_lines(spark, location, LINE)
+    schema = declared(options.schema) if options.schema else _infer(lines, location, options)
     if options.lenient:
-        reader = spark.read.schema(_record_schema(schema, lines.columns[1:]))
+        fields = [StructField(MALFORMED_LINE, StringType()), *_own(schema, lines.columns)]
+        reader = spark.read.schema(StructType(fields))
         return reader.json(location, columnNameOfCorruptRecord=MALFORMED_LINE)
     return parse_json_lines(lines, schema)
 
@@ -71,50 +94,9 @@ def read_json_lines(
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse the first column of `lines`. Other columns are kept, and outrank keys of their name."""
     text, *kept = lines.columns
-    return (
-        explode_records(lines, text, _record_schema(schema, kept))
-        .select(
-            f"{RECORD}.*",
-            *map(column_named, kept),
-            F.when(is_malformed(), F.col(RECORD_TEXT)).alias(_LINE),
-        )
-        .withColumn(MALFORMED_LINE, F.coalesce(_LINE, MALFORMED_LINE))
-        .drop(SEAL, FAULT, _LINE)
-    )
-
-
-def require_lines(spark: SparkSession, location: str) -> None:
-    """Raise `UnreadableSource` unless `location` holds a line. Reads no further than the first."""
-    if read_lines(spark, location).isEmpty():
-        raise UnreadableSource(f"No lines in {location}")
-
-
-def _record_schema(schema: StructType, other_columns: Sequence[str]) -> StructType:
-    """Stored discards carry the text of malformed lines as a key, and keep it when read again."""
-    shadowed = {name.lower() for name in (MALFORMED_LINE, *other_columns)}
-    fields = [field for field in schema if field.name.lower() not in shadowed]
-    return StructType([*_text_columns([MALFORMED_LINE]), *fields])
-
-
-def _infer(spark: SparkSession, location: str, options: ReadOptions) -> StructType:
-    if options.lenient:
-        require_lines(spark, location)
-        shape = FeedShape(spark.read.json(location).schema)
-    else:
-        shape = infer_shape(read_lines(inference_session(spark), location, _LINE), _LINE)
-    fields = {field.name: field for field in _text_columns(options.expected_fields)}
-    fields |= {field.name: field for field in shape.schema(options.keep_mixed)}
-    if options.types:
-        fields |= {field.name: field for field in declared(options.types)}
-    if not fields:
-        require_lines(spark, location)
-    return StructType([fields[name] for name in sorted(fields)])
-
-
-def write_lines(lines: DataFrame, location: str) -> None:
-    """Replace a folder with the first column of `lines`. Others become `key=value` subfolders."""
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*lines.columns[1:]).text(location)
+    malformed = F.when(is_malformed(), F.col(RECORD_TEXT)).alias(MALFORMED_LINE)
+    records = explode_records(lines, text, _own(schema, kept))
+    return records.select(malformed, f"{RECORD}.*", *map(column_named, kept)).drop(SEAL, FAULT)
 
 
 def write_json_lines(rows: DataFrame, location: str) -> None:
@@ -122,34 +104,26 @@ def write_json_lines(rows: DataFrame, location: str) -> None:
     write_lines(rows.select(row_as_json()), location)
 
 
-def write_json_copies(rows: DataFrame, locations: Sequence[str]) -> None:
-    """Replace each folder, in order, with a full copy of `rows`.
-
-    The rows are computed and encoded once. Later folders copy the lines of the one before, so all
-    are equal even if `rows` is not deterministic, and nothing has to be cached.
-    """
-    spark, previous = rows.sparkSession, None
-    for location in locations:
-        if previous is None or filesystem.overlap(spark, previous, location):
-            write_json_lines(rows, location)
-        else:
-            copy_lines(spark, previous, location)
-        previous = location
-
+def _own(schema: StructType, other_columns: Sequence[str]) -> StructType:
+    """Return the fields that come from the record itself."""
+    shadowed = {name.lower() for name in (MALFORMED_LINE, *other_columns)}
+    return StructType([field for field in schema if field.name.lower() not in shadowed])
 
-def copy_lines(spark: SparkSession, source: str, target: str) -> None:
-    """Replace the folder `target` with the lines of the file or folder `source`, unparsed.
 
-    `key=value` subfolders are kept and others are flattened. File names and order are not kept.
-    """
-    if filesystem.overlap(spark, source, target):
-        raise OverlappingPaths(f"Copying {source} to {target} would destroy the source")
-    files = filesystem.without_globbing(source)
-    columns = read_lines(spark, files, _LINE).columns
-    # Subfolder keys are read as text, or `month=03` would come out as `month=3`.
-    reader = spark.read.schema(_text_columns(columns))
-    write_lines(reader.text(files, recursiveFileLookup=len(columns) == 1), target)
+def _infer(lines: DataFrame, location: str, options: ReadOptions) -> StructType:
+    with reading(location):
+        inferred = _inferred_types(lines, location, options)
+    if not inferred:
+        require_lines(lines.sparkSession, location)
+    types = dict.fromkeys(options.expected_fields, StringType()) | inferred
+    if options.types:
+        types |= {field.name: field.dataType for field in declared(options.types)}
+    return StructType([StructField(name, types[name]) for name in sorted(types)])
 
 
-def _text_columns(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _inferred_types(lines: DataFrame, location: str, options: ReadOptions) -> dict[str, DataType]:
+    if options.lenient:
+        require_lines(lines.sparkSession, location)
+        return {each.name: each.dataType for each in lines.sparkSession.read.json(location).schema}
+    kinds = top_level_kinds(explode_members(lines, LINE), options.keys)
+    return {key: _COLUMN_TYPES.get(kind & ~Kind.NULL, StringType()) for key, kind in kinds.items()}

@@ -1,131 +1,127 @@
-"""A Parquet table into which numbered batches are merged, each exactly once."""
+"""A Parquet table that takes numbered batches, each exactly once and at the cost of that batch."""
 
 import json
-import math
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from rowgate.session import cached, small_frame
+from rowgate.session import small_frame
 from rowgate.sources import filesystem
 
-INPUT_BYTES_PER_SHARD = 1 << 30
-MAX_SHARDS = 4096
-_MANIFEST = "_shards.json"
+_MARKER = "_batches.json"
 
 
-def shards_for(input_bytes: int) -> int:
-    """Suggest a number of shards for a table that is built from this much input."""
-    return max(1, min(MAX_SHARDS, math.ceil(input_bytes / INPUT_BYTES_PER_SHARD)))
+class _Part(NamedTuple):
+    """A folder that stands for the parts from `first_no` to its own, with ranges of `batches`."""
+
+    folder: str
+    number: int
+    first_no: int
+    batches: list[list[int]]
 
 
-@dataclass(frozen=True)
+@dataclass
 class MergedTable:
-    """A table with the DDL `columns`, spread over shards by the whole number `shard_by`.
+    """A table with the DDL `columns`, whose content is `fold` of all the rows that it was given.
+
+    A merge appends its folded batch as a new part, and reading folds the parts. So `fold` must give
+    the same result in steps as at once, as sums and maxima do. A part counts once its marker is
+    written, so a merge can fail anywhere and be repeated.
 
-    A merge rewrites only the shards that its batch touches, into a folder of its own, and ends by
-    writing a small file that says where each shard now is. Until then readers see the state before
-    it, so a merge can fail at any point and be repeated. `shards` only counts for a new table.
+    Beyond `max_parts`, the newest parts are compacted into one. An older part joins in only when
+    the newer ones have half its size, so a row is rewritten a logarithmic number of times.
     """
 
     spark: SparkSession
     folder: str
     columns: str
-    shard_by: Column
-    shards: int = 1
+    fold: Callable[[DataFrame], DataFrame]
+    max_parts: int = 16
+    _made: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def last_batch(self, before: float = math.inf) -> int | None:
-        """Return the number of the last merged batch, or of the last one `before` another."""
-        manifests = filesystem.matching(self.spark, self._location("*", _MANIFEST))
-        numbers = (_number(path.split("/")[-2]) for path in manifests)
-        return max((number for number in numbers if number < before), default=None)
+    def last_batch(self) -> int | None:
+        """Return the highest number of a merged batch."""
+        return max((last for part in self._parts() for _, last in part.batches), default=None)
 
     def read(self) -> DataFrame:
-        """Return the current rows. Later merges do not change the returned DataFrame."""
-        homes = self._homes(self.last_batch())
-        return self._read(homes, range(len(homes)))
+        """Return the current rows. The result stays readable until two compactions later."""
+        return self._folded(self._parts())
 
-    def merge(
-        self, batch_no: int, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the shards that `rows` touch with `fold` of their stored rows and `rows`.
+    def merge(self, batch_no: int, rows: DataFrame) -> None:
+        """Add `rows`, unless this very number was merged before. Numbers may come in any order.
 
-        Columns are matched by name and cast to the table's types. `fold` must keep every row in
-        its shard. Batch numbers must rise; one that is not above the last changes nothing.
+        Columns are matched by name and cast to the table's types.
         """
-        last = self.last_batch()
-        if last is not None and batch_no <= last:
+        parts = self._parts()
+        if any(first <= batch_no <= last for part in parts for first, last in part.batches):
             return
-        homes = self._homes(last)
-        if len(homes) == 1:
-            self._rewrite(batch_no, homes, {0}, rows, fold)
-            return
-        with cached(rows):
-            shards = rows.select(self._shard(homes)).distinct()
-            self._rewrite(batch_no, homes, {row.shard for row in shards.collect()}, rows, fold)
-
-    def rewritten_by(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        """Return the rows, before and after, of the shards that a merged batch touched."""
-        after = self._homes(batch_no)
-        earlier = self.last_batch(before=batch_no)
-        before = [None] * len(after) if earlier is None else self._homes(earlier)
-        touched = [shard for shard, home in enumerate(after) if home != before[shard]]
-        return self._read(before, touched), self._read(after, touched)
+        number = parts[-1].number + 1 if parts else 0
+        folded = self.fold(rows.to(self._rows([]).schema))
+        parts.append(self._write(folded, number, number, [[batch_no, batch_no]]))
+        if len(parts) > self.max_parts:
+            self._compact(parts)
 
     def superseded(self) -> list[str]:
-        """List the folders that the current rows no longer use, for a retention job to remove."""
-        last = self.last_batch()
-        homes, unused = self._homes(last), []
-        for path in filesystem.matching(self.spark, self._location("*", "shard=*")):
-            batch, shard = path.split("/")[-2:]
-            batch_no, shard_no = _number(batch), _number(shard)
-            if last is not None and batch_no < last and homes[shard_no] != batch_no:
-                unused.append(path)
-        return unused
-
-    def _rewrite(
-        self,
-        batch_no: int,
-        homes: list[int | None],
-        touched: Collection[int],
-        rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        stored = self._read(homes, touched)
-        folded = fold(stored.union(rows.to(stored.schema))).to(stored.schema)
-        merged = folded.select("*", self._shard(homes))
-        if len(homes) > 1:
-            merged = merged.hint("rebalance", "shard")
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("shard").parquet(self._location(batch_no))
-
-        written = filesystem.matching(self.spark, self._location(batch_no, "shard=*"))
-        new_homes = [None if shard in touched else home for shard, home in enumerate(homes)]
-        for path in written:
-            new_homes[_number(path.split("/")[-1])] = batch_no
-        manifest = json.dumps(new_homes)
-        filesystem.write_marker(self.spark, self._location(batch_no), _MANIFEST, manifest)
-
-    def _homes(self, batch_no: int | None) -> list[int | None]:
-        """For each shard, the batch in whose folder its rows are; None if it has no rows."""
-        if batch_no is None:
-            return [None] * self.shards
-        return json.loads(filesystem.read_marker(self.spark, self._location(batch_no, _MANIFEST)))
-
-    def _read(self, homes: list[int | None], shards: Collection[int]) -> DataFrame:
-        folders = [self._location(homes[s], f"shard={s}") for s in shards if homes[s] is not None]
-        if not folders:
-            return small_frame(self.spark, [], self.columns)
-        return self.spark.read.schema(self.columns).parquet(*folders)
+        """List the folders that the table no longer uses.
 
-    def _shard(self, homes: list[int | None]) -> Column:
-        return F.pmod(self.shard_by, F.lit(len(homes))).alias("shard")
-
-    def _location(self, batch_no: int | str, *names: str) -> str:
-        return filesystem.join(self.folder, f"batch-{batch_no}", *names)
-
-
-def _number(folder_name: str) -> int:
-    return int(folder_name.removeprefix("batch-").removeprefix("shard="))
+        It removes those that it wrote itself. Those of earlier runs are for a retention job.
+        """
+        current = {part.folder for part in self._parts()}
+        return sorted(set(self._folders().values()) - current)
+
+    def _compact(self, parts: Sequence[_Part]) -> None:
+        for folder in self._made.intersection(self.superseded()):
+            filesystem.remove_folder(self.spark, folder)
+            self._made.remove(folder)
+        sizes = [filesystem.size_bytes(self.spark, part.folder) for part in parts]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        batches = _joined(each for part in parts[start:] for each in part.batches)
+        rows = self._folded(parts[start:])
+        self._write(rows, parts[-1].number + 1, parts[start].first_no, batches)
+
+    def _write(self, rows: DataFrame, number: int, first_no: int, batches: list) -> _Part:
+        folder = filesystem.join(self.folder, f"part-{number}-{uuid.uuid4().hex}")
+        rows.to(self._rows([]).schema).write.parquet(folder)
+        filesystem.write_marker(self.spark, folder, _MARKER, json.dumps([first_no, batches]))
+        self._made.add(folder)
+        return _Part(folder, number, first_no, batches)
+
+    def _parts(self) -> list[_Part]:
+        """Return the current parts, oldest first."""
+        folders, parts = self._folders(), []
+        number = max(folders, default=-1)
+        while number >= 0:
+            marker = filesystem.read_marker(self.spark, filesystem.join(folders[number], _MARKER))
+            parts.insert(0, _Part(folders[number], number, *json.loads(marker)))
+            number = parts[0].first_no - 1
+        return parts
+
+    def _folders(self) -> dict[int, str]:
+        markers = filesystem.matching(self.spark, filesystem.join(self.folder, "part-*", _MARKER))
+        names = (marker.split("/")[-2] for marker in markers)
+        return {int(name.split("-")[1]): filesystem.join(self.folder, name) for name in names}
+
+    def _folded(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._rows(parts)
+        return self.fold(rows).to(rows.schema) if len(parts) > 1 else rows
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], self.columns)
+        return self.spark.read.schema(self.columns).parquet(*(part.folder for part in parts))
+
+
+def _joined(ranges: Iterable[list[int]]) -> list[list[int]]:
+    """Join the ranges of batch numbers that follow one another."""
+    joined = []
+    for first, last in sorted(ranges):
+        if joined and joined[-1][1] + 1 == first:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined

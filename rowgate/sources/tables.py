@@ -1,8 +1,8 @@
 """The Parquet tables of the person feed. Each is `<name>.parquet` in one data folder."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rowgate.session import parallelism
+from rowgate.session import file_stream
 from rowgate.sources import filesystem
 
 _LINES = "file_id bigint, line_no bigint, sender string, landed_at timestamp_ntz, line string"
@@ -32,9 +32,6 @@ TABLE_COLUMNS = {
     "flow_specs": "spec_id bigint, spec_name string, spec string",
 }
 
-MAX_CONFIGURATION_ROWS = 100_000
-_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open the table `name` in `data_dir`."""
@@ -48,24 +45,10 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow the table `name` as files are added to it, in batches that fill the cluster once."""
-    batch_bytes = parallelism(spark) * _BATCH_BYTES_PER_TASK
-    reader = spark.readStream.schema(TABLE_COLUMNS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark).schema(TABLE_COLUMNS[name])
     # A stream cannot follow a single file, but it can follow a glob that matches one.
     return reader.parquet(_location(data_dir, "{" + name + "}"))
 
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Return the size on storage of the table `name` in `data_dir`."""
-    return filesystem.size_bytes(spark, _location(data_dir, name))
-
-
-def configuration_rows(table: DataFrame) -> list[Row]:
-    """Fetch a table of rules or specs, from which plans are built. Refuses one of data size."""
-    rows = table.take(MAX_CONFIGURATION_ROWS + 1)
-    if len(rows) > MAX_CONFIGURATION_ROWS:
-        raise ValueError(f"A configuration table may hold at most {MAX_CONFIGURATION_ROWS} rows")
-    return rows
-
-
 def _location(data_dir: str, name: str) -> str:
     return filesystem.join(str(data_dir), f"{name}.parquet")

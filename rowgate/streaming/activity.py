@@ -1,8 +1,9 @@
 """Live detection of bursts and silences, from stored spans of activity."""
 
 from datetime import timedelta
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate.operators.spans import merge_spans, slot_spans
@@ -16,12 +17,13 @@ _SPAN_COLUMNS = "sender string, first_at timestamp_ntz, last_at timestamp_ntz"
 class RejectBursts(StreamingJob):
     """Finds runs of rejected events of one person, the sign of a stuck sender.
 
-    Spans are stored per person, sender and day, so a batch rewrites only its own days. Those that
-    meet another sender's, or continue past midnight, are joined when they are read.
+    Spans are stored per person, sender and day. Those that meet another sender's, or continue past
+    midnight, are joined when they are read.
     """
 
     MAX_GAP = timedelta(minutes=30)
     MIN_EVENTS = 3
+    _KEYS = ("person_id", "sender", "day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """Keep each rejected event that has a person, once."""
@@ -31,23 +33,22 @@ class RejectBursts(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Merge the batch's spans into the stored ones."""
-        keys, events = ["person_id", "sender", "day"], F.sum("events").alias("events")
         counted = batch.withColumns({"day": F.to_date("received_at"), "events": F.lit(1)})
-        spans = slot_spans(counted, keys, "received_at", self.MAX_GAP, events)
-        self._spans.merge(
-            batch_no, spans, lambda rows: merge_spans(rows, keys, self.MAX_GAP, events)
-        )
+        spans = slot_spans(counted, self._KEYS, "received_at", self.MAX_GAP, _events())
+        self._spans.merge(batch_no, spans)
 
     def bursts(self) -> DataFrame:
         """Return every burst so far, including those that may still go on."""
-        measures = (F.sum("events").alias("events"), F.count_distinct("sender").alias("senders"))
+        measures = (_events(), F.count_distinct("sender").alias("senders"))
         runs = merge_spans(self._spans.read(), ["person_id"], self.MAX_GAP, *measures)
         return runs.where(F.col("events") >= self.MIN_EVENTS)
 
-    @property
+    @cached_property
     def _spans(self) -> MergedTable:
         columns = f"person_id bigint, day date, {_SPAN_COLUMNS}, events bigint"
-        return self.table("spans", columns, F.unix_date("day"))
+        return self.table(
+            "spans", columns, lambda rows: merge_spans(rows, self._KEYS, self.MAX_GAP, _events())
+        )
 
 
 class SilentSenders(StreamingJob):
@@ -63,8 +64,7 @@ class SilentSenders(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Merge the batch's spans into each sender's."""
-        spans = slot_spans(batch, ["sender"], "received_at", self.MAX_GAP)
-        self._spans.merge(batch_no, spans, lambda rows: merge_spans(rows, ["sender"], self.MAX_GAP))
+        self._spans.merge(batch_no, slot_spans(batch, ["sender"], "received_at", self.MAX_GAP))
 
     def silences(self) -> DataFrame:
         """Return every silence so far. `resumed_at` is null while the alert is open."""
@@ -79,6 +79,11 @@ class SilentSenders(StreamingJob):
         length = F.coalesce("resumed_at", stream_time) - F.col("last_seen_at")
         return gaps.where(length > F.lit(self.MAX_GAP))
 
-    @property
+    @cached_property
     def _spans(self) -> MergedTable:
-        return self.table("spans", _SPAN_COLUMNS)
+        fold = partial(merge_spans, keys=["sender"], max_gap=self.MAX_GAP)
+        return self.table("spans", _SPAN_COLUMNS, fold)
+
+
+def _events() -> Column:
+    return F.sum("events").alias("events")

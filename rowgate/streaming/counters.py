@@ -1,18 +1,23 @@
 """Live counts in stored tables. Each batch adds its own difference; history is never recounted."""
 
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from rowgate.functions.json_writing import row_as_json
-from rowgate.functions.times import slot_number, slot_start
-from rowgate.jobs.persons.current import latest_per_person
+from rowgate.functions.times import micros_between, slot_start, time_literal
 from rowgate.operators.validation import accepted
 from rowgate.person_feed import INTAKE_RULES, changed_at, is_delete, is_rejected
 from rowgate.sources.merged_table import MergedTable
 from rowgate.streaming.job import StreamingJob
 
+_HEADS = "office string, persons bigint, age_sum bigint"
+
 
 class HourlyRejectRates(StreamingJob):
     """Counts accepted and rejected events per sender and hour of event time.
@@ -37,11 +42,11 @@ class HourlyRejectRates(StreamingJob):
         return self.once_per(needed, ["event_id"], "received_at")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        """Set late events aside and add the others to the counts of their days."""
+        """Set late events aside and add the others to the counts."""
         late, keys = F.col("late_event").isNotNull(), ("sender", "window_start")
         self.add_to_folder("set_aside", batch.where(late).select("late_event"), batch_no)
         additions = batch.where(~late).select(*keys, F.lit(1).alias("events"), "rejected")
-        self._counts.merge(batch_no, additions, lambda rows: _add_up(rows, *keys))
+        self._counts.merge(batch_no, additions)
 
     def rates(self) -> DataFrame:
         """Return the current counts and reject rates."""
@@ -55,34 +60,34 @@ class HourlyRejectRates(StreamingJob):
             (rejected / events).alias("reject_rate"),
         )
 
-    @property
+    @cached_property
     def _counts(self) -> MergedTable:
         columns = "sender string, window_start timestamp_ntz, events bigint, rejected bigint"
-        return self.table("counts", columns, slot_number(F.col("window_start"), timedelta(days=1)))
+        return self.table("counts", columns, lambda rows: _add_up(rows, "sender", "window_start"))
 
 
 class OfficeHeadcount(StreamingJob):
     """Counts the persons in each office as they join, move and leave.
 
-    A batch is merged into a table of each person's latest event. What that table's changed shards
-    hold now, less what they held before, is added to the headcounts, so a move leaves nothing.
+    Each person's latest event is keyed state, so a batch touches only its own persons. One who
+    moves yields a row for the new office and a negative one for the old, and those are added up.
     """
 
-    caches_batches = False
-
     def prepare(self, events: DataFrame) -> DataFrame:
-        """Keep what placing a person needs from the accepted events."""
+        """Turn the accepted events into changes of the headcounts."""
         placed = accepted(events, INTAKE_RULES).where(F.col("person_id").isNotNull())
-        return placed.select("person_id", changed_at(), "event_id", "office", "age", is_delete())
+        placements = placed.select(
+            "person_id",
+            micros_between(time_literal(datetime(1970, 1, 1)), changed_at()).alias("time"),
+            "event_id",
+            F.when(~is_delete(), F.col("office")).alias("office"),
+            "age",
+        )
+        return _headcount_changes(_latest_of_each_batch(placements))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        """Update the persons, then the headcounts."""
-        self._persons.merge(batch_no, batch, latest_per_person)
-        before, after = self._persons.rewritten_by(batch_no)
-        difference = _heads(after, +1).union(_heads(before, -1))
-        self._headcounts.merge(
-            batch_no, difference, lambda rows: _add_up(rows, "office").where(F.col("persons") > 0)
-        )
+        """Add the changes to the headcounts."""
+        self._headcounts.merge(batch_no, batch)
 
     def headcounts(self, offices: DataFrame) -> DataFrame:
         """Return the current headcount and mean age of each office, with its city if known."""
@@ -90,23 +95,36 @@ class OfficeHeadcount(StreamingJob):
         located = self._headcounts.read().join(offices, "office", "left")
         return located.select("office", "city", "persons", mean_age)
 
-    @property
-    def _persons(self) -> MergedTable:
-        columns = (
-            "person_id bigint, changed_at timestamp_ntz, event_id bigint, office string, age int, "
-            "deleted boolean"
-        )
-        return self.table("persons", columns, F.xxhash64("person_id"))
-
-    @property
+    @cached_property
     def _headcounts(self) -> MergedTable:
-        return self.table("headcounts", "office string, persons bigint, age_sum bigint")
+        matters = (F.col("persons") != 0) | (F.col("age_sum") != 0)
+        return self.table("headcounts", _HEADS, lambda rows: _add_up(rows, "office").where(matters))
+
+
+def _latest_of_each_batch(placements: DataFrame) -> DataFrame:
+    """Keep one row per person in every Arrow batch, so that a hot person sends few to its task."""
+
+    def latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(["time", "event_id"]).drop_duplicates("person_id", keep="last")
+
+    return placements.mapInPandas(latest, placements.schema)
+
 
+def _headcount_changes(placements: DataFrame) -> DataFrame:
+    def move(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = tuple(state.get) if state.exists else None
+        rows = (tuple(row[1:]) for part in parts for row in part.to_numpy(object).tolist())
+        after = max(rows, key=lambda row: row[:2])
+        if before is None or after[:2] > before[:2]:
+            state.update(after)
+            signed = [(1, after)] + [(-1, before)] * (before is not None)
+            heads = [(row[2], sign, sign * row[3]) for sign, row in signed if row[2] is not None]
+            yield pd.DataFrame(heads, columns=["office", "persons", "age_sum"], dtype=object)
 
-def _heads(persons: DataFrame, sign: int) -> DataFrame:
-    present = persons.where(~F.col("deleted") & F.col("office").isNotNull())
-    age_sum = (F.col("age").cast("long") * sign).alias("age_sum")
-    return present.select("office", F.lit(sign).alias("persons"), age_sum)
+    state_schema = placements.drop("person_id").schema
+    by_person = placements.groupBy("person_id")
+    return by_person.applyInPandasWithState(move, _HEADS, state_schema, "append", "NoTimeout")
 
 
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:

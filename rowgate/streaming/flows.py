@@ -8,6 +8,7 @@ from rowgate.errors import SpecError
 from rowgate.plans.checks import check_job
 from rowgate.plans.runner import run_job
 from rowgate.plans.spec import KAFKA, Flow, Sink, Source
+from rowgate.session import file_stream
 from rowgate.sources.brokers import Broker
 from rowgate.sources.json_folders import declared, parse_json_lines
 from rowgate.streaming.job import StreamingJob, batch_path
@@ -34,7 +35,7 @@ class FlowStream(StreamingJob):
         spark, source = self.storage.spark, self._source
         if source.format == KAFKA:
             return self.broker.stream(spark, [source.path]).select("value")
-        return spark.readStream.text(self.storage.locate(source.path)).select("value")
+        return file_stream(spark).text(self.storage.locate(source.path)).select("value")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         """Parse a stream with one column of text, such as `source_lines`."""

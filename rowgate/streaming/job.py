@@ -2,10 +2,11 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,7 @@ from rowgate.operators.skew import thin_copies
 from rowgate.plans.storage import Storage
 from rowgate.session import cached, default_settings
 from rowgate.sources import filesystem
-from rowgate.sources.json_folders import read_lines, write_lines
+from rowgate.sources.line_folders import read_lines, write_lines
 from rowgate.sources.merged_table import MergedTable
 
 # Keyed state lives on the executors' disks, not their heaps, and each batch uploads its changes.
@@ -36,7 +37,9 @@ class StreamingJob(ABC):
     After a stop Spark repeats the unfinished batch under the same number. Every write is keyed by
     that number, so the repeat replaces it and nothing is lost or doubled.
 
-    shards: how many parts the job's tables and, unless the session says, its state have.
+    Spark fixes the number of parts of a job's keyed state when the job first starts. It is the
+    session's `spark.sql.shuffle.partitions`, or where that is unset the number of cores.
+
     horizon: such as "7 days". Lets the job forget keys, and drop rows, that are older than this.
         By default nothing is forgotten or dropped, and state grows with the number of keys.
     progress_path: where under the root the job saves its progress. Each job needs its own.
@@ -44,7 +47,6 @@ class StreamingJob(ABC):
 
     storage: Storage
     _: KW_ONLY
-    shards: int = 1
     horizon: str | None = None
     progress_path: str = "progress"
 
@@ -65,7 +67,7 @@ class StreamingJob(ABC):
         spark = self.storage.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        state_parts = max(self.shards, spark.sparkContext.defaultParallelism)
+        state_parts = spark.sparkContext.defaultParallelism
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_parts)}
         with default_settings(spark, settings):
             return writer.option("checkpointLocation", self._progress).start()
@@ -86,10 +88,9 @@ class StreamingJob(ABC):
         as_instant = F.convert_timezone(F.lit("UTC"), F.current_timezone(), time).cast("timestamp")
         return stream.withColumn(name, as_instant).withWatermark(name, self.horizon)
 
-    def table(self, name: str, columns: str, shard_by: Column | None = None) -> MergedTable:
-        """Open one of the job's tables. Without `shard_by` it has a single shard."""
-        sharding = (F.lit(0), 1) if shard_by is None else (shard_by, self.shards)
-        return MergedTable(self.storage.spark, self.storage.locate(name), columns, *sharding)
+    def table(self, name: str, columns: str, fold: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        """Open one of the job's tables."""
+        return MergedTable(self.storage.spark, self.storage.locate(name), columns, fold)
 
     def folder(self, name: str) -> str:
         """Return the location of one of the job's folders, which exists from now on."""

@@ -3,71 +3,71 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.operators.skew import lookup
 from rowgate.person_feed import is_rejected
-from rowgate.streaming.job import WATERMARK, StreamingJob
+from rowgate.streaming.job import WATERMARK, StreamingJob, batch_path
 
-_COLUMNS = (
-    "event_id bigint, correction_id bigint, sender string, received_at timestamp_ntz, "
-    "submitted_at timestamp_ntz"
-)
-# Days that are added to an instant follow the session's clocks, which may change on the way.
-_CLOCK_CHANGE = timedelta(hours=2)
+_LOGS = {
+    "discards": "event_id bigint, sender string, received_at timestamp_ntz",
+    "corrections": "event_id bigint, correction_id bigint, submitted_at timestamp_ntz",
+    "matches": (
+        "event_id bigint, correction_id bigint, sender string, received_at timestamp_ntz, "
+        "submitted_at timestamp_ntz"
+    ),
+}
 
 
 @dataclass
 class CorrectionMatcher(StreamingJob):
     """Joins two streams: rejected events, and corrections submitted `within` their arrival.
 
-    Either side may come first. Discards are logged as they open and matches as they are found,
-    so a discard counts as unmatched exactly until a match turns up, with no timeout to wait for.
-    The corrections of one event are spread over `lanes` join keys.
+    Both sides are appended, once, to Parquet logs, and each batch is joined with the other side's
+    log. So either side may come first, however late, and the join keeps no state. A discard counts
+    as unmatched exactly until a match turns up, with no timeout to wait for.
     """
 
     within: timedelta = timedelta(hours=48)
-    lanes: int = 4
-
-    caches_batches = False
 
     def prepare(self, events: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Return the matches, and a row without a correction for every discard."""
+        """Return the new discards and the corrections as one stream."""
         opened = events.where(is_rejected(events)).select("event_id", "sender", "received_at")
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1)))
-        discards = self.once_per(opened, ["event_id"], "received_at").withColumn("lane", every_lane)
-        fixes = corrections.select(
-            F.col("event_id").alias("fixed_event_id"),
-            F.pmod(F.hash("correction_id"), self.lanes).alias("fix_lane"),
-            "correction_id",
-            "submitted_at",
-        )
-        conditions = [
-            F.col("event_id") == F.col("fixed_event_id"),
-            F.col("lane") == F.col("fix_lane"),
-            self._in_time("received_at", "submitted_at"),
-        ]
-        if self.horizon:
-            # The same range on the watermarked columns tells Spark when it may forget a row.
-            fixes = self.watermarked(fixes, "submitted_at", "submitted")
-            conditions.append(self._in_time(WATERMARK, "submitted", _CLOCK_CHANGE))
-        matches = discards.join(fixes, conditions).select(
-            "event_id", "correction_id", "sender", "received_at", "submitted_at"
-        )
-        return matches.unionByName(opened, allowMissingColumns=True)
+        discards = self.once_per(opened, ["event_id"], "received_at").drop(WATERMARK)
+        fixes = corrections.select("event_id", "correction_id", "submitted_at")
+        return discards.unionByName(fixes.dropna(subset="event_id"), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        """Add the batch to the Parquet folder `log`."""
-        batch.write.mode("overwrite").parquet(self.storage.locate(f"log/batch={batch_no}"))
+        """Log both sides, then the matches of which at least one side is new."""
+        is_fix = F.col("correction_id").isNotNull()
+        self._append("discards", batch.where(~is_fix), batch_no)
+        self._append("corrections", batch.where(is_fix), batch_no)
+        discards, fixes = self._log("discards"), self._log("corrections")
+        is_new, is_old = F.col("batch") == batch_no, F.col("batch") < batch_no
+
+        fixed_now = fixes.where(is_new).select("event_id").distinct()
+        answered = lookup(discards.where(is_old), fixed_now, ["event_id"], ["batch"], "left_semi")
+        of_old_discards = self._matched(fixes.where(is_new), answered)
+        of_new_discards = self._matched(fixes, discards.where(is_new))
+        self._append("matches", of_old_discards.union(of_new_discards), batch_no)
 
     def matches(self) -> DataFrame:
         """Return every match, and once each discard that has none so far."""
-        log = self.storage.spark.read.schema(_COLUMNS).parquet(self.folder("log")).drop("batch")
-        matched = log.where(F.col("correction_id").isNotNull())
-        opened = log.where(F.col("correction_id").isNull()).distinct()
-        answered = matched.select("event_id").distinct()
-        return matched.unionByName(opened.join(answered, "event_id", "left_anti"))
+        matched, discards = (self._log(name).drop("batch") for name in ("matches", "discards"))
+        unmatched = discards.join(matched.select("event_id").distinct(), "event_id", "left_anti")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+
+    def _matched(self, fixes: DataFrame, discards: DataFrame) -> DataFrame:
+        pairs = lookup(fixes, discards.drop("batch"), ["event_id"], ["correction_id"], "inner")
+        opened = F.col("received_at")
+        return pairs.where(F.col("submitted_at").between(opened, opened + F.lit(self.within)))
+
+    def _append(self, name: str, rows: DataFrame, batch_no: int) -> None:
+        columns = [column.split()[0] for column in _LOGS[name].split(",")]
+        folder = self.storage.locate(batch_path(name, batch_no))
+        rows.select(columns).write.mode("overwrite").parquet(folder)
 
-    def _in_time(self, opened: str, submitted: str, slack: timedelta = timedelta()) -> Column:
-        start = F.col(opened)
-        return F.col(submitted).between(start + F.lit(-slack), start + F.lit(self.within + slack))
+    def _log(self, name: str) -> DataFrame:
+        reader = self.storage.spark.read.schema(f"{_LOGS[name]}, batch bigint")
+        return reader.parquet(self.folder(name))

@@ -14,8 +14,7 @@ from rowgate.person_feed import CORE_FIELDS, FAILURES_COLUMN
 from rowgate.plans.spec import bundled_spec, load_flows
 from rowgate.plans.storage import Storage
 from rowgate.sources.brokers import read_published
-from rowgate.sources.merged_table import shards_for
-from rowgate.sources.tables import read_table, stream_table, table_bytes
+from rowgate.sources.tables import read_table, stream_table
 from rowgate.streaming.activity import RejectBursts, SilentSenders
 from rowgate.streaming.counters import HourlyRejectRates, OfficeHeadcount
 from rowgate.streaming.flows import FlowStream
@@ -49,8 +48,8 @@ def stream_spec_flow(spark: SparkSession, data_dir: str, root: str | None = None
 
 def stream_topic_source(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate the messages of the person topic and forward them to a clean or a dead one."""
-    storage, shards = Storage.at(spark, root), _shards(spark, data_dir, "topic_messages")
-    job = TopicScreen(storage, storage.broker(), shards=shards)
+    storage = Storage.at(spark, root)
+    job = TopicScreen(storage, storage.broker())
     job.catch_up(stream_table(spark, data_dir, "topic_messages"))
     return job.routed()
 
@@ -58,7 +57,7 @@ def stream_topic_source(spark: SparkSession, data_dir: str, root: str | None = N
 def stream_publish_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish or discard each event once, however often and late it is redelivered."""
     storage = Storage.at(spark, root)
-    job = PublishOnce(storage, storage.broker(), shards=_shards(spark, data_dir))
+    job = PublishOnce(storage, storage.broker())
     job.catch_up(_events(spark, data_dir))
     routed = job.routed("event_id bigint, name string, age int, office string")
     return routed.select("event_id", "destination", "name", "age", "office")
@@ -68,7 +67,7 @@ def stream_hourly_reject_rates(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of accepted and rejected events per sender, by event time."""
-    job = HourlyRejectRates(Storage.at(spark, root), shards=_shards(spark, data_dir))
+    job = HourlyRejectRates(Storage.at(spark, root))
     job.catch_up(_events(spark, data_dir))
     return job.rates()
 
@@ -77,7 +76,7 @@ def stream_office_headcount(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep the headcount and mean age of each office."""
-    job = OfficeHeadcount(Storage.at(spark, root), shards=_shards(spark, data_dir))
+    job = OfficeHeadcount(Storage.at(spark, root))
     job.catch_up(_events(spark, data_dir))
     return job.headcounts(read_table(spark, data_dir, "offices"))
 
@@ -86,14 +85,14 @@ def stream_match_corrections(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Match discards with the corrections of the next two days, and list those without any."""
-    job = CorrectionMatcher(Storage.at(spark, root), shards=_shards(spark, data_dir))
+    job = CorrectionMatcher(Storage.at(spark, root))
     job.catch_up(_events(spark, data_dir), stream_table(spark, data_dir, "corrections"))
     return job.matches()
 
 
 def stream_reject_bursts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Detect bursts in which one person's record is rejected again and again."""
-    job = RejectBursts(Storage.at(spark, root), shards=_shards(spark, data_dir))
+    job = RejectBursts(Storage.at(spark, root))
     job.catch_up(_events(spark, data_dir))
     return job.bursts()
 
@@ -107,7 +106,3 @@ def stream_silent_senders(spark: SparkSession, data_dir: str, root: str | None =
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "person_events")
-
-
-def _shards(spark: SparkSession, data_dir: str, table: str = "person_events") -> int:
-    return shards_for(table_bytes(spark, data_dir, table))

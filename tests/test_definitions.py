@@ -23,7 +23,9 @@ DEFINED = {query.__name__: query for query in QUERIES if sql_definition(query)}
 CHOOSE_A_PLAN_BY_SIZE = [
     "discard_backlog",
     "duplicate_persons",
+    "erase_departed_persons",
     "file_quality_gate",
+    "infer_feed_schemas",
     "manager_cascade",
     "mend_from_history",
     "office_history",

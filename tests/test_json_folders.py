@@ -5,7 +5,15 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rowgate import OverlappingPaths, ReadOptions, UnreadableSource, copy_lines, read_json_lines
+from rowgate import (
+    OverlappingPaths,
+    ReadOptions,
+    UnreadableSource,
+    copy_lines,
+    not_null,
+    read_json_lines,
+    rejected,
+)
 from rowgate.jobs.intake.landing import land_by_day
 from rowgate.session import small_frame
 from rowgate.sources.tables import read_table
@@ -16,12 +24,12 @@ from tests.made_up import ODD_LINES, lines_in, write_file
 def test_a_malformed_line_keeps_its_text_and_nothing_else(spark, tmp_path):
     write_file(tmp_path / "a.json", '{"z":1,"a":{"b":"x"}}', "", '{"z":2,"a":', '[{"z":3},{"z":4}]')
     records = read_json_lines(spark, str(tmp_path))
-    assert records.schema.toDDL() == "_corrupt_record STRING,a STRUCT<b: STRING>,z BIGINT"
+    assert records.schema.toDDL() == "_corrupt_record STRING,a VARIANT,z BIGINT"
     found = [tuple(row) for row in records.select("_corrupt_record", "z").collect()]
     assert found == [(None, 1), ('{"z":2,"a":', None), (None, 3), (None, 4)]
 
 
-@pytest.mark.parametrize(("path", "found"), [("/in/*", "ab"), ("/in", "ab"), ("/in/*.json", "a")])
+@pytest.mark.parametrize(("path", "found"), [("in/*", "abs"), ("/in", "abs"), ("/in/*.json", "a")])
 def test_only_a_trailing_wildcard_means_the_folder(spark, storage, tmp_path, path, found):
     for name in ("a.json", "b.txt", "sub/c.json", "_marker", ".hidden"):
         write_file(tmp_path / "in" / name, json.dumps({"file": name[0]}))
@@ -39,6 +47,7 @@ def test_the_parsers_differ_only_in_the_fields_of_broken_lines(spark, storage, s
     land_by_day(storage, "in", read_table(spark, sample_dir, "person_lines"))
     lenient = read_json_lines(spark, storage.locate("in"), ReadOptions(lenient=True))
     strict = read_json_lines(spark, storage.locate("in"))
+    strict = strict.select(*(F.col(each.name).cast(each.dataType) for each in lenient.schema))
     assert_same_rows(*(rows.where("_corrupt_record IS NULL") for rows in (strict, lenient)))
     strict_texts, lenient_texts = (bag(rows.toArrow().select([0])) for rows in (strict, lenient))
     assert strict_texts == lenient_texts
@@ -71,20 +80,34 @@ def test_a_schema_must_be_a_list_of_columns(spark, tmp_path, columns):
         read_json_lines(spark, str(tmp_path), ReadOptions(schema=columns))
 
 
-@pytest.mark.parametrize(("keep_mixed", "number"), [(False, '"1"'), (True, "1")])
-def test_mixed_types_become_text_unless_they_are_kept(spark, storage, tmp_path, keep_mixed, number):
-    write_file(tmp_path / "in" / "a.json", '{"v":1}', '{"v":"x"}')
-    options = ReadOptions(keep_mixed=keep_mixed)
-    storage.write(read_json_lines(spark, storage.locate("in"), options), ["out"])
-    assert set(lines_in(tmp_path / "out")) == {f'{{"v":{number}}}', '{"v":"x"}'}
+@pytest.mark.parametrize(
+    "values", [["30", "30.5"], ["9007199254740993", "1.5"], ["12", "12.0"], ["[1]", '""']]
+)
+def test_a_column_of_mixed_values_holds_their_texts(spark, tmp_path, values):
+    write_file(tmp_path / "a.json", *(f'{{"v":{value}}}' for value in values))
+    found = [row.v for row in read_json_lines(spark, str(tmp_path)).collect()]
+    assert found == [value.strip('"') for value in values]
 
 
-def test_odd_records_survive_being_written_and_read_again(spark, storage, tmp_path):
-    write_file(tmp_path / "in" / "a.json", *ODD_LINES)
-    storage.write(read_json_lines(spark, storage.locate("in")), ["once"])
-    storage.write(read_json_lines(spark, storage.locate("once")), ["twice"])
-    assert lines_in(tmp_path / "once") == lines_in(tmp_path / "twice")
-    assert '{"Age":3,"Name":"capitals","OFFICE":""}' in lines_in(tmp_path / "twice")
+def test_only_the_parser_decides_that_a_line_is_malformed(spark, tmp_path):
+    write_file(tmp_path / "a.json", '{"_corrupt_record":"sound","n":1}')
+    assert tuple(read_json_lines(spark, str(tmp_path)).first()) == (None, 1)
+
+
+def test_rules_reach_into_objects_that_are_carried_whole(spark, tmp_path):
+    write_file(tmp_path / "a.json", '{"n":1,"a":{"b":"x"}}', '{"n":2,"a":{"b":null}}', '{"n":3}')
+    rejects = rejected(read_json_lines(spark, str(tmp_path)), [not_null("A.b")])
+    assert [row.n for row in rejects.collect()] == [2, 3]
+
+
+def test_files_beside_key_value_subfolders_are_read_and_copied(spark, tmp_path):
+    for name in ("top.json", "day=1/a.json", "plain/b.json", "plain/day=2/tag=a b%2F+/c.json"):
+        write_file(tmp_path / "day=9" / name, json.dumps({"file": name[-6]}))
+    copy_lines(spark, str(tmp_path / "day=9"), str(tmp_path / "copy"))
+    expected = [("a", 1, None), ("b", None, None), ("c", 2, "a b/+"), ("p", None, None)]
+    for folder in ("day=9", "copy"):
+        records = read_json_lines(spark, str(tmp_path / folder))
+        assert sorted(bag(records.select("file", "day", "tag")).elements()) == expected
 
 
 def test_output_omits_nulls_and_an_empty_result_still_replaces_its_folder(spark, storage, tmp_path):
@@ -97,7 +120,7 @@ def test_output_omits_nulls_and_an_empty_result_still_replaces_its_folder(spark,
 
 def test_copies_are_equal_even_for_random_rows_and_odd_folder_names(spark, storage, tmp_path):
     rows = spark.range(50).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("id"))
-    storage.write(rows, ["a[1]", "a[1]", "b", "c"])
+    storage.write(rows, ["a[1]", "a[1]", "10:00", "b", "c"])
     assert len(lines_in(tmp_path / "b")) == 50
     assert lines_in(tmp_path / "a[1]") == lines_in(tmp_path / "b") == lines_in(tmp_path / "c")
 

@@ -128,9 +128,9 @@ def test_a_record_is_unusual_only_for_a_sender_that_rarely_sends_its_like(spark)
     events += [event(n, sender="kiosk", name="ANA ROE") for n in range(100, 200)]
     events += [event(200, sender="hr", name="ANA ROE")] * 50
     events += [event(201, sender="hr", name=" Ana", age=999)]
-    ranked = rank_unusual(frame(spark, "person_events", events), per_sender=3).collect()
+    ranked = rank_unusual(frame(spark, "person_events", events)).collect()
     flagged = {row.event_id: (row.rank, set(row.reasons)) for row in ranked if row.score > 0}
-    assert len(ranked) == 6
+    assert sorted(row.rank for row in ranked) == sorted([*range(1, 103), *range(1, 101)])
     assert flagged == {
         201: (1, {"name: padded", "age: 101 or more"}),
         200: (2, {"name: all capitals"}),

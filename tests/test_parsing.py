@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rowgate.jobs.feeds.schemas import key_usage
+from rowgate.jobs.feeds.schemas import describe_feeds, key_usage
 from rowgate.operators.parsing import (
     RECORD,
+    RECORD_TEXT,
     explode_records,
     is_malformed,
     is_mistyped,
@@ -17,7 +18,7 @@ from rowgate.operators.parsing import (
     with_object,
 )
 from rowgate.session import small_frame
-from rowgate.sources.inference import infer_shape, inference_session
+from rowgate.sources.inference import MEMBERS, explode_members, top_level_kinds
 from tests.brute_force import records_of
 from tests.comparison import bag
 from tests.made_up import ODD_LINES, file_of, frame
@@ -61,9 +62,11 @@ def test_key_usage_counts_exactly_the_well_formed_records(spark):
 
 def test_inference_takes_keys_from_exactly_the_well_formed_lines(spark):
     lines = [*ODD_LINES, *corrupted_lines(1500)]
-    shape = infer_shape(lines_frame(inference_session(spark), lines), "line")
+    parsed = explode_members(lines_frame(spark, lines), "line")
     keys = {key for line in lines for record in records_of(line) or [] for key in record}
-    assert shape.schema().names == sorted(keys)
+    assert top_level_kinds(parsed).keys() == keys
+    malformed = parsed.where(F.isnull(MEMBERS)).select(RECORD_TEXT)
+    assert bag(malformed) == Counter((line,) for line in lines if records_of(line) is None)
 
 
 def test_a_mistyped_value_affects_neither_its_other_fields_nor_its_neighbours(spark):
@@ -92,26 +95,26 @@ def test_a_message_must_be_exactly_one_object(spark):
 @pytest.mark.parametrize(
     ("values", "expected"),
     [
-        (["1", "-9223372036854775808", "null"], "bigint"),
-        (["1", "9223372036854775808"], "decimal(20,0)"),
-        (["1", "1" + "0" * 38], "double"),
-        (["1", "2.0"], "double"),
-        (["1e2"], "double"),
-        (["1", '"2"'], "string"),
-        (["1", '""'], "string"),
-        (["null"], "string"),
-        (['"2025-03-01"'], "string"),
-        (["true", "false"], "boolean"),
-        (["[]", "[1,null]"], "array<bigint>"),
-        (["[1]", "{}"], "string"),
-        (['{"b":1}', '{"a":"x"}', '""'], "struct<a:string,b:bigint>"),
-        (['{"b":1}', '{"B":1}'], "struct<B:bigint,b:bigint>"),
-        (['{"v1.0]":1.0}'], "struct<v1.0]:double>"),
-        (["{}", "{ }"], "struct<>"),
-        (['{"{}":"{}","":{}}'], "struct<:struct<>,{}:string>"),
-        (['{"b":1,"b":2}', '{"c":1,"c":true}'], "struct<b:bigint,c:string>"),
+        (["1", "-9223372036854775808", "null"], {"f": "bigint"}),
+        (["1", "9223372036854775808"], {"f": "decimal"}),
+        (["1", "1" + "0" * 38], {"f": "double"}),
+        (["1", "2.0"], {"f": "double"}),
+        (["1e2"], {"f": "double"}),
+        (["1", '"2"'], {"f": "string"}),
+        (["1", '""'], {"f": "bigint"}),
+        (["null"], {"f": "string"}),
+        (['"2025-03-01"'], {"f": "string"}),
+        (["true", "false"], {"f": "boolean"}),
+        (["[]", '[{"a":1},null]'], {"f": "array"}),
+        (["[1]", '{"a":{"b":1}}'], {"f": "string"}),
+        (['{"b":1}', '{"a":"x"}', '""'], {"f": "struct", "f.a": "string", "f.b": "bigint"}),
+        (['{"b":1}', '{"B":1}'], {"f": "struct", "f.B": "bigint", "f.b": "bigint"}),
+        (['{"v1.0]":1.0}'], {"f": "struct", "f.v1.0]": "double"}),
+        (["{}", "{ }"], {"f": "struct"}),
+        (['{"{}":"{}","":{}}'], {"f": "struct", "f.": "struct", "f.{}": "string"}),
+        (['{"b":1,"b":2}', '{"c":1,"c":true}'], {"f": "struct", "f.b": "bigint", "f.c": "string"}),
     ],
 )
 def test_inferred_types_fit_every_value(spark, values, expected):
-    lines = lines_frame(inference_session(spark), [f'{{"f": {value}}}' for value in values])
-    assert infer_shape(lines, "line").schema()["f"].dataType.simpleString() == expected
+    lines = lines_frame(spark, [f'{{"f": {value}}}' for value in values])
+    assert dict(describe_feeds({"feed": lines}).drop("feed").collect()) == expected

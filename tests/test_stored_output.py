@@ -8,13 +8,19 @@ from itertools import permutations
 import pytest
 
 from rowgate import OverlappingPaths, not_null, rejected
-from rowgate.jobs.delivery.queries import consume_topic_once, publish_changes_only
-from rowgate.jobs.discards.queries import replay_corrections
+from rowgate.jobs.delivery.queries import (
+    consume_topic_once,
+    publish_changes_only,
+    republish_missing_events,
+)
+from rowgate.jobs.discards.queries import mend_from_history, replay_corrections
 from rowgate.jobs.discards.storing import revalidate, write_discards
+from rowgate.jobs.feeds.files import measure_overlap
 from rowgate.jobs.intake.incremental import IncrementalIntake
 from rowgate.jobs.intake.queries import declared_schema_intake, file_quality_gate
 from rowgate.jobs.persons.accepted_table import backfill, rebuild
 from rowgate.jobs.persons.current import CurrentPersons
+from rowgate.jobs.persons.queries import erase_departed_persons, upsert_current_persons
 from rowgate.person_feed import INTAKE_RULES
 from rowgate.plans.storage import Storage
 from rowgate.sources.brokers import read_published
@@ -154,8 +160,55 @@ def test_current_persons_depend_neither_on_batch_order_nor_on_repeats(spark, tmp
         ],
     ]
     for attempt, (first, second) in enumerate(permutations(batches)):
-        persons = CurrentPersons(Storage(spark, f"{tmp_path}/{attempt}"), shards=3)
-        for batch_no, rows in enumerate([first, second, first]):
+        persons = CurrentPersons(Storage(spark, f"{tmp_path}/{attempt}"))
+        for batch_no, rows in [(2, first), (1, second), (3, first), (1, second)]:
             persons.absorb(batch_no, frame(spark, "person_events", rows))
         assert bag(persons.read().select("person_id", "event_id", "name")) == {(2, 4, None): 1}
         assert {record["event_id"] for record in stored(tmp_path / f"{attempt}/discards")} == {5}
+
+
+def test_a_second_upsert_under_one_root_takes_in_new_events(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("root"))
+    for events in ([event(1, person_id=1)], [event(2, 1, person_id=1), event(3, person_id=2)]):
+        data_dir = write_tables(tmp_path_factory.mktemp("tables"), person_events=events)
+        persons = upsert_current_persons(spark, data_dir, root)
+    assert dict(persons.select("person_id", "event_id").collect()) == {1: 2, 2: 3}
+
+
+def test_a_second_republish_sends_nothing(spark, storage, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("tables"), person_events=[event(1)] * 2)
+    sent = [republish_missing_events(spark, data_dir, storage.root) for _ in range(2)]
+    assert [rows.count() for rows in sent] == [1, 0]
+    assert storage.broker().read(spark, ["person"]).count() == 1
+
+
+def test_a_discard_is_mended_only_with_usable_values(spark, tmp_path):
+    events = [
+        event(1, 0, person_id=1, age=40, office="A"),
+        event(2, 1, person_id=1, age=41, office=None),
+        event(3, 2, person_id=1, age=999, office=" "),
+        event(4, 3, person_id=1, age=None, office=""),
+        event(5, 0, person_id=2, age=1, office="A"),
+        event(6, 1, person_id=2, age=None),
+    ]
+    data_dir = write_tables(tmp_path, person_events=events, offices=[{"office": "A"}])
+    assert bag(mend_from_history(spark, data_dir)) == {(4, 1, 41, "A", 2, 1): 1}
+
+
+def test_every_file_has_an_overlap_that_counts_all_its_lines(spark):
+    lines = [*file_of(1, [GOOD, ""]), *file_of(2, [GOOD, GOOD, GOOD, BAD]), *file_of(3, ["", " "])]
+    found = sorted(bag(measure_overlap(frame(spark, "person_lines", lines))))
+    assert found == [(1, 2, 1, 0, 0.0), (2, 4, 0, 3, 0.75), (3, 2, 2, 0, 0.0)]
+
+
+def test_erasure_leaves_no_older_version_and_all_other_rows(spark, tmp_path, tmp_path_factory):
+    events = [event(1, person_id=7), event(2, 1, person_id=7, op="delete"), event(3, person_id=8)]
+    lines = file_of(1, ['[{"person_id":7},{"person_id":"7","x":1.50}]', '{"person_id":7'])
+    folder = tmp_path_factory.mktemp("tables")
+    data_dir = write_tables(folder, person_events=events, person_lines=lines)
+    erase_departed_persons(spark, data_dir, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 4
+    kept = spark.read.parquet(f"{tmp_path}/person_events")
+    assert_same_rows(kept, read_events(spark, data_dir).where("event_id = 3"))
+    records = spark.read.parquet(f"{tmp_path}/person_lines").collect()
+    assert {row.record for row in records} == {'{"person_id":"7","x":1.50}', '{"person_id":7'}

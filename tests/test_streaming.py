@@ -13,6 +13,7 @@ from rowgate.errors import SpecError
 from rowgate.jobs.intake.queries import person_intake
 from rowgate.person_feed import CORE_FIELDS
 from rowgate.plans.spec import load_flows
+from rowgate.session import BATCH_BYTES_SETTING, default_settings
 from rowgate.sources.tables import TABLE_COLUMNS, read_table
 from rowgate.streaming import queries
 from rowgate.streaming.activity import RejectBursts, SilentSenders
@@ -97,7 +98,7 @@ def test_publish_once(storage, tmp_path, expected):
 
 
 def test_hourly_reject_rates(storage, tmp_path, expected):
-    job, wanted = HourlyRejectRates(storage, shards=3), expected(queries.stream_hourly_reject_rates)
+    job, wanted = HourlyRejectRates(storage), expected(queries.stream_hourly_reject_rates)
     Feeder(job, tmp_path, "person_events").deliver_awkward_tables()
     assert_same_rows(job.rates(), wanted)
     set_aside = [json.loads(line)["event_id"] for line in lines_in(tmp_path / "set_aside")]
@@ -105,7 +106,7 @@ def test_hourly_reject_rates(storage, tmp_path, expected):
 
 
 def test_office_headcount(spark, storage, tmp_path, awkward_dir, expected):
-    job, offices = OfficeHeadcount(storage, shards=3), read_table(spark, awkward_dir, "offices")
+    job, offices = OfficeHeadcount(storage), read_table(spark, awkward_dir, "offices")
     Feeder(job, tmp_path, "person_events").deliver_awkward_tables()
     assert_same_rows(job.headcounts(offices), expected(queries.stream_office_headcount))
 
@@ -117,8 +118,28 @@ def test_correction_matcher(storage, tmp_path, expected, horizon):
     assert_same_rows(job.matches(), expected(queries.stream_match_corrections))
 
 
+def test_a_discard_is_stored_once_and_matched_whichever_side_comes_first(spark, storage, tmp_path):
+    def fix(correction_id, event_id):
+        return {"correction_id": correction_id, "event_id": event_id, "submitted_at": START}
+
+    job = CorrectionMatcher(storage)
+    feeder = Feeder(job, tmp_path, "person_events", "corrections")
+    feeder.deliver([event(1, age=None)] * 3, [fix(10, 2)])
+    feeder.deliver([event(1, age=None), event(2, age=None)], [fix(11, 1), fix(12, 2)])
+    assert sorted(bag(job.matches().select("correction_id")).elements()) == [(10,), (11,), (12,)]
+    assert spark.read.parquet(job.folder("discards")).count() == 2
+
+
+def test_a_move_writes_only_the_two_offices_that_it_changes(spark, storage, tmp_path):
+    feeder = Feeder(OfficeHeadcount(storage), tmp_path, "person_events")
+    feeder.deliver([event(n, person_id=n, office=f"O{n % 20}") for n in range(200)])
+    feeder.deliver([event(900, 5, person_id=0, office="O1"), event(901, -5, person_id=2)])
+    written = spark.read.parquet(f"{tmp_path}/headcounts/part-1-*").select("office", "persons")
+    assert dict(written.collect()) == {"O0": -1, "O1": 1}
+
+
 def test_reject_bursts(storage, tmp_path, expected):
-    job = RejectBursts(storage, shards=3)
+    job = RejectBursts(storage)
     Feeder(job, tmp_path, "person_events").deliver_awkward_tables()
     assert_same_rows(job.bursts(), expected(queries.stream_reject_bursts))
 
@@ -185,6 +206,17 @@ def test_a_streamed_flow_repeats_a_batch_without_doubling_it(spark, storage, tmp
     assert (job.broker.read(spark, ["t"]).count(), len(lines_in(tmp_path / "o"))) == (4, 2)
 
 
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, storage, tmp_path):
+    parts = specs.source("raw", "/in", schema="n int"), specs.to_folders("raw", "/out")
+    job, lines = flow_stream(storage, "copy", *parts), [f'{{"n":{n}}}' for n in range(3)]
+    for number, line in enumerate(lines):
+        write_file(tmp_path / "in" / f"{number}.json", line)
+    with default_settings(spark, {BATCH_BYTES_SETTING: "10"}):
+        job.catch_up(job.source_lines())
+    assert lines_in(tmp_path / "out") == lines
+    assert len(list((tmp_path / "out").iterdir())) == 3
+
+
 def test_a_flow_needs_a_declared_schema_to_be_streamed(storage):
     with pytest.raises(SpecError, match="schema"):
         flow_stream(storage, "inferred", specs.source("raw", "/in"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowgate.session import default_settings, small_frame
 from rowgate.sources.merged_table import MergedTable
-from rowgate.workspace import BROADCAST_LIMIT_SETTING, scratch_folder, store
+from rowgate.workspace import BROADCAST_LIMIT_SETTING, materialize, scratch_folder, store, tidy
 
 COLUMNS = "key bigint, amount bigint"
 
@@ -38,31 +38,60 @@ def test_the_broadcast_check_uses_the_uncompressed_size(spark):
         assert not stored.fits_broadcast
 
 
-@pytest.mark.parametrize("shards", [1, 4])
-def test_each_batch_is_merged_exactly_once(spark, tmp_path, shards):
-    table = MergedTable(spark, str(tmp_path), COLUMNS, F.col("key"), shards)
-    assert table.read().isEmpty()
+def test_a_tidy_step_removes_only_its_own_folders_that_its_result_does_not_read(spark):
+    given, inner = materialize(spark.range(3), "given"), []
+
+    @tidy
+    def step():
+        inner.append(materialize(given, "first"))
+        return materialize(inner[0], "second").union(materialize(given.limit(0), "empty"))
+
+    assert step().count() == given.count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for file in inner[0].inputFiles())
+
+
+@pytest.mark.parametrize("max_parts", [1, 16])
+def test_each_batch_is_merged_exactly_once_in_any_order(spark, tmp_path, max_parts):
     batches = [(0, [(0, 1), (1, 1), (2, 5)]), (7, [(1, 1), (2, -5)]), (7, [(1, 1)]), (0, [(0, 1)])]
-    for batch_no, rows in batches:
-        table.merge(batch_no, small_frame(spark, rows, COLUMNS), add_up)
-    assert dict(table.read().collect()) == {0: 1, 1: 2}
+    for batch_no, rows in [*batches, (3, [(3, 1)]), (3, [(3, 1)])]:
+        table = MergedTable(spark, str(tmp_path), COLUMNS, add_up, max_parts)
+        table.merge(batch_no, small_frame(spark, rows, COLUMNS))
+    assert dict(table.read().collect()) == {0: 1, 1: 2, 3: 1}
+    assert table.last_batch() == 7
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), COLUMNS, F.col("key"), shards=4)
-    table.merge(1, small_frame(spark, [(0, 1), (1, 1), (5, 1)], COLUMNS), add_up)
-    reopened = MergedTable(spark, str(tmp_path), COLUMNS, F.col("key"), shards=9)
-    reopened.merge(2, small_frame(spark, [(5, 1)], COLUMNS), add_up)
-    assert [dict(rows.collect()) for rows in table.rewritten_by(2)] == [{1: 1, 5: 1}, {1: 1, 5: 2}]
-    assert table.superseded() == [f"file:{tmp_path}/batch-1/shard=1"]
+def test_a_merge_writes_as_many_rows_as_its_batch_has(spark, tmp_path):
+    def stored_rows():
+        return spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count()
+
+    table = MergedTable(spark, str(tmp_path), COLUMNS, add_up, max_parts=3)
+    assert table.read().isEmpty()
+    table.merge(0, spark.range(20_000).selectExpr("id AS key", "1 AS amount"))
+    changes = spark.range(100).selectExpr("id AS key", "1 AS amount")
+    table.merge(1, changes)
+    assert stored_rows() == 20_100
+    for batch_no in range(2, 10):
+        table.merge(batch_no, changes)
+    assert stored_rows() <= 20_500 and len(table.superseded()) <= 3
+    assert dict(table.read().groupBy("amount").count().collect()) == {1: 19_900, 10: 100}
+
+
+def test_a_table_leaves_the_folders_of_earlier_runs_in_place(spark, tmp_path):
+    rows = small_frame(spark, [(1, 1)], COLUMNS)
+    MergedTable(spark, str(tmp_path), COLUMNS, add_up).merge(0, rows)
+    [earlier] = tmp_path.iterdir()
+    table = MergedTable(spark, str(tmp_path), COLUMNS, add_up, max_parts=1)
+    for batch_no in (1, 2):
+        table.merge(batch_no, rows)
+    assert earlier.exists() and str(earlier) in table.superseded()
 
 
 def test_a_failed_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), COLUMNS, F.col("key"))
+    table = MergedTable(spark, str(tmp_path), COLUMNS, add_up)
     rows = small_frame(spark, [(1, 1)], COLUMNS)
-    table.merge(1, rows, add_up)
+    table.merge(1, rows)
     with pytest.raises(PySparkException):
-        table.merge(2, rows, lambda both: add_up(both).where(F.raise_error("lost").isNull()))
+        table.merge(2, add_up(rows).where(F.raise_error("lost").isNull()))
     assert dict(table.read().collect()) == {1: 1}
-    table.merge(2, rows, add_up)
+    table.merge(2, rows)
     assert dict(table.read().collect()) == {1: 2}
