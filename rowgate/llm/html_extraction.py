@@ -11,7 +11,7 @@ So by default what the markup itself declares to be furniture has no importance
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 import xxhash
@@ -28,8 +28,9 @@ from rowgate.workspace import materialize
 
 # The weight that a node with one style leaves to what lies below it. With more styles it is less.
 ATTENUATION = 0.9
+_MIN_UNLINKED = 0.5
 
-_REGIONS = "array<struct<node:long,furniture:boolean,main:boolean,has_text:boolean>>"
+_REGIONS = "array<struct<node:long,parent:int,furniture:boolean,main:boolean,has_text:boolean>>"
 _OUTLINE = (
     f"struct<page:long,layout:long,regions:{_REGIONS},styles:array<struct<node:long,style:long>>,"
     "blocks:array<struct<node:long,block:long,chars:long,link_chars:long>>>"
@@ -107,7 +108,7 @@ def _kept_nodes(
 
     @F.arrow_udf("array<long>")
     def prune(layouts: pa.Array) -> pa.Array:
-        kept = (list(_prune(each, min_importance, trust_markup)) for each in layouts.to_pylist())
+        kept = [_prune(each, min_importance, trust_markup) for each in layouts.to_pylist()]
         return pa.array(kept, pa.list_(pa.int64()))
 
     layouts = outlines.select("layout", "regions").dropDuplicates(["layout"])
@@ -118,34 +119,58 @@ def _kept_nodes(
     return in_order.select("layout", prune("regions").alias("nodes"))
 
 
-def _prune(regions: list[dict], min_importance: float, trust_markup: bool) -> Iterator[int]:
-    """Yield the nodes of one layout whose text is important enough. A branch without any is cut."""
+def _prune(regions: list[dict], min_importance: float, trust_markup: bool) -> list[int]:
+    """Return the nodes of one layout whose text is important, and lies in no unimportant branch."""
     with_text = [region for region in regions if region["has_text"]]
     has_main = trust_markup and any(each["main"] and not each["furniture"] for each in regions)
     if trust_markup:
         allowed = (region for region in with_text if not region["furniture"])
         with_text = [region for region in allowed if region["main"] == has_main]
-    if not with_text:
-        return
-    needed = min_importance * _importance(max(with_text, key=_information))
     # Where most of a declared article repeats, the pages are near copies and reveal no template.
     chars = sum(region["chars"] for region in with_text)
-    if has_main and sum(map(_information, with_text)) < min_importance * chars:
-        yield from (region["node"] for region in with_text)
-        return
+    if not chars or has_main and sum(map(_information, with_text)) < min_importance * chars:
+        return [region["node"] for region in with_text]
+
+    richest = max(with_text, key=_information)
+    needed = min_importance * _text_importance(richest)
+    stays = [importance >= needed for importance in _branch_importances(regions, with_text)]
+    place = richest["pos"]
+    while place >= 0:
+        stays[place], place = True, regions[place]["parent"]
+    for region in regions[1:]:
+        stays[region["pos"]] &= stays[region["parent"]]
+    important = (region for region in with_text if _text_importance(region) >= needed)
+    prose = (region for region in important if region["unlinked"] >= _MIN_UNLINKED)
+    return [region["node"] for region in prose if stays[region["pos"]]]
+
+
+def _branch_importances(regions: list[dict], with_text: list[dict]) -> list[float]:
+    """From the leaves up, combine each node's presentation with all that is below it, by length."""
+    chars, information, importances = ([0.0] * len(regions) for _ in range(3))
     for region in with_text:
-        if _importance(region) >= needed and region["unlinked"] >= min_importance:
-            yield region["node"]
+        chars[region["pos"]] = region["chars"]
+        information[region["pos"]] = region["chars"] * region["content"] * region["unlinked"]
+    for region in reversed(regions[1:]):
+        place, parent = region["pos"], region["parent"]
+        if chars[place]:
+            importances[place] = _composite(region, information[place] / chars[place])
+            chars[parent] += chars[place]
+            information[parent] += chars[place] * importances[place]
+    return importances
 
 
-def _information(node: dict) -> float:
-    return node["chars"] * _importance(node)
+def _composite(node: dict, below: float) -> float:
+    share_below = ATTENUATION ** node["styles"]
+    return (1 - share_below) * node["presentation"] + share_below * below
+
 
+def _text_importance(node: dict) -> float:
+    """The importance of the text directly in a node. Links lead elsewhere, and count for none."""
+    return _composite(node, node["content"]) * node["unlinked"]
 
-def _importance(node: dict) -> float:
-    """The composite importance of a node's presentation and of the text directly below it."""
-    below = ATTENUATION ** node["styles"]
-    return ((1 - below) * node["presentation"] + below * node["content"]) * node["unlinked"]
+
+def _information(node: dict) -> float:
+    return node["chars"] * _text_importance(node)
 
 
 def _page_function(describe: Callable[..., tuple], returns: str) -> Callable[..., Column]:
@@ -176,7 +201,7 @@ def _nodes(page: PageLayout, host: str) -> list[int]:
 def _regions(page: PageLayout, nodes: list[int]) -> list[tuple]:
     with_text = {block.region for block in page.blocks}
     return [
-        (nodes[number], region.furniture, region.main, number in with_text)
+        (nodes[number], region.parent, region.furniture, region.main, number in with_text)
         for number, region in enumerate(page.regions)
     ]
 

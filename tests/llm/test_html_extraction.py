@@ -41,7 +41,8 @@ def test_any_string_can_be_read(parts):
 @pytest.mark.parametrize("trust_markup", [True, False])
 def test_entropy_alone_finds_a_template_that_nothing_names(spark, trust_markup):
     def page(number):
-        slogan, offer = sentences(100, 60), sentences(200 + number % 3, 30)
+        slogan = f"{sentences(100, 60)}<div>Visitor {number}</div>"
+        offer = sentences(200 + number % 3, 30)
         story = f"<h1>Title {number}</h1><p>{sentences(number, 20)}</p><p>Said in every story.</p>"
         return f"<div>{slogan}</div><div><div>{offer}</div><div>{story}</div></div><div>Ours</div>"
 
