@@ -74,18 +74,23 @@ def plan_mixture(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
     """
     name = unused_name(rows, "_plan")
     fields = {field: F.col(name)[field] for field in ("source_size", "target", "copies")}
-    planned = _planned_rows(rows, size, mixture).select("row.*", F.struct(*fields).alias(name))
-    return planned.withColumns(fields).drop(name)
+    planned = _planned_rows(rows, size, mixture).select(*_numbered(rows), F.struct(*fields))
+    return planned.toDF(*rows.columns, name).withColumns(fields).drop(name)
 
 
 def mix_sources(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
     """Return the mix that `plan_mixture` plans: each row, unchanged, as often as it is taken."""
     taken = _planned_rows(rows, size, mixture).where(F.col("copies") > 0)
-    return _repeated(taken, "copies", "number").select("row.*")
+    return _repeated(taken, "copies", "number").select(_numbered(rows)).toDF(*rows.columns)
+
+
+def _numbered(rows: DataFrame) -> list[str]:
+    """Names for the columns of `rows` that cannot clash with those of the plan."""
+    return [f"column_{number}" for number in range(len(rows.columns))]
 
 
 def _planned_rows(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
-    """Return each row as the struct `row`, beside its part of the plan."""
+    """Return each row under its numbered names, beside its part of the plan."""
     unit = F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_JSON)))
     # The mark in front gives the null source a name, which sorts last.
     source = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
@@ -93,7 +98,7 @@ def _planned_rows(rows: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
     units = sized.toDF("unit", "source", "size").groupBy("unit", "source", "size").count()
     plan = _plan(materialize(units, "units"), mixture)
 
-    distinct = rows.select(unit, F.struct("*")).toDF("unit", "row").dropDuplicates(["unit"])
+    distinct = rows.select(unit, "*").toDF("unit", *_numbered(rows)).dropDuplicates(["unit"])
     every_row = _repeated(distinct.join(plan, "unit"), "count", "number")
     total, count = F.col("total"), F.col("count")
     copies = F.floor(total / count) + (F.col("number") < total % count).cast("int")
