@@ -10,11 +10,12 @@ from enum import IntFlag
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowgate.functions.conditions import any_of
 from rowgate.functions.json_reading import STRICT_OPTIONS, STRING_BODY, top_level_parts
 
 _STRING = f'"{STRING_BODY}"'
 _NULL_MEMBER = rf"\s*+{_STRING}\s*+:\s*+null\s*+"
-_DISPENSABLE = rf"(?<=\{{)(?:{_NULL_MEMBER},?)++|,{_NULL_MEMBER}|\s++|({_STRING})"
+_NULL_MEMBERS = rf"(?<=\{{)(?:{_NULL_MEMBER},?)++|,{_NULL_MEMBER}|({_STRING})"
 
 
 class Kind(IntFlag):
@@ -39,25 +40,30 @@ def tagged(text: Column) -> Column:
     return F.regexp_replace(text, f'"({STRING_BODY}"?)', r'"\\"$1')
 
 
-def members_of(tagged_object: Column) -> Column:
-    """A map from the tagged keys of an object to its tagged strings and other values' JSON text."""
-    return F.from_json(tagged_object, "map<string,string>", STRICT_OPTIONS)
+def members_of(text: Column) -> Column:
+    """A map from the keys of an object to its strings, and to the JSON text of its other values."""
+    return F.from_json(text, "map<string,string>", STRICT_OPTIONS)
 
 
 def tag(key: str) -> str:
-    """Return `key` as it appears in `members_of`."""
+    """Return `key` as it is read from a `tagged` object."""
     return f'"{key}'
 
 
-def untagged(value: Column) -> Column:
-    """The string itself for a tagged one, and the JSON text of any other value."""
-    return F.when(value.startswith('"'), F.substr(value, F.lit(2))).otherwise(value)
+def untagged(key: Column) -> Column:
+    """The key itself, for one that was read from a `tagged` object."""
+    return F.substr(key, F.lit(2))
 
 
-def value_at(members: Column, path: Sequence[str]) -> Column:
-    """The tagged value under these exact keys, or null unless objects lead all the way there."""
-    value = members[tag(path[0])]
-    return value if len(path) == 1 else value_at(members_of(value), path[1:])
+def value_at(text: Column, members: Column, path: Sequence[str]) -> Column:
+    """The value under these exact keys, or null unless objects lead all the way there."""
+    if len(path) == 1:
+        return members[path[0]]
+    # Tags keep a string that holds JSON from passing for an object.
+    value = F.when(members[path[0]].startswith("{"), tagged(text))
+    for key in path:
+        value = members_of(value)[tag(key)]
+    return F.regexp_replace(value, '^"', "")
 
 
 def kind_of(value: Column) -> Column:
@@ -76,18 +82,18 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(*(F.when(test, int(kind)) for test, kind in kinds), F.lit(int(Kind.LONG)))
 
 
-def compact(text: Column) -> Column:
-    """Well-formed `text` without white space between tokens and without members that are null."""
-    return F.regexp_replace(text, _DISPENSABLE, "$1")
+def without_nulls(text: Column) -> Column:
+    """Well-formed `text` without the members, at any depth, that are null."""
+    stripped = F.regexp_replace(text, _NULL_MEMBERS, "$1")
+    return F.when(text.contains("null"), stripped).otherwise(text)
 
 
 def without_members(text: Column, members: Column, names: Sequence[str]) -> Column:
     """The object `text`, whose `members` are given, less those with these names in any case."""
-
-    def is_named(key: Column) -> Column:
-        return F.lower(key).isin([tag(name.lower()) for name in names])
-
-    keys = F.map_keys(members)
-    others = F.filter(top_level_parts(text), lambda _, number: ~is_named(keys[number]))
+    keys, unwanted = F.map_keys(members), [name.lower() for name in names]
+    others = F.filter(top_level_parts(text), lambda _, place: ~F.lower(keys[place]).isin(unwanted))
     rebuilt = F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))
-    return F.when(F.exists(keys, is_named), rebuilt).otherwise(text)
+    # Taking an object apart is slow, and this quick test spares nearly all of them.
+    all_keys = F.lower(F.concat_ws('"', F.lit(""), keys, F.lit("")))
+    may_have_one = any_of([all_keys.contains(f'"{name}"') for name in unwanted])
+    return F.when(may_have_one, rebuilt).otherwise(text)

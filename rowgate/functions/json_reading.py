@@ -62,7 +62,7 @@ def parse_object(text: Column, fields: StructType) -> Column:
         # The parser reports bad syntax and bad types alike, so the few faulty texts are read again.
         return faultless if all_text else faultless.when(is_object(text), attempt)
 
-    return _evaluate_once(_attempt(text, fields), if_well_formed)
+    return evaluate_once(_attempt(text, fields), if_well_formed)
 
 
 def is_object(text: Column) -> Column:
@@ -115,6 +115,11 @@ def top_level_parts(text: Column) -> Column:
     return F.array_remove(F.transform(parts.cast("array<string>"), _trimmed), "")
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Return `use(value)`. Spark would otherwise compute `value` anew wherever `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _attempt(text: Column, fields: StructType) -> Column:
     schema = [*fields, StructField(SEAL, BooleanType()), StructField(FAULT, StringType())]
     return F.from_json(sealed(text), StructType(schema), STRICT_OPTIONS)
@@ -139,8 +144,3 @@ def _trimmed(text: Column) -> Column:
 
 def _without_last_byte(text: Column) -> Column:
     return F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-
-
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Return `use(value)`. Spark would otherwise compute `value` anew wherever `use` names it."""
-    return F.transform(F.array(value), use)[0]

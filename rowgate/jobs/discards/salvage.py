@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.json_members import compact
+from rowgate.functions.json_members import without_nulls
 from rowgate.functions.json_reading import is_well_formed
 from rowgate.functions.json_salvage import salvaged_records
 from rowgate.functions.json_writing import decoded
@@ -33,5 +33,6 @@ def salvage(lines: DataFrame, broker: Broker, topic: str = PERSON_TOPIC) -> Data
     )
     judged = materialize(records.withColumn("outcome", outcome), "salvaged")
     recovered = judged.where(F.col("outcome") == "recovered")
-    broker.publish(addressed(recovered.select(compact(F.col("text")).alias("value")), [topic]))
+    messages = recovered.select(without_nulls(F.col("text")).alias("value"))
+    broker.publish(addressed(messages, [topic]))
     return judged.drop("text", "partial")

@@ -10,7 +10,7 @@ from rowgate.functions.json_reading import SEAL, record_texts, sealed
 from rowgate.operators.parsing import allow_repeated_keys
 from rowgate.operators.skew import lookup
 from rowgate.operators.stacking import stack
-from rowgate.sources.inference import explode_members, field_kinds, type_name_of
+from rowgate.sources.inference import field_kinds, type_name_of
 from rowgate.workspace import materialize
 
 _JSON_TYPES = {
@@ -25,7 +25,7 @@ _JSON_TYPES = {
 def describe_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """List each feed's fields and types. Only fields that hold nothing but objects are entered."""
     lines = stack("feed", {name: feed.select("line") for name, feed in feeds.items()})
-    fields = materialize(field_kinds(explode_members(lines, "line"), "feed"), "fields")
+    fields = materialize(field_kinds(lines, "line", "feed"), "fields")
     path, depth = F.col("path"), F.col("depth")
     fields = fields.withColumn("field", F.xxhash64(path))
     closed = fields.where(type_name_of(F.col("kinds")) != "struct")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.json_members import Kind, kind_of, members_of, tag, tagged, untagged
-from rowgate.functions.json_reading import SEAL, record_texts, sealed
+from rowgate.functions.json_reading import SEAL, evaluate_once, record_texts, sealed
 from rowgate.operators.parsing import RECORD_TEXT
 
 MEMBERS = "__rowgate_members__"
@@ -35,33 +35,44 @@ def explode_members(lines: DataFrame, column: str) -> DataFrame:
 
     For a malformed line, `MEMBERS` is null and `RECORD_TEXT` is the whole line.
     """
-    members = F.col(MEMBERS)
-    records = lines.select("*", _records(column)).drop(column)
-    return records.withColumn(MEMBERS, F.when(members[tag(SEAL)].isNotNull(), members))
+    return lines.select("*", _records(column, with_tags=False)).drop(column)
 
 
-def field_kinds(records: DataFrame, *groups: str) -> DataFrame:
+def field_kinds(lines: DataFrame, column: str, *groups: str) -> DataFrame:
     """Return, within `groups`, the `path` and `kinds` of every field outside arrays."""
-    return _summarised(_with_nested(_top_level(records, *groups), *groups), *groups)
+    fields = _top_level(lines, column, *groups).select(*groups, _field_and_descendants())
+    return _summarised(fields, *groups)
 
 
-def top_level_kinds(records: DataFrame, keys: Sequence[str] | None = None) -> dict[str, Kind]:
+def top_level_kinds(
+    lines: DataFrame, column: str, keys: Sequence[str] | None = None
+) -> dict[str, Kind]:
     """Fetch the kinds of the top-level `keys`, matched exactly, or of all keys."""
-    fields = _top_level(records)
+    fields = _top_level(lines, column)
     if keys is not None:
         fields = fields.where(F.col("path")[0].isin(list(keys)))
     return {path[0]: Kind(kinds) for path, kinds in _summarised(fields).collect()}
 
 
 def named_kinds(records: DataFrame, paths: Collection[Sequence[str]]) -> dict[tuple, Kind]:
-    """Fetch the kinds of the fields along `paths`, under every spelling that the records use."""
+    """Fetch the kinds of the fields along `paths`, under every spelling that the records use.
+
+    `records` come from `explode_members`. Top-level numbers and booleans count as strings here,
+    since no rule tells them apart.
+    """
     if not paths:
         return {}
-    first_keys = [path[0].lower() for path in paths]
-    fields = _top_level(records).where(F.lower(F.col("path")[0]).isin(first_keys))
+    key, value, quote = F.col("key"), F.col("value"), F.lit('"')
+    members = records.select(RECORD_TEXT, F.explode(MEMBERS))
+    named = members.where(F.lower(key).isin([path[0].lower() for path in paths]))
+    read_again = members_of(tagged(F.col(RECORD_TEXT)))[F.concat(quote, key)]
+    looks_nested = value.startswith("{") | value.startswith("[")
+    with_tag = F.when(looks_nested, read_again).otherwise(F.concat(quote, F.substring(value, 1, 1)))
+    fields = named.select(F.array(key).alias("path"), with_tag.alias("value"))
     if any(len(path) > 1 for path in paths):
         along = [".".join(path[: end + 1]).lower() for path in paths for end in range(len(path))]
-        fields = _with_nested(fields).where(F.lower(F.array_join("path", ".")).isin(along))
+        fields = fields.select(_field_and_descendants())
+        fields = fields.where(F.lower(F.array_join("path", ".")).isin(along))
     return {tuple(path): Kind(kinds) for path, kinds in _summarised(fields).collect()}
 
 
@@ -77,24 +88,25 @@ def type_name_of(kinds: Column) -> Column:
     return F.coalesce(*names, F.lit("string"))
 
 
-def _top_level(records: DataFrame, *kept: str) -> DataFrame:
+def _top_level(lines: DataFrame, column: str, *kept: str) -> DataFrame:
+    records = lines.select(*kept, _records(column, with_tags=True))
     members = records.select(*kept, F.explode(MEMBERS)).where(F.col("key") != tag(SEAL))
     return members.select(*kept, F.array(untagged(F.col("key"))).alias("path"), "value")
 
 
-def _with_nested(fields: DataFrame, *kept: str) -> DataFrame:
-    return fields.select(*kept, _field_and_descendants())
-
-
 def _summarised(fields: DataFrame, *groups: str) -> DataFrame:
     return fields.groupBy(*groups, "path").agg(_all_kinds())
 
 
 # Building these takes hundreds of calls to the JVM, so it is done once.
 @cache
-def _records(column: str) -> Column:
+def _records(column: str, with_tags: bool) -> Column:
+    def if_sealed(members: Column) -> Column:
+        return F.when(members[tag(SEAL) if with_tags else SEAL].isNotNull(), members)
+
     def parsed(text: Column) -> Column:
-        return F.struct(text.alias(RECORD_TEXT), members_of(tagged(sealed(text))).alias(MEMBERS))
+        members = members_of(tagged(sealed(text)) if with_tags else sealed(text))
+        return F.struct(text.alias(RECORD_TEXT), evaluate_once(members, if_sealed).alias(MEMBERS))
 
     return F.inline(F.transform(record_texts(column), parsed))
 

@@ -24,7 +24,7 @@ from rowgate.functions.json_members import Kind
 from rowgate.functions.json_reading import FAULT, MALFORMED_LINE, SEAL
 from rowgate.functions.json_writing import row_as_json
 from rowgate.operators.parsing import RECORD, RECORD_TEXT, explode_records, is_malformed
-from rowgate.sources.inference import explode_members, top_level_kinds
+from rowgate.sources.inference import top_level_kinds
 from rowgate.sources.line_folders import LINE, read_lines, reading, require_lines, write_lines
 
 # The type of a column by the kinds of its values. Any other mixture is read as text, so that 30
@@ -125,5 +125,5 @@ def _inferred_types(lines: DataFrame, location: str, options: ReadOptions) -> di
     if options.lenient:
         require_lines(lines.sparkSession, location)
         return {each.name: each.dataType for each in lines.sparkSession.read.json(location).schema}
-    kinds = top_level_kinds(explode_members(lines, LINE), options.keys)
+    kinds = top_level_kinds(lines, LINE, options.keys)
     return {key: _COLUMN_TYPES.get(kind & ~Kind.NULL, StringType()) for key, kind in kinds.items()}

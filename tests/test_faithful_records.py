@@ -129,11 +129,11 @@ def without_nulls(value):
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(records=st.lists(st.dictionaries(_TEXTS, _VALUES, max_size=4), min_size=20, max_size=30))
-def test_encoding_drops_null_members_and_white_space_and_nothing_else(spark, records):
+def test_encoding_drops_null_members_and_nothing_else(spark, records):
     lines = [json.dumps(each, separators=(" , ", " : ")) for each in (*records, records)]
     rows = explode_members(small_frame(spark, [(line,) for line in lines], "line string"), "line")
-    expected = [json.dumps(without_nulls(each), separators=(",", ":")) for each in records * 2]
-    assert [row.value for row in RawRecords(rows, {}).encoded().collect()] == expected
+    encoded = [json.loads(row.value) for row in RawRecords(rows, {}).encoded().collect()]
+    assert encoded == without_nulls(records * 2)
 
 
 def test_a_line_that_starts_with_a_byte_order_mark_stays_unchanged(spark, storage, feed_of):

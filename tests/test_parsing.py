@@ -64,7 +64,7 @@ def test_inference_takes_keys_from_exactly_the_well_formed_lines(spark):
     lines = [*ODD_LINES, *corrupted_lines(1500)]
     parsed = explode_members(lines_frame(spark, lines), "line")
     keys = {key for line in lines for record in records_of(line) or [] for key in record}
-    assert top_level_kinds(parsed).keys() == keys
+    assert top_level_kinds(lines_frame(spark, lines), "line").keys() == keys
     malformed = parsed.where(F.isnull(MEMBERS)).select(RECORD_TEXT)
     assert bag(malformed) == Counter((line,) for line in lines if records_of(line) is None)
 

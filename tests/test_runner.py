@@ -57,7 +57,7 @@ def stored(folder):
 
 def test_accepted_records_are_published_and_the_others_stored_with_reasons(run, storage, tmp_path):
     report = run(ROUTED, run_time=datetime(2025, 4, 1, 8, 30, 0, 123456))
-    message = '{"name":"Di","age":27,"office":"OSL","dt":"2025-04-01T08:30:00.123Z"}'
+    message = '{"name": "Di", "age": 27, "office": "OSL","dt":"2025-04-01T08:30:00.123Z"}'
     assert published(storage, "person") == [message]
     no_office = {"field": "office", "error": "Field cannot be empty"}
     no_age = {"field": "age", "error": "Field cannot be null"}

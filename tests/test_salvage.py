@@ -39,9 +39,9 @@ def test_every_intact_record_is_salvaged_and_those_that_pass_are_published(spark
         expected += [(line_no, 0, None, "lost")] * (found == [])
         for record_no, (record, partial) in enumerate(found or [], start=1):
             expected.append((line_no, record_no, record.get("name"), outcome_of(record, partial)))
-            recovered += [json.dumps(record, separators=(",", ":"))] * ("recovered" in expected[-1])
+            recovered += [json.dumps(record)] * ("recovered" in expected[-1])
 
     result = salvage(frame(spark, "person_lines", file_of(1, lines)), storage.broker())
     assert sorted(result.select("line_no", "record_no", "name", "outcome").collect()) == expected
     published = storage.broker().read(spark, ["person"]).collect()
-    assert sorted(row.value for row in published) == sorted(recovered)
+    assert sorted(json.dumps(json.loads(row.value)) for row in published) == sorted(recovered)

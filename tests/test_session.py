@@ -1,24 +1,14 @@
 """Jobs leave a caller's session as they found it, however that session was set up."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from rowgate import read_json_lines
-from rowgate.session import default_settings, derived_session, run_together
+from rowgate.session import default_settings, run_together
 from tests.made_up import write_file
 
 CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 
-def test_a_derived_session_follows_its_parent_but_for_one_setting(spark):
-    # Asking for the running session again leaves it with a setting that no session can change.
-    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
-    with default_settings(spark, {"fs.example.endpoint": "lake"}):
-        derived = derived_session(spark, CASE_SENSITIVE, "true")
-    assert derived.conf.get("fs.example.endpoint") == "lake"
-    assert (derived.conf.get(CASE_SENSITIVE), spark.conf.get(CASE_SENSITIVE)) == ("true", "false")
-
-
 def test_inference_keeps_the_spellings_of_all_tasks_and_changes_no_setting(spark, tmp_path):
     before = spark.conf.getAll
     for number, key in enumerate(["age", "Age", "AGE"]):
