@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.abuse_grammar import STEM_LETTERS, WORDS, AbuseGrammar, Symbol, Vocabulary
-from rowgate.llm.arrays import as_structs, bounds_of, owners, ranges
+from rowgate.llm.arrays import as_structs, owners
 from rowgate.llm.batches import map_texts, text_function
 from rowgate.llm.frames import with_fields
 from rowgate.llm.labelled import labelled_sample
 from rowgate.llm.words import split_words
-from rowgate.workspace import materialize, tidy
+from rowgate.workspace import materialize, store, tidy
 
 MAX_EXAMPLES = 20_000
 MAX_LEARNED_ENTRIES = 2_000
@@ -122,12 +122,13 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 def _proposed_entries(examples: DataFrame) -> dict[str, float]:
     """Return the words and stems that least likely lean towards toxic by chance, with priors."""
-    base_rate = examples.agg(F.avg("label")).first()[0]
-    if base_rate in (None, 0, 1):
+    counts = map_texts(examples, _word_counts, "entry string, toxic double, texts long")
+    sums = {name: F.sum(name).alias(name) for name in ("toxic", "texts")}
+    words = store(counts.groupBy("entry").agg(*sums.values()), "words", **sums)
+    if words.metrics["toxic"] in (None, 0, words.metrics["texts"]):
         return {}
-    counts = map_texts(examples, _entry_counts, "entry string, toxic double, texts long")
-    totals = counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("toxic", "texts")))
-    totals = _words_and_branching_stems(materialize(totals.where(F.col("toxic") > 0), "entries"))
+    base_rate = words.metrics["toxic"] / words.metrics["texts"]
+    totals = words.frame.union(_branching_stems(words.frame))
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     share = toxic / F.col("texts")
     against = F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0))
@@ -139,39 +140,27 @@ def _proposed_entries(examples: DataFrame) -> dict[str, float]:
     return dict(proposed.select("entry", prior).take(MAX_LEARNED_ENTRIES))
 
 
-def _words_and_branching_stems(totals: DataFrame) -> DataFrame:
-    """Drop the stems that go on in too few ways, or "worthless" would make all of "wor*" toxic."""
-    is_stem, word = F.col("entry").endswith("*"), F.col("entry")
-    branches = (
-        F.struct(
-            F.concat(word.substr(1, length), F.lit("*")).alias("entry"),
-            word.substr(length + 1, 1).alias("letter"),
-        )
-        for length in STEM_LETTERS
-    )
-    letters = totals.where(~is_stem).select(F.inline(F.array(*branches))).where("letter <> ''")
-    branching = letters.distinct().groupBy("entry").count().where(F.col("count") >= _MIN_BRANCHES)
-    return totals.where(~is_stem).union(totals.join(branching, "entry", "left_semi"))
+def _branching_stems(words: DataFrame) -> DataFrame:
+    """Add up the counts of the words of each stem that goes on in several ways in toxic texts.
 
-
-def _entry_counts(batch: pa.RecordBatch) -> dict:
-    """Count the texts, and the toxic texts, that hold each word and stem."""
-    vocabulary = Vocabulary.of(batch["text"])
-    numbers, entries = vocabulary.entries()
-    encoded = entries.dictionary_encode()
-    entries_by_word = encoded.indices.to_numpy()[np.argsort(numbers, kind="stable")]
-    counts = np.bincount(numbers)
-
-    text, word = _distinct_pairs(vocabulary.words.text_of, vocabulary.numbers)
-    entry = entries_by_word[ranges(bounds_of(counts)[word], counts[word])]
-    text, entry = _distinct_pairs(np.repeat(text, counts[word]), entry)
-    toxic = np.bincount(entry, batch["label"].to_numpy()[text])
-    return {"entry": encoded.dictionary, "toxic": toxic, "texts": np.bincount(entry)}
+    Without that condition, "worthless" would make all of "wor*" toxic.
+    """
+    word, length = F.col("entry"), F.col("length")
+    cut = words.withColumn("length", F.explode(F.lit(list(STEM_LETTERS))))
+    stem, letter = F.concat(F.left(word, length), F.lit("*")), F.substr(word, length + 1, F.lit(1))
+    sums = [F.sum(name).alias(name) for name in ("toxic", "texts")]
+    branches = cut.where(length < F.length(word)).groupBy(stem.alias("stem"), letter).agg(*sums)
+    stems = branches.groupBy("stem").agg(F.count_if(F.col("toxic") > 0).alias("ways"), *sums)
+    return stems.where(F.col("ways") >= _MIN_BRANCHES).drop("ways")
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+def _word_counts(batch: pa.RecordBatch) -> dict:
+    """Count the texts, and the toxic texts, that hold each word."""
+    vocabulary = Vocabulary.of(batch["text"])
+    pairs = np.sort(vocabulary.words.text_of << 32 | vocabulary.numbers)
+    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    toxic = np.bincount(word, batch["label"].to_numpy()[text])
+    return {"entry": vocabulary.distinct, "toxic": toxic, "texts": np.bincount(word)}
 
 
 def _estimate_strengths(exposures: pa.Table, prior_strengths: list[float]) -> list[float]:
