@@ -23,7 +23,7 @@ from rowgate import (
 from rowgate.functions.rules import FAILURES, FAILURES_TYPE, rules_of_entry
 from rowgate.jobs.rules.queries import add_run_time_fields
 from rowgate.jobs.rules.rule_sets import count_failures, load_rule_book
-from rowgate.session import default_settings, derived_session, small_frame
+from rowgate.session import default_settings, small_frame
 from rowgate.sources.tables import read_events, read_table
 from tests.comparison import bag
 from tests.made_up import write_file
@@ -128,7 +128,8 @@ def test_half_parsed_lines_from_the_plain_json_reader_are_not_lost(spark, tmp_pa
         '{"office":"","age":4,"name":"cut',
         "{broken",
     )
-    pushing_down = derived_session(spark, "spark.sql.json.filterPushdown.enabled", "true")
+    pushing_down = spark.newSession()
+    pushing_down.conf.set("spark.sql.json.filterPushdown.enabled", "true")
     result = split(pushing_down.read.json(str(tmp_path)), [rule])
     assert [len(side.collect()) for side in result] == [passing, 5 - passing]
 
