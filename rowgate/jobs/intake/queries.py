@@ -189,8 +189,8 @@ def scan_day_folders(spark: SparkSession, data_dir: str, root: str | None = None
     """Land the person feed by day and read all days, through a wildcard path, as one dataset."""
     storage = Storage.at(spark, root)
     land_by_day(storage, PERSON_INPUT, read_table(spark, data_dir, "person_lines"))
-    every_day = storage.locate(f"{PERSON_INPUT}/*")
-    records = read_json_lines(spark, every_day, ReadOptions(keys=CORE_KEYS))
+    options = ReadOptions(keys=CORE_KEYS, expected_fields=CORE_KEYS)
+    records = read_json_lines(spark, storage.locate(f"{PERSON_INPUT}/*"), options)
     return records.select(
         text_of(records.schema, "day").cast("date").alias("day"),
         *(text_of(records.schema, key).alias(key) for key in ("name", "age", "office")),

@@ -113,11 +113,11 @@ def _own(schema: StructType, other_columns: Sequence[str]) -> StructType:
 def _infer(lines: DataFrame, location: str, options: ReadOptions) -> StructType:
     with reading(location):
         inferred = _inferred_types(lines, location, options)
-    if not inferred:
-        require_lines(lines.sparkSession, location)
     types = dict.fromkeys(options.expected_fields, StringType()) | inferred
     if options.types:
         types |= {field.name: field.dataType for field in declared(options.types)}
+    if not types:
+        require_lines(lines.sparkSession, location)
     return StructType([StructField(name, types[name]) for name in sorted(types)])
 
 
