@@ -113,7 +113,9 @@ def _interval_join(linked: DataFrame, search: PassageSearch) -> DataFrame:
     }
     opens = F.struct(F.col("begin").alias("place"), F.lit(1).alias("step"))
     closes = F.struct((F.col("last_begin") + 1).alias("place"), F.lit(-1).alias("step"))
-    steps = linked.withColumn("by_source", by_source).select(
+    # Each window makes four steps, so windows are shuffled and not steps.
+    by_document = linked.repartition(*_DOCUMENT)
+    steps = by_document.withColumn("by_source", by_source).select(
         *_DOCUMENT,
         "end",
         *(F.when(F.col("by_source"), value).alias(name) for name, value in source.items()),
