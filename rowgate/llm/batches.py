@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,10 +15,12 @@ from pyspark.sql.types import DataType
 PIECE_BYTES = 1024 * 1024
 _BYTES_PER_ROW = 512
 _VECTOR_SLICES = 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * PIECE_BYTES
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of `compute`, which maps texts and any more arrays to one array."""
+    _limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -37,6 +39,7 @@ def map_texts(
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Turn each piece of `rows`, which have a `text`, into the columns that `compute` gives."""
+    _limit_batches(rows.sparkSession)
     schema = DataType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -77,6 +80,12 @@ def sum_vectors(
     return vector
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep Arrow batches small. They lie outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
     """Cut between texts about every `piece_bytes`. A longer text stays whole."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
