@@ -25,7 +25,8 @@ MAX_LEARNED_ENTRIES = 2_000
 
 # A listed word starts with this strength, which counts as much as so many occurrences in labels.
 _LISTED_STRENGTH, _PRIOR_OCCURRENCES = 0.25, 1.0
-_BACKGROUND = 0.001
+# The strength of a text without any match. Odd labels must not make all such texts toxic.
+_BACKGROUND, _MAX_BACKGROUND = 0.001, 0.05
 # A new entry must be in this many toxic texts, with this log likelihood ratio against chance.
 _MIN_TOXIC_TEXTS, _MIN_EVIDENCE = 3, 6.0
 # With this ratio it counts as listed. Below it, it must explain texts that the others do not.
@@ -103,7 +104,7 @@ def fit_toxicity_model(
         return ToxicityModel()
     *strengths, background = _estimate_strengths(exposures, [*priors.values(), _BACKGROUND])
     kept = {entry: strength for entry, strength in zip(entries, strengths) if strength > 0}
-    return ToxicityModel(kept, background)
+    return ToxicityModel(kept, min(background, _MAX_BACKGROUND))
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
