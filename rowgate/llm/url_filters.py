@@ -4,14 +4,19 @@ FP-growth finds the combinations of tokens that are frequent among unwanted URLs
 support and confidence over all the examples become rules. A rule is filed in an inverted index
 under its rarest token, so a URL meets only the few rules that it might fit. Everything here runs
 in the JVM.
+
+FP-growth lists every frequent combination, and a frequent URL of n tokens has two to the power of n
+of them. So it is given only the most telling tokens of a long URL, and a search that skips useless
+combinations finds the rules among the others. No rule is lost.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.frames import spread_join, unused_name, with_entry
@@ -33,9 +38,7 @@ class RuleMining:
     """A rule must fit `min_support` of the unwanted examples, and `min_examples` at least.
 
     Of all the examples that it fits, `min_confidence` must be unwanted.
-    tokens_per_url: FP-growth combines this many of a URL's tokens, the most telling ones. Without
-        a bound, a frequent URL of n tokens would give two to the power of n combinations. Support,
-        confidence and matching always use all tokens.
+    tokens_per_url: a URL with more frequent tokens counts as long. This changes only the plan.
     """
 
     min_support: float = 0.001
@@ -57,17 +60,23 @@ def mine_url_rules(examples: DataFrame, mining: RuleMining = RuleMining()) -> Da
     baskets = store(baskets, "baskets", unwanted=F.sum("support"))
     unwanted = baskets.metrics["unwanted"] or 0
     min_support = max(mining.min_examples, math.ceil(mining.min_support * unwanted), 1)
-    sums = [F.sum(name).alias(name) for name in ("support", "urls")]
-
-    tokens = baskets.frame.withColumn("token", F.explode("tokens")).groupBy("token").agg(*sums)
-    frequent = tokens.where(F.col("support") >= min_support)
-    frequent = store(frequent.toDF("token", "token_support", "token_urls"), "tokens")
-    transactions = _transactions(baskets.frame, frequent, mining.tokens_per_url, min_support)
-    candidates = _indexed(_frequent_itemsets(transactions, min_support), frequent)
-
-    counted = _fitting(baskets.frame, candidates).groupBy("items", "index_token").agg(*sums)
-    rules = counted.withColumn("confidence", F.col("support") / F.col("urls")).drop("urls")
-    rules = materialize(rules.where(F.col("confidence") >= mining.min_confidence), "rules")
+    confidence = F.col("support") / F.col("urls")
+    supported, confident = F.col("support") >= min_support, confidence >= mining.min_confidence
+
+    tokens = _counted(baskets.frame.withColumn("token", F.explode("tokens")), "token")
+    frequent = store(tokens.where(supported).toDF("token", "token_support", "token_urls"), "tokens")
+    is_long = F.size("tokens") > mining.tokens_per_url
+    ranked = store(_ranked_tokens(baskets.frame, frequent), "ranked", long=F.count_if(is_long))
+    transactions = _transactions(ranked.frame, mining.tokens_per_url, min_support)
+    itemsets = _frequent_itemsets(transactions, min_support)
+    if ranked.metrics["long"]:
+        long = ranked.frame.where(is_long).select("tokens").distinct()
+        others = _rules_within(long, baskets.frame, frequent, supported, confident)
+        itemsets = reduce(DataFrame.union, others, itemsets)
+
+    fitting = _fitting(baskets.frame, _indexed(itemsets, frequent))
+    rules = _counted(fitting, "items", "index_token").where(confident)
+    rules = materialize(rules.withColumn("confidence", confidence), "rules")
     within = _fitting(rules.select(F.col("items").alias("tokens")), rules)
     redundant = within.where(F.size("items") < F.size("tokens")).select("tokens").toDF("items")
     return materialize(rules.join(redundant.distinct(), "items", "left_anti"), "rules")
@@ -99,21 +108,57 @@ def filter_urls(
     return matched.withColumns(parts).withColumns(verdicts).drop(name)
 
 
-def _transactions(baskets: DataFrame, frequent: Stored, length: int, min_support: int) -> Stored:
-    """Return the most telling frequent tokens of the unwanted URLs.
+def _counted(baskets: DataFrame, *keys: str) -> DataFrame:
+    return baskets.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("support", "urls")))
 
-    A set of tokens is repeated `min_support` times at most, which already makes all of it frequent.
-    """
+
+def _ranked_tokens(baskets: DataFrame, frequent: Stored) -> DataFrame:
+    """Return the `support` and the frequent `tokens` of unwanted URLs, the most telling first."""
     unwanted = baskets.where(F.col("support") > 0)
     basket = F.md5(F.array_join("tokens", " ")).alias("basket")
     elements = unwanted.select(basket, "support", "tokens").withColumn("token", F.explode("tokens"))
     elements = spread_join(elements.drop("tokens"), frequent, ["token"])
     telling = F.struct(F.col("token_support") / F.col("token_urls"), "token_support", "token")
-    best = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, length)["token"]
-    chosen = elements.groupBy("basket", "support").agg(best.alias("items"))
+    in_order = F.sort_array(F.collect_list(telling), asc=False)["token"]
+    return elements.groupBy("basket", "support").agg(in_order.alias("tokens")).drop("basket")
+
+
+def _transactions(ranked: DataFrame, length: int, min_support: int) -> Stored:
+    """Return the first `length` tokens of each unwanted URL.
+
+    A set of tokens is repeated `min_support` times at most, which already makes all of it frequent.
+    """
+    chosen = ranked.groupBy(F.slice("tokens", 1, length).alias("items"))
     repeats = F.least(F.sum("support"), F.lit(min_support)).cast("int").alias("repeats")
     repeated = F.explode(F.array_repeat("items", F.col("repeats"))).alias("items")
-    return store(chosen.groupBy("items").agg(repeats).select(repeated), "transactions")
+    return store(chosen.agg(repeats).select(repeated), "transactions")
+
+
+def _rules_within(
+    long: DataFrame, baskets: DataFrame, frequent: Stored, supported: Column, confident: Column
+) -> Iterator[DataFrame]:
+    """Yield, size by size, the `items` of all rules that the `long` sets of tokens contain.
+
+    A combination grows only while it is frequent, is no rule yet, and fits fewer URLs than each of
+    its parts. A token that narrows nothing here narrows nothing in a larger combination either.
+    """
+    token = F.col("token")
+    singles = frequent.frame.select(F.array(token), token, "token_support", "token_urls")
+    level = singles.toDF("items", "index_token", "support", "urls")
+    while not level.isEmpty():
+        yield level.where(confident).select("items")
+        parts = _fitting(long, level.where(~confident))
+        parts = parts.withColumn("token", F.explode(F.array_except("tokens", "items")))
+        narrowest = F.min(F.struct("urls", "index_token"))
+        grown = parts.groupBy(F.sort_array(F.array_append("items", token)).alias("items")).agg(
+            F.size(F.collect_set(token)).alias("open_parts"),
+            narrowest["index_token"].alias("index_token"),
+            narrowest["urls"].alias("part_urls"),
+        )
+        fitting = _fitting(baskets, grown.where(F.col("open_parts") == F.size("items")))
+        counted = _counted(fitting, "items", "index_token", "part_urls")
+        useful = counted.where(supported & (F.col("urls") < F.col("part_urls")))
+        level = materialize(useful.drop("part_urls"), "combinations")
 
 
 def _frequent_itemsets(transactions: Stored, min_support: int) -> DataFrame:

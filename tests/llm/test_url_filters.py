@@ -14,6 +14,17 @@ from tests.llm.made_up import prose
 EXAMPLES = "url string, unwanted boolean"
 
 
+def smallest_rules(baskets, min_support):
+    support, seen = Counter(), Counter()
+    for (_, unwanted), tokens in baskets.items():
+        sizes = range(1, len(tokens) + 1)
+        subsets = [frozenset(each) for size in sizes for each in combinations(tokens, size)]
+        seen.update(subsets)
+        support.update(subsets * unwanted)
+    good = [each for each, count in support.items() if count >= max(min_support, 0.9 * seen[each])]
+    return {items: support[items] for items in good if not any(less < items for less in good)}
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_the_rules_are_the_smallest_confident_and_frequent_combinations(spark, request, huge):
     if huge:
@@ -24,13 +35,7 @@ def test_the_rules_are_the_smallest_confident_and_frequent_combinations(spark, r
         unwanted = host == "a" or (host == "b" and "u" in path) or rng.random() < 0.1
         tokens = sorted([f"host:{host}", "host:test", *(f"path:{word}" for word in path)])
         baskets[f"http://{host}.test/{'/'.join(path)}/{number}", unwanted] = tokens
-    support, seen = Counter(), Counter()
-    for (_, unwanted), tokens in baskets.items():
-        subsets = [frozenset(each) for size in range(1, 5) for each in combinations(tokens, size)]
-        seen.update(subsets)
-        support.update(subsets * unwanted)
-    good = [items for items, count in support.items() if count >= max(5, 0.9 * seen[items])]
-    expected = {items: support[items] for items in good if not any(less < items for less in good)}
+    expected = smallest_rules(baskets, 5)
 
     examples = small_frame(spark, [*baskets, ("http://a.test/", None), (None, True)], EXAMPLES)
     rules = mine_url_rules(examples, RuleMining(min_examples=5))
@@ -42,6 +47,29 @@ def test_the_rules_are_the_smallest_confident_and_frequent_combinations(spark, r
     }
 
 
+@pytest.mark.parametrize("tokens_per_url", [2, 5])
+def test_no_rule_is_lost_among_the_weak_tokens_of_long_urls(spark, tokens_per_url):
+    rng, baskets = random.Random(2), {}
+    for number in range(300):
+        path = rng.sample("stuvwxyz", rng.randint(1, 6))
+        unwanted = "s" in path or {*"xyz"} <= {*path} or {*"tu"} <= {*path}
+        tokens = ["host:test", *(f"path:{word}" for word in path)]
+        baskets[f"http://test/{'/'.join(path)}/{number}", unwanted] = tokens
+    expected = smallest_rules(baskets, 3)
+    assert {"path:x", "path:y", "path:z"} in list(expected)
+
+    mining = RuleMining(min_examples=3, tokens_per_url=tokens_per_url)
+    rules = mine_url_rules(small_frame(spark, list(baskets), EXAMPLES), mining).collect()
+    assert {frozenset(row["items"]): row.support for row in rules} == expected
+    assert len(rules) == len(expected)
+
+
+def test_a_long_url_with_both_labels_gives_no_rule_and_no_endless_search(spark):
+    wordy = "http://a.test/" + "/".join(prose(1, 60))
+    examples = small_frame(spark, [(wordy, True), (wordy, False)] * 9, EXAMPLES)
+    assert mine_url_rules(examples).isEmpty()
+
+
 def test_the_longest_site_rule_outranks_mined_rules(spark):
     wordy = "http://spam.com/fr/" + "/".join(prose(1, 60))
     expected = {
