@@ -7,13 +7,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from rowgate.llm.arrays import bounds_of, covered, runs, salted
 from rowgate.llm.compact_windows import compact_windows
 from rowgate.llm.words import Words, split_words
 
 WINDOW_COLUMNS = "id long, digest long, min_hash long, begin int, last_begin int, end int"
-FINDING_COLUMNS = "id long, digest long, begin int, end int, source_id long, fingerprint long"
+FINDING_COLUMNS = (
+    "id long, digest long, begin int, end int, source_id long, fingerprint long, "
+    "shingles array<long>, places array<int>"
+)
+SPANS = "array<struct<begin:int,end:int>>"
+
+_STRETCHES_PER_PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,11 @@ class PassageSearch:
         """The number of shingles that two stretches must have in common."""
         return math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - 1e-9)
 
+    @property
+    def slack(self) -> int:
+        """The number of a stretch's shingles that a similar one may lack."""
+        return self.width - self.min_shared
+
 
 class _Text(NamedTuple):
     """A text's shingles and stretches by their first word, and where its words begin."""
@@ -85,7 +97,8 @@ def verify(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     """Check each text's `candidates`, which are its bytes `begin` to `end` and an `excerpt`.
 
     A candidate with an excerpt gives the passages that resemble it, with its `source_id`. One
-    without gives the `fingerprint` of each stretch that no excerpt holds word for word.
+    without gives the `fingerprint` of each stretch that no excerpt holds word for word, and the
+    same stretches in pieces, with their `shingles` and the `places` of their words.
     """
     candidates = batch["candidates"].flatten()
     excerpts = _texts(split_words(candidates.field("excerpt")), search)
@@ -103,15 +116,21 @@ def verify(batch: pa.RecordBatch, search: PassageSearch) -> dict:
                 continue
             settled[stretches] |= _among(text.fingerprints[stretches], excerpt.fingerprints)
             shingles = text.shingles[first : after - search.shingle_words + 1]
-            for passage in _resembling(shingles, excerpt.shingles, search):
-                findings.append((row, *text.places[first + passage].tolist(), source_id, None))
+            for passage in resembling(shingles, excerpt.shingles, search):
+                span = text.places[first + passage].tolist()
+                findings.append((row, *span, source_id, None, None, None))
         for first in np.flatnonzero(suspect & ~settled).tolist():
             begin, end = text.places[first], text.places[first + search.min_words]
-            findings.append((row, begin, end, None, text.fingerprints[first]))
-
-    rows, *values = zip(*findings, strict=True) if findings else [()] * 5
+            findings.append((row, begin, end, None, text.fingerprints[first], None, None))
+        for first, after in sorted(set(_pieces(suspect & ~settled, search))):
+            shingles = text.shingles[first : after + search.width - 1]
+            places = text.places[first : after + search.min_words].astype(np.int32)
+            findings.append((row, places[0], places[-1], None, None, shingles, places))
+
+    names = ("begin", "end", "source_id", "fingerprint", "shingles", "places")
+    rows, *values = zip(*findings, strict=True) if findings else [()] * (len(names) + 1)
     documents = batch.select(["id", "digest"]).take(pa.array(rows, pa.int64()))
-    found = dict(zip(("begin", "end", "source_id", "fingerprint"), values, strict=True))
+    found = dict(zip(names, values, strict=True))
     return {"id": documents["id"], "digest": documents["digest"], **found}
 
 
@@ -126,20 +145,59 @@ def _texts(words: Words, search: PassageSearch) -> Iterator[_Text]:
         yield _Text(shingles, stretches, places)
 
 
-def _resembling(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
+def _pieces(stretches: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """Cover the marked stretches with short ranges, each with a margin for what trimming takes."""
+    for start, end in zip(*runs(stretches), strict=True):
+        for first in range(start, end, _STRETCHES_PER_PIECE):
+            after = min(first + _STRETCHES_PER_PIECE, end)
+            yield max(first - search.slack, 0), min(after + search.slack, len(stretches))
+
+
+def telling_shingles(
+    holders: np.ndarray, cut_from: np.ndarray, cut_to: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Mark rare shingles of which a text must have one, if it is to get more words cut.
+
+    holders: how often each shingle occurs, or zero if no earlier document has it.
+
+    A passage over some uncut words has a first shared shingle, a last one, and one among any
+    `slack` + 1 shingles of a stretch. Each gives such a set, and the rarest is taken.
+    """
+    held, telling = holders > 0, np.zeros(len(holders), bool)
+    uncut = ~covered(len(holders) + search.shingle_words - 1, cut_from, cut_to)
+    starts = _alike_stretches(held, search)
+    for _, first, last in _shared_runs(held, search):
+        for begin, end in first + np.transpose(runs(uncut[first : last + search.shingle_words])):
+            over = starts[(starts < end) & (starts + search.min_words > begin)]
+            rarest = sliding_window_view(holders, search.width)[over].argsort(kind="stable")
+            choices = (
+                np.arange(first, min(end - 1, last - search.width + 1) + 1),
+                np.arange(max(begin - search.shingle_words, first + search.width - 2), last) + 1,
+                np.unique(over[:, None] + rarest[:, : search.slack + 1]),
+            )
+            telling[min(choices, key=lambda chosen: holders[chosen].sum())] = True
+    return telling & held
+
+
+def resembling(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
     """Yield the first word and the end of each passage whose shingles resemble the `other`'s.
 
     A passage is trimmed to begin and end with shared words, and must then still be long enough.
     """
-    shared = _among(own, other)
+    for stretches, first, last in _shared_runs(_among(own, other), search):
+        if len(_alike_stretches(_among(other, own[stretches]), search)):
+            yield np.array([first, last + search.shingle_words])
+
+
+def _shared_runs(shared: np.ndarray, search: PassageSearch) -> Iterator[tuple[slice, int, int]]:
+    """Yield each long enough run of alike stretches, with its first and last shared shingle."""
     starts = _alike_stretches(shared, search)
     if not len(starts):
         return
-    for start, end in zip(*runs(covered(len(own), starts, starts + search.width)), strict=True):
+    for start, end in zip(*runs(covered(len(shared), starts, starts + search.width)), strict=True):
         first, last = start + np.flatnonzero(shared[start:end])[[0, -1]]
-        mutual = len(_alike_stretches(_among(other, own[start:end]), search))
-        if mutual and last - first + 1 >= search.width:
-            yield np.array([first, last + search.shingle_words])
+        if last - first + 1 >= search.width:
+            yield slice(start, end), first, last
 
 
 def _alike_stretches(shared: np.ndarray, search: PassageSearch) -> np.ndarray:

@@ -8,13 +8,15 @@
 5. The earliest holder of a min-hash may have only a part of a passage, and so hide the document
    that has all of it. Stretches that verification leaves open are settled by their fingerprints.
    That makes the search for exact repeats complete.
+6. What is still open is compared with the further holders of its shingles. So a near repeat is
+   found whenever enough of its min-hashes agree with its source's, whoever had them first.
 
 Documents are ordered by `doc_id`, null last, and then by a hash of their text. Rows that agree in
 both are one document and get one result. Null and empty texts have no passages, and a passage
 that repeats only within one document stays.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +30,18 @@ from rowgate.llm.frames import (
     unused_name,
     with_entry,
 )
-from rowgate.llm.passages import FINDING_COLUMNS, WINDOW_COLUMNS, PassageSearch, verify, windows_of
+from rowgate.llm.near_repeats import near_repeats
+from rowgate.llm.passages import (
+    FINDING_COLUMNS,
+    SPANS,
+    WINDOW_COLUMNS,
+    PassageSearch,
+    verify,
+    windows_of,
+)
 from rowgate.workspace import Stored, materialize, store, tidy
 
 _DOCUMENT, _SOURCE = ["id", "digest"], ["source_id", "source_digest"]
-_SPANS = "array<struct<begin:int,end:int>>"
 
 
 def mark_repeated_passages(
@@ -49,7 +58,7 @@ def mark_repeated_passages(
     by_document = _passages_by_document(texts, search)
     name = unused_name(documents, "_found")
     found = {
-        "passages": F.coalesce(F.col(name)["passages"], F.array().cast(_SPANS)),
+        "passages": F.coalesce(F.col(name)["passages"], F.array().cast(SPANS)),
         "source_ids": F.coalesce(F.col(name)["source_ids"], F.array().cast("array<long>")),
     }
     return with_entry(documents, name, by_document, keys).withColumns(found).drop(name)
@@ -80,37 +89,51 @@ def _passages_by_document(texts: DataFrame, search: PassageSearch) -> Stored:
     linked = _link_to_earliest(windows)
     candidates = materialize(_interval_join(linked, search), "candidates")
     findings = materialize(_verified(candidates, _texts_of(candidates, texts), search), "findings")
-    passages = findings.where(F.col("fingerprint").isNull()).unionByName(_exact_repeats(findings))
+    pieces = findings.where(F.col("shingles").isNotNull()).drop("source_id", "fingerprint")
+    findings = findings.drop("shingles", "places")
+    passages = findings.where(F.col("source_id").isNotNull()).unionByName(_exact_repeats(findings))
+    source_id = F.nullif("source_id", F.lit(NO_ID))
     by_document = passages.groupBy(_DOCUMENT).agg(
         _merged(F.collect_list(F.struct("begin", "end"))).alias("passages"),
-        F.sort_array(F.collect_set(F.nullif("source_id", F.lit(NO_ID)))).alias("source_ids"),
+        F.sort_array(F.collect_set(source_id)).alias("source_ids"),
+    )
+    known = store(by_document, "passages")
+    more = [
+        found.select(*_DOCUMENT, "passages", F.array_compact(F.array(source_id)))
+        for found in near_repeats(pieces, known.frame, search)
+    ]
+    if not more:
+        return known
+    spans, sources = (F.flatten(F.collect_list(name)) for name in ("passages", "source_ids"))
+    together = reduce(DataFrame.union, more, known.frame)
+    by_document = together.groupBy(_DOCUMENT).agg(
+        _merged(spans).alias("passages"),
+        F.sort_array(F.array_distinct(sources)).alias("source_ids"),
     )
     return store(by_document, "passages")
 
 
 @tidy
 def _link_to_earliest(windows: DataFrame) -> DataFrame:
-    """Keep the windows whose min-hash an earlier window has, with the earliest as the source."""
+    """Keep the windows that share a min-hash. Each but the earliest, its source, `is_linked`."""
     shared = sharing_a_key(materialize(windows, "windows"), "min_hash")
     place = [*_DOCUMENT, "begin", "end"]
     earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("source"))
     sources = earliest.select("min_hash", "source.*").toDF("min_hash", *_as_source(place))
     linked = spread_join(shared, sources, ["min_hash"])
-    return linked.where(_elsewhere(place)).distinct()
+    return linked.distinct().withColumn("is_linked", _elsewhere(place))
 
 
 def _interval_join(linked: DataFrame, search: PassageSearch) -> DataFrame:
     """Return the places where enough windows overlap: those of one source, or those of any.
 
     The windows of one hash function are disjoint, so the depth of an overlap counts hash functions.
-    If the first holder of a stretch is the source of fewer than `min_hashes` of its windows, then
-    all the others are linked even there, and the overlap of any source finds it.
+    If two stretches agree in `min_hashes` windows and the earlier is not the source of them all,
+    then both have a linked one. Those of any source are the linked windows of such overlaps.
     """
     by_source = F.explode(F.array_distinct(F.array(_elsewhere(_DOCUMENT), F.lit(False))))
-    source = {
-        **{name: F.col(name) for name in _SOURCE},
-        "source_span": _span(F.col("source_begin"), F.col("source_end")),
-    }
+    own_span = _span(F.col("begin"), F.col("end"))
+    source_span = _span(F.col("source_begin"), F.col("source_end"))
     opens = F.struct(F.col("begin").alias("place"), F.lit(1).alias("step"))
     closes = F.struct((F.col("last_begin") + 1).alias("place"), F.lit(-1).alias("step"))
     # Each window makes four steps, so windows are shuffled and not steps.
@@ -118,7 +141,8 @@ def _interval_join(linked: DataFrame, search: PassageSearch) -> DataFrame:
     steps = by_document.withColumn("by_source", by_source).select(
         *_DOCUMENT,
         "end",
-        *(F.when(F.col("by_source"), value).alias(name) for name, value in source.items()),
+        *(F.when(F.col("by_source"), F.col(name)).alias(name) for name in _SOURCE),
+        F.when(F.col("by_source"), source_span).when(F.col("is_linked"), own_span).alias("span"),
         F.inline(F.array(opens, closes)),
     )
     sweep = Window.partitionBy(*_DOCUMENT, *_SOURCE).orderBy("place", "step", "end")
@@ -132,12 +156,18 @@ def _interval_join(linked: DataFrame, search: PassageSearch) -> DataFrame:
             F.max("depth").alias("depth"),
             F.min("place").alias("begin"),
             F.max("end").alias("end"),
-            _merged(F.collect_set("source_span")).alias("source_spans"),
+            F.collect_set("span").alias("spans"),
         )
+        .where(F.col("depth") >= search.min_hashes)
+        .withColumn("spans", _merged(F.col("spans")))
+    )
+    has_source = F.col("source_id").isNotNull()
+    return overlaps.select(
+        *_DOCUMENT,
+        *_SOURCE,
+        F.inline(F.when(has_source, F.array(own_span)).otherwise(F.col("spans"))),
+        F.when(has_source, F.col("spans")).alias("source_spans"),
     )
-    for_any_source = search.hashes - search.min_hashes + 1
-    enough = F.when(F.col("source_id").isNull(), for_any_source).otherwise(search.min_hashes)
-    return overlaps.where(F.col("depth") >= enough).drop("overlap", "depth")
 
 
 def _texts_of(candidates: DataFrame, texts: DataFrame) -> Stored:
@@ -195,7 +225,7 @@ def _merged(spans: Column) -> Column:
         appended = F.concat(merged, F.array(span))
         return F.when(span["begin"] <= last["end"], extended).otherwise(appended)
 
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), absorb)
+    return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), absorb)
 
 
 def _excerpts(content: Column, spans: Column) -> Column:

@@ -69,3 +69,38 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     cut = cut_repeated_passages(small_frame(spark, rows, "doc_id long, text string"))
     expected = {(None, ""): 1, (5, text): 2, (7, ""): 1, (7, "other"): 1, (8, None): 1}
     assert bag(cut.select("doc_id", "text")) == expected
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_no_near_repeat_hides_behind_earlier_holders_of_its_parts(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    texts = []
+    for seed in range(12):
+        passage = prose(seed, 70)
+        texts += [passage[:40], passage[30:], passage, edited(passage, [35], seed)]
+    # Forty texts hold parts of this passage before one holds all of it.
+    passage = prose(50, 70)
+    texts += [[*passage[30:], *prose(100 + n, 60), *passage[:40]] for n in range(20)]
+    texts += [edited(passage, [25, 45], 100 + n) for n in range(20)]
+    texts += [passage, edited(passage, [35], 50)]
+
+    earlier, near = [], 0
+    for row in mark_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect():
+        words, starts = texts[row.doc_id], [word.start() for word in re.finditer(r"\S+", row.text)]
+        is_cut = [any(begin <= at < end for begin, end in row.passages) for at in starts]
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        stretches = [shingles[at : at + 46] for at in range(len(words) - 49)]
+        may_be_cut = set()
+        for at, stretch in enumerate(stretches):
+            own = set(stretch)
+            alike = [other for other in earlier if len(own & other) >= 41]
+            may_be_cut.update(range(at, at + 50) if alike else ())
+            if any(stretch[0] in other and stretch[-1] in other for other in alike):
+                near += own not in alike
+                assert all(is_cut[at : at + 50]), (row.doc_id, at)
+        assert set(np.flatnonzero(is_cut)) <= may_be_cut
+        if row.doc_id < 48:
+            assert row.source_ids == [row.doc_id - 1] * (row.doc_id % 4 == 3)
+        earlier += map(set, stretches)
+    assert near > 250
