@@ -21,7 +21,6 @@ from rowgate.llm.words import split_words
 from rowgate.workspace import materialize, store, tidy
 
 MAX_EXAMPLES = 20_000
-MAX_LEARNED_ENTRIES = 2_000
 
 # A listed word starts with this strength, which counts as much as so many occurrences in labels.
 _LISTED_STRENGTH, _PRIOR_OCCURRENCES = 0.25, 1.0
@@ -76,8 +75,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the `documents` that `labels` marks with 0 or 1.
 
-    Spark proposes the `MAX_LEARNED_ENTRIES` words and stems that lean most towards toxic texts, and
-    counts their weighted matches. Without any labelled document the result is the default model.
+    Spark proposes all the words and stems that lean towards toxic texts beyond chance, and counts
+    their weighted matches. Without any labelled document the result is the default model.
     """
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     examples = _without_copies(labelled_sample(texts, labels, label, max_examples))
@@ -138,7 +137,7 @@ def _proposed_entries(examples: DataFrame) -> dict[str, float]:
     leaning = (toxic >= _MIN_TOXIC_TEXTS) & (share >= (1 + base_rate) / 2) & ~is_listed
     proposed = totals.where(leaning & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "entry")
     prior = F.when(evidence >= _CONVINCING_EVIDENCE, _LISTED_STRENGTH).otherwise(0.0)
-    return dict(proposed.select("entry", prior).take(MAX_LEARNED_ENTRIES))
+    return dict(proposed.select("entry", prior).collect())
 
 
 def _branching_stems(words: DataFrame) -> DataFrame:

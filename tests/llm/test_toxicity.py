@@ -67,3 +67,14 @@ def test_new_insults_are_learned_and_their_company_is_not(spark):
     model = fit_toxicity_model(documents(spark, texts), labels)
     unseen = ["grubli and grublo", "not grubli", copied, "work in the world", sentences(999, 2000)]
     assert [score >= 0.3 for score in scores(spark, unseen, model)] == [True] + [False] * 4
+
+
+def test_every_insult_with_enough_evidence_is_learned_however_many_there_are(spark):
+    insults = [f"{word}{n}" for n, word in enumerate(prose(7, 2100))]
+    texts = [[insult, f"{n}x{copy}"] for n, insult in enumerate(insults) for copy in range(4)]
+    labels = [(n, 1) for n in range(len(texts))] + [(len(texts) + n, 0) for n in range(9000)]
+    clean = sentences(1, 9000 * 20).split()
+    texts += [clean[at : at + 20] for at in range(0, len(clean), 20)]
+    labels = small_frame(spark, labels, "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    assert sum(score >= 0.3 for score in scores(spark, insults, model)) == len(insults)
