@@ -1,5 +1,6 @@
 """A factorisation machine for two classes. See Rendle, "Factorization Machines" (2010)."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ import numpy as np
 
 from rowgate.llm.arrays import bounds_of, owners, ranges
 
-_STEPS, _BATCH_ROWS = 600, 32
+_MIN_STEPS, _BATCH_ROWS = 600, 32
 _LINEAR_RATE, _FACTOR_RATE = 0.1, 0.01
 _LINEAR_DECAY, _FACTOR_DECAY = 1e-3, 1e-2
 _INITIAL_SPREAD = 0.01
@@ -37,15 +38,20 @@ class FactorisationMachine:
     def fit(
         cls, rows: SparseRows, labels: np.ndarray, features: int, rank: int, seed: int = 0
     ) -> "FactorisationMachine":
-        """Minimise the logistic loss by AdaGrad. With no rows, every probability is one half."""
+        """Minimise the logistic loss by AdaGrad, in shuffled passes over all the rows.
+
+        Few rows get more passes. With no rows, every probability is one half.
+        """
         if not len(labels):
             return cls(np.zeros(features, np.float32), np.zeros((rank, features), np.float32))
         random = np.random.default_rng(seed)
         factors = random.normal(0, _INITIAL_SPREAD, (rank, features)).astype(np.float32)
         machine = cls(np.zeros(features, np.float32), factors)
         squares = np.full((rank + 1, features), 1e-4, np.float32)
-        for batch in random.integers(len(labels), size=(_STEPS, _BATCH_ROWS)):
-            machine._descend(rows.take(batch), labels[batch], squares)
+        batches = math.ceil(len(labels) / _BATCH_ROWS)
+        for _ in range(math.ceil(_MIN_STEPS / batches)):
+            for batch in np.array_split(random.permutation(len(labels)), batches):
+                machine._descend(rows.take(batch), labels[batch], squares)
         return machine
 
     def log_odds(self, rows: SparseRows) -> np.ndarray:

@@ -66,3 +66,11 @@ def test_one_objection_can_be_outvoted_but_junk_is_not(spark):
     bad, good, blank = judge_quality(measured, model).orderBy("doc_id").take(3)
     assert bad.quality < 0.5 < good.quality and good.objections == ["repeated_lines"]
     assert blank.quality == pytest.approx(model.good_share)
+
+
+@pytest.mark.parametrize("count", [5, 10_000, 25_001])
+def test_training_sees_every_row(count):
+    rows = SparseRows(np.arange(count), np.ones(count, np.float32), np.ones(count, int))
+    labels = np.arange(count) % 2
+    machine = FactorisationMachine.fit(rows, labels, count, rank=2)
+    assert np.count_nonzero(np.sign(machine.linear) == 2 * labels - 1) == count
