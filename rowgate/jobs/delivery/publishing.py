@@ -1,9 +1,10 @@
 """Ways to publish accepted events: all of them, only the changes, or only what fits."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.conditions import values_where
@@ -21,6 +22,29 @@ from rowgate.workspace import materialize
 WATCHED_FIELDS = ("op", "name", "age", "office")
 
 
+@dataclass(frozen=True)
+class SizeChecked:
+    """Checks every message on its way to `broker`, and fails on one above `max_message_bytes`."""
+
+    broker: Broker
+    max_message_bytes: int
+
+    def publish(self, messages: DataFrame, delivery_id: str | None = None) -> None:
+        """Deliver every message or raise. The check runs in the same pass as the write."""
+        refusal = F.raise_error(f"A message exceeds {self.max_message_bytes} bytes")
+        too_large = F.octet_length("value") > self.max_message_bytes
+        checked = F.when(too_large, refusal).otherwise(F.col("value"))
+        self.broker.publish(messages.withColumn("value", checked), delivery_id)
+
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Return all messages that `topics` hold."""
+        return self.broker.read(spark, topics)
+
+    def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Follow `topics` from their start."""
+        return self.broker.stream(spark, topics)
+
+
 def route_events(
     events: DataFrame,
     storage: Storage,

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from rowgate.functions.json_writing import row_as_json
 from rowgate.jobs.delivery.auditing import audit_runs, reconcile, republish_missing
 from rowgate.jobs.delivery.consuming import load_topics
-from rowgate.jobs.delivery.publishing import publish_changes, publish_within_limit, route_events
+from rowgate.jobs.delivery.publishing import (
+    SizeChecked,
+    publish_changes,
+    publish_within_limit,
+    route_events,
+)
 from rowgate.operators.enrichment import stamp
 from rowgate.operators.stacking import stack
 from rowgate.operators.validation import accepted
@@ -46,11 +51,13 @@ def broker_delivery(spark: SparkSession, data_dir: str, root: str | None = None)
     """Deliver accepted events to Kafka, failing if any is refused, and return a receipt per topic.
 
     The cluster is named by the setting `spark.rowgate.kafkaServers`. Without it this is a dry run
-    into a folder that enforces Kafka's default size limit, and the receipt's `live` is false.
+    into a folder, and the receipt's `live` is false. Either way, a message above Kafka's default
+    size limit fails the job before it reaches the writer.
     """
     storage = Storage.at(spark, root)
-    broker = storage.broker(KAFKA_DEFAULT_MESSAGE_LIMIT)
-    report = route_events(read_events(spark, data_dir), storage, broker, PERSON_TOPICS)
+    broker = storage.broker()
+    checked = SizeChecked(broker, KAFKA_DEFAULT_MESSAGE_LIMIT)
+    report = route_events(read_events(spark, data_dir), storage, checked, PERSON_TOPICS)
     live = isinstance(broker, KafkaBroker)
     receipts = [(each.destination, each.records, live) for each in report.deliveries]
     return small_frame(spark, receipts, "topic string, messages bigint, live boolean")

@@ -98,9 +98,9 @@ class Storage:
         lines = self.spark.read.text(filesystem.without_globbing(self.locate(path)))
         return lines.select(decoded("value", schema).alias("record")).select("record.*")
 
-    def broker(self, max_message_bytes: int | None = None) -> Broker:
+    def broker(self) -> Broker:
         """Return the session's Kafka cluster, or else a stand-in with its files under this root."""
-        return configured_broker(self.spark, FolderBroker(self.locate("broker"), max_message_bytes))
+        return configured_broker(self.spark, FolderBroker(self.locate("broker")))
 
     def _require_possible(self, paths: Sequence[str]) -> None:
         # If the root itself cannot be made, the storage is at fault and not the path.

@@ -86,19 +86,13 @@ class FolderBroker:
     """Keeps messages as Parquet under `folder`, for dry runs and where there is no Kafka.
 
     Each delivery has its own subfolder, so one that is repeated under the same `delivery_id`
-    replaces itself. Like Kafka, it refuses a message above `max_message_bytes`, if that is set.
+    replaces itself.
     """
 
     folder: str
-    max_message_bytes: int | None = None
 
     def publish(self, messages: DataFrame, delivery_id: str | None = None) -> None:
         """Store every message or raise."""
-        if self.max_message_bytes is not None:
-            refusal = F.raise_error(f"A message exceeds {self.max_message_bytes} bytes")
-            too_large = F.octet_length("value") > self.max_message_bytes
-            checked = F.when(too_large, refusal).otherwise(F.col("value"))
-            messages = messages.withColumn("value", checked)
         delivery = filesystem.join(self.folder, f"delivery-{delivery_id or uuid.uuid4().hex}")
         messages.write.mode("overwrite").parquet(delivery)
 

@@ -15,7 +15,7 @@ from pyspark.sql.datasource import (
 )
 
 from rowgate import FolderBroker, JobStopped, KafkaBroker, publish_rows
-from rowgate.jobs.delivery.publishing import publish_within_limit, route_events
+from rowgate.jobs.delivery.publishing import SizeChecked, publish_within_limit, route_events
 from rowgate.jobs.delivery.queries import PERSON_TOPICS, broker_delivery
 from rowgate.session import default_settings, small_frame
 from rowgate.sources.brokers import KAFKA_SERVERS_SETTING
@@ -100,6 +100,14 @@ def test_without_servers_delivery_is_a_dry_run_with_kafkas_limit(spark, tmp_path
         broker_delivery(spark, write_tables(tmp_path, person_events=[event(1, name="x" * 2**20)]))
 
 
+def test_an_oversized_message_never_reaches_the_kafka_writer(spark, connector, tmp_path_factory):
+    tables, sent = (tmp_path_factory.mktemp(name) for name in ("tables", "sent"))
+    with default_settings(spark, {KAFKA_SERVERS_SETTING: str(sent)}):
+        with pytest.raises(JobStopped) as stopped:
+            broker_delivery(spark, write_tables(tables, person_events=[event(1, name="x" * 2**20)]))
+    assert "exceeds 1048576 bytes" in str(stopped.value.__cause__)
+
+
 def test_a_folder_appends_deliveries_but_a_repeated_one_replaces_itself(spark, tmp_path):
     broker = FolderBroker(str(tmp_path / "broker"))
     assert broker.read(spark, ["t"]).isEmpty()
@@ -109,7 +117,7 @@ def test_a_folder_appends_deliveries_but_a_repeated_one_replaces_itself(spark, t
 
 
 def test_the_size_guard_counts_bytes_and_keeps_long_messages_whole(spark, tmp_path):
-    broker = FolderBroker(str(tmp_path / "broker"), max_message_bytes=12)
+    broker = SizeChecked(FolderBroker(str(tmp_path / "broker")), max_message_bytes=12)
     rows = small_frame(spark, [("éé",), ("ééx",)], "s string")
     with pytest.raises(PySparkException):
         publish_rows(rows, broker, ["t"])
