@@ -78,7 +78,8 @@ def test_no_near_repeat_hides_behind_earlier_holders_of_its_parts(spark, request
     texts = []
     for seed in range(12):
         passage = prose(seed, 70)
-        texts += [passage[:40], passage[30:], passage, edited(passage, [35], seed)]
+        texts += [[*prose(200 + seed, 20), *passage[:40]], [*passage[30:], *prose(300 + seed, 20)]]
+        texts += [passage, edited(passage, [35], seed)]
     # Forty texts hold parts of this passage before one holds all of it.
     passage = prose(50, 70)
     texts += [[*passage[30:], *prose(100 + n, 60), *passage[:40]] for n in range(20)]
