@@ -39,16 +39,27 @@ def map_texts(
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Turn each piece of `rows`, which have a `text`, into the columns that `compute` gives."""
+
+    def by_piece(batch: pa.RecordBatch) -> Iterator[dict]:
+        return (compute(batch[piece]) for piece in _pieces(batch["text"], piece_bytes))
+
+    return map_batches(rows, by_piece, returns)
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], returns: str
+) -> DataFrame:
+    """Turn each batch of `rows` into the columns `returns`, which `compute` yields in parts."""
     _limit_batches(rows.sparkSession)
     schema = DataType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 
-    def by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch["text"], piece_bytes):
-                yield pa.RecordBatch.from_pydict(compute(batch[piece]), arrow_schema)
+            for columns in compute(batch):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    return rows.mapInArrow(by_piece, schema)
+    return rows.mapInArrow(by_batch, schema)
 
 
 def sum_vectors(

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.operators.skew import lookup
+from rowgate.operators.skew import lookup, planning_sample
 from rowgate.workspace import Stored, materialize, store
 
 NO_ID = 2**63 - 1
@@ -70,3 +70,24 @@ def sharing_a_key(rows: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose `key` occurs more than once. Only the keys are shuffled to count them."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     return materialize(spread_join(rows, repeated, [key], "left_semi"), "shared-keys")
+
+
+def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add the aggregates `totals` of all rows with the same `key`, in one shuffle of the rows.
+
+    The rows of a frequent key are spread over tasks, and get totals that are taken beforehand.
+    Those keys come from a sample of bounded size, on which the result does not depend.
+    """
+    sample = planning_sample(rows.select(key))
+    if sample is None:
+        by_key = Window.partitionBy(key)
+        return rows.withColumns({name: total.over(by_key) for name, total in totals.items()})
+    sampled_twice = sample.groupBy(key).count().where(F.col("count") > 1).select(key)
+    frequent = rows.join(F.broadcast(materialize(sampled_twice, "frequent-keys")), key, "left_semi")
+    named = F.struct(*(total.alias(name) for name, total in totals.items()))
+    taken = materialize(frequent.groupBy(key).agg(named.alias("_totals")), "totals")
+    given, by_lane = F.col("_totals"), Window.partitionBy(key, "_lane")
+    lane = F.when(given.isNotNull(), F.spark_partition_id())
+    spread = rows.join(F.broadcast(taken), key, "left").withColumn("_lane", lane)
+    added = {name: F.coalesce(given[name], total.over(by_lane)) for name, total in totals.items()}
+    return spread.withColumns(added).drop("_totals", "_lane")

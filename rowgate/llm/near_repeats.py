@@ -6,6 +6,10 @@ shingles of which any partner must have one. That loses no partner.
 
 The holders of a shingle are tried in growing portions, until the piece is settled or all of them
 have been tried. So near copies of one passage settle on the first few, and not in pairs.
+
+A piece that the first few leave open may have no partner at all, and must not meet every holder of
+a common shingle to learn that. From then on it is looked up under the shingles that decide whether
+more is cut, and where those only recur in it, under two of them at once.
 """
 
 from collections.abc import Iterator
@@ -15,12 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.frames import spread_join
-from rowgate.llm.passages import SPANS, PassageSearch, resembling, telling_shingles
-from rowgate.workspace import Stored, materialize, store
+from rowgate.llm.frames import spread_join, with_totals
+from rowgate.llm.passages import (
+    SPANS,
+    PassageSearch,
+    deciding_shingles,
+    resembling,
+    telling_shingles,
+)
+from rowgate.workspace import Stored, materialize, store, tidy
 
 _DOCUMENT, _SOURCE = ["id", "digest"], ["source_id", "source_digest"]
 _PIECE, _SOURCE_PIECE = [*_DOCUMENT, "begin", "end"], [*_SOURCE, "source_begin", "source_end"]
+_PROBES = "array<struct<shingle:long,companion:long,holders:long>>"
 _GROWTH = 16
 
 
@@ -41,72 +52,92 @@ def near_repeats(pieces: DataFrame, known: DataFrame, search: PassageSearch) ->
         lambda span: (span["begin"] < F.col("end")) & (span["end"] > F.col("begin")),
     )
     waiting = pieces.join(held, _PIECE).join(known, _DOCUMENT, "left")
-    unsettled = _unsettled(waiting.select(*pieces.columns, "held", cut.alias("cut")), 0, search)
-    tried, limit = 0, _GROWTH
+    waiting = waiting.select(*pieces.columns, "held", cut.alias("cut"))
+    unsettled, limit = _unsettled(waiting, search, is_first_try=True), _GROWTH
     while unsettled.rows:
-        portion = postings.where(F.col("turn").between(tried, limit - 1))
-        found = materialize(_compared(unsettled, portion, pieces, search), "near-repeats")
+        found = _compared(unsettled, postings, limit, pieces, search)
         yield found.drop("begin", "end")
         if limit >= unsettled.metrics["most_holders"]:
             break
-        tried, limit = limit, limit * _GROWTH
-        more = found.groupBy(_PIECE).agg(F.flatten(F.collect_list("passages")).alias("more"))
-        cut = F.coalesce(F.concat("cut", "more"), "cut")
-        waiting = unsettled.frame.join(more, _PIECE, "left").withColumn("cut", cut)
-        unsettled = _unsettled(waiting.drop("more"), tried, search)
+        waiting = _left_open(unsettled.frame, found, limit)
+        unsettled, limit = _unsettled(waiting, search, is_first_try=False), limit * _GROWTH
 
 
 def _shared_shingles(pieces: DataFrame) -> DataFrame:
     """Index the shingles of several documents. A holder's `turn` is below their number."""
     postings = pieces.select(*_PIECE, F.posexplode("shingles").alias("at", "shingle"))
-    repeated = postings.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        (F.min("digest") != F.max("digest")).alias("texts_differ"),
-    )
-    repeated = repeated.where((F.col("first_id") != F.col("last_id")) | F.col("texts_differ"))
-    shared = spread_join(postings, repeated.select("shingle", "holders", "first_id"), ["shingle"])
-    # Where several texts have one id, only the first of them is sure to have none before it.
-    firsts = pieces.groupBy("id").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-    firsts = firsts.where(F.col("low") != F.col("high"))
-    shared = spread_join(shared, firsts, ["id"], "left", like=pieces)
-    is_first = (F.col("id") == F.col("first_id")) & (F.col("digest") == F.coalesce("low", "digest"))
+    document = F.struct(*_DOCUMENT)
+    shared = with_totals(
+        postings, "shingle", holders=F.count("*"), first=F.min(document), last=F.max(document)
+    ).where(F.col("first") != F.col("last"))
+    is_first = document == F.col("first")
     share = F.pmod(F.xxhash64(*_PIECE), F.lit(2**32)) / 2**32
     turn = F.when(is_first, 0).otherwise(F.floor(share * F.col("holders")))
     indexed = shared.withColumns({"is_first": is_first, "turn": turn})
-    return materialize(indexed.drop("first_id", "low", "high"), "postings")
+    return materialize(indexed.drop("first", "last"), "postings")
 
 
-def _unsettled(pieces: DataFrame, tried: int, search: PassageSearch) -> Stored:
-    """Keep the pieces with `probes`: telling shingles that have more than `tried` holders."""
+def _unsettled(pieces: DataFrame, search: PassageSearch, is_first_try: bool) -> Stored:
+    """Keep the pieces with `probes`. Any partner has both `shingle` and `companion` of one."""
+    fields = dict.fromkeys(("shingle", "companion", "holders"), pa.int64())
 
     def probe(places: pa.Array, *columns: pa.Array) -> pa.Array:
         chosen = []
-        for own, at, counts, begins, ends in zip(*map(_lists, (places, *columns)), strict=True):
-            holders = np.zeros(len(own) - search.shingle_words, np.int64)
+        for own, shingles, at, counts, *edges in zip(*map(_lists, (places, *columns)), strict=True):
+            holders = np.zeros(len(shingles), np.int64)
             holders[at] = counts
-            telling = telling_shingles(holders, *np.searchsorted(own[:-1], [begins, ends]), search)
-            chosen.append(np.flatnonzero(telling[at] & (counts > tried)).tolist())
-        return pa.array(chosen, pa.list_(pa.int32()))
+            cut = np.searchsorted(own[:-1], edges)
+            if is_first_try:
+                keys = ((n, n) for n in np.flatnonzero(telling_shingles(holders, *cut, search)))
+            else:
+                keys = deciding_shingles(shingles, holders, *cut, search)
+            chosen.append(sorted({(shingles[n], shingles[m], holders[n]) for n, m in keys}))
+        return pa.array(chosen, pa.list_(pa.struct(fields)))
+
+    chosen = F.arrow_udf(probe, _PROBES).asNondeterministic()
+    probes = chosen("places", "shingles", "held.at", "held.holders", "cut.begin", "cut.end")
+    return store(
+        pieces.withColumn("probes", probes).where(F.size("probes") > 0),
+        "unsettled",
+        most_holders=F.max(F.array_max("probes.holders")),
+        has_companions=F.bool_or(F.col("probes.shingle") != F.col("probes.companion")),
+    )
+
+
+def _left_open(pieces: DataFrame, found: DataFrame, tried: int) -> DataFrame:
+    """Keep the pieces with untried holders. Shingles that have none no longer count as `held`."""
+    more = found.groupBy(_PIECE).agg(F.flatten(F.collect_list("passages")).alias("more"))
+    waiting = pieces.where(F.array_max("probes.holders") > tried).join(more, _PIECE, "left")
+    spent = F.filter("probes", lambda probe: probe["holders"] <= tried)["shingle"]
+    held = F.filter("held", lambda one: ~F.array_contains(spent, F.col("shingles")[one["at"]]))
+    cut = F.coalesce(F.concat("cut", "more"), "cut")
+    return waiting.withColumns({"held": held, "cut": cut}).drop("more", "probes")
+
+
+def _pairs(unsettled: Stored, postings: DataFrame, limit: int) -> DataFrame:
+    """Pair the pieces with the earlier ones that fit a probe, up to the turn `limit`."""
+
+    def holding(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        own = rows.select("shingle", *_PIECE).toDF(*wanted.columns, *_SOURCE_PIECE)
+        return spread_join(own, wanted.distinct(), wanted.columns, "left_semi").distinct()
 
-    chosen = F.arrow_udf(probe, "array<int>").asNondeterministic()
-    probed = pieces.withColumn(
-        "probes", chosen("places", "held.at", "held.holders", "cut.begin", "cut.end")
-    ).where(F.size("probes") > 0)
-    probed = probed.withColumn("probes", F.transform("probes", lambda n: F.col("held")[n]))
-    return store(probed, "unsettled", most_holders=F.max(F.array_max("probes.holders")))
+    probes = unsettled.frame.select(*_PIECE, F.inline("probes")).drop("holders")
+    portion = holding(postings.where(F.col("turn") < limit), probes.select("shingle"))
+    holders = portion.withColumn("companion", F.col("shingle"))
+    if unsettled.metrics["has_companions"]:
+        differ = F.col("shingle") != F.col("companion")
+        companions = holding(postings, probes.where(differ).select("companion"))
+        holders = holders.unionByName(portion.join(companions, _SOURCE_PIECE).where(differ))
+    pairs = spread_join(holders, probes, ["shingle", "companion"]).drop("shingle", "companion")
+    return pairs.where(F.array(*_SOURCE) < F.array(*_DOCUMENT)).distinct()
 
 
+@tidy
 def _compared(
-    unsettled: Stored, postings: DataFrame, pieces: DataFrame, search: PassageSearch
+    unsettled: Stored, postings: DataFrame, limit: int, pieces: DataFrame, search: PassageSearch
 ) -> DataFrame:
     """Verify the pieces against the earlier ones that `postings` has under their probes."""
-    shingles = F.transform("probes.at", lambda at: F.col("shingles")[at])
-    probes = unsettled.frame.select(*_PIECE, F.explode(F.array_distinct(shingles)).alias("shingle"))
-    holders = postings.select("shingle", *_PIECE).toDF("shingle", *_SOURCE_PIECE)
-    pairs = spread_join(holders, probes, ["shingle"]).drop("shingle")
-    pairs = pairs.where(F.array(*_SOURCE) < F.array(*_DOCUMENT)).distinct()
+    pairs = _pairs(unsettled, postings, limit)
     sources = pieces.select(*_PIECE, "shingles").toDF(*_SOURCE_PIECE, "source_shingles")
     own = unsettled.frame.select(pieces.columns)
     both = spread_join(sources, pairs, _SOURCE_PIECE).repartition(*_PIECE).join(own, _PIECE)
@@ -120,7 +151,7 @@ def _compared(
     passages = F.arrow_udf(compare, SPANS).asNondeterministic()
     found = both.withColumn("passages", passages("places", "shingles", "source_shingles"))
     alike = found.where(F.size("passages") > 0).groupBy(*_PIECE, "passages")
-    return alike.agg(F.min("source_id").alias("source_id"))
+    return materialize(alike.agg(F.min("source_id").alias("source_id")), "near-repeats")
 
 
 def _lists(lists: pa.Array) -> list[np.ndarray]:

@@ -1,7 +1,8 @@
 """What counts as a repeated passage, and checking candidates for one inside a task."""
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,10 +16,14 @@ from rowgate.llm.words import Words, split_words
 
 WINDOW_COLUMNS = "id long, digest long, min_hash long, begin int, last_begin int, end int"
 FINDING_COLUMNS = (
-    "id long, digest long, begin int, end int, source_id long, fingerprint long, "
+    "id long, digest long, begin int, end int, source_id long, fingerprints array<long>, "
     "shingles array<long>, places array<int>"
 )
 SPANS = "array<struct<begin:int,end:int>>"
+CANDIDATE_COLUMNS = (
+    "id long, digest long, source_id long, source_digest long, begin int, end int, "
+    f"source_spans {SPANS}"
+)
 
 _STRETCHES_PER_PIECE = 256
 
@@ -97,8 +102,8 @@ def verify(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     """Check each text's `candidates`, which are its bytes `begin` to `end` and an `excerpt`.
 
     A candidate with an excerpt gives the passages that resemble it, with its `source_id`. One
-    without gives the `fingerprint` of each stretch that no excerpt holds word for word, and the
-    same stretches in pieces, with their `shingles` and the `places` of their words.
+    without gives the stretches that no excerpt holds word for word, in pieces with the `places` of
+    their words: once with their `fingerprints`, and once with their `shingles`.
     """
     candidates = batch["candidates"].flatten()
     excerpts = _texts(split_words(candidates.field("excerpt")), search)
@@ -119,15 +124,16 @@ def verify(batch: pa.RecordBatch, search: PassageSearch) -> dict:
             for passage in resembling(shingles, excerpt.shingles, search):
                 span = text.places[first + passage].tolist()
                 findings.append((row, *span, source_id, None, None, None))
-        for first in np.flatnonzero(suspect & ~settled).tolist():
-            begin, end = text.places[first], text.places[first + search.min_words]
-            findings.append((row, begin, end, None, text.fingerprints[first], None, None))
+        for first, after in _short_ranges(suspect & ~settled):
+            fingerprints = text.fingerprints[first:after]
+            places = text.places[first : after + search.min_words].astype(np.int32)
+            findings.append((row, places[0], places[-1], None, fingerprints, None, places))
         for first, after in sorted(set(_pieces(suspect & ~settled, search))):
             shingles = text.shingles[first : after + search.width - 1]
             places = text.places[first : after + search.min_words].astype(np.int32)
             findings.append((row, places[0], places[-1], None, None, shingles, places))
 
-    names = ("begin", "end", "source_id", "fingerprint", "shingles", "places")
+    names = ("begin", "end", "source_id", "fingerprints", "shingles", "places")
     rows, *values = zip(*findings, strict=True) if findings else [()] * (len(names) + 1)
     documents = batch.select(["id", "digest"]).take(pa.array(rows, pa.int64()))
     found = dict(zip(names, values, strict=True))
@@ -145,12 +151,16 @@ def _texts(words: Words, search: PassageSearch) -> Iterator[_Text]:
         yield _Text(shingles, stretches, places)
 
 
-def _pieces(stretches: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
-    """Cover the marked stretches with short ranges, each with a margin for what trimming takes."""
+def _short_ranges(stretches: np.ndarray) -> Iterator[tuple[int, int]]:
     for start, end in zip(*runs(stretches), strict=True):
         for first in range(start, end, _STRETCHES_PER_PIECE):
-            after = min(first + _STRETCHES_PER_PIECE, end)
-            yield max(first - search.slack, 0), min(after + search.slack, len(stretches))
+            yield first, min(first + _STRETCHES_PER_PIECE, end)
+
+
+def _pieces(stretches: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """Cover the marked stretches with short ranges, each with a margin for what trimming takes."""
+    for first, after in _short_ranges(stretches):
+        yield max(first - search.slack, 0), min(after + search.slack, len(stretches))
 
 
 def telling_shingles(
@@ -179,6 +189,61 @@ def telling_shingles(
     return telling & held
 
 
+def deciding_shingles(
+    shingles: np.ndarray,
+    holders: np.ndarray,
+    cut_from: np.ndarray,
+    cut_to: np.ndarray,
+    search: PassageSearch,
+) -> Iterator[tuple[int, int]]:
+    """Yield places of two shingles. To get more words cut, a text must have both of some pair.
+
+    This is slower than `telling_shingles`, but names a common shingle only if words can be cut
+    without the rarer ones that it names. A piece that says a few common things over and over has
+    no rare shingle, and is told by their combination. Elsewhere a shingle is paired with itself.
+    """
+    _, places, kind_at, times = np.unique_all(shingles)
+    uncut = bounds_of(~covered(len(shingles) + search.shingle_words - 1, cut_from, cut_to))
+
+    def cuts_more(shared: np.ndarray) -> bool:
+        found = _shared_runs(shared[kind_at], search)
+        return any(uncut[last + search.shingle_words] > uncut[first] for _, first, last in found)
+
+    possible = holders[places] > 0
+    commonest_first = np.lexsort((places, -holders[places]))[: possible.sum()]
+    recurring = commonest_first[times[commonest_first] > search.slack]
+    for kind in reversed(_needed(commonest_first, possible, cuts_more)):
+        others = recurring[possible[recurring] & (recurring != kind)]
+        for companion in _needed(others, possible, cuts_more) or [kind]:
+            yield places[kind], places[companion]
+        # The texts with this shingle are dealt with, whichever commoner ones they have.
+        possible[kind] = False
+
+
+def _needed(
+    choices: np.ndarray, possible: np.ndarray, suffices: Callable[[np.ndarray], bool]
+) -> list[int]:
+    """Pick `choices`, the later the better, without which the `possible` do not suffice.
+
+    None are picked if the others suffice without any of the `choices`.
+    """
+
+    def suffices_up_to(last: int) -> bool:
+        rest = possible.copy()
+        rest[needed] = rest[choices[last + 1 :]] = False
+        return suffices(rest)
+
+    needed, last, count = [], -1, len(choices)
+    if not count or suffices_up_to(last):
+        return needed
+    while suffices_up_to(count):
+        last += 1
+        if not suffices_up_to(last):
+            last = bisect_left(range(count), True, last + 1, key=suffices_up_to)
+        needed.append(choices[last])
+    return needed
+
+
 def resembling(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> Iterator[np.ndarray]:
     """Yield the first word and the end of each passage whose shingles resemble the `other`'s.
 

@@ -16,12 +16,14 @@ both are one document and get one result. Null and empty texts have no passages,
 that repeats only within one document stays.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.batches import map_texts
+from rowgate.llm.batches import map_batches, map_texts
 from rowgate.llm.frames import (
     NO_ID,
     ordered_id,
@@ -29,9 +31,12 @@ from rowgate.llm.frames import (
     spread_join,
     unused_name,
     with_entry,
+    with_totals,
 )
+from rowgate.llm.interval_join import overlaps_of_any_source, overlaps_of_one_source
 from rowgate.llm.near_repeats import near_repeats
 from rowgate.llm.passages import (
+    CANDIDATE_COLUMNS,
     FINDING_COLUMNS,
     SPANS,
     WINDOW_COLUMNS,
@@ -39,9 +44,12 @@ from rowgate.llm.passages import (
     verify,
     windows_of,
 )
+from rowgate.session import default_settings
 from rowgate.workspace import Stored, materialize, store, tidy
 
 _DOCUMENT, _SOURCE = ["id", "digest"], ["source_id", "source_digest"]
+# Every step is written out, so its shuffle files need not wait for a garbage collection.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def mark_repeated_passages(
@@ -55,7 +63,8 @@ def mark_repeated_passages(
     """
     keys = {"id": ordered_id(), "digest": F.xxhash64("text")}
     texts = documents.select(*keys.values(), F.col("text").cast("binary")).toDF(*keys, "text")
-    by_document = _passages_by_document(texts, search)
+    with default_settings(documents.sparkSession, _SHORT_LIVED_SHUFFLES):
+        by_document = _passages_by_document(texts, search)
     name = unused_name(documents, "_found")
     found = {
         "passages": F.coalesce(F.col(name)["passages"], F.array().cast(SPANS)),
@@ -85,13 +94,10 @@ def cut_repeated_passages(
 
 @tidy
 def _passages_by_document(texts: DataFrame, search: PassageSearch) -> Stored:
-    windows = map_texts(texts, partial(windows_of, search=search), WINDOW_COLUMNS)
-    linked = _link_to_earliest(windows)
-    candidates = materialize(_interval_join(linked, search), "candidates")
-    findings = materialize(_verified(candidates, _texts_of(candidates, texts), search), "findings")
-    pieces = findings.where(F.col("shingles").isNotNull()).drop("source_id", "fingerprint")
-    findings = findings.drop("shingles", "places")
-    passages = findings.where(F.col("source_id").isNotNull()).unionByName(_exact_repeats(findings))
+    findings = _findings(_candidates(texts, search), texts, search)
+    pieces = findings.where(F.col("shingles").isNotNull()).drop("source_id", "fingerprints")
+    exact = _exact_repeats(findings, search)
+    passages = findings.where(F.col("source_id").isNotNull()).select(exact.columns).union(exact)
     source_id = F.nullif("source_id", F.lit(NO_ID))
     by_document = passages.groupBy(_DOCUMENT).agg(
         _merged(F.collect_list(F.struct("begin", "end"))).alias("passages"),
@@ -114,71 +120,50 @@ def _passages_by_document(texts: DataFrame, search: PassageSearch) -> Stored:
 
 
 @tidy
+def _candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    windows = map_texts(texts, partial(windows_of, search=search), WINDOW_COLUMNS)
+    return materialize(_interval_join(_link_to_earliest(windows), search), "candidates")
+
+
+@tidy
+def _findings(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    return materialize(_verified(candidates, _texts_of(candidates, texts), search), "findings")
+
+
 def _link_to_earliest(windows: DataFrame) -> DataFrame:
-    """Keep the windows that share a min-hash. Each but the earliest, its source, `is_linked`."""
-    shared = sharing_a_key(materialize(windows, "windows"), "min_hash")
+    """Keep the windows that share a min-hash, each with the earliest of them as its source."""
     place = [*_DOCUMENT, "begin", "end"]
-    earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("source"))
-    sources = earliest.select("min_hash", "source.*").toDF("min_hash", *_as_source(place))
-    linked = spread_join(shared, sources, ["min_hash"])
-    return linked.distinct().withColumn("is_linked", _elsewhere(place))
+    totals = {"holders": F.count("*"), "source": F.min(F.struct(*place))}
+    counted = with_totals(materialize(windows, "windows"), "min_hash", **totals)
+    sources = dict(zip(_as_source(place), (F.col("source")[name] for name in place), strict=True))
+    return counted.where(F.col("holders") > 1).withColumns(sources).drop(*totals)
 
 
 def _interval_join(linked: DataFrame, search: PassageSearch) -> DataFrame:
-    """Return the places where enough windows overlap: those of one source, or those of any.
+    """Return the places where enough windows overlap: those of one source, or those of any."""
 
-    The windows of one hash function are disjoint, so the depth of an overlap counts hash functions.
-    If two stretches agree in `min_hashes` windows and the earlier is not the source of them all,
-    then both have a linked one. Those of any source are the linked windows of such overlaps.
-    """
-    by_source = F.explode(F.array_distinct(F.array(_elsewhere(_DOCUMENT), F.lit(False))))
-    own_span = _span(F.col("begin"), F.col("end"))
-    source_span = _span(F.col("source_begin"), F.col("source_end"))
-    opens = F.struct(F.col("begin").alias("place"), F.lit(1).alias("step"))
-    closes = F.struct((F.col("last_begin") + 1).alias("place"), F.lit(-1).alias("step"))
-    # Each window makes four steps, so windows are shuffled and not steps.
-    by_document = linked.repartition(*_DOCUMENT)
-    steps = by_document.withColumn("by_source", by_source).select(
-        *_DOCUMENT,
-        "end",
-        *(F.when(F.col("by_source"), F.col(name)).alias(name) for name in _SOURCE),
-        F.when(F.col("by_source"), source_span).when(F.col("is_linked"), own_span).alias("span"),
-        F.inline(F.array(opens, closes)),
-    )
-    sweep = Window.partitionBy(*_DOCUMENT, *_SOURCE).orderBy("place", "step", "end")
-    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    new_overlap = (F.col("step") == 1) & (F.col("depth") == 1)
-    overlaps = (
-        steps.withColumn("depth", F.sum("step").over(so_far))
-        .withColumn("overlap", F.count_if(new_overlap).over(so_far))
-        .groupBy(*_DOCUMENT, *_SOURCE, "overlap")
-        .agg(
-            F.max("depth").alias("depth"),
-            F.min("place").alias("begin"),
-            F.max("end").alias("end"),
-            F.collect_set("span").alias("spans"),
-        )
-        .where(F.col("depth") >= search.min_hashes)
-        .withColumn("spans", _merged(F.col("spans")))
-    )
-    has_source = F.col("source_id").isNotNull()
-    return overlaps.select(
-        *_DOCUMENT,
-        *_SOURCE,
-        F.inline(F.when(has_source, F.array(own_span)).otherwise(F.col("spans"))),
-        F.when(has_source, F.col("spans")).alias("source_spans"),
-    )
+    def overlaps(documents: pa.RecordBatch) -> Iterator[dict]:
+        yield overlaps_of_one_source(documents, search.min_hashes)
+        yield overlaps_of_any_source(documents, search.min_hashes)
+
+    windows = F.collect_set(F.struct(*linked.drop(*_DOCUMENT).columns)).alias("windows")
+    return map_batches(linked.groupBy(_DOCUMENT).agg(windows), overlaps, CANDIDATE_COLUMNS)
 
 
 def _texts_of(candidates: DataFrame, texts: DataFrame) -> Stored:
     """Fetch the texts on both sides of the candidates, in one pass over the corpus."""
-    wanted = candidates.select(_DOCUMENT).union(candidates.select(_SOURCE).dropna()).distinct()
-    found = spread_join(texts, wanted, _DOCUMENT, "left_semi")
-    return store(found.dropDuplicates(_DOCUMENT), "texts")
+    own = candidates.select(*_DOCUMENT, F.lit(False).alias("is_source"))
+    sides = own.union(candidates.select(*_SOURCE, F.lit(True)).dropna())
+    wanted = sides.groupBy(_DOCUMENT).agg(F.max("is_source").alias("is_source"))
+    return store(spread_join(texts, wanted, _DOCUMENT), "texts")
 
 
 def _verified(candidates: DataFrame, texts: Stored, search: PassageSearch) -> DataFrame:
-    sources = texts.viewed_as(texts.frame.toDF(*_SOURCE, "source_text"))
+    own, quoted = (
+        rows.select(*_DOCUMENT, "text").dropDuplicates(_DOCUMENT)
+        for rows in (texts.frame, texts.frame.where("is_source"))
+    )
+    sources = texts.viewed_as(quoted.toDF(*_SOURCE, "source_text"))
     excerpt = F.array_join(_excerpts(F.col("source_text"), F.col("source_spans")), " ")
     candidate = F.struct("begin", "end", "source_id", excerpt.cast("binary").alias("excerpt"))
     by_document = (
@@ -187,30 +172,25 @@ def _verified(candidates: DataFrame, texts: Stored, search: PassageSearch) -> Da
         .groupBy(_DOCUMENT)
         .agg(F.collect_list("candidate").alias("candidates"))
     )
-    with_text = by_document.join(texts.frame, _DOCUMENT)
+    with_text = by_document.join(own, _DOCUMENT)
     return map_texts(with_text, partial(verify, search=search), FINDING_COLUMNS)
 
 
-def _exact_repeats(findings: DataFrame) -> DataFrame:
+def _exact_repeats(findings: DataFrame, search: PassageSearch) -> DataFrame:
     """Keep the open stretches whose fingerprint an earlier document has."""
-    stretches = findings.where(F.col("fingerprint").isNotNull()).drop("source_id")
-    document = F.struct(*_DOCUMENT)
-    holders = stretches.groupBy("fingerprint").agg(
-        F.min(document).alias("first"), F.max(document).alias("last")
-    )
-    repeated = holders.where(F.col("first") != F.col("last")).select("fingerprint", "first.*")
-    linked = spread_join(stretches, repeated.toDF("fingerprint", *_SOURCE), ["fingerprint"])
-    return linked.where(_elsewhere(_DOCUMENT)).drop("source_digest")
+    edges = (F.slice("places", at, F.size("fingerprints")) for at in (1, search.min_words + 1))
+    each = F.inline(F.arrays_zip(*edges, "fingerprints")).alias("begin", "end", "fingerprint")
+    stretches = findings.where(F.col("fingerprints").isNotNull()).select(*_DOCUMENT, each)
+    shared, document = sharing_a_key(stretches, "fingerprint"), F.struct(*_DOCUMENT)
+    linked = with_totals(shared, "fingerprint", first=F.min(document))
+    repeats = linked.where(F.col("first") != document)
+    return repeats.select(*_DOCUMENT, "begin", "end", F.col("first.id").alias("source_id"))
 
 
 def _as_source(names: list[str]) -> list[str]:
     return [f"source_{name}" for name in names]
 
 
-def _elsewhere(names: list[str]) -> Column:
-    return F.array(*names) != F.array(*_as_source(names))
-
-
 def _span(begin: Column, end: Column) -> Column:
     return F.struct(begin.alias("begin"), end.alias("end"))
 

@@ -4,12 +4,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from rowgate.llm import near_repeats
 from rowgate.llm.arrays import bounds_of
 from rowgate.llm.compact_windows import compact_windows
+from rowgate.llm.frames import with_totals
+from rowgate.llm.interval_join import overlaps_of_any_source, overlaps_of_one_source
+from rowgate.llm.passages import PassageSearch, deciding_shingles, resembling
 from rowgate.llm.substring_dedup import cut_repeated_passages, mark_repeated_passages
 from rowgate.session import small_frame
 from tests.comparison import bag
@@ -105,3 +111,76 @@ def test_no_near_repeat_hides_behind_earlier_holders_of_its_parts(spark, request
             assert row.source_ids == [row.doc_id - 1] * (row.doc_id % 4 == 3)
         earlier += map(set, stretches)
     assert near > 250
+
+
+def test_texts_of_common_parts_that_resemble_none_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up junk, which shares each of its two runs with many texts, and both with none.
+    texts = [[one] * 30 + [other] * 30 for one in prose(2, 20) for other in prose(3, 20)]
+    texts += [texts[-1]]
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        comparisons.add(1)
+        return resembling(*arguments)
+
+    monkeypatch.setattr(near_repeats, "resembling", counted)
+    cut = cut_repeated_passages(documents(spark, texts)).where(F.size("passages") > 0).collect()
+    last = len(texts) - 1
+    assert [(row.doc_id, row.text, row.source_ids) for row in cut] == [(last, "", [last - 1])]
+    assert 0 < comparisons.value < len(texts)
+
+
+def test_every_text_that_gets_more_cut_has_a_pair_of_the_deciding_shingles():
+    rng, search, partners = np.random.default_rng(1), PassageSearch(12, 2, 0.6), 0
+    for _ in range(300):
+        own = np.repeat(rng.integers(0, 12, 10), rng.choice([1, 1, 5, 8], 10))
+        holders, cut_to = rng.integers(0, 9, 12), rng.integers(0, len(own), 1)
+        pairs = list(deciding_shingles(own, holders[own], np.array([0]), cut_to, search))
+        for _ in range(20):
+            other = np.where(((rng.random(12) < 0.7) & (holders > 0))[own], own, -1)
+            if any(end > cut_to[0] for _, end in resembling(own, other, search)):
+                partners += 1
+                assert any(own[one] in other and own[two] in other for one, two in pairs)
+    assert partners > 1000
+
+
+def test_common_shingles_do_not_decide_where_only_rare_ones_can_get_more_cut():
+    holders = np.array([1000] * 60 + [2] * 10 + [1000] * 30)
+    cut = np.array([0]), np.array([64])
+    pairs = list(deciding_shingles(np.arange(100), holders, *cut, PassageSearch()))
+    assert pairs and all(holders[one] == 2 and one == two for one, two in pairs)
+
+
+@pytest.mark.parametrize("begin, overlaps", [(20, True), (21, False)])
+def test_windows_overlap_only_if_they_share_a_start(begin, overlaps):
+    names = "begin last_begin end source_id source_digest source_begin source_end".split()
+    windows = [(begin, 30, 80, 1, 0, 150, 180), (10, 20, 70, 1, 0, 110, 150)]
+    row = {"id": 2, "digest": 0, "windows": [dict(zip(names, each)) for each in windows]}
+    batch = pa.RecordBatch.from_pylist([row])
+    of_one, of_any = overlaps_of_one_source(batch, 2), overlaps_of_any_source(batch, 2)
+    for found in (of_one, of_any):
+        assert list(zip(found["begin"], found["end"])) == [(10, 80)] * overlaps
+    assert of_one["source_spans"].to_pylist() == [[{"begin": 110, "end": 180}]] * overlaps
+
+
+def test_totals_reach_every_row_of_frequent_rare_and_null_keys(spark, as_if_huge):
+    keys = [0] * 2000 + [None] * 500 + list(range(1, 500))
+    rows = small_frame(spark, list(enumerate(keys)), "n long, key long")
+    found = with_totals(rows, "key", rows_of_key=F.count("*"), first=F.min("n"))
+    expected = {(n, keys.count(key), keys.index(key)): 1 for n, key in enumerate(keys)}
+    assert bag(found.select("n", "rows_of_key", "first")) == expected
+
+
+def test_comparisons_stay_few_when_every_such_text_is_a_candidate(spark, monkeypatch):
+    # Made-up junk, which shares each of its two runs with many texts, and both with none.
+    texts = [[one] * 30 + [other] * 30 for one in prose(2, 30) for other in prose(3, 30)]
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        comparisons.add(1)
+        return resembling(*arguments)
+
+    monkeypatch.setattr(near_repeats, "resembling", counted)
+    marked = mark_repeated_passages(documents(spark, texts), PassageSearch(hashes=24, min_hashes=1))
+    assert marked.where(F.size("passages") > 0).isEmpty()
+    assert 0 < comparisons.value < 4 * len(texts)
