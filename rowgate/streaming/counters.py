@@ -4,9 +4,13 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState
 
 from rowgate.functions.json_writing import row_as_json
@@ -17,6 +21,9 @@ from rowgate.sources.merged_table import MergedTable
 from rowgate.streaming.job import StreamingJob
 
 _HEADS = "office string, persons bigint, age_sum bigint"
+# Saved state is keyed by these groups, so a job cannot resume with another number of them.
+_PERSON_GROUPS = 8192
+_LATEST_FIRST = [("person_id", "ascending"), ("time", "descending"), ("event_id", "descending")]
 
 
 class HourlyRejectRates(StreamingJob):
@@ -69,8 +76,9 @@ class HourlyRejectRates(StreamingJob):
 class OfficeHeadcount(StreamingJob):
     """Counts the persons in each office as they join, move and leave.
 
-    Each person's latest event is keyed state, so a batch touches only its own persons. One who
-    moves yields a row for the new office and a negative one for the old, and those are added up.
+    Each person's latest event is keyed state. Every key of a batch costs a call to Python, so the
+    persons are kept in groups, and a batch touches only the groups of its own. One who moves yields
+    a row for the new office and a negative one for the old, and those are added up.
     """
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -112,19 +120,42 @@ def _latest_of_each_batch(placements: DataFrame) -> DataFrame:
 
 
 def _headcount_changes(placements: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(placements.schema)
+
     def move(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(state.get) if state.exists else None
-        rows = (tuple(row[1:]) for part in parts for row in part.to_numpy(object).tolist())
-        after = max(rows, key=lambda row: row[:2])
-        if before is None or after[:2] > before[:2]:
-            state.update(after)
-            signed = [(1, after)] + [(-1, before)] * (before is not None)
-            heads = [(row[2], sign, sign * row[3]) for sign, row in signed if row[2] is not None]
-            yield pd.DataFrame(heads, columns=["office", "persons", "age_sum"], dtype=object)
-
-    state_schema = placements.drop("person_id").schema
-    by_person = placements.groupBy("person_id")
-    return by_person.applyInPandasWithState(move, _HEADS, state_schema, "append", "NoTimeout")
+        current = pa.RecordBatch.from_pylist([], schema)
+        if state.exists:
+            current = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), schema)
+        for part in parts:
+            arrived = [pa.array(part[field.name], field.type) for field in schema]
+            rows = pa.concat_batches([current, pa.record_batch(arrived, schema=schema)])
+            is_latest = _is_latest(rows)
+            signs = is_latest.astype(np.int64) - (np.arange(len(rows)) < len(current))
+            if signs.any():
+                current = rows.filter(is_latest)
+                state.update((current.serialize().to_pybytes(),))
+                yield _heads(rows, signs)
+
+    group = F.pmod(F.xxhash64("person_id"), F.lit(_PERSON_GROUPS))
+    by_group = placements.withColumn("group", group).groupBy("group")
+    return by_group.applyInPandasWithState(move, _HEADS, "placements binary", "append", "NoTimeout")
+
+
+def _is_latest(placements: pa.RecordBatch) -> np.ndarray:
+    """Mark the latest row of each person, and of equal ones the first."""
+    order = pc.sort_indices(placements, _LATEST_FIRST).to_numpy()
+    _, firsts = np.unique(placements["person_id"].to_numpy()[order], return_index=True)
+    is_latest = np.zeros(len(placements), bool)
+    is_latest[order[firsts]] = True
+    return is_latest
+
+
+def _heads(placements: pa.RecordBatch, signs: np.ndarray) -> pd.DataFrame:
+    """Count the placements into their offices, or out of them, by their `signs`."""
+    counts = (signs != 0) & placements["office"].is_valid().to_numpy(zero_copy_only=False)
+    offices = placements["office"].filter(counts).to_numpy(zero_copy_only=False)
+    ages = signs * placements["age"].to_numpy()
+    return pd.DataFrame({"office": offices, "persons": signs[counts], "age_sum": ages[counts]})
 
 
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:

@@ -138,6 +138,23 @@ def test_a_move_writes_only_the_two_offices_that_it_changes(spark, storage, tmp_
     assert dict(written.collect()) == {"O0": -1, "O1": 1}
 
 
+def test_many_persons_take_few_updates_of_state_and_each_still_moves(spark, storage, tmp_path):
+    job, persons = OfficeHeadcount(storage), range(2**60, 2**60 + 30_000)
+    feeder = Feeder(job, tmp_path, "person_events")
+    folder = feeder.folders["person_events"]
+    joined = [event(n, person_id=n, office="A", age=30) for n in persons]
+    pq.write_table(table("person_events", joined), folder / "0.parquet")
+    query = job.start(spark.readStream.schema(TABLE_COLUMNS["person_events"]).parquet(str(folder)))
+    query.awaitTermination()
+    assert 0 < query.lastProgress.stateOperators[0].numRowsUpdated < len(persons) / 3
+    moved = [event(-n, 5, person_id=n, office="B", age=40) for n in persons[:100]]
+    deleted = [event(-n, 5, person_id=n, op="delete") for n in persons[100:150]]
+    outdated = [event(-n, person_id=n, office="C") for n in persons[150:200]]
+    feeder.deliver(moved + deleted + outdated + joined[:300])
+    offices = spark.createDataFrame([], TABLE_COLUMNS["offices"])
+    assert bag(job.headcounts(offices)) == {("A", None, 29_850, 30): 1, ("B", None, 100, 40): 1}
+
+
 def test_reject_bursts(storage, tmp_path, expected):
     job = RejectBursts(storage)
     Feeder(job, tmp_path, "person_events").deliver_awkward_tables()
